@@ -9,7 +9,7 @@ from playmart.operators.duplicates import top_per_key
 from playmart.operators.joins import lookup_join
 from playmart.star.dimensions import dim_songs
 from playmart.star.events import filter_plays
-from playmart.star.matching import PLAYED_NAME, match_once, match_title_artist
+from playmart.star.matching import PLAYED_NAME, ids_by_played_name, match_once
 from playmart.storage.scratch import materialize
 
 
@@ -24,8 +24,8 @@ def top_songs(songplays: DataFrame, songs: DataFrame, artists: DataFrame, count:
 
 def top_songs_from_log(events: DataFrame, records: DataFrame, count: int = 10) -> DataFrame:
     """What :func:`top_songs` would say of a star freshly built from the log, without building its fact."""
-    heard = filter_plays(events, "ts", "user_id").groupBy(*PLAYED_NAME).agg(F.count("*").alias("plays"))
-    matched = match_title_artist(heard, require_all(records, "song_id", "artist_id"))
+    heard = materialize(filter_plays(events, "ts", "user_id").groupBy(*PLAYED_NAME).agg(F.count("*").alias("plays")))
+    matched = lookup_join(ids_by_played_name(heard, require_all(records, "song_id", "artist_id")), heard, PLAYED_NAME)
     artists = require_all(records, "artist_name").select("artist_id").distinct()
     return _top_titles(matched.select("song_id", "plays"), dim_songs(records), artists, count)
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from playmart.functions.text import is_blank
 from playmart.functions.times import calendar_parts, from_epoch_millis, week_start
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import lookup_join, measured
 from playmart.star.events import filter_plays, latest_first
-from playmart.star.matching import PLAYED_NAME, match_once
+from playmart.star.matching import PLAYED_NAME, first_by_name, match_once
 
 
 def plays_by_time(events: DataFrame) -> DataFrame:
@@ -46,10 +46,10 @@ def plays_by_artist_location(events: DataFrame, records: DataFrame) -> DataFrame
     """Plays, artists and listeners by where the artist is from: the location most of their records give."""
     stated = records.where(~is_blank(F.col("artist_location"))).groupBy("artist_id", "artist_location").count()
     usual = F.min_by("artist_location", F.struct(-F.col("count"), "artist_location")).alias("artist_location")
-    located = lookup_join(records.drop("artist_location"), stated.groupBy("artist_id").agg(usual), ["artist_id"], "left")
-    plays = filter_plays(events).select(*PLAYED_NAME, "user_id")
+    homes = stated.groupBy("artist_id").agg(usual)
+    located = lookup_join(first_by_name(records, "artist_id"), homes, ["artist_id"], "left")
     return (
-        match_once(plays, located, "artist_id", "artist_location")
+        lookup_join(filter_plays(events), measured(located), PLAYED_NAME)
         .groupBy("artist_location")
         .agg(
             F.count("*").alias("plays"),

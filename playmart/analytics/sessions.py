@@ -31,13 +31,11 @@ def session_summaries(events: DataFrame) -> DataFrame:
 
 def song_steps(events: DataFrame) -> DataFrame:
     """How often a different ``next_song`` was played at the session position right after each ``song``."""
-    slots = (
-        filter_plays(events, "session_id", "item_in_session", "song")
-        .select("session_id", F.col("item_in_session").cast("bigint").alias("position"), "song")
-        .distinct()
-    )
-    following = slots.select("session_id", (F.col("position") - 1).alias("position"), F.col("song").alias("next_song"))
-    steps = slots.join(following, ["session_id", "position"]).where(F.col("song") != F.col("next_song"))
+    slot = ("session_id", "item_in_session", "song")
+    slots = filter_plays(events, *slot).select(*slot).distinct()
+    leading = slots.selectExpr("session_id", "item_in_session + 1L AS position", "song")
+    following = slots.selectExpr("session_id", "bigint(item_in_session) AS position", "song AS next_song")
+    steps = leading.join(following, ["session_id", "position"]).where(F.col("song") != F.col("next_song"))
     return steps.groupBy("song", "next_song").agg(F.count("*").alias("step_count"))
 
 

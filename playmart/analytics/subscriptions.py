@@ -5,22 +5,23 @@ from pyspark.sql import functions as F
 
 from playmart.functions.times import from_epoch_millis
 from playmart.operators.conform import require_all
+from playmart.operators.numbering import sort_evenly
 from playmart.star.events import EVENT_ORDER
 from playmart.storage.scratch import materialize
 
 
-def user_level_history(events: DataFrame) -> DataFrame:
+def user_level_history(events: DataFrame, rows_per_slice: int = 20_000) -> DataFrame:
     """Each user's numbered periods on one level. A period ends when the next begins; the last is open.
 
     A window per user would put a shared account's whole log into one task. So the sorted log is cut
-    into slices of even size, level changes are found within each slice, and a user's slices are
+    into slices of bounded size, level changes are found within each slice, and a user's slices are
     stitched together from one summary row each.
     """
-    order = [F.asc_nulls_last(column) for column in (*EVENT_ORDER, "level")]
-    moments = require_all(events, "user_id", "ts", "level").select("user_id", *EVENT_ORDER, "level").distinct()
-    sliced = moments.repartitionByRange("user_id", *order).withColumn("slice", F.spark_partition_id())
+    columns = ("user_id", *EVENT_ORDER, "level")
+    moments = sort_evenly(require_all(events, "user_id", "ts", "level").select(*columns), columns)
+    sliced = moments.withColumn("slice", F.expr(f"monotonically_increasing_id() DIV {rows_per_slice:d}"))
 
-    in_slice = Window.partitionBy("user_id", "slice").orderBy(*order)
+    in_slice = Window.partitionBy("user_id", "slice").orderBy(*map(F.asc_nulls_last, columns[1:]))
     changes = sliced.withColumn("changed", ~F.lag("level").over(in_slice).eqNullSafe(F.col("level"))).where("changed")
     numbered = changes.withColumns({"run_no": F.row_number().over(in_slice), "next_ts": F.lead("ts").over(in_slice)})
     runs = materialize(numbered.select("user_id", "slice", "run_no", "level", "ts", "next_ts"))

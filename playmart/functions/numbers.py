@@ -7,8 +7,7 @@ for the numbers that exports and spreadsheets write.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-_INTEGER = r"\A[+-]?\d++\z"
+_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})?\z"
 
 
 def to_number(text: Column, kind: str) -> Column:
@@ -16,27 +15,13 @@ def to_number(text: Column, kind: str) -> Column:
 
     Gives null unless the number is finite and, for the integer types, whole and in range.
     """
+    nearest = text.try_cast("double")
     if kind == "double":
-        return _to_double(text)
-    return F.when(text.rlike(_INTEGER), text.try_cast(kind)).otherwise(_to_whole(text).try_cast(kind))
-
-
-def _to_double(text: Column) -> Column:
-    value = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(value) < float("inf")), value)
-
-
-def _to_whole(text: Column) -> Column:
-    """``39.0`` or ``1.5411E+12`` as a decimal. A number is whole if the cast changes none of its digits."""
-    value = text.try_cast("decimal(38,0)")
-    digits = _significant_digits(text)
-    size = F.abs(text.try_cast("double"))
+        return F.when(text.rlike(_NUMBER) & (F.abs(nearest) < float("inf")), nearest)
+    # The decimal has all digits of a bigint, and the double notices a value such as 1e-30.
+    exact = text.try_cast("decimal(38,19)")
+    whole = exact.try_cast(kind)
     return (
-        F.when(~text.rlike(_NUMBER), None)
-        .when(digits == "", 0)
-        .when(size.between(1, 1e19) & (_significant_digits(value.cast("string")) == digits), value)
+        F.when(text.rlike(r"\A\d++\z"), text.try_cast(kind))
+        .when(text.rlike(_NUMBER) & (exact % 1 == 0) & (nearest % 1 == 0), whole)
     )
-
-
-def _significant_digits(number: Column) -> Column:
-    return F.btrim(F.regexp_replace(number, r"[eE].*|\D", ""), F.lit("0"))

@@ -12,7 +12,7 @@ SPECIAL_CHARACTER = r"[%_\\]"
 
 def is_plain(pattern: Column) -> Column:
     """True if the pattern has no special character, and so fits exactly its own text."""
-    return ~pattern.rlike(SPECIAL_CHARACTER)
+    return ~(pattern.contains("%") | pattern.contains("_") | pattern.contains("\\"))
 
 
 def to_regex(pattern: Column) -> Column:

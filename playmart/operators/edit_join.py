@@ -5,6 +5,7 @@ old place. So two near texts always meet in an equi-join on a segment (Li, Deng,
 "Pass-Join: a partition-based method for similarity joins", 2011).
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -22,26 +23,33 @@ def join_within_edits(
     segments = max_edits + 1
     # Some untouched segment has at most `number` edits before it, which bounds how far it has
     # shifted, and at most `max_edits - number` after it, which bounds the difference in length.
-    probes = [
-        [number, shift, shift + after]
+    edited = [
+        {"number": number, "shift": shift, "growth": shift + after}
         for number in range(segments)
         for shift in range(-number, number + 1)
         for after in range(number - max_edits, max_edits - number + 1)
     ]
-
-    def keyed(rows: DataFrame, text: str, ways: list[list[int]]) -> DataFrame:
-        hashes = F.transform(F.lit(ways), lambda way: _segment_hash(F.col(text), segments, way[0], way[1], way[2]))
-        return rows.withColumn("_segment", F.explode(F.array_distinct(F.array_compact(hashes))))
-
-    listed = keyed(right, right_text, [[number, 0, 0] for number in range(segments)])
-    candidates = keyed(left, left_text, probes).join(listed, [*keys, "_segment"])
+    unedited = [{"number": number, "shift": 0, "growth": 0} for number in range(segments)]
+    candidates = _under_segments(left, left_text, segments, edited).join(
+        _under_segments(right, right_text, segments, unedited), [*keys, "_segment"]
+    )
     measured = candidates.withColumn("distance", F.levenshtein(left_text, right_text, max_edits))
-    return measured.where(F.col("distance") >= 0).drop("_segment")
+    return measured.where(F.col("distance") >= 0).select(*left.columns, *right.drop(*keys).columns, "distance")
 
 
-def _segment_hash(text: Column, segments: int, number: Column, shift: Column, growth: Column) -> Column:
-    """What segment ``number`` of an original would be, if ``text`` is ``growth`` longer and has it ``shift`` later."""
-    length = F.length(text) - growth
-    start, end = (F.floor(length * edge / segments).cast("int") + shift for edge in (number, number + 1))
-    possible = (length >= 0) & (start >= 0) & (end <= F.length(text))
-    return F.when(possible, F.xxhash64(length, number, F.substring(text, start + 1, end - start)))
+def _under_segments(rows: DataFrame, text: str, segments: int, ways: list[dict[str, int]]) -> DataFrame:
+    """Each row with a hashed ``_segment`` for every way in which its text may have come from an original.
+
+    A way says which segment (``number``) survived, how much later it now stands (``shift``), and how
+    much longer than the original the text is (``growth``).
+    """
+    listed = F.from_json(F.lit(json.dumps(ways)), "array<struct<number: int, shift: int, growth: int>>")
+    number, shift = F.col("_way.number"), F.col("_way.shift")
+    original_length = F.col("_length") - F.col("_way.growth")
+    start, end = ((original_length * edge / segments).cast("int") + shift for edge in (number, number + 1))
+    return (
+        rows.withColumn("_length", F.length(text))
+        .withColumn("_way", F.explode(listed))
+        .where((original_length >= 0) & (start >= 0) & (end <= F.col("_length")))
+        .withColumn("_segment", F.xxhash64(original_length, number, F.substring(text, start + 1, end - start)))
+    )

@@ -1,15 +1,11 @@
 """Iterative graph algorithms as joins and aggregations over tables in the checkpoint folder."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from playmart.operators.frames import union_all
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import lookup_join, measured
 from playmart.storage.scratch import materialize
 
-# How many steps of a walk are planned as one job before their result is written.
-_HOPS_PER_JOB = 5
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that an edge links to another, with the smallest node of its ``component``.
@@ -30,35 +26,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each ``node`` with its PageRank ``score`` after a fixed number of iterations from equal scores.
 
-    ``edges`` has the columns source, target and weight. A node without an edge of its own spreads
-    its score over all nodes.
-
-    An iteration moves all scores one hop and then adds the same amount to every node. That amount
-    needs a sum over the whole graph, which would cost a job per iteration. But the iteration is
-    linear: so walk a score of 1 on every node for all the hops, without any such sum, and in the
-    end weigh each hop's result by the amount that was added that many iterations before the last.
+    ``edges`` has the columns source, target and weight. A score is what a node received along edges
+    plus an even share of the rest, which covers both the damping and the nodes without an edge of
+    their own. That rest is summed while the table is written, so an iteration is a single query.
     """
     weighted = materialize(edges.toDF("node", "target", "weight"))
     totals = weighted.groupBy("node").agg(F.sum("weight").alias("total"))
     share = (F.col("weight") / F.col("total") * damping).alias("share")
-    moves = materialize(lookup_join(weighted, totals, ["node"]).select("node", "target", share))
     nodes = weighted.select(F.explode(F.array("node", "target")).alias("node")).distinct()
-
-    walked = [nodes.select("node", F.lit(1.0).alias("mass"), F.lit(0).alias("hop"))]
-    for done in range(0, iterations, _HOPS_PER_JOB):
-        hops = [walked[-1].where(F.col("hop") == done)]
-        for hop in range(done + 1, min(done + _HOPS_PER_JOB, iterations) + 1):
-            sent = lookup_join(moves, hops[-1], ["node"]).groupBy(F.col("target").alias("node"))
-            hops.append(sent.agg(F.sum(F.col("mass") * F.col("share")).alias("mass"), F.lit(hop).alias("hop")))
-        walked.append(materialize(union_all(hops[1:])))
-    walk = union_all(walked)
-
-    masses = dict(walk.groupBy("hop").agg(F.sum("mass")).collect())
-    added: list[float] = []
-    for _ in range(iterations + 1):
-        arrived = sum(amount * masses.get(hop, 0.0) for hop, amount in enumerate(added, start=1))
-        added.insert(0, (1 - arrived) / masses.get(0, 1.0))
-    return walk.groupBy("node").agg(F.sum(F.col("mass") * F.get(F.lit(added), "hop")).alias("score"))
+    # An empty move to itself keeps a node that receives nothing in the table.
+    stays = nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"))
+    moves = materialize(lookup_join(weighted, totals, ["node"]).select("node", "target", share).unionByName(stays))
+
+    scores = _topped_up(nodes.withColumn("received", F.lit(0.0)))
+    for _ in range(iterations):
+        sent = lookup_join(moves, scores, ["node"]).groupBy(F.col("target").alias("node"))
+        scores = _topped_up(sent.agg(F.sum(F.col("score") * F.col("share")).alias("received")))
+    return scores
+
+
+def _topped_up(received: DataFrame) -> DataFrame:
+    """Write what each node received, and give it an even share of what is missing from a total of 1."""
+    totals = Observation()
+    stored = measured(received.observe(totals, F.try_divide(1 - F.sum("received"), F.count("*")).alias("share")))
+    return stored.select("node", (F.col("received") + F.lit(totals.get["share"])).alias("score"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

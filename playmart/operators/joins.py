@@ -3,10 +3,18 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.conform import require_all
+from playmart.storage.scratch import materialize
+
+BROADCAST_LIMIT_SETTING = "spark.playmart.maxBroadcastBytes"
+_DEFAULT_BROADCAST_LIMIT = 128 << 20
+
+# What a broadcast hash table spends on a row, and on a value, besides the bytes of its text.
+_BYTES_PER_ROW = 48
+_BYTES_PER_VALUE = 16
 
 
 def lookup_join(
@@ -31,3 +39,26 @@ def lookup_join(
     renamed = {key: f"_lookup_{key}" for key in keys}
     equal = [F.equal_null(key, other) for key, other in renamed.items()]
     return rows.join(lookup.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+
+
+def measured(lookup: DataFrame) -> DataFrame:
+    """Compute a flat lookup once, and mark it for broadcast if its measured size is within the limit.
+
+    Adaptive execution would come to the same decision only after it had shuffled the whole log.
+    A larger lookup is left unmarked, for :func:`lookup_join` to shuffle.
+    """
+    size = Observation()
+    stored = materialize(lookup.observe(size, broadcast_bytes(lookup).alias("bytes")))
+    return stored.hint("broadcast") if size.get["bytes"] <= broadcast_limit(lookup.sparkSession) else stored
+
+
+def broadcast_bytes(rows: DataFrame) -> Column:
+    """An aggregate for the memory that the flat rows would take as a broadcast, even if all columns were keys."""
+    texts = (f"2L * coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind in ("string", "binary"))
+    fixed = _BYTES_PER_ROW + _BYTES_PER_VALUE * len(rows.columns)
+    return F.expr(f"coalesce(sum({' + '.join([str(fixed), *texts])}), 0)")
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the library asks Spark to broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))

@@ -7,20 +7,21 @@ are checked against the pattern. Nothing is capped, and the result is exact.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.patterns import SPECIAL_CHARACTER, is_plain, to_regex
+from playmart.functions.patterns import SPECIAL_CHARACTER, fits, is_plain
 from playmart.operators.conform import require_all
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import broadcast_bytes, broadcast_limit, lookup_join
 
 # Gram widths in bytes. A pattern takes the greatest that its longest literal run allows.
 GRAM_WIDTHS = (1, 2, 4, 6, 10)
 
-# Up to this many wildcard rows, of this many bytes together, are broadcast under any of their grams.
-BROADCAST_ROWS = 256
-BROADCAST_BYTES = 1 << 20
+# Up to this many wildcard rows simply take their first gram; more have to spread out over rare ones.
+FEW_PATTERNS = 256
 
 # Surrounds each column's text, so that "starts with" and "ends with" are grams like any other.
 # A value that holds this character itself merely becomes a candidate more often.
@@ -38,33 +39,36 @@ def resolve_patterns(patterns: DataFrame, values: DataFrame, columns: Mapping[st
     Runs one job at once, which counts the wildcard rows; without any, ``values`` is never read.
     """
     patterns = require_all(patterns, *columns)
-    text = _framed(list(columns))
-    plain = patterns.where(is_plain(text)).withColumns({value: F.col(name) for name, value in columns.items()})
-    wild = patterns.where(~is_plain(text))
-
-    runs = F.split(text, SPECIAL_CHARACTER)
-    width = _widest_gram(runs)
-    size = F.octet_length(F.to_json(F.struct("*")))
-    count, total_size, widths = wild.agg(F.count("*"), F.sum(size), F.collect_set(width)).first()
+    all_plain = reduce(and_, (is_plain(F.col(name)) for name in columns))
+    plain = patterns.where(all_plain).withColumns({value: F.col(name) for name, value in columns.items()})
+    runs = F.split(_framed(list(columns)), SPECIAL_CHARACTER).cast("array<binary>")
+    wild = patterns.where(~all_plain).withColumn("_width", _widest_gram(runs))
+
+    count, size, widths = wild.agg(F.count("*"), broadcast_bytes(wild), F.collect_set("_width")).first()
     if not count:
         return plain
 
-    grams = F.array_distinct(F.flatten(F.transform(runs, lambda run: _grams(run, F.col("_width")))))
-    wild = wild.withColumn("_width", width)
-    if count <= BROADCAST_ROWS and total_size <= BROADCAST_BYTES:
-        anchored = wild.withColumn("_gram", grams[0]).hint("broadcast")
+    grams = F.array_distinct(F.flatten(F.transform(runs, _grams_of_run)))
+    if count <= FEW_PATTERNS:
+        anchored = wild.withColumn("_gram", grams[0])
     else:
-        anchored = lookup_join(wild, _rarest_grams(wild, list(columns), grams), list(columns)).hint("merge")
+        anchored = lookup_join(wild, _rarest_grams(wild, list(columns), grams), list(columns))
+    strategy = "broadcast" if size <= broadcast_limit(patterns.sparkSession) else "merge"
+
+    listed = _under_all_grams(values, list(columns.values()), widths)
+    candidates = listed.join(anchored.hint(strategy), "_gram")
+    # A value that holds the gram several times counts for the first.
+    before = F.substring("_text", 1, F.col("_start") + F.col("_width") - 2)
+    fitting = reduce(and_, (fits(F.col(value), F.col(name)) for name, value in columns.items()))
+    return plain.unionByName(candidates.where(~F.contains(before, "_gram") & fitting).select(*plain.columns))
 
-    distinct_values = require_all(values, *columns.values()).select(*columns.values()).distinct()
-    framed = distinct_values.withColumn("_text", _framed(list(columns.values())).cast("binary"))
-    value_grams = F.array_distinct(F.concat(*(_grams(F.col("_text"), F.lit(width)) for width in sorted(widths))))
-    listed = framed.select(*columns.values(), F.explode(value_grams).alias("_gram"))
 
-    fitting = listed.join(anchored.withColumns({f"_{name}": to_regex(F.col(name)) for name in columns}), "_gram")
-    for name, value in columns.items():
-        fitting = fitting.where(F.regexp_like(value, f"_{name}"))
-    return plain.unionByName(fitting.select(*plain.columns))
+def _under_all_grams(values: DataFrame, columns: Sequence[str], widths: Sequence[int]) -> DataFrame:
+    """Each distinct value with each ``_gram`` of its ``_text``, and the ``_start`` of that gram."""
+    distinct = require_all(values, *columns).select(*columns).distinct()
+    sized = distinct.select("*", _framed(columns).cast("binary").alias("_text"), F.explode(F.lit(widths)).alias("_size"))
+    placed = sized.withColumn("_start", F.explode(_starts(F.col("_text"), F.col("_size"))))
+    return placed.withColumn("_gram", F.substring("_text", "_start", "_size"))
 
 
 def _rarest_grams(wild: DataFrame, columns: Sequence[str], grams: Column) -> DataFrame:
@@ -83,13 +87,15 @@ def _framed(columns: Sequence[str]) -> Column:
 
 
 def _widest_gram(runs: Column) -> Column:
-    longest = F.array_max(F.transform(runs, lambda run: F.octet_length(run)))
+    longest = F.array_max(F.transform(runs, lambda run: F.length(run)))
     return F.array_max(F.filter(F.lit(list(GRAM_WIDTHS)), lambda width: width <= longest))
 
 
-def _grams(text: Column, width: Column) -> Column:
-    """Hashes of all runs of ``width`` bytes in the text."""
-    data = text.cast("binary")
-    last = F.octet_length(data) - width + 1
-    hashes = F.transform(F.sequence(F.lit(1), last), lambda start: F.xxhash64(F.substring(data, start, width)))
-    return F.when(last >= 1, hashes).otherwise(F.array())
+def _grams_of_run(run: Column) -> Column:
+    return F.transform(_starts(run, F.col("_width")), lambda start: F.substring(run, start, "_width"))
+
+
+def _starts(data: Column, width: Column) -> Column:
+    """The positions in binary ``data`` at which a gram of ``width`` bytes can start."""
+    last = F.length(data) - width + 1
+    return F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array())

@@ -42,6 +42,6 @@ class RunLog:
 
 def latest_run(db: Database) -> DataFrame:
     """The steps of the latest run, in order, with their seconds."""
-    log = db.table_or_empty(RUN_LOG)
+    log = db.table(RUN_LOG.name)
     latest = log.agg(F.max("run_started").alias("run_started"))
     return log.join(latest, "run_started", "semi").drop("run_started").orderBy("step_no")

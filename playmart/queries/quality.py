@@ -9,7 +9,6 @@ from playmart.queries import sql_parts as sql
 from playmart.queries.analytics import TOP_SONGS_SQL
 from playmart.queries.dataset import APP_EVENTS, PRIOR_STAR, SONG_RECORDS, TYPED_TABLES, Dataset
 from playmart.schemas import STAR
-from playmart.session import for_each
 from playmart.storage.database import Database
 
 
@@ -139,9 +138,9 @@ def missing_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MISSING_LOCATIONS_SQL = f"""
 SELECT (SELECT count(*) FROM prior_artists) AS stored_artist_rows,
-       count(*) FILTER (artist_location IS NULL) AS records_missing, count(DISTINCT artist_id) AS catalogue_artists,
-       count(DISTINCT artist_id) - count(DISTINCT artist_id) FILTER (artist_location IS NOT NULL) AS artists_missing
-FROM {sql.CLEAN_RECORDS}
+       count(*) FILTER (NOT located) AS records_missing, count(DISTINCT artist_id) AS catalogue_artists,
+       count(DISTINCT artist_id) - count(DISTINCT artist_id) FILTER (located) AS artists_missing
+FROM (SELECT artist_id, {sql.filled("artist_location")} AS located FROM song_records)
 """
 
 
@@ -164,7 +163,8 @@ SELECT artist_id, min(other_id) AS group_id, count(*) AS group_size FROM reach G
 def quality_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard of a database that consists of the folder's tables."""
     data, db = Dataset(spark, data_dir), Database.scratch(spark)
-    for_each(spark, lambda spec: db.attach(spec.name, data.path(spec.name)), TYPED_TABLES)
+    for spec in TYPED_TABLES:
+        db.attach(spec, data.path(spec.name))
     return dashboard(db, PRIOR_STAR, APP_EVENTS.name, SONG_RECORDS.name)
 
 

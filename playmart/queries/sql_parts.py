@@ -93,8 +93,11 @@ def bad_number(field: Field) -> str:
 
 def json_texts(lines: str, fields: Sequence[Field], any_case: bool = False, files: str = ".*") -> str:
     """The records of the JSON data files whose path matches ``files``: ``well_formed``, and each field as text."""
-    key = "lower(key)" if any_case else "key"
-    texts = ", ".join(f"last(value ->> '$' ORDER BY id) FILTER ({key} = '{f.key}') AS {f.column}" for f in fields)
+    spelling = "lower" if any_case else ""
+    texts = ", ".join(
+        f"last(value ->> '$' ORDER BY id) FILTER ({spelling}(key) = {spelling}('{field.key}')) AS {field.column}"
+        for field in fields
+    )
     return f"""(
         SELECT file_path, line_no, line_text, well_formed, {texts}
         FROM {json_lines(lines, files)} LEFT JOIN json_each(if(well_formed, line_text, NULL)) ON true

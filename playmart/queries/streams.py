@@ -21,13 +21,10 @@ from playmart.streaming.batches import Schedule, stream_events, stream_lines
 
 def incremental_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after merging the catalogue into an empty star and streaming the log files into it."""
-    data = Dataset(spark, data_dir)
-
-    def start(db: Database, schedule: Schedule) -> StreamingQuery:
-        merge_catalogue(db, data.song_files)
-        return star_load.start_incremental_load(db, data.log_files, schedule)
-
-    return _run(spark, start).table(SONGPLAYS.name).select(*SONGPLAYS.columns)
+    data, db = Dataset(spark, data_dir), Database.scratch(spark)
+    merge_catalogue(db, data.song_files)
+    star_load.run_incremental_load(db, data.log_files, checkpoint=scratch_folder(spark).path)
+    return db.table(SONGPLAYS.name).select(*SONGPLAYS.columns)
 
 
 STREAMED_FACT_WITHOUT_IDS_SQL = delivered_plays_sql("(FROM prior_songs LIMIT 0)", "(FROM prior_artists LIMIT 0)")

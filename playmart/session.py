@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A hit song or a shared account is worth splitting even at the price of one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load, or one batch of a stream, generates more classes than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

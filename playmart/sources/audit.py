@@ -8,13 +8,17 @@ from pyspark.sql.types import MapType, StringType
 
 from playmart.operators.joins import lookup_join
 from playmart.sources.csv_records import parse_csv
-from playmart.sources.json_records import json_objects
+from playmart.sources.json_records import json_objects, record_lines
 from playmart.sources.lines import CSV_ENDINGS, is_data_file
-from playmart.sources.records import evaluated_once, is_valid
+from playmart.sources.records import is_valid
 from playmart.specs import Field
 
-# A JSON string, with its opening quote in a group of its own if it is a value rather than a key.
-_JSON_STRING = r'("(?:[^"\\]++|\\.)*+"\s*+:)|(")((?:[^"\\]++|\\.)*+")'
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+
+# Each takes all up to the next string value, or the next digits of a number, as its first group. They
+# continue only where the last match ended, so they stop at a broken string and leave the line broken.
+_NEXT_TEXT = rf'\G((?:[^"]++|{_STRING}(?=\s*+:))*+){_STRING}'
+_NEXT_DIGITS = rf'\G((?:[^"1-9]++|{_STRING})*+)\d++'
 
 
 def audit_csv(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -35,16 +39,14 @@ def infer_json_schema(lines: DataFrame) -> DataFrame:
     Spark's own inference gives no counts and fails on keys that differ only in case, and those are
     what this report is for. Mixed types, like no values at all, are reported as ``string``.
     """
-    objects = json_objects(lines, MapType(StringType(), StringType())).where(F.isnotnull("members"))
-    # Read as text, "39" and 39 look alike. With every string emptied, the first character tells the type.
-    emptied = F.regexp_replace("line_text", _JSON_STRING, "$1$2$2")
-    shapes = objects.select(evaluated_once(F.from_json(emptied, "map<string,string>")).alias("shape"))
-    members = shapes.select(F.reverse(F.map_keys("shape")).alias("keys"), F.reverse(F.map_values("shape")).alias("texts"))
-    kinds = F.transform("texts", _kind)
-    layouts = members.groupBy("keys", kinds.alias("kinds")).agg(F.count("*").alias("lines"))
+    # With every text emptied and every number cut to 1 or 1.1, few different lines are left to parse.
+    shape = F.regexp_replace(F.regexp_replace("line_text", _NEXT_TEXT, '$1""'), _NEXT_DIGITS, r"$1\1")
+    shapes = record_lines(lines).groupBy(shape.alias("line_text")).agg(F.count("*").alias("lines"))
+    objects = json_objects(shapes, MapType(StringType(), StringType()))
 
-    keyed = layouts.select("*", F.explode(F.array_distinct("keys")).alias("json_key"))
-    kind = F.element_at("kinds", F.array_position("keys", F.col("json_key")).cast("int"))
+    keyed = objects.withColumn("json_key", F.explode(F.array_distinct(F.map_keys("members"))))
+    from_end = F.array_position(F.reverse(F.map_keys("members")), F.col("json_key")).cast("int")
+    kind = _kind(F.element_at(F.map_values("members"), -from_end))
     seen = F.col("seen")
     inferred = (
         F.when(F.array_size(seen) == 1, seen[0])

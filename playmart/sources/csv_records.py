@@ -24,17 +24,14 @@ def parse_csv(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     line = F.col("line_text")
     records = lines.where(is_data_file(CSV_ENDINGS) & (F.col("line_no") != 1) & ~is_blank(line))
     cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL), 1)
-    split = records.select("*", evaluated_once(cells).alias("_cells"))
+    split = records.withColumn("_cells", evaluated_once(cells))
     well_formed = (F.array_size("_cells") == len(fields)) & (F.array_join("_cells", ",") == line)
-    unquoted = split.select("*", evaluated_once(F.when(well_formed, F.transform("_cells", _text))).alias("_texts"))
+    unquoted = split.withColumn("_texts", evaluated_once(F.when(well_formed, F.transform("_cells", _text))))
     texts = {field: F.get("_texts", position) for position, field in enumerate(fields)}
     return convert_fields(unquoted, F.isnotnull("_texts"), texts)
 
 
 def _text(cell: Column) -> Column:
     inside = F.substring(cell, 2, F.length(cell) - 2)
-    return (
-        F.when(cell.isin("", '""'), None)
-        .when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"')))
-        .otherwise(cell)
-    )
+    unquoted = F.when(cell != '""', F.replace(inside, F.lit('""'), F.lit('"')))
+    return F.when(cell.startswith('"'), unquoted).when(F.octet_length(cell) > 0, cell)

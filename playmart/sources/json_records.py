@@ -26,15 +26,14 @@ def parse_json(lines: DataFrame, fields: Sequence[Field], any_case: bool = False
     """Parse the non-blank lines of the JSON data files, filling each field from its top-level key."""
     if not any_case:
         return parse_json_paths(lines, fields, json_paths(fields))
-    objects = json_objects(lines, MapType(StringType(), StringType()))
-    keys = F.transform(F.map_keys("members"), lambda key: ascii_lower(key))
-    last_first = F.struct(F.reverse(keys).alias("keys"), F.reverse(F.map_values("members")).alias("values"))
-    folded = objects.select("*", evaluated_once(last_first).alias("_folded"))
-    texts = {
-        field: F.get("_folded.values", F.array_position("_folded.keys", field.key.lower()).cast("int") - 1)
-        for field in fields
-    }
-    return convert_fields(folded, F.isnotnull("members"), texts)
+    objects = json_objects(record_lines(lines), MapType(StringType(), StringType()))
+    spelled = F.map_keys("members")
+    keys = F.when(F.array_join(spelled, "").rlike("[A-Z]"), F.transform(spelled, ascii_lower)).otherwise(spelled)
+    last_first = objects.withColumns({"_keys": F.reverse(keys), "_values": F.reverse(F.map_values("members"))})
+    wanted = F.lit([field.key.lower() for field in fields])
+    found = F.transform(wanted, lambda key: F.get("_values", F.array_position("_keys", key).cast("int") - 1))
+    texts = {field: F.get("_texts", position) for position, field in enumerate(fields)}
+    return convert_fields(last_first.withColumn("_texts", evaluated_once(found)), F.isnotnull("members"), texts)
 
 
 def parse_json_paths(lines: DataFrame, fields: Sequence[Field], paths: Sequence[str]) -> DataFrame:
@@ -46,7 +45,7 @@ def parse_json_paths(lines: DataFrame, fields: Sequence[Field], paths: Sequence[
         raise ValueError(f"{len(paths)} JSON paths cannot fill {len(fields)} columns")
     steps = [_split_path(path) for path in paths]
     keys = dict.fromkeys([*(key for key, _ in steps), _END_KEY])
-    objects = json_objects(lines, StructType([StructField(key, StringType()) for key in keys]))
+    objects = json_objects(record_lines(lines), StructType([StructField(key, StringType()) for key in keys]))
     texts = {field: _member(key, nested) for field, (key, nested) in zip(fields, steps)}
     return convert_fields(objects, F.isnotnull("members"), texts)
 
@@ -56,17 +55,19 @@ def json_paths(fields: Sequence[Field]) -> list[str]:
     return [f"$['{field.key}']" for field in fields]
 
 
+def record_lines(lines: DataFrame) -> DataFrame:
+    """The non-blank lines of the JSON data files."""
+    return lines.where(is_data_file(JSON_ENDINGS) & ~is_blank(F.col("line_text")))
+
+
 def json_objects(lines: DataFrame, member_type: DataType) -> DataFrame:
-    """The non-blank lines of the JSON data files, with ``members``: null unless the line is one object.
+    """The lines with their ``members``, which is null unless the line is exactly one JSON object.
 
     ``from_json`` stops reading after the first value. Parsing the line as the first element of an
     array, and looking for a known second one, makes it account for the whole line.
     """
-    records = lines.where(is_data_file(JSON_ENDINGS) & ~is_blank(F.col("line_text")))
     wrapped = F.concat(F.lit("["), "line_text", F.lit(f',{{"{_END_KEY}":1}}]'))
-    parsed = records.select(
-        "*", evaluated_once(F.from_json(wrapped, ArrayType(member_type), _STRICT_SYNTAX)).alias("_values")
-    )
+    parsed = lines.withColumn("_values", F.from_json(wrapped, ArrayType(member_type), _STRICT_SYNTAX))
     alone = (F.array_size("_values") == 2) & F.get("_values", 1)[_END_KEY].isNotNull()
     return parsed.select(*lines.columns, evaluated_once(F.when(alone, F.get("_values", 0))).alias("members"))
 

@@ -6,6 +6,8 @@ gives both the rows to load and the rows to set aside.
 """
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ SHOWN_CHARACTERS = 16
 
 def is_valid() -> Column:
     """Whether a parsed record is well-formed and all its number fields converted."""
-    return F.isnull("problems")
+    return F.isnull("raw_line")
 
 
 def valid_records(parsed: DataFrame) -> DataFrame:
@@ -31,7 +33,7 @@ def valid_records(parsed: DataFrame) -> DataFrame:
 
 def rejections(parsed: DataFrame) -> DataFrame:
     """Why records are invalid: a row per malformed line, and a row per number that did not convert."""
-    return parsed.where(F.isnotnull("raw_line")).select(*POSITION, F.inline("problems"), "raw_line")
+    return parsed.where(~is_valid()).select(*POSITION, F.inline("problems"), "raw_line")
 
 
 def evaluated_once(value: Column) -> Column:
@@ -45,33 +47,23 @@ def evaluated_once(value: Column) -> Column:
 
 def convert_fields(lines: DataFrame, well_formed: Column, texts: Mapping[Field, Column]) -> DataFrame:
     """Turn the text of each field of a line into a parsed record."""
-    numbers = [field for field in texts if field.type != "string"]
+    numbers = {field: f"_{field.column}" for field in texts if field.type != "string"}
     raw = lines.select(
-        *POSITION,
-        "line_text",
-        well_formed.alias("_well_formed"),
-        *(text.alias(field.column) for field, text in texts.items()),
+        *POSITION, "line_text", (~well_formed).alias("_malformed"), *(text.alias(f.column) for f, text in texts.items())
     )
-    values = F.struct(*(to_number(F.col(field.column), field.type).alias(field.column) for field in numbers))
-    converted = raw.select("*", evaluated_once(values).alias("_numbers"))
-
-    bad_numbers = F.array_compact(F.array(*map(_bad_number, numbers)))
-    problems = (
-        F.when(~F.col("_well_formed"), F.array(_problem("malformed")))
-        .when(F.array_contains(F.array(F.lit(False), *map(_failed, numbers)), True), bad_numbers)
-        .alias("problems")
+    converted = raw.withColumns({name: to_number(F.col(field.column), field.type) for field, name in numbers.items()})
+
+    checks = [(F.col("_malformed"), _problem("malformed"))]
+    for field, name in numbers.items():
+        checks.append((F.isnull(name) & ~is_blank(F.col(field.column)), _problem("bad_number", field)))
+    checked = converted.withColumn("_invalid", evaluated_once(reduce(or_, (failed for failed, _ in checks))))
+    problems = F.array_compact(F.array(*(F.when(failed, problem) for failed, problem in checks)))
+    return checked.select(
+        *POSITION,
+        *(F.col(numbers[field]).alias(field.column) if field in numbers else field.column for field in texts),
+        F.when(F.col("_invalid"), problems).alias("problems"),
+        F.when(F.col("_invalid"), F.col("line_text")).alias("raw_line"),
     )
-    columns = [f"_numbers.{field.column}" if field in numbers else field.column for field in texts]
-    records = converted.select(*POSITION, *columns, problems, "line_text")
-    return records.withColumn("raw_line", F.when(~is_valid(), F.col("line_text"))).drop("line_text")
-
-
-def _failed(field: Field) -> Column:
-    return F.isnull(f"_numbers.{field.column}") & ~is_blank(F.col(field.column))
-
-
-def _bad_number(field: Field) -> Column:
-    return F.when(_failed(field), _problem("bad_number", field))
 
 
 def _problem(reason: str, field: Field | None = None) -> Column:

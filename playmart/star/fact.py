@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playmart.functions.times import from_epoch_millis, to_epoch_micros
 from playmart.operators.conform import require_all
 from playmart.operators.duplicates import first_per_key
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import lookup_join, measured
 from playmart.operators.numbering import stable_id, with_sequential_id, with_surrogate_id
 from playmart.schemas import PLAY_KEY, SONGPLAYS
 from playmart.sources.lines import POSITION
@@ -56,7 +56,7 @@ def identified_plays(events: DataFrame, records: DataFrame) -> DataFrame:
     ``songplay_id`` is a number that is unique within this result. ``play_id`` is a digest of the
     play itself, so it is the same in every run, whatever other plays there are.
     """
-    songs = as_played(require_all(records, "song_id"), "song_id").distinct()
+    songs = measured(as_played(require_all(records, "song_id"), "song_id").distinct())
     matched = _with_start_time(lookup_join(filter_plays(events, "ts", "user_id"), songs, PLAYED_NAME))
     numbered = with_surrogate_id(matched.select(*PLAY_KEY).distinct(), "songplay_id")
     play_id = stable_id(to_epoch_micros(F.col("start_time")), F.col("user_id"), F.col("session_id"), F.col("song_id"))

@@ -16,7 +16,7 @@ from playmart.functions.ordering import smallest_first
 from playmart.functions.patterns import fits
 from playmart.operators.conform import require_all
 from playmart.operators.duplicates import first_per_key
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import lookup_join, measured
 from playmart.operators.pattern_join import resolve_patterns
 
 type MatchMode = Literal["like", "exact"]
@@ -39,9 +39,13 @@ def find_song(catalog: DataFrame, title: str, artist_name: str, duration: float
 
 def match_title_artist(plays: DataFrame, catalog: DataFrame, mode: MatchMode = "like") -> DataFrame:
     """Each play with the ids of every record whose title and artist name, as patterns, it fits."""
+    return lookup_join(plays, measured(ids_by_played_name(plays, catalog, mode)), PLAYED_NAME)
+
+
+def ids_by_played_name(plays: DataFrame, catalog: DataFrame, mode: MatchMode = "like") -> DataFrame:
+    """Each record's ids under every ``song`` and ``artist`` by which :func:`match_title_artist` finds it."""
     records = catalog.select("title", "artist_name", "song_id", "artist_id")
-    named = _resolve(records, plays, {"title": "song", "artist_name": "artist"}, mode)
-    return lookup_join(plays, named.drop("title", "artist_name"), PLAYED_NAME)
+    return _resolve(records, plays, {"title": "song", "artist_name": "artist"}, mode).drop("title", "artist_name")
 
 
 def match_with_duration(plays: DataFrame, catalog: DataFrame, mode: MatchMode = "like") -> DataFrame:
@@ -56,13 +60,13 @@ def match_with_duration(plays: DataFrame, catalog: DataFrame, mode: MatchMode =
     wanted = require_all(plays, *heard).select(*heard).distinct()
     named = _resolve(wanted, records, {"song": "title", "artist": "artist_name"}, mode)
     found = lookup_join(records, named, ["title", "artist_name", "length"]).drop("title", "artist_name")
-    return lookup_join(plays, first_per_key(found, heard, F.struct("song_id", "artist_id")), heard)
+    return lookup_join(plays, measured(first_per_key(found, heard, F.struct("song_id", "artist_id"))), heard)
 
 
 def match_title_pattern(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each play with the title and ids of every record that fits its song as a pattern, whoever the artist."""
     records = catalog.select("title", "song_id", "artist_id")
-    return lookup_join(plays, lookup_join(records, _played_titles(plays, catalog), ["title"]), ["song"])
+    return lookup_join(plays, measured(lookup_join(records, _played_titles(plays, catalog), ["title"])), ["song"])
 
 
 def count_title_matches(plays: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -81,29 +85,32 @@ def played_records(catalog: DataFrame, plays: DataFrame) -> DataFrame:
 def songs_with_plays(songs: DataFrame, plays: DataFrame) -> DataFrame:
     """Each play with the ids of every song whose title, as a pattern, it fits, whoever the artist."""
     titled = resolve_patterns(songs.select("title", "song_id", "artist_id"), plays, {"title": "song"})
-    return lookup_join(plays, titled.drop("title"), ["song"])
+    return lookup_join(plays, measured(titled.drop("title")), ["song"])
 
 
 def match_title(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each play with the ids of every song of exactly its title. A song counts by its smallest record."""
     records = require_all(catalog, "song_id").select("song_id", F.col("title").alias("song"), "artist_id")
-    return lookup_join(plays, first_per_key(records, ["song_id"], smallest_first("song", "artist_id")), ["song"])
+    songs = first_per_key(records, ["song_id"], smallest_first("song", "artist_id"))
+    return lookup_join(plays, measured(songs), ["song"])
 
 
-def match_once(plays: DataFrame, catalog: DataFrame, *columns: str) -> DataFrame:
-    """Each play with the smallest ``columns`` among the records of exactly its title and artist name.
+def match_once(heard: DataFrame, catalog: DataFrame, *columns: str) -> DataFrame:
+    """Play counts with the :func:`first_by_name` of their exact song and artist; unmatched ones drop."""
+    return lookup_join(heard, first_by_name(catalog, *columns), PLAYED_NAME)
 
-    Records that lack the first of the columns are passed over, and plays without a record drop.
-    """
+
+def first_by_name(catalog: DataFrame, *columns: str) -> DataFrame:
+    """Each ``song`` and ``artist`` with the smallest ``columns`` among its records that have the first of them."""
     records = as_played(require_all(catalog, columns[0]), *columns)
-    return lookup_join(plays, first_per_key(records, PLAYED_NAME, smallest_first(*columns)), PLAYED_NAME)
+    return first_per_key(records, PLAYED_NAME, smallest_first(*columns))
 
 
 def enrich_events(events: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
     """Each event with the ids and artist name of every stored song of its title, or with nulls if there is none."""
     catalog = song_catalog(songs, artists, "left")
     titled = catalog.select(F.col("title").alias("song"), "song_id", "artist_id", "artist_name")
-    return lookup_join(events, titled, ["song"], "left")
+    return lookup_join(events, measured(titled), ["song"], "left")
 
 
 def as_played(catalog: DataFrame, *columns: str) -> DataFrame:

@@ -11,17 +11,24 @@ from playmart.storage.database import Database
 
 def insert_ignore(db: Database, spec: TableSpec, incoming: DataFrame) -> None:
     """Append the rows whose key is not stored yet. Only the table's key columns are read."""
-    db.append(spec, merge.unseen_rows(db.table_or_empty(spec), incoming, spec.key))
+    db.create_missing(spec)
+    db.append(spec, merge.unseen_rows(db.table(spec.name), incoming, spec.key))
 
 
 def upsert_columns(db: Database, spec: TableSpec, incoming: DataFrame, update: Sequence[str]) -> None:
     """Insert new keys; in the rows of known keys, change only the ``update`` columns."""
-    db.rewrite(spec, merge.upsert_columns(db.table_or_empty(spec), incoming, spec.key, update))
+    if db.exists(spec.name):
+        db.rewrite(spec, merge.upsert_columns(db.table(spec.name), incoming, spec.key, update))
+    else:
+        db.replace(spec, incoming)
 
 
 def upsert_rows(db: Database, spec: TableSpec, incoming: DataFrame) -> None:
     """Insert new keys, and let the incoming row of a known key replace its stored rows whole."""
-    db.rewrite(spec, merge.upsert_rows(db.table_or_empty(spec), incoming, spec.key))
+    if db.exists(spec.name):
+        db.rewrite(spec, merge.upsert_rows(db.table(spec.name), incoming, spec.key))
+    else:
+        db.replace(spec, incoming)
 
 
 def delete_keys(db: Database, spec: TableSpec, keys: DataFrame) -> None:

@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from playmart.specs import Layout
 from playmart.storage.database import Database
+from playmart.storage.definition import quoted
 
 
 class ColumnStatistics(NamedTuple):
@@ -19,15 +20,15 @@ class ColumnStatistics(NamedTuple):
 
 def compact(db: Database, table: str) -> None:
     """Rewrite a table under its name with the same rows and layout, merging its small files."""
-    stored, _ = db.definition(table)
+    stored = db.definition(table).spec
     rows = db.table(table)
     db.rewrite(stored, rows.hint("rebalance") if stored.layout == Layout() else rows)
 
 
 def analyze(db: Database, table: str, columns: Sequence[str] = ()) -> None:
     """Record the table's size and row count, and the statistics of ``columns``, in the catalog."""
-    listed = ", ".join(f"`{column}`" for column in columns)
-    db.spark.sql(f"ANALYZE TABLE {db.qualified(table)} COMPUTE STATISTICS {f'FOR COLUMNS {listed}' if columns else ''}")
+    for_columns = f"FOR COLUMNS {quoted(columns)}" if columns else ""
+    db.spark.sql(f"ANALYZE TABLE {db.qualified(table)} COMPUTE STATISTICS {for_columns}")
 
 
 def compact_and_analyze(db: Database, table: str, columns: Sequence[str] = ()) -> None:

@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.operators.conform import conform
 from playmart.operators.frames import empty_frame
-from playmart.session import for_each
-from playmart.specs import Layout, TableSpec
+from playmart.specs import TableSpec
 from playmart.storage import folders
+from playmart.storage.definition import SORT_OPTION, Definition
 from playmart.storage.layout import arrange
 from playmart.storage.scratch import scratch_folder
 
 _SUCCESSOR = "__next"
+_DEFINITION_FILE = "_definition.json"
 _MIN_BUCKETS = 8
 
 
@@ -43,9 +44,11 @@ class Database:
         self._own_folders: dict[str, list[folders.OwnFolder]] = defaultdict(list)
         self._partition_locks: dict[str, threading.Lock] = {}
         known = spark.catalog.databaseExists(name)
-        if not known:
-            where = "LOCATION :location" if location else ""
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` {where}", {"location": location})
+        if location:
+            path = folders.qualified(spark, location)
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION :path", {"path": path})
+        else:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
         self.location = spark.catalog.getDatabase(name).locationUri
         if known:
             self._finish_interrupted_renames()
@@ -74,90 +77,54 @@ class Database:
         """Those of the tables that exist, by name."""
         return {table: self.table(table) for table in tables if self.exists(table)}
 
-    def table_or_empty(self, spec: TableSpec) -> DataFrame:
-        """The table's current rows, or none if it is missing."""
-        return self.table(spec.name) if self.exists(spec.name) else empty_frame(self.spark, spec.columns)
-
     def count(self, table: str) -> int | None:
         """The table's row count, or None if it is missing."""
         return self.table(table).count() if self.exists(table) else None
 
     def describe(self, table: str) -> dict:
         """What the catalog records about the table."""
-        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)} AS JSON").first()[0])
+        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)} AS JSON").collect()[0][0])
 
-    def definition(self, table: str) -> tuple[TableSpec, int]:
+    def definition(self, table: str) -> Definition:
         """The columns, layout and bucket count with which the table is stored."""
-        recorded = self.describe(table)
-        sort_by = recorded.get("storage_properties", {}).get("sort_by")
-        layout = Layout(
-            partition_by=tuple(recorded.get("partition_columns", ())),
-            bucket_by=tuple(recorded.get("bucket_columns", ())),
-            sort_by=tuple(sort_by.split(",") if sort_by else recorded.get("sort_columns", ())),
-        )
-        spec = TableSpec(table, dict(self.table(table).dtypes), layout=layout)
-        return spec, recorded.get("num_buckets", self.buckets)
+        return Definition.from_catalog(self.describe(table), dict(self.table(table).dtypes), self.buckets)
 
     def create_missing(self, *specs: TableSpec) -> None:
         """Create those of the tables that do not exist, empty."""
         self.recreate(*(spec for spec in specs if not self.exists(spec.name)))
 
+    def recreate(self, *specs: TableSpec) -> None:
+        """Drop the tables if they exist and create them empty, as declared."""
+        for spec in specs:
+            self._switch_to(Definition(spec, self.buckets), None)
+
     def add_missing_columns(self, spec: TableSpec) -> None:
         """Add the declared columns that the table lacks; they are null in the stored rows."""
         stored = self.table(spec.name).columns
-        if missing := {column: kind for column, kind in spec.columns.items() if column not in stored}:
-            self.spark.sql(f"ALTER TABLE {self.qualified(spec.name)} ADD COLUMNS ({TableSpec('', missing).schema})")
+        if missing := [f"`{column}` {kind}" for column, kind in spec.columns.items() if column not in stored]:
+            self.spark.sql(f"ALTER TABLE {self.qualified(spec.name)} ADD COLUMNS ({', '.join(missing)})")
+            self._save(self.definition(spec.name), self.describe(spec.name)["location"])
 
-    def recreate(self, *specs: TableSpec) -> None:
-        """Drop the tables if they exist and create them empty, as declared."""
-        for_each(self.spark, lambda spec: self.replace(spec, empty_frame(self.spark, spec.columns)), specs)
-
-    def attach(self, table: str, path: str) -> None:
+    def attach(self, spec: TableSpec, path: str) -> None:
         """Register existing Parquet files as a table, without copying them."""
-        self.spark.catalog.createTable(self.qualified(table), path, "parquet", mergeSchema="true")
-        if self.describe(table).get("partition_columns"):
-            self.spark.catalog.recoverPartitions(self.qualified(table))
+        self._register(spec.name, Definition(spec, self.buckets), folders.qualified(self.spark, path))
 
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
         """Add rows without checking keys. An existing table keeps its layout; a missing one is created."""
-        if not self.exists(spec.name):
-            self.replace(spec, rows)
-            return
-        stored, buckets = self.definition(spec.name)
+        self.create_missing(spec)
+        stored = self.definition(spec.name)
         rows.sparkSession.catalog.refreshTable(self.qualified(spec.name))
-        arrange(_widen(rows, spec, stored), stored.layout, buckets).write.insertInto(self.qualified(spec.name))
+        arranged = arrange(_widen(rows, spec, stored.spec), stored.spec.layout, stored.buckets)
+        arranged.write.insertInto(self.qualified(spec.name))
 
     def rewrite(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Make ``rows``, which may derive from the table itself, its whole content.
-
-        An existing table keeps its layout; a missing one is created.
-        """
-        if not self.exists(spec.name):
-            self.replace(spec, rows)
-            return
-        stored, buckets = self.definition(spec.name)
-        self.replace(stored, _widen(rows, spec, stored), buckets)
+        """Make ``rows``, which may derive from the table itself, its whole content. It keeps its layout."""
+        stored = self.definition(spec.name)
+        self._switch_to(stored, _widen(rows, spec, stored.spec))
 
-    def replace(self, spec: TableSpec, rows: DataFrame, buckets: int | None = None) -> None:
+    def replace(self, spec: TableSpec, rows: DataFrame) -> None:
         """Create the table as declared and holding ``rows``, in place of any table of that name."""
-        buckets = buckets or self.buckets
-        if not self.exists(spec.name):
-            self._write(spec.name, spec, rows, buckets)
-            return
-        table, successor = self.qualified(spec.name), self.qualified(spec.name + _SUCCESSOR)
-        self.spark.sql(f"DROP TABLE IF EXISTS {successor}")
-        folder = self._write(spec.name + _SUCCESSOR, spec, rows, buckets)
-        stored, stored_buckets = self.definition(spec.name)
-        unchanged = (stored.schema, stored.layout, stored_buckets) == (spec.schema, spec.layout, buckets)
-        if unchanged and not spec.layout.partition_by:
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION :folder", {"folder": folder})
-            self.spark.sql(f"DROP TABLE {successor}")
-        else:
-            self.spark.sql(f"DROP TABLE {table}")
-            self.spark.sql(f"ALTER TABLE {successor} RENAME TO {table}")
-        # A stream rewrites a table once per batch. The last but one folder stays for running readers.
-        while len(self._own_folders[spec.name]) > 2:
-            self._own_folders[spec.name].pop(0).delete()
+        self._switch_to(Definition(spec, self.buckets), conform(rows, spec))
 
     def replace_partition(self, spec: TableSpec, value: str, rows: DataFrame) -> None:
         """Make ``rows`` the content of one partition of a table that has one partition column."""
@@ -174,32 +141,65 @@ class Database:
             )
 
     def superseded_folders(self) -> list[str]:
-        """The folders of old table versions, which nothing reads any more."""
+        """The folders of old table versions, which no table points at any more."""
         current = {self.describe(table)["location"] for table in self._table_names()}
         return [folder for folder in self._complete_folders() if folder not in current]
 
-    def _write(self, table: str, spec: TableSpec, rows: DataFrame, buckets: int) -> str:
-        """Write a new folder for ``spec`` and, once it is complete, register it as ``table``."""
+    def _switch_to(self, definition: Definition, rows: DataFrame | None) -> None:
+        """Store a new version of a table. If its definition is unchanged, the switch is one catalog update."""
+        name = definition.spec.name
+        if not self.exists(name):
+            self._store(name, definition, rows)
+            return
+        table, successor = self.qualified(name), self.qualified(name + _SUCCESSOR)
+        self.spark.sql(f"DROP TABLE IF EXISTS {successor}")
+        folder = self._store(name + _SUCCESSOR, definition, rows)
+        if self.definition(name).to_json() == definition.to_json() and not definition.spec.layout.partition_by:
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION :folder", {"folder": folder})
+            self.spark.sql(f"DROP TABLE {successor}")
+        else:
+            self.spark.sql(f"DROP TABLE {table}")
+            self.spark.sql(f"ALTER TABLE {successor} RENAME TO {table}")
+        # A stream rewrites a table once per batch. The last but one folder stays for running readers.
+        while len(self._own_folders[name]) > 2:
+            self._own_folders[name].pop(0).delete()
+
+    def _store(self, table: str, definition: Definition, rows: DataFrame | None) -> str:
+        """Write a new folder and, only once it is complete, register it as ``table``."""
+        spec, layout = definition.spec, definition.spec.layout
         version = f"v{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
         folder = folders.OwnFolder(self.spark, folders.child(self.location, spec.name, version))
-        layout = spec.layout
-        writer = arrange(conform(rows, spec), layout, buckets).write.partitionBy(*layout.partition_by)
-        if layout.bucket_by:
-            writer = writer.bucketBy(buckets, *layout.bucket_by).sortBy(*layout.sort_by or layout.bucket_by)
-        writer.saveAsTable(self.qualified(table), "parquet", path=folder.path, sort_by=",".join(layout.sort_by))
+        if rows is None:
+            self._register(table, definition, folder.path)
+        else:
+            writer = arrange(rows, layout, definition.buckets).write.partitionBy(*layout.partition_by)
+            if layout.bucket_by:
+                writer = writer.bucketBy(definition.buckets, *layout.bucket_by)
+                writer = writer.sortBy(*layout.sort_by) if layout.sort_by else writer
+            options = {"path": folder.path, SORT_OPTION: ",".join(layout.sort_by)}
+            writer.options(**options).saveAsTable(self.qualified(table), "parquet")
+        self._save(definition, folder.path)
         self._own_folders[spec.name].append(folder)
         return folder.path
 
+    def _register(self, table: str, definition: Definition, folder: str) -> None:
+        self.spark.sql(f"CREATE TABLE {self.qualified(table)} {definition.to_ddl()} LOCATION :at", {"at": folder})
+        if definition.spec.layout.partition_by and folders.matching(self.spark, folders.child(folder, "*=*")):
+            self.spark.catalog.recoverPartitions(self.qualified(table))
+
+    def _save(self, definition: Definition, folder: str) -> None:
+        folders.write_text(self.spark, folders.child(folder, _DEFINITION_FILE), definition.to_json())
+
     def _table_names(self) -> list[str]:
         listed = self.spark.sql(f"SHOW TABLES IN `{self.name}`").collect()
         return [table.tableName for table in listed if not table.isTemporary]
 
     def _complete_folders(self) -> list[str]:
-        markers = folders.matching(self.spark, folders.child(self.location, "*/v*/_SUCCESS"))
-        return [marker.removesuffix("/_SUCCESS") for marker in markers]
+        files = folders.matching(self.spark, folders.child(self.location, "*/v*", _DEFINITION_FILE))
+        return [file.rpartition("/")[0] for file in files]
 
     def _finish_interrupted_renames(self) -> None:
-        """Complete a :meth:`replace` that stopped between dropping a table and renaming its successor."""
+        """Complete a switch that stopped between dropping a table and renaming its successor."""
         tables = self._table_names()
         for successor in tables:
             table = successor.removesuffix(_SUCCESSOR)
@@ -210,8 +210,8 @@ class Database:
         """Find the tables of earlier runs again, for sessions without a persistent metastore."""
         newest = {folder.split("/")[-2]: folder for folder in self._complete_folders()}
         for table, folder in newest.items():
-            if folders.matching(self.spark, folders.child(folder, "[^_.]*")):
-                self.attach(table, folder)
+            saved = folders.read_text(self.spark, folders.child(folder, _DEFINITION_FILE))
+            self._register(table, Definition.from_json(saved), folder)
 
 
 def _widen(rows: DataFrame, spec: TableSpec, stored: TableSpec) -> DataFrame:

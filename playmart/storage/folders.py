@@ -1,6 +1,7 @@
 """Folder operations on whatever file system Spark can reach."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +34,20 @@ def matching(spark: SparkSession, glob: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(target) or ())
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small file."""
+    system, target = _resolve(spark, path)
+    with closing(system.create(target)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read one small file."""
+    system, target = _resolve(spark, path)
+    with closing(system.open(target)) as stream:
+        return stream.readAllBytes().decode()
+
+
 class OwnFolder:
     """A new folder made by this application: the only kind of path that the library ever deletes."""
 

@@ -24,6 +24,13 @@ from playmart.streaming.staging import QUARANTINE, quarantine
 TRACKED_SONGPLAYS = SONGPLAYS.with_columns(file_path="string", line_no="bigint")
 
 
+def run_incremental_load(
+    db: Database, log_root: str, checkpoint: str, files_per_batch: int | None = None, interval: str | None = None
+) -> None:
+    """Load the log files that the checkpoint has not seen yet, committing after each batch."""
+    start_incremental_load(db, log_root, Schedule(checkpoint, interval), files_per_batch).awaitTermination()
+
+
 def start_incremental_load(
     db: Database, log_root: str, schedule: Schedule, files_per_batch: int | None = None
 ) -> StreamingQuery:
