@@ -19,6 +19,7 @@ from playmart.plans.warehouse_load import run_warehouse_load
 from playmart.quality.dashboard import dashboard
 from playmart.quality.star_checks import check_star
 from playmart.session import build_session
+from playmart.sources.lines import pack_archive
 from playmart.storage.compaction import compact_and_analyze
 from playmart.storage.database import Database
 from playmart.streaming.star_load import run_incremental_load
@@ -34,6 +35,8 @@ _OPTIONS = {
     "csv_root": {"required": True, "help": "folder or line archive of the CSV files"},
     "input_root": {"required": True, "help": "folder or line archive that holds song_data and log_data"},
     "output_root": {"required": True, "help": "folder whose five tables are overwritten"},
+    "root": {"required": True, "help": "folder of text files"},
+    "archive": {"required": True, "help": "line archive to create; its name ends in .parquet"},
     "extract_path": {"help": "folder to overwrite with the CSV extract"},
     "execution_date": _DATE,
     "start_date": _DATE,
@@ -68,6 +71,7 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "backfill": (run_backfill, "log_root execution_date start_date prefix"),
     "lookup-load": (lookup_tables.run_lookup_load, "csv_root extract_path"),
     "facts": (run_facts_job, "csv_root group_column fact_column destination"),
+    "archive": (pack_archive, "root archive"),
     "song-at": (lookup_tables.song_at, "session_id item_in_session"),
     "playlist": (lookup_tables.session_playlist, "user_id session_id"),
     "listeners": (lookup_tables.song_listeners, "title"),
@@ -107,7 +111,7 @@ def _parse(arguments: Sequence[str] | None) -> Namespace:
     for name, (job, options) in COMMANDS.items():
         description = job.__doc__.replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        if job is not run_lake_load:
+        if job not in (run_lake_load, pack_archive):
             command.add_argument("--database", required=True)
             command.add_argument("--location", help="folder of the database, if the catalog does not know it yet")
         for option in options.split():

@@ -14,6 +14,7 @@ from playmart.learning import names
 from playmart.learning.regression import learn_probability
 from playmart.operators.conform import require_all
 from playmart.operators.duplicates import first_per_key
+from playmart.operators.frames import union_distinct
 from playmart.operators.joins import lookup_join
 from playmart.star.events import filter_plays
 from playmart.star.matching import PLAYED_NAME, as_played
@@ -24,7 +25,7 @@ _EXACT = (*PLAYED_NAME, "length")
 # Plays and songs are compared per name and whole second, so jittery lengths add no pairs.
 _FORM = (*PLAYED_NAME, "seconds")
 
-_SECONDS_PER_BAND = 4
+_USUAL_DRIFT_SECONDS = 4
 _OTHER_ARTIST_BELOW = 0.5
 
 
@@ -61,33 +62,42 @@ def _described(rows: DataFrame) -> DataFrame:
 def _candidates(heard: DataFrame, songs: DataFrame) -> DataFrame:
     """Pairs of a play and a song, with their ``features``.
 
-    A song is listed under the rarest word of its title. A play finds it by having that word and a
-    similar length, or that word give or take a typo and the same lead artist.
+    A play finds a song if one of lead artist and main title is the same, and the other has the
+    song's rarest word, give or take a typo. It also meets one song that shares only its artist and
+    one that shares only its title, which shows the model what a mismatch looks like.
     """
     description = ["lead", "main", "words", "seconds"]
-    word = F.explode(F.array_distinct(F.split("main", " ")))
-    worded = songs.groupBy(*description).agg(F.min("song_id").alias("song_id")).withColumn("word", word)
-    counted = lookup_join(worded, worded.groupBy("word").count(), ["word"])
-    rarest = first_per_key(counted, description, F.struct("count", -F.length("word"), "word"))
-    index = rarest.select(_block_keys(drift=[0]).alias("block"), "song_id", F.struct(*description).alias("listed"))
-
-    probes = heard.select(*PLAYED_NAME, *description).distinct().withColumn("word", word)
-    met = lookup_join(probes.withColumn("block", _block_keys(drift=[-1, 0, 1])), index, ["block"])
+    listed = materialize(songs.groupBy(*description).agg(F.min("song_id").alias("song_id")))
+    forms = heard.select(*PLAYED_NAME, *description).distinct()
+    entry = F.struct(*description, "song_id")
+
+    pairs = []
+    for same, similar in (("lead", "main"), ("main", "lead")):
+        worded = _with_words(listed, similar)
+        counted = lookup_join(worded, worded.groupBy("word").count(), ["word"])
+        rarest = first_per_key(counted, description, F.struct("count", -F.length("word"), "word"))
+        index = _with_typos(rarest).select(same, "word", entry.alias("listed"))
+        pairs.append(lookup_join(_with_typos(_with_words(forms, similar)), index, [same, "word"]).drop("word"))
+        strangers = listed.groupBy(same).agg(F.min_by(entry, F.xxhash64(entry)).alias("listed"))
+        pairs.append(lookup_join(forms, strangers, [same]))
+
     gap = F.abs(F.col("seconds").cast("double") - F.col("listed.seconds"))
     features = F.array(
         names.edit_similarity(F.col("lead"), F.col("listed.lead")),
         names.edit_similarity(F.col("main"), F.col("listed.main")),
         names.edit_similarity(F.col("words"), F.col("listed.words")),
         names.word_overlap(F.col("main"), F.col("listed.main")),
-        F.coalesce(F.exp(-gap / _SECONDS_PER_BAND), F.lit(0.5)),
+        F.coalesce(F.exp(-gap / _USUAL_DRIFT_SECONDS), F.lit(0.5)),
     )
-    return met.drop("word", "block").distinct().select(*_FORM, "song_id", features.alias("features"))
+    return union_distinct(pairs).select(*_FORM, "listed.song_id", features.alias("features"))
+
+
+def _with_words(rows: DataFrame, column: str) -> DataFrame:
+    return rows.withColumn("word", F.explode(F.array_distinct(F.split(column, " "))))
 
 
-def _block_keys(drift: list[int]) -> Column:
-    by_artist = F.transform(names.with_one_letter_dropped(F.col("word")), lambda form: F.xxhash64("lead", form))
-    band = F.floor(F.col("seconds") / _SECONDS_PER_BAND)
-    return F.explode(F.array_union(by_artist, F.array(*(F.xxhash64("word", band + step) for step in drift))))
+def _with_typos(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("word", F.explode(names.with_one_letter_dropped(F.col("word"))))
 
 
 def _known_links(heard: DataFrame, songs: DataFrame) -> DataFrame:

@@ -34,7 +34,8 @@ def main_title(title: Column) -> Column:
 
 def edit_similarity(one: Column, other: Column) -> Column:
     """1 for equal texts, falling to 0 when every character needs an edit."""
-    return 1 - F.levenshtein(one, other) / F.greatest(F.length(one), F.length(other), F.lit(1))
+    edits = F.when(one == other, 0).otherwise(F.levenshtein(one, other))
+    return 1 - edits / F.greatest(F.length(one), F.length(other), F.lit(1))
 
 
 def word_overlap(one: Column, other: Column) -> Column:

@@ -10,7 +10,7 @@ from playmart.functions.times import DAY_MILLIS
 from playmart.learning.clustering import cluster
 from playmart.learning.tastes import taste_vectors
 from playmart.operators.duplicates import top_per_key
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import lookup_join, measured
 from playmart.operators.numbering import with_sequential_id
 from playmart.star.events import filter_plays
 from playmart.storage.scratch import materialize
@@ -42,7 +42,7 @@ def recommend_songs(events: DataFrame, before: date, count: int = 10) -> DataFra
 
     tastes = taste_vectors(heard)
     population = tastes.count()
-    groups = min(round(math.sqrt(population) / 2), _MAX_TASTE_GROUPS)
+    groups = min(math.ceil(math.sqrt(population) / 2), _MAX_TASTE_GROUPS)
     clustered = materialize(cluster(tastes, ["user_id"], F.col("taste"), groups, maxIter=15).drop("taste"))
     sizes = clustered.groupBy("cluster").agg(F.count("*").alias("members"))
     members = lookup_join(clustered, sizes, ["cluster"])
@@ -51,7 +51,7 @@ def recommend_songs(events: DataFrame, before: date, count: int = 10) -> DataFra
     in_groups = lookup_join(heard, clustered, ["user_id"]).groupBy("cluster", "song_no").count()
     voted = lookup_join(in_groups, priors, ["song_no"]).withColumn("votes", F.col("votes") + F.col("count"))
     favourites = top_per_key(voted, ["cluster"], [F.desc("votes"), "song_no"], _GROUP_FAVOURITES)
-    from_group = lookup_join(members, favourites.select("cluster", "song_no", "votes"), ["cluster"])
+    from_group = lookup_join(members, measured(favourites.select("cluster", "song_no", "votes")), ["cluster"])
     from_chart = lookup_join(lookup_join(_chart_reach(heard, count), members, ["user_id"]), priors, ["song_no"])
 
     score = F.max(F.col("votes") / (F.col("members") + _PRIOR_USERS)).alias("score")

@@ -2,23 +2,34 @@
 
 Cut a text into ``k + 1`` segments, and ``k`` edits must leave one of them untouched, close to its
 old place. So two near texts always meet in an equi-join on a segment (Li, Deng, Wang and Feng,
-"Pass-Join: a partition-based method for similarity joins", 2011).
+"Pass-Join: a partition-based method for similarity joins", 2011). Where many texts share a segment,
+such as "Symphony No", the same argument is applied again to what is left of them without it.
 """
 
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.frames import union_all
+from playmart.operators.joins import lookup_join, measured
+from playmart.storage.scratch import materialize
+
 
 def join_within_edits(
-    left: DataFrame, left_text: str, right: DataFrame, right_text: str, keys: Sequence[str], max_edits: int
+    left: DataFrame,
+    left_text: str,
+    right: DataFrame,
+    right_text: str,
+    keys: Sequence[str],
+    max_edits: int,
+    block_size: int = 64,
 ) -> DataFrame:
     """Pair the rows with equal ``keys`` whose texts are at most ``max_edits`` apart, and give their ``distance``.
 
-    No pair is missed. A pair appears once for each segment on which it meets, so follow with an
-    aggregation or ``distinct``.
+    No pair is missed: a block of more than ``block_size`` right rows is split further, not cut off.
+    A pair appears once for each block in which it meets, so follow with an aggregation or ``distinct``.
     """
     segments = max_edits + 1
     # Some untouched segment has at most `number` edits before it, which bounds how far it has
@@ -30,26 +41,44 @@ def join_within_edits(
         for after in range(number - max_edits, max_edits - number + 1)
     ]
     unedited = [{"number": number, "shift": 0, "growth": 0} for number in range(segments)]
-    candidates = _under_segments(left, left_text, segments, edited).join(
-        _under_segments(right, right_text, segments, unedited), [*keys, "_segment"]
-    )
-    measured = candidates.withColumn("distance", F.levenshtein(left_text, right_text, max_edits))
-    return measured.where(F.col("distance") >= 0).select(*left.columns, *right.drop(*keys).columns, "distance")
+    columns = [*left.columns, *right.drop(*keys).columns]
+
+    probes = left.withColumns({"_block": F.xxhash64(*keys), "_rest": F.col(left_text)})
+    listed = right.withColumns({"_block": F.xxhash64(*keys), "_rest": F.col(right_text)})
+    candidates = []
+    while True:
+        probes, listed = _split_blocks(probes, segments, edited), materialize(_split_blocks(listed, segments, unedited))
+        divisible = listed.where(F.length("_rest") >= segments).groupBy("_block").count()
+        crowded = measured(divisible.where(F.col("count") > block_size).drop("count"))
+        settled = lookup_join(listed, crowded, ["_block"], "anti")
+        candidates.append(lookup_join(probes, settled, [*keys, "_block"]).select(*columns))
+        if crowded.isEmpty():
+            break
+        probes = materialize(lookup_join(probes, crowded, ["_block"], "semi").distinct())
+        listed = lookup_join(listed, crowded, ["_block"], "semi")
+
+    compared = union_all(candidates).withColumn("distance", F.levenshtein(left_text, right_text, max_edits))
+    return compared.where(F.col("distance") >= 0)
 
 
-def _under_segments(rows: DataFrame, text: str, segments: int, ways: list[dict[str, int]]) -> DataFrame:
-    """Each row with a hashed ``_segment`` for every way in which its text may have come from an original.
+def _split_blocks(rows: DataFrame, segments: int, ways: list[dict[str, int]]) -> DataFrame:
+    """Move one segment from ``_rest`` into the hash ``_block``, for every way in which it may have survived.
 
-    A way says which segment (``number``) survived, how much later it now stands (``shift``), and how
-    much longer than the original the text is (``growth``).
+    A way says which segment of the original it is (``number``), how much later it now stands
+    (``shift``), and how much longer than the original the text is (``growth``).
     """
     listed = F.from_json(F.lit(json.dumps(ways)), "array<struct<number: int, shift: int, growth: int>>")
     number, shift = F.col("_way.number"), F.col("_way.shift")
     original_length = F.col("_length") - F.col("_way.growth")
     start, end = ((original_length * edge / segments).cast("int") + shift for edge in (number, number + 1))
+    moved = {
+        "_block": F.xxhash64("_block", original_length, number, F.substring("_rest", start + 1, end - start)),
+        "_rest": F.overlay("_rest", F.lit(""), start + 1, end - start),
+    }
     return (
-        rows.withColumn("_length", F.length(text))
+        rows.withColumn("_length", F.length("_rest"))
         .withColumn("_way", F.explode(listed))
         .where((original_length >= 0) & (start >= 0) & (end <= F.col("_length")))
-        .withColumn("_segment", F.xxhash64(original_length, number, F.substring(text, start + 1, end - start)))
+        .withColumns(moved)
+        .drop("_length", "_way")
     )

@@ -14,7 +14,8 @@ from playmart.operators.joins import lookup_join
 
 def unseen_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """The incoming rows whose key, nulls equal, is not stored. Appending them is "insert or ignore"."""
-    return lookup_join(incoming, stored, key, "anti", nulls_match=True)
+    known = stored.select(F.struct(*key).alias("_known")).distinct()
+    return incoming.join(known, F.struct(*key) == F.col("_known"), "anti")
 
 
 def upsert_columns(stored: DataFrame, incoming: DataFrame, key: Sequence[str], update: Sequence[str]) -> DataFrame:

@@ -66,7 +66,8 @@ def resolve_patterns(patterns: DataFrame, values: DataFrame, columns: Mapping[st
 def _under_all_grams(values: DataFrame, columns: Sequence[str], widths: Sequence[int]) -> DataFrame:
     """Each distinct value with each ``_gram`` of its ``_text``, and the ``_start`` of that gram."""
     distinct = require_all(values, *columns).select(*columns).distinct()
-    sized = distinct.select("*", _framed(columns).cast("binary").alias("_text"), F.explode(F.lit(widths)).alias("_size"))
+    framed = distinct.withColumn("_text", _framed(columns).cast("binary"))
+    sized = framed.withColumn("_size", F.explode(F.lit(sorted(widths))))
     placed = sized.withColumn("_start", F.explode(_starts(F.col("_text"), F.col("_size"))))
     return placed.withColumn("_gram", F.substring("_text", "_start", "_size"))
 

@@ -31,19 +31,25 @@ LAKE = Star(
 )
 
 
-def run_lake_load(spark: SparkSession, input_root: str, output_root: str, songs_by_artist: bool = False) -> None:
+def run_lake_load(
+    spark: SparkSession, input_root: str, output_root: str, songs_by_artist: bool = False, log_root: str | None = None
+) -> None:
     """Overwrite the five tables under ``output_root`` from ``song_data`` and ``log_data`` under ``input_root``.
 
     Plays are numbered from 1 in time order, the time table covers the matched plays, and weekdays
     count from Sunday 1. Invalid records go to ``load_errors``. Songs are partitioned by year and
     sorted by artist; ``songs_by_artist`` adds a folder per artist, which makes very many tiny files.
+    Give ``log_root`` if ``log_data`` lies under another root than the songs.
     """
 
+    def read(source: str, lines: DataFrame, fields: Sequence[Field]) -> AbstractContextManager[DataFrame]:
+        folder = child(output_root, LOAD_ERRORS.name, f"source={source}")
+        return screened(parse_json(lines, fields), source, lambda errors: errors.write.parquet(folder, "overwrite"))
+
     def write(spec: TableSpec, rows: DataFrame) -> None:
         write_parquet(rows, spec, child(output_root, spec.name))
 
-    def write_plays(events: DataFrame, records: DataFrame) -> None:
-        fact = fact_songplays(events, records)
+    def write_plays(fact: DataFrame) -> None:
         dated = fact.withColumns({"year": F.year("start_time"), "month": F.month("start_time")})
         concurrently(
             spark,
@@ -51,16 +57,14 @@ def run_lake_load(spark: SparkSession, input_root: str, output_root: str, songs_
             lambda: write(LAKE.time, dim_time_from_fact(fact, "sunday1")),
         )
 
-    def read(source: str, glob: str, fields: Sequence[Field]) -> AbstractContextManager[DataFrame]:
-        folder = child(output_root, LOAD_ERRORS.name, f"source={source}")
-        parsed = parse_json(read_lines(spark, input_root, glob), fields)
-        return screened(parsed, source, lambda errors: errors.write.parquet(folder, mode="overwrite"))
-
     songs = SONGS.laid_out(partition_by=("year", "artist_id")) if songs_by_artist else LAKE.songs
-    with read("songs", SONG_FILES, SONG_FIELDS) as records, read("events", LOG_FILES, EVENT_FIELDS) as events:
+    with (
+        read("songs", read_lines(spark, input_root, SONG_FILES), SONG_FIELDS) as records,
+        read("events", read_lines(spark, log_root or input_root, LOG_FILES), EVENT_FIELDS) as events,
+    ):
         concurrently(
             spark,
-            lambda: write_plays(events, records),
+            lambda: write_plays(fact_songplays(events, records)),
             lambda: write(songs, dim_songs(records)),
             lambda: write(LAKE.artists, dim_artists(records)),
             lambda: write(LAKE.users, dim_all_users(events)),

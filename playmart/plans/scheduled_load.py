@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from playmart.plans.staging import stage_prefix, staged_events
-from playmart.plans.table_loads import DIMENSION_ROWS, LoadMode, load_dimension, load_fact
+from playmart.plans.table_loads import DIMENSIONS, LoadMode, load_dimension, load_fact
 from playmart.quality.checks import null_profile
 from playmart.schemas import SONGPLAYS, STAGING_SONGS, STAR
 from playmart.session import concurrently, for_each
@@ -42,7 +42,7 @@ def run_scheduled_load(
     concurrently(
         db.spark,
         lambda: load_fact(db, events, records, mode),
-        lambda: for_each(db.spark, lambda name: load_dimension(db, name, events, records, mode), DIMENSION_ROWS),
+        lambda: for_each(db.spark, lambda name: load_dimension(db, name, events, records, mode), DIMENSIONS),
     )
     profile = null_profile(db.tables(spec.name for spec in CHECKED_TABLES), CHECKED_TABLES)
     return profile.selectExpr("table_name", "column_name", "entries + null_count AS row_count", "null_count")

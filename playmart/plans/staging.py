@@ -24,7 +24,7 @@ from playmart.sources.manifest import first_files, read_manifest, write_manifest
 from playmart.sources.records import is_valid, rejections, valid_records
 from playmart.specs import Field, TableSpec
 from playmart.storage.database import Database
-from playmart.storage.scratch import materialized
+from playmart.storage.scratch import materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -39,10 +39,14 @@ NARROW_STAGING_SONGS = STAGING_SONGS.with_columns(
 
 @contextmanager
 def screened(parsed: DataFrame, source: str, set_aside: Callable[[DataFrame], None]) -> Iterator[DataFrame]:
-    """Parse a delivery once, pass its rejections to ``set_aside``, and provide its valid records."""
+    """Parse a delivery once, pass its rejections to ``set_aside``, and provide its valid records.
+
+    They, and any other scratch table made in the block, are deleted when it ends.
+    """
     counts = Observation()
     counted = parsed.observe(counts, F.count("*").alias("records"), F.count_if(~is_valid()).alias("invalid"))
-    with materialized(counted) as records:
+    with scratch_scope():
+        records = materialize(counted)
         set_aside(rejections(records))
         logger.info("%s: set aside %d of %d records", source, counts.get["invalid"], counts.get["records"])
         yield valid_records(records)
@@ -117,11 +121,8 @@ def check_deliveries(db: Database, song_root: str, log_root: str) -> DataFrame:
     """Store and return the errors that staging the song and log files gives, without staging them."""
     songs = _parse_songs(read_lines(db.spark, song_root))
     events = parse_json(read_lines(db.spark, log_root), EVENT_FIELDS)
-    concurrently(
-        db.spark,
-        lambda: store_errors(db, "songs", rejections(songs)),
-        lambda: store_errors(db, "events", rejections(events)),
-    )
+    store_errors(db, "songs", rejections(songs))
+    store_errors(db, "events", rejections(events))
     return db.table(LOAD_ERRORS.name).select("source", *rejections(songs).columns)
 
 

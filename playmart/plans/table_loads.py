@@ -1,12 +1,12 @@
 """Loading one table of the star from staged events and catalogue records, without checking keys."""
 
 import logging
-from collections.abc import Callable
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.times import WeekdayNumbering
 from playmart.operators.numbering import with_surrogate_id
 from playmart.schemas import SONGPLAYS, STAR
 from playmart.specs import Star, TableSpec
@@ -18,13 +18,7 @@ logger = logging.getLogger(__name__)
 
 type LoadMode = Literal["append", "replace"]
 
-# How each dimension's rows follow from the staged events and records.
-DIMENSION_ROWS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
-    "users": lambda events, records: dimensions.user_rows(events),
-    "songs": lambda events, records: dimensions.song_rows(records),
-    "artists": lambda events, records: dimensions.played_artist_rows(records, events),
-    "time": lambda events, records: dimensions.dim_time(events, "sunday0"),
-}
+DIMENSIONS = tuple(spec.name for spec in STAR.dimensions)
 
 
 class LoadResult(NamedTuple):
@@ -39,9 +33,24 @@ def load_dimension(
     db: Database, name: str, events: DataFrame, records: DataFrame, mode: LoadMode = "replace", star: Star = STAR
 ) -> LoadResult:
     """Append to or replace ``users``, ``songs``, ``artists`` or ``time``, creating it if it is missing."""
-    if name not in DIMENSION_ROWS:
-        raise ValueError(f"{name!r} is not one of the dimensions {', '.join(DIMENSION_ROWS)}")
-    return _load(db, getattr(star, name), DIMENSION_ROWS[name](events, records), mode)
+    rows = dimension_rows(name, events, records)
+    return _load(db, getattr(star, name), rows, mode)
+
+
+def dimension_rows(
+    name: str, events: DataFrame, records: DataFrame, weekdays: WeekdayNumbering = "monday0"
+) -> DataFrame:
+    """The rows that staged events and records give the named dimension, repeats included."""
+    match name:
+        case "users":
+            return dimensions.user_rows(events)
+        case "songs":
+            return dimensions.song_rows(records)
+        case "artists":
+            return dimensions.played_artist_rows(records, events)
+        case "time":
+            return dimensions.dim_time(events, weekdays)
+    raise ValueError(f"{name!r} is not one of the dimensions {', '.join(DIMENSIONS)}")
 
 
 def load_fact(

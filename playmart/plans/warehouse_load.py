@@ -9,7 +9,7 @@ from playmart.operators.numbering import with_surrogate_id
 from playmart.plans.maintenance import remove_duplicates
 from playmart.plans.run_log import RunLog
 from playmart.plans.staging import stage_events, stage_songs, staged_events
-from playmart.plans.table_loads import DIMENSION_ROWS
+from playmart.plans.table_loads import DIMENSIONS, dimension_rows
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, STAR
 from playmart.session import for_each
 from playmart.specs import TableSpec
@@ -31,7 +31,8 @@ def run_warehouse_load(db: Database, song_root: str, log_root: str) -> DataFrame
     """Rebuild the star, and return each table's rows as loaded, as removed for being duplicates, and as stored.
 
     Staging is the expensive part, so it is skipped when either staging table already has rows;
-    reset those tables to read the files again. Each step's seconds go to the run log.
+    reset those tables to read the files again. Weekdays count from Sunday 0. Each step's seconds go
+    to the run log.
     """
     run = RunLog(db, STEPS)
     if any(db.count(table) for table in _STAGING_KEYS):
@@ -60,8 +61,8 @@ def run_warehouse_load(db: Database, song_root: str, log_root: str) -> DataFrame
 
 def _rows_from_staging(db: Database, spec: TableSpec) -> DataFrame:
     events, records = staged_events(db), db.table(STAGING_SONGS.name)
-    if spec.name in DIMENSION_ROWS:
-        return DIMENSION_ROWS[spec.name](events, records)
+    if spec.name in DIMENSIONS:
+        return dimension_rows(spec.name, events, records, weekdays="sunday0")
     return with_surrogate_id(fact_rows(events, records).select(*FACT_VALUES), "songplay_id")
 
 

@@ -68,7 +68,8 @@ WITH placed AS (
     FROM (SELECT date_trunc('week', epoch_ms(ts))::DATE AS week_start, song_id FROM {PLAYS_WITH_SONG_ID})
     WHERE week_start IS NOT NULL GROUP BY week_start, song_id)
 SELECT placed.*, earlier.place AS previous_place
-FROM placed LEFT JOIN placed AS earlier ON earlier.song_id = placed.song_id AND earlier.week_start = placed.week_start - 7
+FROM placed
+LEFT JOIN placed AS earlier ON earlier.song_id = placed.song_id AND earlier.week_start = placed.week_start - 7
 WHERE placed.place <= 10
 """
 

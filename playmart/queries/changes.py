@@ -6,7 +6,7 @@ from playmart.functions.ordering import greatest_first
 from playmart.operators.frames import report_frame
 from playmart.operators.joins import lookup_join
 from playmart.plans import maintenance
-from playmart.plans.table_loads import DIMENSION_ROWS, load_dimension, load_fact
+from playmart.plans.table_loads import DIMENSIONS, load_dimension, load_fact
 from playmart.queries import sql_parts as sql
 from playmart.queries.dataset import PRIOR_STAR, TYPED_TABLES, Dataset
 from playmart.queries.star import SONGS_SQL, USERS_SQL, artists_sql
@@ -66,7 +66,7 @@ def replace_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     db = data.working_copy(USERS, SONGS, ARTISTS)
     events, records = data.clean_events, data.clean_records
-    results = for_each(spark, lambda name: load_dimension(db, name, events, records, "replace"), DIMENSION_ROWS)
+    results = for_each(spark, lambda name: load_dimension(db, name, events, records, "replace"), DIMENSIONS)
     return report_frame(spark, {"table_name": "string", **_ROW_COUNTS}, results)
 
 

@@ -92,9 +92,8 @@ def step_runtimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact of a lake built from the JSON deliveries, as read back from its files."""
-    both_deliveries = Dataset(spark, data_dir).path("{song,event}_json_lines")
-    output_root = scratch_folder(spark).path
-    run_lake_load(spark, both_deliveries, output_root)
+    data, output_root = Dataset(spark, data_dir), scratch_folder(spark)
+    run_lake_load(spark, data.song_files, output_root, log_root=data.log_files)
     return read_lake_table(spark, output_root, SONGPLAYS.name)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.quality import arrivals, catalogue, checks
+from playmart.quality import arrivals, catalogue, checks, star_checks
 from playmart.quality.dashboard import dashboard
 from playmart.quality.sql_checks import STAR_CHECKS, run_sql_checks
 from playmart.queries import sql_parts as sql
@@ -102,6 +102,24 @@ CHECK_OUTCOMES_SQL = " UNION ALL ".join(
 )
 
 
+def star_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything that any of the checks finds wrong with the star, in one list."""
+    data = Dataset(spark, data_dir)
+    return star_checks.star_faults({spec.name: data.prior(spec.name) for spec in STAR})
+
+
+STAR_FAULTS_SQL = f"""
+WITH faults(kind, subject, rows) AS (
+    SELECT 'empty_table', table_name, 0 FROM ({TABLE_COUNTS_SQL})
+    WHERE NOT has_rows AND starts_with(table_name, 'prior_') UNION ALL
+    SELECT 'null', table_name || '.' || column_name, null_count FROM ({NULL_PROFILE_SQL}) WHERE null_count > 0 UNION ALL
+    SELECT 'broken_key', table_name, sum(row_count)::BIGINT FROM ({KEY_VIOLATIONS_SQL}) GROUP BY table_name UNION ALL
+    SELECT 'orphan', foreign_key, orphan_rows FROM ({ORPHAN_KEYS_SQL}) WHERE orphan_rows > 0 UNION ALL
+    SELECT 'failed_rule', check_name, rows_failed FROM ({CHECK_OUTCOMES_SQL}) WHERE NOT passed)
+SELECT * REPLACE (replace(subject, 'prior_', '') AS subject) FROM faults
+"""
+
+
 def preview_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five rows of each table of the star."""
     return checks.preview(Dataset(spark, data_dir).read_all(*PRIOR_STAR), rows=5)

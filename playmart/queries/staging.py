@@ -97,7 +97,10 @@ CSV_AUDIT_SQL = " UNION ALL ".join(
     FROM {lines} LEFT JOIN (SELECT file_path, line_no, true AS is_valid FROM {records}) USING (file_path, line_no)
     GROUP BY file_path
     """
-    for source, lines, records in (("events", "event_csv_lines", sql.CSV_EVENTS), ("trips", "trip_csv_lines", sql.TRIPS))
+    for source, lines, records in (
+        ("events", "event_csv_lines", sql.CSV_EVENTS),
+        ("trips", "trip_csv_lines", sql.TRIPS),
+    )
 )
 
 

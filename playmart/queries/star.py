@@ -11,6 +11,7 @@ from playmart.star import dimensions, fact, wide
 
 _USER_DETAILS = "first_name, last_name, gender, level"
 _FACT = sql.fact_of("app_events", "song_records")
+_DIMENSION_ROWS = sql.dimension_rows(sql.CLEAN_EVENTS, sql.CLEAN_RECORDS)
 _CALENDAR = """
     hour(start_time)::INT AS hour, day(start_time)::INT AS day, week(start_time)::INT AS week,
     month(start_time)::INT AS month, year(start_time)::INT AS year"""
@@ -51,7 +52,7 @@ def dim_played_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.dim_played_artists(data.clean_records, data.clean_events)
 
 
-PLAYED_ARTISTS_SQL = f"WITH {sql.dimension_rows(sql.CLEAN_EVENTS, sql.CLEAN_RECORDS)} SELECT DISTINCT * FROM new_artists"
+PLAYED_ARTISTS_SQL = f"WITH {_DIMENSION_ROWS} SELECT DISTINCT * FROM new_artists"
 
 
 def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,8 @@ def dim_visiting_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _users_sql(events: str) -> str:
     return f"""
-    WITH complete AS (FROM {events} WHERE COLUMNS(['user_id', 'first_name', 'last_name', 'gender', 'level']) IS NOT NULL),
+    WITH complete AS (
+        FROM {events} WHERE COLUMNS(['user_id', 'first_name', 'last_name', 'gender', 'level']) IS NOT NULL),
     earliest AS (FROM complete {sql.first_by("user_id", f"{sql.EARLIEST}, {_USER_DETAILS}")}),
     latest AS (FROM complete {sql.first_by("user_id", f"{sql.LATEST}, {_USER_DETAILS}")})
     SELECT user_id, earliest.first_name, earliest.last_name, earliest.gender, latest.level
@@ -83,7 +85,7 @@ def dim_user_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.dim_user_levels(Dataset(spark, data_dir).clean_events)
 
 
-USER_LEVELS_SQL = f"WITH {sql.dimension_rows(sql.CLEAN_EVENTS, sql.CLEAN_RECORDS)} SELECT DISTINCT * FROM new_users"
+USER_LEVELS_SQL = f"WITH {_DIMENSION_ROWS} SELECT DISTINCT * FROM new_users"
 
 
 def dim_all_users(spark: SparkSession, data_dir: str) -> DataFrame:

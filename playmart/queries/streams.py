@@ -23,7 +23,7 @@ def incremental_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after merging the catalogue into an empty star and streaming the log files into it."""
     data, db = Dataset(spark, data_dir), Database.scratch(spark)
     merge_catalogue(db, data.song_files)
-    star_load.run_incremental_load(db, data.log_files, checkpoint=scratch_folder(spark).path)
+    star_load.run_incremental_load(db, data.log_files, checkpoint=scratch_folder(spark))
     return db.table(SONGPLAYS.name).select(*SONGPLAYS.columns)
 
 
@@ -47,7 +47,8 @@ LEFT JOIN (SELECT *, true AS is_valid FROM {sql.json_events()}) USING (file_path
 def stream_user_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's current level, and when they were first and last seen."""
     events = _events(spark, data_dir)
-    return _run(spark, lambda db, schedule: totals.start_user_levels(db, events, schedule)).table(totals.USER_LEVELS.name)
+    db = _run(spark, lambda db, schedule: totals.start_user_levels(db, events, schedule))
+    return db.table(totals.USER_LEVELS.name)
 
 
 CURRENT_LEVELS_SQL = f"""
@@ -129,5 +130,5 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 def _run(spark: SparkSession, start: Callable[[Database, Schedule], StreamingQuery]) -> Database:
     """Run a stream into a scratch database until it has caught up."""
     db = Database.scratch(spark)
-    start(db, Schedule(scratch_folder(spark).path)).awaitTermination()
+    start(db, Schedule(scratch_folder(spark))).awaitTermination()
     return db

@@ -15,9 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.frames import empty_frame
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import lookup_join, measured
+from playmart.operators.numbering import sort_evenly
 from playmart.specs import TableSpec
 from playmart.storage import folders
+from playmart.storage.scratch import materialize
 
 LINES = TableSpec("lines", {"file_path": "string", "line_no": "bigint", "line_text": "string"})
 POSITION = ("file_path", "line_no")
@@ -60,6 +62,13 @@ def read_listed_lines(spark: SparkSession, root: str, paths: Sequence[str]) -> D
     return number_lines(locate_lines(spark.read.text(files), root))
 
 
+def pack_archive(spark: SparkSession, root: str, archive: str) -> None:
+    """Pack a folder of files into a new line archive, sorted so that a glob reads only its own range."""
+    if not is_archive(archive):
+        raise ValueError(f"the name of a line archive ends in .parquet, unlike {archive!r}")
+    sort_evenly(read_lines(spark, root), POSITION).write.parquet(archive)
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """The ``file_path`` of every file of a delivery, without reading any content."""
     if is_archive(root):
@@ -89,16 +98,17 @@ def locate_lines(text: DataFrame, root: str) -> DataFrame:
 def number_lines(located: DataFrame) -> DataFrame:
     """Add ``line_no`` to the output of :func:`locate_lines`.
 
-    One task reads a split from top to bottom, so its lines get consecutive ids. A first pass counts
-    the lines of each split; a large file is thus numbered by many tasks, and never sorted.
+    One task reads a split from top to bottom, so its lines get consecutive ids, and the line counts
+    of the splits before it tell where it starts. A large file is thus numbered by many tasks and
+    never sorted. The ids are written down, since a second scan might split the files differently.
     """
     split = ["file_path", "split_start"]
-    scanned = located.withColumn("_id", F.monotonically_increasing_id())
+    scanned = materialize(located.withColumn("_id", F.monotonically_increasing_id()))
     splits = scanned.groupBy(*split).agg(F.count("*").alias("_lines"), F.max("_id").alias("_last_id"))
     last_line_no = F.sum("_lines").over(Window.partitionBy("file_path").orderBy("split_start"))
-    shifts = splits.select(*split, (last_line_no - F.col("_last_id")).alias("_shift"))
+    shifts = measured(splits.select(*split, (last_line_no - F.col("_last_id")).alias("_shift")))
     line_no = (F.col("_id") + F.col("_shift")).alias("line_no")
-    return lookup_join(scanned, shifts, split, "left").select("file_path", line_no, "line_text")
+    return lookup_join(scanned, shifts, split).select("file_path", line_no, "line_text")
 
 
 def use_all_cores(lines: DataFrame) -> DataFrame:

@@ -15,7 +15,9 @@ def join_dimensions(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> Dat
     return fact
 
 
-def wide_plays(songplays: DataFrame, users: DataFrame, songs: DataFrame, artists: DataFrame, time: DataFrame) -> DataFrame:
+def wide_plays(
+    songplays: DataFrame, users: DataFrame, songs: DataFrame, artists: DataFrame, time: DataFrame
+) -> DataFrame:
     """Each play with the user, song, artist and time details that analyses group by.
 
     The time dimension is as large as the fact, so it is joined first, while rows are still narrow.

@@ -58,7 +58,7 @@ class Database:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
         """A new empty database on shared storage, whose files last until the application ends."""
-        return cls(spark, f"scratch_{uuid.uuid4().hex}", scratch_folder(spark).path)
+        return cls(spark, f"scratch_{uuid.uuid4().hex}", scratch_folder(spark))
 
     def qualified(self, table: str) -> str:
         """The table's name as SQL spells it."""

@@ -8,37 +8,43 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.storage.folders import OwnFolder, child
 
-
-def scratch_folder(spark: SparkSession) -> OwnFolder:
-    """A new empty folder on shared storage, which lasts until the application ends."""
-    folder = OwnFolder(spark, child(_shared_root(spark), f"playmart-{uuid.uuid4().hex}"))
-    folder.delete_on_exit()
-    return folder
+_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, and return them as a table that lasts until the application ends."""
-    return _write(rows, scratch_folder(rows.sparkSession))
+    """Compute ``rows`` once, and return them as a table in a :func:`scratch_folder`."""
+    path = scratch_folder(rows.sparkSession)
+    rows.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new empty folder on shared storage. It lasts as long as its :func:`scratch_scope`, or the application."""
+    folder = OwnFolder(spark, child(_shared_root(spark), f"playmart-{uuid.uuid4().hex}"))
+    if (made := _scope.get()) is None:
+        folder.delete_on_exit()
+    else:
+        made.append(folder)
+    return folder.path
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` once, as a table that is deleted when the block ends."""
-    folder = scratch_folder(rows.sparkSession)
+def scratch_scope() -> Iterator[None]:
+    """When the block ends, delete the scratch folders that were made in it."""
+    made: list[OwnFolder] = []
+    outer = _scope.set(made)
     try:
-        yield _write(rows, folder)
+        yield
     finally:
-        folder.delete()
-
-
-def _write(rows: DataFrame, folder: OwnFolder) -> DataFrame:
-    rows.write.mode("append").parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+        _scope.reset(outer)
+        for folder in made:
+            folder.delete()
 
 
 def _shared_root(spark: SparkSession) -> str:

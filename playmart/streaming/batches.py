@@ -16,6 +16,7 @@ from playmart.sources.lines import LINES, is_archive, locate_lines, number_lines
 from playmart.specs import TableSpec
 from playmart.storage import folders
 from playmart.storage.database import Database
+from playmart.storage.scratch import scratch_scope
 
 _FILES_PER_CORE = 4
 
@@ -55,7 +56,8 @@ def for_each_batch(
 
     def run(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{stream_id}-{number}")
+        with scratch_scope():
+            handle(batch, f"{stream_id}-{number}")
 
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", schedule.checkpoint)

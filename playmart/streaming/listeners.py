@@ -12,7 +12,7 @@ from playmart.sources.csv_records import parse_csv
 from playmart.sources.lines import POSITION
 from playmart.sources.records import valid_records
 from playmart.storage.database import Database
-from playmart.storage.scratch import materialized
+from playmart.storage.scratch import materialize
 from playmart.streaming.batches import Schedule, for_each_batch, numbered
 from playmart.streaming.staging import QUARANTINE, quarantine
 
@@ -27,14 +27,14 @@ def start_title_listeners(db: Database, lines: DataFrame, schedule: Schedule) ->
     """
 
     def upsert(batch: DataFrame, name: str) -> None:
-        with materialized(parse_csv(numbered(batch), EVENT_CSV_FIELDS)) as parsed:
-            incoming = latest_records(valid_records(parsed), LISTENERS_BY_TITLE)
-            rows = db.table(TRACKED_LISTENERS.name).unionByName(incoming)
-            concurrently(
-                db.spark,
-                lambda: db.rewrite(TRACKED_LISTENERS, last_per_key(rows, TRACKED_LISTENERS.key, F.struct(*POSITION))),
-                lambda: quarantine(db, name, parsed),
-            )
+        parsed = materialize(parse_csv(numbered(batch), EVENT_CSV_FIELDS))
+        incoming = latest_records(valid_records(parsed), LISTENERS_BY_TITLE)
+        rows = db.table(TRACKED_LISTENERS.name).unionByName(incoming)
+        concurrently(
+            db.spark,
+            lambda: db.rewrite(TRACKED_LISTENERS, last_per_key(rows, TRACKED_LISTENERS.key, F.struct(*POSITION))),
+            lambda: quarantine(db, name, parsed),
+        )
 
     db.create_missing(TRACKED_LISTENERS, QUARANTINE)
     db.add_missing_columns(TRACKED_LISTENERS)

@@ -15,7 +15,7 @@ from playmart.schemas import STAGING_EVENTS
 from playmart.specs import Layout, TableSpec
 from playmart.star.events import filter_plays
 from playmart.storage.database import Database
-from playmart.storage.scratch import materialized
+from playmart.storage.scratch import materialize
 from playmart.streaming.batches import Schedule, for_each_batch, has_absorbed
 
 _SAME_PLAY = ("ts", "user_id", "session_id", "item_in_session", "artist", "song")
@@ -46,10 +46,10 @@ def start_unique_plays(db: Database, events: DataFrame, schedule: Schedule) -> S
     """
 
     def append_new(batch: DataFrame, name: str) -> None:
-        with materialized(batch.distinct().withColumn("week", week_start(F.col("ts")))) as plays:
-            weeks = plays.agg(F.collect_set(F.unix_date("week"))).first()[0]
-            stored = db.table(UNIQUE_PLAYS.name).where(F.unix_date("week").isin(weeks) | F.isnull("week"))
-            db.append(UNIQUE_PLAYS, unseen_rows(stored, plays, UNIQUE_PLAYS.key))
+        plays = materialize(batch.distinct().withColumn("week", week_start(F.col("ts"))))
+        weeks = plays.agg(F.collect_set(F.unix_date("week"))).first()[0]
+        stored = db.table(UNIQUE_PLAYS.name).where(F.unix_date("week").isin(weeks) | F.isnull("week"))
+        db.append(UNIQUE_PLAYS, unseen_rows(stored, plays, UNIQUE_PLAYS.key))
 
     db.create_missing(UNIQUE_PLAYS)
     return for_each_batch(filter_plays(events).select(*_SAME_PLAY), schedule, append_new)
@@ -73,11 +73,11 @@ def start_listening_spells(
             from_epoch_millis(F.max("ts")).alias("last_play"),
             F.count("*").alias("plays"),
         )
-        with materialized(slots.drop("slot")) as stretches:
-            stored = db.table(LISTENING_SPELLS.name)
-            affected = lookup_join(stored.drop("batch"), stretches, ["user_id"], "semi")
-            merged = merge_stretches(stretches.unionByName(affected), gap_minutes).withColumn("batch", F.lit(name))
-            db.rewrite(LISTENING_SPELLS, delete_matching(stored, stretches, ["user_id"]).unionByName(merged))
+        stretches = materialize(slots.drop("slot"))
+        stored = db.table(LISTENING_SPELLS.name)
+        affected = lookup_join(stored.drop("batch"), stretches, ["user_id"], "semi")
+        merged = merge_stretches(stretches.unionByName(affected), gap_minutes).withColumn("batch", F.lit(name))
+        db.rewrite(LISTENING_SPELLS, delete_matching(stored, stretches, ["user_id"]).unionByName(merged))
 
     db.create_missing(LISTENING_SPELLS)
     return for_each_batch(filter_plays(events, "user_id", "ts").select("user_id", "ts"), schedule, extend)
@@ -93,7 +93,9 @@ def merge_stretches(stretches: DataFrame, gap_minutes: int) -> DataFrame:
         .withColumn("spell", F.count_if("breaks").over(in_time))
         .groupBy("user_id", "spell")
         .agg(
-            F.min("first_play").alias("first_play"), F.max("last_play").alias("last_play"), F.sum("plays").alias("plays")
+            F.min("first_play").alias("first_play"),
+            F.max("last_play").alias("last_play"),
+            F.sum("plays").alias("plays"),
         )
         .drop("spell")
     )

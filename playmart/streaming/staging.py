@@ -13,7 +13,7 @@ from playmart.sources.records import is_valid, valid_records
 from playmart.specs import Layout, TableSpec
 from playmart.star.events import is_play
 from playmart.storage.database import Database
-from playmart.storage.scratch import materialized
+from playmart.storage.scratch import materialize
 from playmart.streaming.batches import Schedule, for_each_batch, numbered
 
 STREAMED_EVENTS = TableSpec(
@@ -41,12 +41,12 @@ def start_event_staging(db: Database, lines: DataFrame, schedule: Schedule) -> S
     """
 
     def stage(batch: DataFrame, name: str) -> None:
-        with materialized(parse_json(numbered(batch), EVENT_FIELDS)) as parsed:
-            concurrently(
-                db.spark,
-                lambda: db.replace_partition(STREAMED_EVENTS, name, valid_records(parsed)),
-                lambda: quarantine(db, name, parsed),
-            )
+        parsed = materialize(parse_json(numbered(batch), EVENT_FIELDS))
+        concurrently(
+            db.spark,
+            lambda: db.replace_partition(STREAMED_EVENTS, name, valid_records(parsed)),
+            lambda: quarantine(db, name, parsed),
+        )
 
     db.create_missing(STREAMED_EVENTS, QUARANTINE)
     return for_each_batch(lines, schedule, stage)

@@ -17,7 +17,7 @@ from playmart.specs import TableSpec
 from playmart.star.dimensions import PERSONAL_COLUMNS, dated_users
 from playmart.star.fact import first_delivered_plays
 from playmart.storage.database import Database
-from playmart.storage.scratch import materialized
+from playmart.storage.scratch import materialize
 from playmart.streaming.batches import Schedule, for_each_batch, numbered, stream_lines
 from playmart.streaming.staging import QUARANTINE, quarantine
 
@@ -44,16 +44,16 @@ def start_incremental_load(
     users = USERS.with_columns(**dict(dated_users(empty_frame(db.spark, STAGING_EVENTS.columns)).dtypes))
 
     def load(batch: DataFrame, name: str) -> None:
-        with materialized(parse_json(numbered(batch), EVENT_FIELDS)) as parsed:
-            events = valid_records(parsed)
-            period = played_period(events)
-            concurrently(
-                db.spark,
-                lambda: _merge_plays(db, events, period),
-                lambda: _merge_users(db, users, dated_users(events)),
-                lambda: insert_times(db, events, period),
-                lambda: quarantine(db, name, parsed),
-            )
+        parsed = materialize(parse_json(numbered(batch), EVENT_FIELDS))
+        events = valid_records(parsed)
+        period = played_period(events)
+        concurrently(
+            db.spark,
+            lambda: _merge_plays(db, events, period),
+            lambda: _merge_users(db, users, dated_users(events)),
+            lambda: insert_times(db, events, period),
+            lambda: quarantine(db, name, parsed),
+        )
 
     db.create_missing(TRACKED_SONGPLAYS, users, SONGS, ARTISTS, TIME, QUARANTINE)
     db.add_missing_columns(TRACKED_SONGPLAYS)
@@ -63,14 +63,14 @@ def start_incremental_load(
 
 def _merge_plays(db: Database, events: DataFrame, period: Column) -> None:
     """Append new plays. Only a stored play that turns up again in an earlier line costs a rewrite."""
-    with materialized(first_delivered_plays(events, stored_catalog(db))) as plays:
-        stored = db.table(SONGPLAYS.name)
-        known = stored.where(period).select(*PLAY_KEY, "songplay_id", F.struct(*POSITION).alias("stored_at"))
-        repeats = lookup_join(known, plays, PLAY_KEY, nulls_match=True)
-        earlier = repeats.where(F.struct(*POSITION) < F.col("stored_at")).drop("stored_at")
-        if not earlier.isEmpty():
-            db.rewrite(TRACKED_SONGPLAYS, merge.upsert_rows(stored, earlier, SONGPLAYS.key))
-        insert_plays(db, plays, period, TRACKED_SONGPLAYS)
+    plays = materialize(first_delivered_plays(events, stored_catalog(db)))
+    stored = db.table(SONGPLAYS.name)
+    known = stored.where(period).select(*PLAY_KEY, "songplay_id", F.struct(*POSITION).alias("stored_at"))
+    repeats = lookup_join(known, plays, PLAY_KEY, nulls_match=True)
+    earlier = repeats.where(F.struct(*POSITION) < F.col("stored_at")).drop("stored_at")
+    if not earlier.isEmpty():
+        db.rewrite(TRACKED_SONGPLAYS, merge.upsert_rows(stored, earlier, SONGPLAYS.key))
+    insert_plays(db, plays, period, TRACKED_SONGPLAYS)
 
 
 def _merge_users(db: Database, spec: TableSpec, incoming: DataFrame) -> None:

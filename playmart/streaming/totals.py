@@ -13,7 +13,7 @@ from playmart.star.events import filter_plays, is_play, latest_first
 from playmart.star.matching import PLAYED_NAME, match_once
 from playmart.storage.changes import upsert_rows
 from playmart.storage.database import Database
-from playmart.storage.scratch import materialized
+from playmart.storage.scratch import materialize
 from playmart.streaming.batches import Schedule, for_each_batch, has_absorbed
 
 USER_LEVELS = TableSpec(
@@ -91,14 +91,14 @@ def start_song_totals(db: Database, events: DataFrame, records: DataFrame, sched
             F.count_if(F.col("level") == "paid").alias("paid_plays"),
             from_epoch_millis(F.max("ts")).alias("last_played"),
         )
-        with materialized(match_once(heard, records, "song_id").drop(*PLAYED_NAME)) as matched:
-            earlier = lookup_join(db.table(SONG_TOTALS.name).drop("batch"), matched, ["song_id"], "semi")
-            totals = matched.unionByName(earlier).groupBy("song_id").agg(
-                F.sum("plays").alias("plays"),
-                F.sum("paid_plays").alias("paid_plays"),
-                F.max("last_played").alias("last_played"),
-            )
-            upsert_rows(db, SONG_TOTALS, totals.withColumn("batch", F.lit(name)))
+        matched = materialize(match_once(heard, records, "song_id").drop(*PLAYED_NAME))
+        earlier = lookup_join(db.table(SONG_TOTALS.name).drop("batch"), matched, ["song_id"], "semi")
+        totals = matched.unionByName(earlier).groupBy("song_id").agg(
+            F.sum("plays").alias("plays"),
+            F.sum("paid_plays").alias("paid_plays"),
+            F.max("last_played").alias("last_played"),
+        )
+        upsert_rows(db, SONG_TOTALS, totals.withColumn("batch", F.lit(name)))
 
     db.create_missing(SONG_TOTALS)
     return for_each_batch(filter_plays(events).select(*PLAYED_NAME, "level", "ts"), schedule, add)
@@ -108,8 +108,8 @@ def _mirror(db: Database, spec: TableSpec, aggregate: DataFrame, schedule: Sched
     """Upsert the groups that each batch changed. They are whole totals, so repeating a batch is harmless."""
 
     def store(batch: DataFrame, name: str) -> None:
-        with materialized(batch) as changed:
-            db.rewrite(spec, unseen_rows(changed, db.table(spec.name), spec.key).unionByName(changed))
+        changed = materialize(batch)
+        db.rewrite(spec, unseen_rows(changed, db.table(spec.name), spec.key).unionByName(changed))
 
     db.create_missing(spec)
     return for_each_batch(aggregate, schedule, store, output_mode="update")

@@ -109,9 +109,14 @@ def sql_rows(data_dir, statement):
 
 
 def assert_matches_sql(result, data_dir, statement):
-    expected = _connection(data_dir).sql(statement)
-    assert result.columns == expected.columns
-    assert_same_rows(rows_of(result), expected.fetchall())
+    assert_table_matches_sql(result.toArrow(), data_dir, statement)
+
+
+def assert_table_matches_sql(table, data_dir, statement):
+    """An Arrow table has the statement's column names, column types and rows."""
+    expected = _connection(data_dir).sql(statement).to_arrow_table()
+    assert (table.column_names, table.schema.types) == (expected.column_names, expected.schema.types)
+    assert_same_rows(*([tuple(row.values()) for row in rows.to_pylist()] for rows in (table, expected)))
 
 
 def write_files(root, files):

@@ -58,7 +58,8 @@ def test_weeks_start_on_monday(spark):
 
 @pytest.mark.parametrize(("numbering", "sunday"), [("monday0", 6), ("sunday0", 0), ("sunday1", 1)])
 def test_weekday_numberings(spark, numbering, sunday):
-    assert apply(spark, "timestamp_ntz", lambda t: times.weekday_number(t, numbering), [datetime(2018, 11, 4)]) == [sunday]
+    days = [datetime(2018, 11, 4)]
+    assert apply(spark, "timestamp_ntz", lambda time: times.weekday_number(time, numbering), days) == [sunday]
 
 
 def test_an_unknown_weekday_numbering_is_refused(spark):
@@ -75,7 +76,8 @@ def test_the_iso_week_stands_beside_the_calendar_year(spark):
 def test_fits_agrees_with_a_direct_reading_of_all_short_patterns(spark):
     patterns = ["".join(letters) for size in range(4) for letters in itertools.product("aE%_\\", repeat=size)]
     pairs = [*itertools.product(patterns, patterns), ("x\n😀", "_%_"), ("😀", "__"), ("a\n", "a"), ("(.)", "(_)")]
-    checked = frame(spark, "value string, pattern string", pairs).withColumn("fit", fits(F.col("value"), F.col("pattern")))
+    candidates = frame(spark, "value string, pattern string", pairs)
+    checked = candidates.withColumn("fit", fits(F.col("value"), F.col("pattern")))
     assert [row for row in rows_of(checked) if row[2] != fits_by_hand(*row[:2])] == []
 
 

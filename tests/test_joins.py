@@ -74,7 +74,10 @@ def test_resolved_patterns_join_like_a_comparison_of_all_pairs(spark, patterns,
         plan = final_plan(joined)
         assert "NestedLoop" not in plan and "Cartesian" not in plan
         assert bag(joined) == Counter(
-            (*value, *pattern) for value in values for pattern in wanted if all(map(fits_by_hand, value[:width], pattern))
+            (*value, *pattern)
+            for value in values
+            for pattern in wanted
+            if all(map(fits_by_hand, value[:width], pattern))
         )
 
 
@@ -96,8 +99,8 @@ def edit_distance(one, other):
     return previous[-1]
 
 
-@pytest.mark.parametrize("max_edits", [0, 1, 2, 3])
-def test_the_edit_join_misses_no_pair(spark, max_edits):
+@pytest.mark.parametrize(("max_edits", "block_size"), [(0, 64), (1, 64), (2, 64), (3, 64), (1, 1), (2, 2)])
+def test_the_edit_join_misses_no_pair(spark, max_edits, block_size):
     rng = random.Random(max_edits)
     left, right = ({(rng.randrange(2), random_text(rng, "aaébè😀", 9)) for _ in range(300)} for _ in range(2))
     joined = join_within_edits(
@@ -107,6 +110,16 @@ def test_the_edit_join_misses_no_pair(spark, max_edits):
         "other",
         ["key"],
         max_edits,
+        block_size,
     )
     pairs = ((key, one, other, edit_distance(one, other)) for key, one in left for same, other in right if key == same)
     assert set(rows_of(joined)) == {pair for pair in pairs if pair[3] <= max_edits}
+
+
+def test_titles_that_share_a_long_phrase_are_not_all_compared(spark):
+    """Under their shared segments, these would be billions of comparisons."""
+    word = F.substring(F.md5(F.col("id").cast("string")), 1, 16)
+    titles = spark.range(30_000).select(F.lit(1).alias("key"), F.concat(F.lit("Symphony in Three Movements, "), word))
+    misspelt = titles.toDF("key", "one").withColumn("one", F.overlay("one", F.lit("?"), 35))
+    pairs = join_within_edits(misspelt, "one", titles.toDF("key", "other"), "other", ["key"], 1)
+    assert pairs.distinct().count() == 30_000

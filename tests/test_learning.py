@@ -1,4 +1,4 @@
-"""The learned jobs, judged on data that they were not given."""
+"""The learned jobs, scored on data that they were not given."""
 
 import math
 import random
@@ -15,7 +15,7 @@ from playmart.learning.segments import listener_segments
 from playmart.queries import estimates as queries
 from playmart.queries import sql_parts as sql
 from playmart.queries.dataset import Dataset
-from tests.helpers import assert_same_rows, events_frame, millis, records_frame, rows_of, sql_rows
+from tests.helpers import assert_same_rows, events_frame, frame, millis, rows_of, sql_rows
 
 NEW_YEAR = millis("2019-01-01")
 
@@ -119,7 +119,8 @@ def test_few_profiles_get_a_segment_each_however_common_one_is(spark, profiles):
 
 
 def made_up_words(rng, count):
-    return " ".join("".join(rng.choice("bdklmnrst") + rng.choice("aeiou") for _ in range(3)).title() for _ in range(count))
+    words = ("".join(rng.choice("bdklmnrst") + rng.choice("aeiou") for _ in range(3)) for _ in range(count))
+    return " ".join(words).title()
 
 
 def reworded(rng, title):
@@ -132,10 +133,8 @@ def test_the_matcher_finds_held_out_songs_and_leaves_the_rest_alone(spark):
     """All names and their damaged forms are made up. Held-out plays have neither an exact name nor an exact length."""
     rng = random.Random(11)
     artists, common = [made_up_words(rng, 2) for _ in range(60)], made_up_words(rng, 12).split()
-    songs = [
-        (f"S{n}", rng.choice(artists), f"{rng.choice(common)} {made_up_words(rng, rng.randint(1, 2))}", rng.uniform(120, 400))
-        for n in range(900)
-    ]
+    titles = [f"{rng.choice(common)} {made_up_words(rng, rng.randint(1, 2))}" for _ in range(900)]
+    songs = [(f"S{n}", rng.choice(artists), title, rng.uniform(120, 400)) for n, title in enumerate(titles)]
     listed, truth, plays = songs[:750], {}, []
     for song_id, artist, title, duration in listed[:500]:
         plays += [(artist, title, duration + rng.uniform(-2, 2)), (artist, reworded(rng, title), duration)]
@@ -145,8 +144,9 @@ def test_the_matcher_finds_held_out_songs_and_leaves_the_rest_alone(spark):
     strangers = [song[1:] for song in songs[750:]] + [(made_up_words(rng, 2), *song[2:]) for song in listed[:100]]
     odd = [(None, "x", 1.0), ("", " ", None), ("x", "%", float("nan")), ("x", "y" * 2000, 1e300)]
 
-    events = events_frame(spark, [dict(zip(("artist", "song", "length"), p)) for p in [*plays, *truth, *strangers, *odd]])
-    records = records_frame(spark, [dict(zip(("song_id", "artist_name", "title", "duration"), song)) for song in listed])
+    plays += [*truth, *strangers, *odd]
+    events = events_frame(spark, [dict(zip(("artist", "song", "length"), play)) for play in plays])
+    records = frame(spark, "song_id string, artist_name string, title string, duration double", listed)
     linked = {row[:3]: row[3] for row in rows_of(link_plays(events, records), "artist", "song", "length", "song_id")}
     assert np.mean([linked[play] == song_id for play, song_id in truth.items()]) > 0.9
     assert np.mean([linked[play] is None for play in strangers]) > 0.97

@@ -17,7 +17,7 @@ from playmart.plans.table_loads import load_dimension, load_fact
 from playmart.plans.upsert_load import run_upsert_load
 from playmart.plans.warehouse_load import STEPS, run_warehouse_load
 from playmart.queries.changes import cluster_star_tables
-from playmart.schemas import SONGPLAYS, SONGS, STAGING_SONGS, STAR, USERS
+from playmart.schemas import SONG_FIELDS, SONGPLAYS, SONGS, STAGING_SONGS, STAR, USERS
 from tests.deliveries import CSV_HEADER, csv_line, log_line, song_line
 from tests.helpers import assert_matches_sql, bag, events_frame, frame, records_frame, rows_of, write_files
 
@@ -144,13 +144,14 @@ def test_a_backfill_replaces_one_day_only(db, root, tmp_path):
 
 
 def test_a_trial_load_stages_only_the_listed_files(db, root, tmp_path):
-    report = staging.stage_sample(db, "songs", f"{root}/song_data", staging.SONG_FIELDS, str(tmp_path / "list"), files=1)
+    report = staging.stage_sample(db, "songs", f"{root}/song_data", SONG_FIELDS, str(tmp_path / "list"), files=1)
     assert rows_of(report) == [(1, "A/A/A/one.json", 2)]
     assert sorted(rows_of(db.table("sample_songs"), "song_id")) == [("S1",), ("S2",)]
 
 
 def test_rows_that_do_not_fit_narrow_types_are_kept_aside(spark, db):
-    staging.stage_coerced(db, staging.NARROW_STAGING_SONGS, records_frame(spark, [{"title": "x" * 257}, {"title": "x"}]))
+    records = records_frame(spark, [{"title": "x" * 257}, {"title": "x"}])
+    staging.stage_coerced(db, staging.NARROW_STAGING_SONGS, records)
     assert rows_of(db.table("staging_songs"), "title") == [("x",)]
     assert rows_of(db.table("staging_songs_rejected"), "title", "offending_column") == [("x" * 257, "title")]
 

@@ -35,7 +35,8 @@ def test_a_row_with_an_order_value_beats_one_without(spark):
 
 
 def test_the_top_of_each_key_is_cut_before_the_shuffle(spark):
-    top = top_per_key(spark.range(0, 100, numPartitions=4).withColumn("key", F.col("id") % 2), ["key"], [F.desc("id")], 2)
+    rows = spark.range(0, 100, numPartitions=4).withColumn("key", F.col("id") % 2)
+    top = top_per_key(rows, ["key"], [F.desc("id")], 2)
     assert "row_number(), 2, Partial" in final_plan(top)
     assert bag(top) == Counter([(99, 1, 1), (97, 1, 2), (98, 0, 1), (96, 0, 2)])
 

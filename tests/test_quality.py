@@ -87,7 +87,8 @@ def test_the_preview_shows_five_whole_rows_of_each_table(spark, generated):
 
 
 def test_the_preview_of_a_short_table_is_all_of_it(faulty):
-    assert bag(checks.preview(faulty), "table_name") == {("songplays",): 1, ("songs",): 2, ("artists",): 1, ("time",): 1}
+    shown = bag(checks.preview(faulty), "table_name")
+    assert shown == {("songplays",): 1, ("songs",): 2, ("artists",): 1, ("time",): 1}
 
 
 def test_duplicate_titles_come_in_ascending_order(spark, awkward):

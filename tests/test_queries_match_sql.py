@@ -1,9 +1,12 @@
 """Each query against the SQL beside it, on generated, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from playmart.errors import QualityError
 from playmart.queries import analytics, changes, loads, lookups, matching, quality, staging, star, streams
-from tests.helpers import assert_matches_sql, rows_of
+from tests.helpers import assert_table_matches_sql
 
 STATED_IN_FULL = {
     loads.warehouse_load: loads.WAREHOUSE_SIZES_SQL,
@@ -63,6 +66,7 @@ STATED_IN_FULL = {
     quality.key_violations: quality.KEY_VIOLATIONS_SQL,
     quality.orphan_keys: quality.ORPHAN_KEYS_SQL,
     quality.custom_sql_checks: quality.CHECK_OUTCOMES_SQL,
+    quality.star_faults: quality.STAR_FAULTS_SQL,
     quality.late_arrivals: quality.LATE_ARRIVALS_SQL,
     quality.duplicate_titles: quality.DUPLICATE_TITLES_SQL,
     quality.missing_locations: quality.MISSING_LOCATIONS_SQL,
@@ -96,16 +100,30 @@ STATED_BUT_FOR_IDS = {
 }
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark):
+    """A query's result on a dataset. On so few rows a query mostly waits, so the selected ones run side by side."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    runs = [(params["query"], request.getfixturevalue(params["data_dir"])) for params in selected]
+    pool = ThreadPoolExecutor(max_workers=6)
+    results = {run: pool.submit(lambda query, folder: query(spark, folder).toArrow(), *run) for run in runs}
+    yield lambda query, data_dir: results[query, data_dir].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATED_IN_FULL)
-def test_query_gives_the_rows_of_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, STATED_IN_FULL[query])
+def test_query_gives_the_rows_of_its_sql(result_of, data_dir, empty, query):
+    if (query, data_dir) == (loads.trip_facts_job, empty):
+        with pytest.raises(QualityError, match="has no rows"):
+            result_of(query, data_dir)
+    else:
+        assert_table_matches_sql(result_of(query, data_dir), data_dir, STATED_IN_FULL[query])
 
 
 @pytest.mark.parametrize("query", STATED_BUT_FOR_IDS)
-def test_query_gives_the_rows_of_its_sql_under_unique_ids(spark, data_dir, query):
-    result = query(spark, data_dir)
-    generated_ids = [column for column in ("songplay_id", "play_id") if column in result.columns]
-    assert_matches_sql(result.drop(*generated_ids), data_dir, STATED_BUT_FOR_IDS[query])
-    for ids in zip(*rows_of(result, *generated_ids)):
-        assert None not in ids
-        assert len(set(ids)) == len(ids)
+def test_query_gives_the_rows_of_its_sql_under_unique_ids(result_of, data_dir, query):
+    result = result_of(query, data_dir)
+    generated_ids = [column for column in ("songplay_id", "play_id") if column in result.column_names]
+    assert_table_matches_sql(result.drop_columns(generated_ids), data_dir, STATED_BUT_FOR_IDS[query])
+    for column in generated_ids:
+        assert len(result[column].drop_null().unique()) == len(result)

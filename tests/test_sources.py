@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from playmart.sources.audit import infer_json_schema
 from playmart.sources.csv_records import parse_csv
 from playmart.sources.json_records import parse_json, parse_json_paths
-from playmart.sources.lines import LINES, list_files, read_lines, read_listed_lines
+from playmart.sources.lines import LINES, list_files, pack_archive, read_lines, read_listed_lines
 from playmart.sources.manifest import first_files, read_manifest, write_manifest
 from playmart.sources.records import rejections, valid_records
 from playmart.specs import Field
@@ -61,7 +61,7 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
 def test_globs_select_the_same_files_in_a_folder_and_in_its_archive(spark, tmp_path, glob, expected):
     paths = ["logs/11/a.json", "logs/11/a/b.json", "logs/a.json", "logs2/11/a.json"]
     folder, archive = write_files(tmp_path / "in", dict.fromkeys(paths, ["x"])), str(tmp_path / "in.parquet")
-    read_lines(spark, folder).write.parquet(archive)
+    pack_archive(spark, folder, archive)
     for root in (folder, archive):
         assert sorted(row.file_path for row in read_lines(spark, root, glob).collect()) == expected
 
@@ -81,7 +81,8 @@ def test_a_line_must_be_exactly_one_json_object(spark, any_case):
 
 
 @pytest.mark.parametrize(
-    ("any_case", "expected"), [(False, [None, "b", None, "7", "[true]", None]), (True, ["a", "c", None, "7", "[true]", None])]
+    ("any_case", "expected"),
+    [(False, [None, "b", None, "7", "[true]", None]), (True, ["a", "c", None, "7", "[true]", None])],
 )
 def test_which_key_fills_a_column(spark, any_case, expected):
     texts = ['{"SONGID": "a"}', '{"songId": "a", "songId": "b", "SongId": "c"}', '{"songId": "a", "songId": null}']
@@ -117,7 +118,8 @@ def test_a_filtered_load_parses_each_line_once(spark, generated):
 
 
 def test_csv_records(spark):
-    good = {'"a, ""b""",1': ('a, "b"', 1), ' a\\ ,"39.0"': (" a\\ ", 39), '12" mix,': ('12" mix', None), '"", ': (None, None)}
+    good = {'"a, ""b""",1': ('a, "b"', 1), ' a\\ ,"39.0"': (" a\\ ", 39)}
+    good |= {'12" mix,': ('12" mix', None), '"", ': (None, None)}
     bad = ["a", "a,1,", '"a,1', '"a"b,1', 'a,"1', 'a,"1,234.0"']
     parsed = parse_csv(lines_of(spark, "a.CSV", ["header,1", "", *good, *bad]), FIELDS)
     assert bag(valid_records(parsed), "song_id", "year") == Counter(good.values())
@@ -135,7 +137,8 @@ def test_very_long_fields_are_read_whole(spark):
 def test_schema_inference_goes_by_how_values_are_written(spark):
     texts = [
         '{"n1": 10, "x": -2, "e": 1e2, "q": "1", "m": 1, "b": true, "s": {"a": "}"}, "l": [], "z": null, "d": "", "d": 0}',
-        '{"n1" : 123456789012345678901234567890, "x": 0.50, "q": "{\\"a\\": 1}", "m": "1", "N1": "true", "b": null}',
+        '{"n1" : 123456789012345678901234567890, "x": 0.50, "q": "{\\"a\\": 1}", '
+        '"m": "1", "N1": "true", "b": null}',
         '{"n1": 007}',
         '{"n1": "bad \\escape"}',
     ]

@@ -8,11 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.session import concurrently
 from playmart.specs import Field, TableSpec
 from playmart.storage import changes, compaction, files
 from playmart.storage.database import Database
 from playmart.storage.folders import OwnFolder
-from playmart.storage.scratch import materialize, materialized, scratch_folder
+from playmart.storage.scratch import materialize, scratch_folder, scratch_scope
 from tests.helpers import AS_IF_LARGE, bag, final_plan, frame, rows_of, settings
 
 PEOPLE = TableSpec("people", {"id": "bigint", "name": "string"}, key=("id",), required=("id",))
@@ -46,7 +47,7 @@ def test_changes_keep_a_tables_layout_and_can_be_repeated(spark, db, spec):
 
 def test_a_rewrite_that_fails_midway_leaves_the_old_table(spark, db):
     db.replace(PEOPLE, many_people(spark, 100))
-    failing = db.table("people").withColumn("name", F.when(F.col("id") == 99, F.raise_error("stopped")).otherwise("new"))
+    failing = db.table("people").withColumn("name", F.expr("if(id = 99, raise_error('stopped'), 'new')"))
     with pytest.raises(Exception, match="stopped"):
         db.rewrite(PEOPLE, failing)
     assert bag(db.table("people")) == bag(many_people(spark, 100))
@@ -163,8 +164,8 @@ def test_text_survives_the_quoted_csv(spark, tmp_path):
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_go_when_done(spark):
     shared = urlparse(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()).path
     assert all(path.is_relative_to(shared) for path in local_files(materialize(spark.range(3))))
-    with materialized(spark.range(3)) as rows:
-        written = local_files(rows)
+    with scratch_scope():
+        (written,) = concurrently(spark, lambda: local_files(materialize(spark.range(3))))
     assert written and not any(path.exists() for path in written)
 
 

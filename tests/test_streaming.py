@@ -63,17 +63,23 @@ def test_event_streams(spark, db, awkward, deliver_roughly, start, table, statem
 
 def test_song_totals(spark, db, awkward, deliver_roughly):
     records = Dataset(spark, awkward).records
-    deliver_roughly("app_events", lambda inbox, at: totals.start_song_totals(db, stream_events(spark, inbox), records, at))
+    deliver_roughly(
+        "app_events", lambda inbox, when: totals.start_song_totals(db, stream_events(spark, inbox), records, when)
+    )
     assert_matches_sql(db.table("song_totals").drop("batch"), awkward, streams.SONG_TOTALS_SQL)
 
 
 def test_event_staging(spark, db, awkward, deliver_roughly):
-    deliver_roughly("event_json_lines", lambda inbox, at: staging.start_event_staging(db, stream_lines(spark, inbox), at))
+    deliver_roughly(
+        "event_json_lines", lambda inbox, when: staging.start_event_staging(db, stream_lines(spark, inbox), when)
+    )
     assert_matches_sql(staging.file_accounts(db), awkward, streams.FILE_ACCOUNTS_SQL)
 
 
 def test_title_listeners(spark, db, awkward, deliver_roughly):
-    deliver_roughly("event_csv_lines", lambda inbox, at: listeners.start_title_listeners(db, stream_lines(spark, inbox), at))
+    deliver_roughly(
+        "event_csv_lines", lambda inbox, when: listeners.start_title_listeners(db, stream_lines(spark, inbox), when)
+    )
     stored = db.table("listeners_by_title").select(*LISTENERS_BY_TITLE.columns)
     assert_matches_sql(stored, awkward, streams.TITLE_LISTENERS_SQL)
 
