@@ -1,11 +1,14 @@
 """Cleaning rows and bringing them into a declared shape."""
 
 import re
+from collections.abc import Iterable
 from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.errors import QualityError
 from playmart.functions.text import blank_to_null
 from playmart.specs import TableSpec
 
@@ -14,7 +17,12 @@ _BOUNDED_TEXT = re.compile(r"varchar\((\d+)\)")
 
 def require_all(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of the columns is null. Unlike ``dropna``, this reaches the Parquet scan."""
-    return rows.where(reduce(lambda both, one: both & one, map(F.isnotnull, columns)))
+    return rows.where(reduce(and_, map(F.isnotnull, columns)))
+
+
+def has_null(columns: Iterable[str]) -> Column:
+    """Whether any of the columns is null."""
+    return reduce(or_, map(F.isnull, columns), F.lit(False))
 
 
 def blanks_to_null(rows: DataFrame) -> DataFrame:
@@ -39,6 +47,14 @@ def conform(rows: DataFrame, spec: TableSpec, strict: bool = False) -> DataFrame
     return typed.where(F.assert_true(missing.isNull() & pinned, complaint).isNull())
 
 
+def check_declared(rows: DataFrame, spec: TableSpec) -> None:
+    """Raise at once unless the rows have every declared column in its type, and no null in a required one."""
+    if wrong := [f"{name} {kind}" for name, kind in spec.columns.items() if (name, kind) not in rows.dtypes]:
+        raise QualityError(f"{spec.name} lacks the columns {', '.join(wrong)}")
+    if found := rows.where(has_null(spec.required)).select(missing_columns(spec)).first():
+        raise QualityError(f"{spec.name} has a row without required columns: {found[0]}")
+
+
 def missing_columns(spec: TableSpec) -> Column:
     """The names of the required columns that are null in a row, joined by commas; null if none is."""
     names = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in spec.required))

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.operators.conform import require_all
+from playmart.operators.conform import has_null, require_all
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Column) -> DataFrame:
@@ -37,11 +37,6 @@ def collapse_identical(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return require_all(rows, *key).distinct().unionByName(rows.where(has_null(key)))
 
 
-def has_null(columns: Sequence[str]) -> Column:
-    """Whether any of the columns is null."""
-    return F.expr(" OR ".join(f"`{column}` IS NULL" for column in columns))
-
-
 def _one_per_key(
     rows: DataFrame, key: Sequence[str], order: Column, pick: Callable[[Column, Column], Column]
 ) -> DataFrame:

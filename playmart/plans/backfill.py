@@ -10,12 +10,14 @@ from playmart.schemas import EVENT_FIELDS, STAGING_EVENTS
 from playmart.sources.json_records import parse_json
 from playmart.sources.lines import read_lines
 from playmart.storage.database import Database
+from playmart.storage.scratch import scratch_scope
 
 DAILY_EVENTS = STAGING_EVENTS.named("daily_events").with_columns(log_date="date").laid_out(partition_by=("log_date",))
 
 _DAY_FILE = r"\A(\d{4})/(\d\d)/(\1-\2-\d\d)[^/]*\z"
 
 
+@scratch_scope()
 def run_backfill(db: Database, log_root: str, execution_date: date, start_date: date, prefix: str = "") -> None:
     """Stage one day's log files if the execution date precedes the start date, and otherwise all of them.
 
@@ -25,11 +27,11 @@ def run_backfill(db: Database, log_root: str, execution_date: date, start_date:
     ones in deeper folders, are staged by a full load only, under a null ``log_date``.
     """
     lines = read_lines(db.spark, log_root, log_glob(prefix, execution_date, start_date))
-    with accepted(db, "events", parse_json(lines, EVENT_FIELDS)) as records:
-        events = blanks_to_null(records)
-        if execution_date < start_date:
-            db.replace_partition(DAILY_EVENTS, execution_date.isoformat(), events)
-        else:
-            folder = f"{prefix.strip('/')}/".lstrip("/")
-            day = F.regexp_extract(F.substr("file_path", F.lit(len(folder) + 1)), _DAY_FILE, 3)
-            db.replace(DAILY_EVENTS, events.withColumn("log_date", day.try_cast("date")))
+    records = accepted(db, "events", parse_json(lines, EVENT_FIELDS))
+    events = blanks_to_null(records)
+    if execution_date < start_date:
+        db.replace_partition(DAILY_EVENTS, execution_date.isoformat(), events)
+    else:
+        folder = f"{prefix.strip('/')}/".lstrip("/")
+        day = F.regexp_extract(F.substr("file_path", F.lit(len(folder) + 1)), _DAY_FILE, 3)
+        db.replace(DAILY_EVENTS, events.withColumn("log_date", day.try_cast("date")))

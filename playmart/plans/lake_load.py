@@ -1,7 +1,6 @@
 """The lake load: JSON folders in, a star of Parquet folders out, with no catalog involved."""
 
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from playmart.star.dimensions import dim_all_users, dim_artists, dim_songs, dim_
 from playmart.star.fact import fact_songplays
 from playmart.storage.files import read_parquet, write_parquet
 from playmart.storage.folders import child
+from playmart.storage.scratch import scratch_scope
 
 SONG_FILES = "song_data/*/*/*/*.json"
 LOG_FILES = "log_data/*/*/*.json"
@@ -31,6 +31,7 @@ LAKE = Star(
 )
 
 
+@scratch_scope()
 def run_lake_load(
     spark: SparkSession, input_root: str, output_root: str, songs_by_artist: bool = False, log_root: str | None = None
 ) -> None:
@@ -42,7 +43,7 @@ def run_lake_load(
     Give ``log_root`` if ``log_data`` lies under another root than the songs.
     """
 
-    def read(source: str, lines: DataFrame, fields: Sequence[Field]) -> AbstractContextManager[DataFrame]:
+    def read(source: str, lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
         folder = child(output_root, LOAD_ERRORS.name, f"source={source}")
         return screened(parse_json(lines, fields), source, lambda errors: errors.write.parquet(folder, "overwrite"))
 
@@ -58,17 +59,18 @@ def run_lake_load(
         )
 
     songs = SONGS.laid_out(partition_by=("year", "artist_id")) if songs_by_artist else LAKE.songs
-    with (
-        read("songs", read_lines(spark, input_root, SONG_FILES), SONG_FIELDS) as records,
-        read("events", read_lines(spark, log_root or input_root, LOG_FILES), EVENT_FIELDS) as events,
-    ):
-        concurrently(
-            spark,
-            lambda: write_plays(fact_songplays(events, records)),
-            lambda: write(songs, dim_songs(records)),
-            lambda: write(LAKE.artists, dim_artists(records)),
-            lambda: write(LAKE.users, dim_all_users(events)),
-        )
+    records, events = concurrently(
+        spark,
+        lambda: read("songs", read_lines(spark, input_root, SONG_FILES), SONG_FIELDS),
+        lambda: read("events", read_lines(spark, log_root or input_root, LOG_FILES), EVENT_FIELDS),
+    )
+    concurrently(
+        spark,
+        lambda: write_plays(fact_songplays(events, records)),
+        lambda: write(songs, dim_songs(records)),
+        lambda: write(LAKE.artists, dim_artists(records)),
+        lambda: write(LAKE.users, dim_all_users(events)),
+    )
 
 
 def read_lake_table(spark: SparkSession, output_root: str, name: str) -> DataFrame:

@@ -5,8 +5,7 @@ reads one bucket, and within it only the row groups that can hold the key.
 """
 
 import logging
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -23,6 +22,7 @@ from playmart.storage.changes import upsert_rows
 from playmart.storage.database import Database
 from playmart.storage.files import write_quoted_csv
 from playmart.storage.folders import child
+from playmart.storage.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -57,30 +57,33 @@ LISTENERS_BY_TITLE = _lookup_table(
 LOOKUP_TABLES = (PLAYS_BY_SESSION, PLAYS_BY_USER_SESSION, LISTENERS_BY_TITLE)
 
 
+@scratch_scope()
 def run_lookup_load(db: Database, csv_root: str, extract_path: str | None = None) -> int:
     """Consolidate the CSV files into one extract, upsert the three lookup tables, and return the extract's rows.
 
     The extract goes to ``extract_path``, by default ``event_extract`` in the database's folder.
     """
-    with _song_events(db, csv_root) as events:
-        rows, _ = concurrently(
-            db.spark,
-            lambda: _write_extract(events, extract_path or child(db.location, "event_extract")),
-            lambda: _upsert(db, events, LOOKUP_TABLES),
-        )
+    events = _song_events(db, csv_root)
+    rows, _ = concurrently(
+        db.spark,
+        lambda: _write_extract(events, extract_path or child(db.location, "event_extract")),
+        lambda: _upsert(db, events, LOOKUP_TABLES),
+    )
     return rows
 
 
+@scratch_scope()
 def run_event_extract(db: Database, csv_root: str, extract_path: str) -> int:
     """Overwrite a fully quoted 11-column CSV extract of the events that have an artist; returns its rows."""
-    with _song_events(db, csv_root) as events:
-        return _write_extract(events, extract_path)
+    events = _song_events(db, csv_root)
+    return _write_extract(events, extract_path)
 
 
+@scratch_scope()
 def load_lookup_tables(db: Database, csv_root: str, *specs: TableSpec) -> None:
     """Upsert some of the lookup tables from the CSV files, without writing the extract."""
-    with _song_events(db, csv_root) as events:
-        _upsert(db, events, specs)
+    events = _song_events(db, csv_root)
+    _upsert(db, events, specs)
 
 
 def latest_records(events: DataFrame, spec: TableSpec) -> DataFrame:
@@ -114,10 +117,9 @@ def lookup(db: Database, spec: TableSpec, **key: object) -> DataFrame:
     return rows
 
 
-@contextmanager
-def _song_events(db: Database, csv_root: str) -> Iterator[DataFrame]:
-    with accepted(db, "event_csv", parse_csv(read_lines(db.spark, csv_root), EVENT_CSV_FIELDS)) as events:
-        yield require_all(events, "artist")
+def _song_events(db: Database, csv_root: str) -> DataFrame:
+    events = accepted(db, "event_csv", parse_csv(read_lines(db.spark, csv_root), EVENT_CSV_FIELDS))
+    return require_all(events, "artist")
 
 
 def _write_extract(events: DataFrame, path: str) -> int:

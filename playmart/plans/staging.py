@@ -5,8 +5,7 @@ source's latest load.
 """
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation
@@ -37,26 +36,18 @@ NARROW_STAGING_SONGS = STAGING_SONGS.with_columns(
 )
 
 
-@contextmanager
-def screened(parsed: DataFrame, source: str, set_aside: Callable[[DataFrame], None]) -> Iterator[DataFrame]:
-    """Parse a delivery once, pass its rejections to ``set_aside``, and provide its valid records.
-
-    They, and any other scratch table made in the block, are deleted when it ends.
-    """
+def screened(parsed: DataFrame, source: str, set_aside: Callable[[DataFrame], None]) -> DataFrame:
+    """Parse a delivery once, into a scratch table; pass its rejections to ``set_aside`` and return the rest."""
     counts = Observation()
-    counted = parsed.observe(counts, F.count("*").alias("records"), F.count_if(~is_valid()).alias("invalid"))
-    with scratch_scope():
-        records = materialize(counted)
-        set_aside(rejections(records))
-        logger.info("%s: set aside %d of %d records", source, counts.get["invalid"], counts.get["records"])
-        yield valid_records(records)
+    records = materialize(parsed.observe(counts, F.count("*").alias("all"), F.count_if(~is_valid()).alias("invalid")))
+    set_aside(rejections(records))
+    logger.info("%s: set aside %d of %d records", source, counts.get["invalid"], counts.get["all"])
+    return valid_records(records)
 
 
-@contextmanager
-def accepted(db: Database, source: str, parsed: DataFrame) -> Iterator[DataFrame]:
+def accepted(db: Database, source: str, parsed: DataFrame) -> DataFrame:
     """The valid records of a delivery, once its rejections have replaced the source's ``load_errors``."""
-    with screened(parsed, source, lambda errors: store_errors(db, source, errors)) as records:
-        yield records
+    return screened(parsed, source, lambda errors: store_errors(db, source, errors))
 
 
 def store_errors(db: Database, source: str, errors: DataFrame) -> None:
@@ -64,12 +55,14 @@ def store_errors(db: Database, source: str, errors: DataFrame) -> None:
     db.replace_partition(LOAD_ERRORS, source, errors)
 
 
+@scratch_scope()
 def stage_songs(db: Database, root: str, glob: str = "**") -> None:
     """Replace ``staging_songs`` with the song files, matching keys in any case. Blank text becomes null."""
-    with accepted(db, "songs", _parse_songs(read_lines(db.spark, root, glob))) as records:
-        db.replace(STAGING_SONGS, blanks_to_null(records))
+    records = accepted(db, "songs", _parse_songs(read_lines(db.spark, root, glob)))
+    db.replace(STAGING_SONGS, blanks_to_null(records))
 
 
+@scratch_scope()
 def stage_events(
     db: Database, root: str, glob: str = "**", paths: Sequence[str] | None = None, ts_as_time: bool = False
 ) -> None:
@@ -79,12 +72,12 @@ def stage_events(
     key. With ``ts_as_time``, ``ts`` is stored as a UTC time instead of epoch milliseconds.
     """
     parsed = parse_json_paths(read_lines(db.spark, root, glob), EVENT_FIELDS, paths or json_paths(EVENT_FIELDS))
-    with accepted(db, "events", parsed) as records:
-        events = blanks_to_null(records)
-        if ts_as_time:
-            db.replace(TIMED_STAGING_EVENTS, events.withColumn("ts", from_epoch_millis(F.col("ts"))))
-        else:
-            db.replace(STAGING_EVENTS, events)
+    records = accepted(db, "events", parsed)
+    events = blanks_to_null(records)
+    if ts_as_time:
+        db.replace(TIMED_STAGING_EVENTS, events.withColumn("ts", from_epoch_millis(F.col("ts"))))
+    else:
+        db.replace(STAGING_EVENTS, events)
 
 
 def staged_events(db: Database) -> DataFrame:
@@ -95,10 +88,11 @@ def staged_events(db: Database) -> DataFrame:
     return events.withColumn("ts", to_epoch_micros(F.col("ts"))).withColumn("ts", F.expr("ts DIV 1000"))
 
 
+@scratch_scope()
 def stage_csv(db: Database, root: str, table: str, fields: Sequence[Field]) -> None:
     """Replace ``table`` with the valid records of the CSV files."""
-    with accepted(db, table, parse_csv(read_lines(db.spark, root), fields)) as records:
-        db.replace(TableSpec(table, columns_of(fields)), records)
+    records = accepted(db, table, parse_csv(read_lines(db.spark, root), fields))
+    db.replace(TableSpec(table, columns_of(fields)), records)
 
 
 def stage_prefix(db: Database, root: str, prefix: str, execution_date: date, start_date: date) -> None:
@@ -117,6 +111,7 @@ def log_glob(prefix: str, execution_date: date, start_date: date) -> str:
     return f"{prefix.strip('/')}/{files}".lstrip("/")
 
 
+@scratch_scope()
 def check_deliveries(db: Database, song_root: str, log_root: str) -> DataFrame:
     """Store and return the errors that staging the song and log files gives, without staging them."""
     songs = _parse_songs(read_lines(db.spark, song_root))
@@ -134,13 +129,14 @@ def stage_sample(
     return stage_manifest(db, source, root, fields, manifest_path)
 
 
+@scratch_scope()
 def stage_manifest(db: Database, source: str, root: str, fields: Sequence[Field], manifest_path: str) -> DataFrame:
     """Replace ``sample_<source>`` with a manifest's files, and return each entry with its ``rows_staged``."""
     manifest = read_manifest(db.spark, manifest_path)
     lines = read_listed_lines(db.spark, root, [entry.url for entry in manifest.collect()])
     spec = TableSpec(f"sample_{source}", {**columns_of(fields), "file_path": "string"})
-    with accepted(db, spec.name, parse_json(lines, fields, any_case=True)) as records:
-        db.replace(spec, blanks_to_null(records))
+    records = accepted(db, spec.name, parse_json(lines, fields, any_case=True))
+    db.replace(spec, blanks_to_null(records))
     staged = db.table(spec.name).groupBy(F.col("file_path").alias("url")).agg(F.count("*").alias("rows_staged"))
     return lookup_join(manifest, staged, ["url"], "left").fillna({"rows_staged": 0})
 

@@ -13,6 +13,7 @@ from playmart.specs import Star, TableSpec
 from playmart.star import dimensions
 from playmart.star.fact import FACT_VALUES, fact_rows
 from playmart.storage.database import Database
+from playmart.storage.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -53,6 +54,7 @@ def dimension_rows(
     raise ValueError(f"{name!r} is not one of the dimensions {', '.join(DIMENSIONS)}")
 
 
+@scratch_scope()
 def load_fact(
     db: Database, events: DataFrame, records: DataFrame, mode: LoadMode = "append", spec: TableSpec = SONGPLAYS
 ) -> LoadResult:

@@ -19,8 +19,10 @@ from playmart.star.fact import first_delivered_plays
 from playmart.star.matching import song_catalog
 from playmart.storage.changes import insert_ignore, upsert_columns
 from playmart.storage.database import Database
+from playmart.storage.scratch import scratch_scope
 
 
+@scratch_scope()
 def run_upsert_load(db: Database, song_root: str, log_root: str) -> None:
     """Merge two JSON deliveries into the star, creating any table that is missing.
 
@@ -29,25 +31,29 @@ def run_upsert_load(db: Database, song_root: str, log_root: str) -> None:
     adds nothing twice.
     """
     db.create_missing(*STAR)
-    merge_catalogue(db, song_root)
-    with accepted(db, "events", parse_json(read_lines(db.spark, log_root), EVENT_FIELDS)) as events:
-        period = played_period(events)
-        concurrently(
-            db.spark,
-            lambda: insert_times(db, events, period),
-            lambda: upsert_columns(db, USERS, dim_users(events), ["level"]),
-            lambda: insert_plays(db, first_delivered_plays(events, stored_catalog(db)), period),
-        )
-
-
+    _, events = concurrently(
+        db.spark,
+        lambda: merge_catalogue(db, song_root),
+        lambda: accepted(db, "events", parse_json(read_lines(db.spark, log_root), EVENT_FIELDS)),
+    )
+    period = played_period(events)
+    concurrently(
+        db.spark,
+        lambda: insert_times(db, events, period),
+        lambda: upsert_columns(db, USERS, dim_users(events), ["level"]),
+        lambda: insert_plays(db, first_delivered_plays(events, stored_catalog(db)), period),
+    )
+
+
+@scratch_scope()
 def merge_catalogue(db: Database, song_root: str) -> None:
     """Insert the songs and artists that are not stored yet, each from its first delivered record."""
-    with accepted(db, "songs", parse_json(read_lines(db.spark, song_root), SONG_FIELDS)) as records:
-        concurrently(
-            db.spark,
-            lambda: insert_ignore(db, SONGS, dim_songs(records, prefer=F.struct(*POSITION))),
-            lambda: insert_ignore(db, ARTISTS, dim_artists(records, prefer=F.struct(*POSITION))),
-        )
+    records = accepted(db, "songs", parse_json(read_lines(db.spark, song_root), SONG_FIELDS))
+    concurrently(
+        db.spark,
+        lambda: insert_ignore(db, SONGS, dim_songs(records, prefer=F.struct(*POSITION))),
+        lambda: insert_ignore(db, ARTISTS, dim_artists(records, prefer=F.struct(*POSITION))),
+    )
 
 
 def stored_catalog(db: Database) -> DataFrame:

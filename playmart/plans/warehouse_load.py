@@ -16,6 +16,7 @@ from playmart.specs import TableSpec
 from playmart.star.fact import FACT_VALUES, fact_rows
 from playmart.storage.compaction import analyze, compact_and_analyze
 from playmart.storage.database import Database
+from playmart.storage.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -27,6 +28,7 @@ _REPORT = {"table_name": "string", "rows_loaded": "bigint", "rows_removed": "big
 _STAGING_KEYS = {STAGING_EVENTS.name: ("page", "song", "artist"), STAGING_SONGS.name: ("title", "artist_name")}
 
 
+@scratch_scope()
 def run_warehouse_load(db: Database, song_root: str, log_root: str) -> DataFrame:
     """Rebuild the star, and return each table's rows as loaded, as removed for being duplicates, and as stored.
 

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from playmart.errors import QualityError
 from playmart.functions.times import to_epoch_micros
-from playmart.operators.duplicates import has_null
+from playmart.operators.conform import has_null
 from playmart.operators.frames import union_labelled
 from playmart.specs import TableSpec
 from playmart.storage.database import Database
 
 _SHOWN_FAULTS = 5
+_WHOLE_ROW = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def enforce(report: DataFrame, faulty: Column, complaint: str, strict: bool) -> DataFrame:
@@ -96,7 +97,7 @@ def preview(tables: Mapping[str, DataFrame], rows: int = 5) -> DataFrame:
     """Any few rows of each table as JSON, numbered from 1, for a look after a load."""
 
     def sample(table: DataFrame) -> DataFrame:
-        texts = table.limit(rows).agg(F.collect_list(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})))
+        texts = table.limit(rows).agg(F.collect_list(F.to_json(F.struct("*"), _WHOLE_ROW)))
         listed = texts.toDF("texts").select(F.posexplode("texts").alias("position", "row_json"))
         return listed.selectExpr("position + 1 AS row_no", "row_json")
 

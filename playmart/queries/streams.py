@@ -87,7 +87,7 @@ def stream_listening_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's spells of listening without a break of more than 30 minutes."""
     events = _events(spark, data_dir)
     db = _run(spark, lambda db, schedule: plays.start_listening_spells(db, events, schedule))
-    return db.table(plays.LISTENING_SPELLS.name).drop("batch")
+    return plays.listening_spells(db)
 
 
 LISTENING_SPELLS_SQL = f"""

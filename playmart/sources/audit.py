@@ -42,7 +42,7 @@ def infer_json_schema(lines: DataFrame) -> DataFrame:
     # With every text emptied and every number cut to 1 or 1.1, few different lines are left to parse.
     shape = F.regexp_replace(F.regexp_replace("line_text", _NEXT_TEXT, '$1""'), _NEXT_DIGITS, r"$1\1")
     shapes = record_lines(lines).groupBy(shape.alias("line_text")).agg(F.count("*").alias("lines"))
-    objects = json_objects(shapes, MapType(StringType(), StringType()))
+    objects = json_objects(shapes, F.col("line_text"), MapType(StringType(), StringType()))
 
     keyed = objects.withColumn("json_key", F.explode(F.array_distinct(F.map_keys("members"))))
     from_end = F.array_position(F.reverse(F.map_keys("members")), F.col("json_key")).cast("int")

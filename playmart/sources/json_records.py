@@ -6,7 +6,7 @@ ignored, missing keys give null, and of a key that comes twice the last counts.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from playmart.specs import Field
 
 _STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_KEY = "end of the delivered line"
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _JSON_PATH = re.compile(r"\$(?:\.(?P<dotted>[^.\[]+)|\['(?P<quoted>[^']+)'\])(?P<nested>[.\[].*)?")
 
 
@@ -26,7 +27,8 @@ def parse_json(lines: DataFrame, fields: Sequence[Field], any_case: bool = False
     """Parse the non-blank lines of the JSON data files, filling each field from its top-level key."""
     if not any_case:
         return parse_json_paths(lines, fields, json_paths(fields))
-    objects = json_objects(record_lines(lines), MapType(StringType(), StringType()))
+    text = _with_exact_numbers({field.key: field.type for field in fields}, any_case=True)
+    objects = json_objects(record_lines(lines), text, MapType(StringType(), StringType()))
     spelled = F.map_keys("members")
     keys = F.when(F.array_join(spelled, "").rlike("[A-Z]"), F.transform(spelled, ascii_lower)).otherwise(spelled)
     last_first = objects.withColumns({"_keys": F.reverse(keys), "_values": F.reverse(F.map_values("members"))})
@@ -45,7 +47,8 @@ def parse_json_paths(lines: DataFrame, fields: Sequence[Field], paths: Sequence[
         raise ValueError(f"{len(paths)} JSON paths cannot fill {len(fields)} columns")
     steps = [_split_path(path) for path in paths]
     keys = dict.fromkeys([*(key for key, _ in steps), _END_KEY])
-    objects = json_objects(record_lines(lines), StructType([StructField(key, StringType()) for key in keys]))
+    text = _with_exact_numbers({key: field.type for field, (key, _) in zip(fields, steps)})
+    objects = json_objects(record_lines(lines), text, StructType([StructField(key, StringType()) for key in keys]))
     texts = {field: _member(key, nested) for field, (key, nested) in zip(fields, steps)}
     return convert_fields(objects, F.isnotnull("members"), texts)
 
@@ -60,18 +63,33 @@ def record_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_data_file(JSON_ENDINGS) & ~is_blank(F.col("line_text")))
 
 
-def json_objects(lines: DataFrame, member_type: DataType) -> DataFrame:
-    """The lines with their ``members``, which is null unless the line is exactly one JSON object.
+def json_objects(lines: DataFrame, text: Column, member_type: DataType) -> DataFrame:
+    """The lines with their ``members``, which is null unless their ``text`` is exactly one JSON object.
 
     ``from_json`` stops reading after the first value. Parsing the line as the first element of an
     array, and looking for a known second one, makes it account for the whole line.
     """
-    wrapped = F.concat(F.lit("["), "line_text", F.lit(f',{{"{_END_KEY}":1}}]'))
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}":1}}]'))
     parsed = lines.withColumn("_values", F.from_json(wrapped, ArrayType(member_type), _STRICT_SYNTAX))
     alone = (F.array_size("_values") == 2) & F.get("_values", 1)[_END_KEY].isNotNull()
     return parsed.select(*lines.columns, evaluated_once(F.when(alone, F.get("_values", 0))).alias("members"))
 
 
+def _with_exact_numbers(types: Mapping[str, str], any_case: bool = False) -> Column:
+    """The line, with its numbers put in quotes if one would otherwise lose its spelling.
+
+    Spark reads a number with a fraction or exponent through a double, which would turn the title
+    ``1.50`` into ``1.5`` and change the last digits of a long id. Few lines have one outside the
+    double fields, so a quick search comes before the slow replacement.
+    """
+    flags = "(?i)" if any_case else ""
+    not_a_double = "".join(f'(?<!"{re.escape(key)}":)' for key, kind in types.items() if kind == "double")
+    at_risk = rf":{flags}(?:{not_a_double}\s*+-?\d++\.|\s*+-?[\d.]++[eE])"
+    member = rf'{flags}([{{,]\s*+"(?:{"|".join(map(re.escape, types))})"\s*+:\s*+)({_JSON_NUMBER})'
+    line = F.col("line_text")
+    return F.when(line.rlike(at_risk), F.regexp_replace(line, member, '$1"$2"')).otherwise(line)
+
+
 def _split_path(path: str) -> tuple[str, str | None]:
     parts = _JSON_PATH.fullmatch(path)
     if not parts:

@@ -5,7 +5,8 @@ import re
 import threading
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import Self
 
@@ -69,14 +70,18 @@ class Database:
         return self.spark.catalog.tableExists(self.qualified(table))
 
     def table(self, table: str) -> DataFrame:
-        """The table's current rows, including what other sessions have written."""
-        self.spark.catalog.refreshTable(self.qualified(table))
+        """The table's rows."""
         return self.spark.table(self.qualified(table))
 
     def tables(self, tables: Iterable[str]) -> dict[str, DataFrame]:
         """Those of the tables that exist, by name."""
         return {table: self.table(table) for table in tables if self.exists(table)}
 
+    def refresh(self, *tables: str) -> None:
+        """Take notice of what other applications have written to the tables since they were first read."""
+        for table in tables:
+            self.spark.catalog.refreshTable(self.qualified(table))
+
     def count(self, table: str) -> int | None:
         """The table's row count, or None if it is missing."""
         return self.table(table).count() if self.exists(table) else None
@@ -113,9 +118,9 @@ class Database:
         """Add rows without checking keys. An existing table keeps its layout; a missing one is created."""
         self.create_missing(spec)
         stored = self.definition(spec.name)
-        rows.sparkSession.catalog.refreshTable(self.qualified(spec.name))
         arranged = arrange(_widen(rows, spec, stored.spec), stored.spec.layout, stored.buckets)
-        arranged.write.insertInto(self.qualified(spec.name))
+        with self._writing(spec.name, rows.sparkSession):
+            arranged.write.insertInto(self.qualified(spec.name))
 
     def rewrite(self, spec: TableSpec, rows: DataFrame) -> None:
         """Make ``rows``, which may derive from the table itself, its whole content. It keeps its layout."""
@@ -129,22 +134,28 @@ class Database:
     def replace_partition(self, spec: TableSpec, value: str, rows: DataFrame) -> None:
         """Make ``rows`` the content of one partition of a table that has one partition column."""
         (column,) = spec.layout.partition_by
-        table = self.qualified(spec.name)
+        overwrite = f"INSERT OVERWRITE {self.qualified(spec.name)} PARTITION (`{column}` = :value)"
+        content = rows.select(*(name for name in spec.columns if name != column))
         # Writes to different partitions of a table share one temporary folder, so they take turns.
         with self._partition_locks.setdefault(spec.name, threading.Lock()):
             self.create_missing(spec)
-            rows.sparkSession.catalog.refreshTable(table)
-            rows.sparkSession.sql(
-                f"INSERT OVERWRITE {table} PARTITION (`{column}` = :value) BY NAME SELECT * FROM {{rows}}",
-                {"value": value},
-                rows=rows.select(*(name for name in spec.columns if name != column)),
-            )
+            with self._writing(spec.name, rows.sparkSession):
+                rows.sparkSession.sql(f"{overwrite} BY NAME SELECT * FROM {{rows}}", {"value": value}, rows=content)
 
     def superseded_folders(self) -> list[str]:
         """The folders of old table versions, which no table points at any more."""
         current = {self.describe(table)["location"] for table in self._table_names()}
         return [folder for folder in self._complete_folders() if folder not in current]
 
+    @contextmanager
+    def _writing(self, table: str, session: SparkSession) -> Iterator[None]:
+        """Keep two sessions' ideas of a table's files in step; a stream's batches come in a session of their own."""
+        if session is not self.spark:
+            session.catalog.refreshTable(self.qualified(table))
+        yield
+        if session is not self.spark:
+            self.refresh(table)
+
     def _switch_to(self, definition: Definition, rows: DataFrame | None) -> None:
         """Store a new version of a table. If its definition is unchanged, the switch is one catalog update."""
         name = definition.spec.name
@@ -168,7 +179,7 @@ class Database:
         """Write a new folder and, only once it is complete, register it as ``table``."""
         spec, layout = definition.spec, definition.spec.layout
         version = f"v{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-        folder = folders.OwnFolder(self.spark, folders.child(self.location, spec.name, version))
+        folder = folders.OwnFolder(self.spark, folders.child(self.location, spec.name.lower(), version))
         if rows is None:
             self._register(table, definition, folder.path)
         else:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.operators.conform import conform
+from playmart.operators.conform import check_declared
 from playmart.specs import Field, TableSpec
 from playmart.storage.layout import arrange
 
@@ -21,9 +21,10 @@ _QUOTED_CSV = {
 
 
 def write_parquet(rows: DataFrame, spec: TableSpec, path: str, compression: str = "gzip") -> None:
-    """Overwrite a Parquet folder in the declared layout; a null in a required column fails the write."""
+    """Overwrite a Parquet folder in the declared layout. Rows that break the declaration leave the old one."""
+    check_declared(rows, spec)
     (
-        arrange(conform(rows, spec, strict=True), spec.layout)
+        arrange(rows.select(*spec.columns), spec.layout)
         .write.mode("overwrite")
         .options(compression=compression, partitionOverwriteMode="static")
         .partitionBy(*spec.layout.partition_by)

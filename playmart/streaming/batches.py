@@ -75,7 +75,8 @@ def has_absorbed(db: Database, spec: TableSpec, batch_name: str) -> bool:
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     files = files_per_batch or _FILES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.option("maxFilesPerTrigger", files)
+    # By default a file that was last modified a week before the newest one would be skipped.
+    return spark.readStream.options(maxFilesPerTrigger=files, maxFileAge="36500d")
 
 
 def _watchable(spark: SparkSession, path: str) -> str:

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.times import MINUTE_MILLIS, floor_millis, from_epoch_millis, week_start
-from playmart.operators.joins import lookup_join
-from playmart.operators.merge import delete_matching, unseen_rows
+from playmart.operators.merge import unseen_rows
 from playmart.schemas import STAGING_EVENTS
 from playmart.specs import Layout, TableSpec
 from playmart.star.events import filter_plays
 from playmart.storage.database import Database
 from playmart.storage.scratch import materialize
-from playmart.streaming.batches import Schedule, for_each_batch, has_absorbed
+from playmart.streaming.batches import Schedule, for_each_batch
+
+SPELL_GAP_MINUTES = 30
 
 _SAME_PLAY = ("ts", "user_id", "session_id", "item_in_session", "artist", "song")
 
@@ -26,16 +27,17 @@ UNIQUE_PLAYS = TableSpec(
     key=_SAME_PLAY,
     layout=Layout(partition_by=("week",), sort_by=("ts",)),
 )
-LISTENING_SPELLS = TableSpec(
-    "listening_spells",
+PLAY_STRETCHES = TableSpec(
+    "play_stretches",
     {
         "user_id": "bigint",
+        "slot": "bigint",
         "first_play": "timestamp_ntz",
         "last_play": "timestamp_ntz",
         "plays": "bigint",
         "batch": "string",
     },
-    key=("user_id", "first_play"),
+    layout=Layout(partition_by=("batch",)),
 )
 
 
@@ -56,31 +58,33 @@ def start_unique_plays(db: Database, events: DataFrame, schedule: Schedule) -> S
 
 
 def start_listening_spells(
-    db: Database, events: DataFrame, schedule: Schedule, gap_minutes: int = 30
+    db: Database, events: DataFrame, schedule: Schedule, gap_minutes: int = SPELL_GAP_MINUTES
 ) -> StreamingQuery:
-    """Keep each user's spells of plays that follow one another within ``gap_minutes``.
+    """Keep what :func:`listening_spells` needs, for gaps of ``gap_minutes`` or more.
 
-    A batch is first reduced to one stretch per user and gap-long slot of the clock, whose plays
-    belong together in any case. So the calendar, not the number of plays, bounds what one user brings
-    to a task. These stretches are merged with the user's stored spells, which a late play may join up.
+    Each batch is reduced to one stretch per user and gap-long slot of the clock, whose plays belong
+    together in any case, and stored in a partition of its own. So a batch never rewrites earlier
+    ones, and the calendar rather than the number of plays bounds what one user brings to a task.
     """
 
-    def extend(batch: DataFrame, name: str) -> None:
-        if has_absorbed(db, LISTENING_SPELLS, name):
-            return
-        slots = batch.groupBy("user_id", floor_millis(F.col("ts"), gap_minutes * MINUTE_MILLIS).alias("slot")).agg(
+    def store(batch: DataFrame, name: str) -> None:
+        stretches = batch.groupBy("user_id", floor_millis(F.col("ts"), gap_minutes * MINUTE_MILLIS).alias("slot")).agg(
             from_epoch_millis(F.min("ts")).alias("first_play"),
             from_epoch_millis(F.max("ts")).alias("last_play"),
             F.count("*").alias("plays"),
         )
-        stretches = materialize(slots.drop("slot"))
-        stored = db.table(LISTENING_SPELLS.name)
-        affected = lookup_join(stored.drop("batch"), stretches, ["user_id"], "semi")
-        merged = merge_stretches(stretches.unionByName(affected), gap_minutes).withColumn("batch", F.lit(name))
-        db.rewrite(LISTENING_SPELLS, delete_matching(stored, stretches, ["user_id"]).unionByName(merged))
+        db.replace_partition(PLAY_STRETCHES, name, stretches)
+
+    db.create_missing(PLAY_STRETCHES)
+    return for_each_batch(filter_plays(events, "user_id", "ts").select("user_id", "ts"), schedule, store)
+
+
+def listening_spells(db: Database, gap_minutes: int = SPELL_GAP_MINUTES) -> DataFrame:
+    """Each user's spells of plays that follow one another within ``gap_minutes``, as streamed so far.
 
-    db.create_missing(LISTENING_SPELLS)
-    return for_each_batch(filter_plays(events, "user_id", "ts").select("user_id", "ts"), schedule, extend)
+    A late play may join two spells into one, so they are put together when they are read.
+    """
+    return merge_stretches(_combine(db.table(PLAY_STRETCHES.name), "slot"), gap_minutes)
 
 
 def merge_stretches(stretches: DataFrame, gap_minutes: int) -> DataFrame:
@@ -88,14 +92,13 @@ def merge_stretches(stretches: DataFrame, gap_minutes: int) -> DataFrame:
     in_time = Window.partitionBy("user_id").orderBy("first_play", "last_play")
     reached = F.max("last_play").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     breaks = F.col("first_play") > F.timestamp_add("MINUTE", F.lit(gap_minutes), reached)
-    return (
-        stretches.withColumn("breaks", breaks)
-        .withColumn("spell", F.count_if("breaks").over(in_time))
-        .groupBy("user_id", "spell")
-        .agg(
-            F.min("first_play").alias("first_play"),
-            F.max("last_play").alias("last_play"),
-            F.sum("plays").alias("plays"),
-        )
-        .drop("spell")
+    numbered = stretches.withColumn("breaks", breaks).withColumn("spell", F.count_if("breaks").over(in_time))
+    return _combine(numbered, "spell")
+
+
+def _combine(stretches: DataFrame, group: str) -> DataFrame:
+    """One stretch for each user and ``group``."""
+    combined = stretches.groupBy("user_id", group).agg(
+        F.min("first_play").alias("first_play"), F.max("last_play").alias("last_play"), F.sum("plays").alias("plays")
     )
+    return combined.drop(group)

@@ -44,6 +44,7 @@ def start_incremental_load(
     users = USERS.with_columns(**dict(dated_users(empty_frame(db.spark, STAGING_EVENTS.columns)).dtypes))
 
     def load(batch: DataFrame, name: str) -> None:
+        db.refresh(SONGS.name, ARTISTS.name)
         parsed = materialize(parse_json(numbered(batch), EVENT_FIELDS))
         events = valid_records(parsed)
         period = played_period(events)

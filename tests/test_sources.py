@@ -102,6 +102,15 @@ def test_each_bad_number_is_reported_with_the_start_of_its_value(spark):
     )
 
 
+@pytest.mark.parametrize("any_case", [False, True])
+def test_unquoted_numbers_keep_their_spelling(spark, any_case):
+    fields = (*FIELDS, Field("id", "id", "bigint"), Field("size", "size", "double"))
+    texts = ['{"songId": 1.50, "id" : 9007199254740993.0}', '{"id": 12345678.5}', '{"size":1e999}', '{"id": 01.5}']
+    parsed = parse_json(lines_of(spark, "a.json", [*texts, json.dumps({"songId": texts[0]})]), fields, any_case)
+    assert bag(valid_records(parsed), "song_id", "id") == Counter([("1.50", 2**53 + 1), (texts[0], None)])
+    assert bag(rejections(parsed), "raw_value") == Counter([("12345678.5",), ("1e999",), (None,)])
+
+
 def test_json_paths_fill_columns_by_position(spark):
     lines = lines_of(spark, "a.json", ['{"track.id": "a", "album": {"years": [1999, 2001]}}'])
     parsed = parse_json_paths(lines, FIELDS, ["$['track.id']", "$.album.years[1]"])
@@ -136,7 +145,8 @@ def test_very_long_fields_are_read_whole(spark):
 
 def test_schema_inference_goes_by_how_values_are_written(spark):
     texts = [
-        '{"n1": 10, "x": -2, "e": 1e2, "q": "1", "m": 1, "b": true, "s": {"a": "}"}, "l": [], "z": null, "d": "", "d": 0}',
+        '{"n1": 10, "x": -2, "e": 1e2, "q": "1", "m": 1, "b": true, "s": {"a": "}"}, '
+        '"l": [], "z": null, "d": "", "d": 0}',
         '{"n1" : 123456789012345678901234567890, "x": 0.50, "q": "{\\"a\\": 1}", '
         '"m": "1", "N1": "true", "b": null}',
         '{"n1": 007}',

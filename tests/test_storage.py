@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.errors import QualityError
 from playmart.session import concurrently
 from playmart.specs import Field, TableSpec
 from playmart.storage import changes, compaction, files
@@ -147,8 +148,11 @@ def test_a_parquet_folder_is_overwritten_whole_and_checked(spark, tmp_path):
     stored = files.read_parquet(spark, PARTITIONED, path)
     assert bag(stored) == Counter([(2, "new"), (3, None)])
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in local_files(stored)} == {"GZIP"}
-    with pytest.raises(Exception, match="without required columns: id"):
-        files.write_parquet(people(spark, (None, "a")), PEOPLE, str(tmp_path / "other"))
+    with pytest.raises(QualityError, match="without required columns: id"):
+        files.write_parquet(people(spark, (None, "a")), PARTITIONED, path)
+    with pytest.raises(QualityError, match="lacks the columns id bigint"):
+        files.write_parquet(frame(spark, "id string, name string", []), PARTITIONED, path)
+    assert files.read_parquet(spark, PARTITIONED, path).count() == 2
 
 
 def test_text_survives_the_quoted_csv(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Every stream must end with the batch answer, however its input is cut up, ordered, stopped and repeated."""
 
+import os
 import random
 from collections import Counter
 from datetime import datetime
@@ -52,13 +53,19 @@ def forget_commit(schedule, batch):
         (totals.start_user_levels, "user_levels", streams.CURRENT_LEVELS_SQL),
         (totals.start_hourly_plays, "hourly_plays", streams.HOURLY_PLAYS_SQL),
         (plays.start_unique_plays, "unique_plays", streams.UNIQUE_PLAYS_SQL),
-        (plays.start_listening_spells, "listening_spells", streams.LISTENING_SPELLS_SQL),
     ],
-    ids=["user_levels", "hourly_plays", "unique_plays", "listening_spells"],
+    ids=["user_levels", "hourly_plays", "unique_plays"],
 )
 def test_event_streams(spark, db, awkward, deliver_roughly, start, table, statement):
     deliver_roughly("app_events", lambda inbox, schedule: start(db, stream_events(spark, inbox), schedule))
-    assert_matches_sql(db.table(table).drop("batch", "week"), awkward, statement)
+    assert_matches_sql(db.table(table).drop("week"), awkward, statement)
+
+
+def test_listening_spells(spark, db, awkward, deliver_roughly):
+    deliver_roughly(
+        "app_events", lambda inbox, when: plays.start_listening_spells(db, stream_events(spark, inbox), when)
+    )
+    assert_matches_sql(plays.listening_spells(db), awkward, streams.LISTENING_SPELLS_SQL)
 
 
 def test_song_totals(spark, db, awkward, deliver_roughly):
@@ -100,8 +107,10 @@ def test_raw_files_stream_into_an_existing_star_in_any_order(db, tmp_path):
     run_upsert_load(db, songs, write_files(tmp_path / "old", {"a.json": [log_line("2018-10-01", lastName="Stored")]}))
     newer = [log_line("2018-11-09", level="paid"), log_line(location="second delivery"), "made-up junk"]
     late = ["", log_line(location="first delivery")]
-    for files in ({"11/b.json": newer}, {"11/a.json": late}):
-        run_incremental_load(db, write_files(tmp_path / "logs", files), str(tmp_path / "checkpoint"), files_per_batch=1)
+    for path, lines, modified in (("11/b.json", newer, 2e8), ("11/a.json", late, 1e8)):
+        logs = write_files(tmp_path / "logs", {path: lines})
+        os.utime(f"{logs}/{path}", (modified, modified))
+        run_incremental_load(db, logs, str(tmp_path / "checkpoint"), files_per_batch=1)
     assert rows_of(db.table("users"), "last_name", "level") == [("Stored", "paid")]
     assert bag(db.table("songplays"), "location", "file_path", "line_no") == Counter(
         [(None, None, None), (None, "11/b.json", 1), ("first delivery", "11/a.json", 2)]
