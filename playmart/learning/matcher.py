@@ -7,6 +7,8 @@ different artists, are the counter-examples. A logistic regression learns from b
 kind of difference matters.
 """
 
+from itertools import permutations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from playmart.star.events import filter_plays
 from playmart.star.matching import PLAYED_NAME, as_played
 from playmart.storage.scratch import materialize
 
+_NAME = ("lead", "main")
 _EXACT = (*PLAYED_NAME, "length")
 
 # Plays and songs are compared per name and whole second, so jittery lengths add no pairs.
@@ -60,26 +63,13 @@ def _described(rows: DataFrame) -> DataFrame:
 
 
 def _candidates(heard: DataFrame, songs: DataFrame) -> DataFrame:
-    """Pairs of a play and a song, with their ``features``.
-
-    A play finds a song if one of lead artist and main title is the same, and the other has the
-    song's rarest word, give or take a typo. It also meets one song that shares only its artist and
-    one that shares only its title, which shows the model what a mismatch looks like.
-    """
-    description = ["lead", "main", "words", "seconds"]
-    listed = materialize(songs.groupBy(*description).agg(F.min("song_id").alias("song_id")))
+    """Pairs of a play and a song whose names are related, with their ``features``."""
+    description = [*_NAME, "words", "seconds"]
+    entries = songs.groupBy(*description).agg(F.min("song_id").alias("song_id"))
+    listed = entries.select(F.struct(*_NAME).alias("related"), F.struct("*").alias("listed"))
+    related = _related_names(heard.select(*_NAME).distinct(), songs.select(*_NAME).distinct())
     forms = heard.select(*PLAYED_NAME, *description).distinct()
-    entry = F.struct(*description, "song_id")
-
-    pairs = []
-    for same, similar in (("lead", "main"), ("main", "lead")):
-        worded = _with_words(listed, similar)
-        counted = lookup_join(worded, worded.groupBy("word").count(), ["word"])
-        rarest = first_per_key(counted, description, F.struct("count", -F.length("word"), "word"))
-        index = _with_typos(rarest).select(same, "word", entry.alias("listed"))
-        pairs.append(lookup_join(_with_typos(_with_words(forms, similar)), index, [same, "word"]).drop("word"))
-        strangers = listed.groupBy(same).agg(F.min_by(entry, F.xxhash64(entry)).alias("listed"))
-        pairs.append(lookup_join(forms, strangers, [same]))
+    pairs = lookup_join(lookup_join(forms, related, _NAME), listed, ["related"])
 
     gap = F.abs(F.col("seconds").cast("double") - F.col("listed.seconds"))
     features = F.array(
@@ -89,15 +79,36 @@ def _candidates(heard: DataFrame, songs: DataFrame) -> DataFrame:
         names.word_overlap(F.col("main"), F.col("listed.main")),
         F.coalesce(F.exp(-gap / _USUAL_DRIFT_SECONDS), F.lit(0.5)),
     )
-    return union_distinct(pairs).select(*_FORM, "listed.song_id", features.alias("features"))
+    return pairs.select(*_FORM, "listed.song_id", features.alias("features"))
+
+
+def _related_names(heard: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each heard lead artist and main title with the ``related`` listed ones.
+
+    Two names are related if one part is the same, and the other has the listed name's rarest word,
+    give or take a typo. A heard name also meets one name that shares only its artist and one that
+    shares only its title, which shows the model what a mismatch looks like.
+    """
+    name = F.struct(*_NAME)
+    pairs = []
+    for same, similar in permutations(_NAME):
+        worded = _with_words(listed, similar)
+        counted = lookup_join(worded, worded.groupBy("word").count(), ["word"])
+        rarest = first_per_key(counted, _NAME, F.struct("count", -F.length("word"), "word"))
+        index = rarest.select(_blocks(same), name.alias("related"))
+        probes = _with_words(heard, similar).select(_blocks(same), *_NAME)
+        strangers = listed.groupBy(same).agg(F.min_by(name, F.xxhash64(name)).alias("related"))
+        pairs += [lookup_join(probes, index, ["block"]).drop("block"), lookup_join(heard, strangers, [same])]
+    return union_distinct(pairs)
 
 
 def _with_words(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn("word", F.explode(F.array_distinct(F.split(column, " "))))
 
 
-def _with_typos(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("word", F.explode(names.with_one_letter_dropped(F.col("word"))))
+def _blocks(same: str) -> Column:
+    forms = names.with_one_letter_dropped(F.col("word"))
+    return F.explode(F.transform(forms, lambda form: F.xxhash64(same, form))).alias("block")
 
 
 def _known_links(heard: DataFrame, songs: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def join_within_edits(
     unedited = [{"number": number, "shift": 0, "growth": 0} for number in range(segments)]
     columns = [*left.columns, *right.drop(*keys).columns]
 
-    probes = left.withColumns({"_block": F.xxhash64(*keys), "_rest": F.col(left_text)})
+    probes = materialize(left).withColumns({"_block": F.xxhash64(*keys), "_rest": F.col(left_text)})
     listed = right.withColumns({"_block": F.xxhash64(*keys), "_rest": F.col(right_text)})
     candidates = []
     while True:

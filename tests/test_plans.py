@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from playmart.analytics.sessions import song_steps
 from playmart.analytics.subscriptions import user_level_history
 from playmart.queries import analytics, matching, star
 from playmart.queries.dataset import Dataset
@@ -47,3 +48,8 @@ def test_the_page_filter_and_the_column_list_reach_the_scan(spark, generated):
 def test_users_are_chosen_before_the_only_shuffle(spark, generated):
     plan = final_plan(star.dim_users(spark, generated))
     assert plan.count("Exchange") == 1 and "partial_min" in plan and "Window" not in plan
+
+
+def test_song_steps_read_the_log_once(spark, awkward):
+    with settings(spark, AS_IF_LARGE):
+        assert final_plan(song_steps(Dataset(spark, awkward).events)).count("FileScan") == 1
