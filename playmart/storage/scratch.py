@@ -4,9 +4,8 @@ A written table outlives any executor, cuts the lineage of iterative jobs, and t
 the true size of what it holds.
 """
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -19,9 +18,14 @@ _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, and return them as a table in a :func:`scratch_folder`."""
-    path = scratch_folder(rows.sparkSession)
-    rows.write.mode("append").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+def materialize_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``job`` returns, and delete the scratch tables that it made on the way."""
+    path = scratch_folder(spark)
+    with scratch_scope():
+        return _written(job(), path)
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -47,10 +51,12 @@ def scratch_scope() -> Iterator[None]:
             folder.delete()
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
-        return configured
-    if context.master == "local" or context.master.startswith("local["):
-        return tempfile.gettempdir()
-    raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    """The checkpoint folder, or without one a folder in the warehouse, which the executors share as well."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return configured or child(spark.conf.get("spark.sql.warehouse.dir"), "checkpoints")
