@@ -81,7 +81,7 @@ def _medians(points: DataFrame, groups: Sequence[str], floors: Mapping[str, floa
 def _central_moments(points: DataFrame, groups: Sequence[str], names: Sequence[str], support: float) -> DataFrame:
     """The count, sums and sums of products of each group's closest points, as ``moment_<n>``.
 
-    The band in which the support ends counts with the fraction that is needed.
+    They are always a majority. The band in which the support ends counts with the fraction that is needed.
     """
     products = combinations_with_replacement(["1D", *(f"`{name}`" for name in names)], 2)
     moments = {f"moment_{index}": " * ".join(pair) for index, pair in enumerate(products)}
@@ -89,7 +89,8 @@ def _central_moments(points: DataFrame, groups: Sequence[str], names: Sequence[s
     bands = points.groupBy(*groups, band).agg(*(F.expr(f"sum({term}) AS {name}") for name, term in moments.items()))
 
     group, count = Window.partitionBy(*groups), F.col("moment_0")
-    needed = F.ceil(support * F.sum(count).over(group)) - (F.sum(count).over(group.orderBy("band")) - count)
+    total, closer = F.sum(count).over(group), F.sum(count).over(group.orderBy("band")) - count
+    needed = F.greatest(F.floor(support * total), F.floor(total / 2) + 1) - closer
     weighted = bands.withColumn("weight", F.least(needed / count, F.lit(1.0))).where(F.col("weight") > 0)
     return weighted.groupBy(*groups).agg(*(F.expr(f"sum(weight * {name}) AS {name}") for name in moments))
 
