@@ -41,6 +41,19 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def bucket_join(rows: DataFrame, lookup: DataFrame, key: str, hot_share: float = 0.01) -> DataFrame:
+    """Join a stored table that is bucketed by ``key`` to ``lookup``, without shuffling the table.
+
+    One task reads each bucket, which would leave it alone with a hit song. So the rows of every key with
+    more than ``hot_share`` of the table are read apart, by many tasks. One pass over the key column
+    finds at most ``1 / hot_share`` keys, among which are all of those.
+    """
+    (hot_keys,) = require_all(rows, key).freqItems([key], hot_share).first()
+    is_hot = F.col(key).isin(hot_keys)
+    usual = rows.where(~is_hot).join(lookup, key)
+    return lookup_join(rows.where(is_hot), measured(lookup.where(is_hot)), [key]).unionByName(usual)
+
+
 def measured(lookup: DataFrame) -> DataFrame:
     """Compute a flat lookup once, and mark it for broadcast if its measured size is within the limit.
 
@@ -52,11 +65,11 @@ def measured(lookup: DataFrame) -> DataFrame:
     return stored.hint("broadcast") if size.get["bytes"] <= broadcast_limit(lookup.sparkSession) else stored
 
 
-def broadcast_bytes(rows: DataFrame) -> Column:
-    """An aggregate for the memory that the flat rows would take as a broadcast, even if all columns were keys."""
+def broadcast_bytes(rows: DataFrame, condition: str = "true") -> Column:
+    """An aggregate for the memory that the flat rows meeting ``condition`` would take as a broadcast of keys."""
     texts = (f"2L * coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind in ("string", "binary"))
     fixed = _BYTES_PER_ROW + _BYTES_PER_VALUE * len(rows.columns)
-    return F.expr(f"coalesce(sum({' + '.join([str(fixed), *texts])}), 0)")
+    return F.expr(f"coalesce(sum(if({condition}, {' + '.join([str(fixed), *texts])}, 0)), 0)")
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -1,102 +1,126 @@
 """Joining on "value fits pattern" without comparing every value with every pattern.
 
-Spark plans such a condition as a nested loop. Here a plain pattern stands for its own text, and
-a pattern with wildcards names a *gram*: a few bytes that every fitting value must contain. Values
-are listed under all their grams, so an equi-join on the gram finds every candidate, and only those
-are checked against the pattern. Nothing is capped, and the result is exact.
+Spark plans such a condition as a nested loop. Here a plain pattern stands for its own text. A pattern
+with wildcards offers *clues* that every fitting value must have: the grams, a few bytes long, of each of
+its literal runs, and its length if it has no ``%``. It meets only the values that have its rarest clue,
+and those are checked against it. Nothing is capped, and the result is exact.
 """
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from playmart.functions.patterns import SPECIAL_CHARACTER, fits, is_plain
+from playmart.functions.patterns import SPECIAL_CHARACTER, is_plain, to_regex
 from playmart.operators.conform import require_all
 from playmart.operators.joins import broadcast_bytes, broadcast_limit, lookup_join
+from playmart.storage.scratch import materialize
 
-# Gram widths in bytes. A pattern takes the greatest that its longest literal run allows.
-GRAM_WIDTHS = (1, 2, 4, 6, 10)
-
-# Up to this many wildcard rows simply take their first gram; more have to spread out over rare ones.
-FEW_PATTERNS = 256
+# Gram widths in bytes. A literal run takes the greatest that it is long enough for.
+GRAM_WIDTHS = (1, 2, 3, 4, 6, 10)
 
 # Surrounds each column's text, so that "starts with" and "ends with" are grams like any other.
 # A value that holds this character itself merely becomes a candidate more often.
 _EDGE = "\x1f"
 
+_BROADCAST_BYTES_PER_CLUE = 64
+
 
-def resolve_patterns(patterns: DataFrame, values: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def resolve_patterns(
+    patterns: DataFrame, values: DataFrame, columns: Mapping[str, str], keys: Sequence[str] = ()
+) -> DataFrame:
     """Replace patterns by the values that they stand for, so that a plain equi-join can follow.
 
-    ``columns`` maps each pattern column to the column of ``values`` that has to fit it. The result
-    has the columns of ``patterns`` and those value columns. A row with wildcards appears once per
-    distinct combination of values that fits it. A plain row appears once with its own text, whether
-    or not ``values`` holds that.
+    ``columns`` maps each pattern column to the column of ``values`` that has to fit it, and ``keys`` are
+    columns of both sides that have to be equal. The result has the columns of ``patterns`` and those value
+    columns. A row with wildcards appears once per distinct combination of values that fits it. A plain
+    row appears once with its own text, whether or not ``values`` holds that.
 
-    Runs one job at once, which counts the wildcard rows; without any, ``values`` is never read.
+    Reads each side once, right away; without any wildcard, ``values`` is never read.
     """
-    patterns = require_all(patterns, *columns)
-    all_plain = reduce(and_, (is_plain(F.col(name)) for name in columns))
-    plain = patterns.where(all_plain).withColumns({value: F.col(name) for name, value in columns.items()})
-    runs = F.split(_framed(list(columns)), SPECIAL_CHARACTER).cast("array<binary>")
-    wild = patterns.where(~all_plain).withColumn("_width", _widest_gram(runs))
-
-    count, size, widths = wild.agg(F.count("*"), broadcast_bytes(wild), F.collect_set("_width")).first()
-    if not count:
+    plain, candidates = pattern_candidates(patterns, values, columns, keys)
+    if candidates is None:
         return plain
+    fitting = reduce(and_, (F.regexp_like(value, f"_regex_{name}") for name, value in columns.items()))
+    return plain.unionByName(candidates.where(fitting).select(*plain.columns))
+
+
+def pattern_candidates(
+    patterns: DataFrame, values: DataFrame, columns: Mapping[str, str], keys: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame | None]:
+    """The resolved plain rows, and the pairs of a wildcard row and a value that are left to check, if any."""
+    is_wild = ~reduce(and_, (is_plain(F.col(name)) for name in columns))
+    runs = F.array_remove(F.split(_framed(list(columns)), SPECIAL_CHARACTER), "").cast("array<binary>")
+    lengths = [F.when(~F.col(name).contains("%"), _spelled_length(F.col(name))) for name in columns]
+    grams = F.flatten(F.transform(runs, lambda run: _grams(run, _gram_width(run), keys)))
+    prepared = {
+        "_clues": F.array_distinct(F.concat(grams, _length_clues(lengths, keys))),
+        "_widths": F.aggregate(runs, F.lit(0), lambda flags, run: flags.bitwiseOR(_flag(_gram_width(run)))),
+        **{f"_regex_{name}": to_regex(F.col(name)) for name in columns},
+    }
+    described = require_all(patterns, *columns, *keys).withColumns(
+        {"_pattern": F.monotonically_increasing_id(), **{name: F.when(is_wild, it) for name, it in prepared.items()}}
+    )
+    seen = Observation()
+    size = broadcast_bytes(described, "_clues IS NOT NULL") + F.sum(F.array_size("_clues")) * _BROADCAST_BYTES_PER_CLUE
+    stored = materialize(described.observe(seen, size.alias("bytes"), F.bit_or("_widths").alias("widths")))
+
+    own_text = {value: F.col(name) for name, value in columns.items()}
+    plain = stored.where(F.isnull("_widths")).select(*patterns.columns).withColumns(own_text)
+    if not seen.get["widths"]:
+        return plain, None
+
+    wild = stored.where(F.isnotnull("_widths"))
+    widths = [width for width in GRAM_WIDTHS if seen.get["widths"] >> width & 1]
+    small = seen.get["bytes"] <= broadcast_limit(patterns.sparkSession)
+    from_patterns = F.broadcast if small else lambda rows: rows.hint("merge")
+
+    distinct = require_all(values, *columns.values(), *keys).select(*columns.values(), *keys).distinct()
+    numbered = materialize(distinct.withColumn("_value", F.monotonically_increasing_id()))
+    listed = _value_clues(numbered, list(columns.values()), keys, widths)
+    offers = wild.select("_pattern", F.explode("_clues").alias("_clue"))
+    counts = listed.join(from_patterns(offers.select("_clue")), "_clue", "semi").groupBy("_clue").count()
+    rarest = F.min_by("_clue", F.struct("count", "_clue")).alias("_clue")
+    anchors = lookup_join(offers, from_patterns(counts), ["_clue"], "left").groupBy("_pattern").agg(rarest)
+
+    pairs = listed.join(from_patterns(anchors), "_clue").select("_pattern", "_value")
+    return plain, pairs.join(numbered.drop(*keys), "_value").join(from_patterns(wild.drop("_clues")), "_pattern")
+
+
+def _value_clues(values: DataFrame, columns: Sequence[str], keys: Sequence[str], widths: Sequence[int]) -> DataFrame:
+    """Each ``_value`` number once with each ``_clue`` that it has. The texts stay behind."""
+    text = F.col("_text")
+    grams = (_grams(text, F.lit(width), keys) for width in widths)
+    clues = F.concat(*grams, _length_clues([F.length(column) for column in columns], keys))
+    framed = values.withColumn("_text", _framed(columns).cast("binary"))
+    return framed.select("_value", F.explode(F.array_distinct(clues)).alias("_clue"))
 
-    grams = F.array_distinct(F.flatten(F.transform(runs, _grams_of_run)))
-    if count <= FEW_PATTERNS:
-        anchored = wild.withColumn("_gram", grams[0])
-    else:
-        anchored = lookup_join(wild, _rarest_grams(wild, list(columns), grams), list(columns))
-    strategy = "broadcast" if size <= broadcast_limit(patterns.sparkSession) else "merge"
-
-    listed = _under_all_grams(values, list(columns.values()), widths)
-    candidates = listed.join(anchored.hint(strategy), "_gram")
-    # A value that holds the gram several times counts for the first.
-    before = F.substring("_text", 1, F.col("_start") + F.col("_width") - 2)
-    fitting = reduce(and_, (fits(F.col(value), F.col(name)) for name, value in columns.items()))
-    return plain.unionByName(candidates.where(~F.contains(before, "_gram") & fitting).select(*plain.columns))
-
-
-def _under_all_grams(values: DataFrame, columns: Sequence[str], widths: Sequence[int]) -> DataFrame:
-    """Each distinct value with each ``_gram`` of its ``_text``, and the ``_start`` of that gram."""
-    distinct = require_all(values, *columns).select(*columns).distinct()
-    framed = distinct.withColumn("_text", _framed(columns).cast("binary"))
-    sized = framed.withColumn("_size", F.explode(F.lit(sorted(widths))))
-    placed = sized.withColumn("_start", F.explode(_starts(F.col("_text"), F.col("_size"))))
-    return placed.withColumn("_gram", F.substring("_text", "_start", "_size"))
 
+def _framed(columns: Sequence[str]) -> Column:
+    return F.concat_ws(_EDGE, F.lit(""), *columns, F.lit(""))
 
-def _rarest_grams(wild: DataFrame, columns: Sequence[str], grams: Column) -> DataFrame:
-    """For each distinct pattern, the gram that the fewest patterns have.
 
-    A gram costs its patterns times its values, so patterns must not gather under a phrase such as
-    "(Album Version)" when they have anything rarer to offer.
-    """
-    options = wild.select(*columns, "_width").distinct().select(*columns, F.explode(grams).alias("_gram"))
-    counted = lookup_join(options, options.groupBy("_gram").agg(F.count("*").alias("_shared")), ["_gram"])
-    return counted.groupBy(*columns).agg(F.min_by("_gram", F.struct("_shared", "_gram")).alias("_gram"))
+def _spelled_length(pattern: Column) -> Column:
+    return F.length(F.regexp_replace(pattern, r"(?s)\\(.?)", "$1"))
 
 
-def _framed(columns: Sequence[str]) -> Column:
-    return F.concat_ws(_EDGE, F.lit(""), *columns, F.lit(""))
+def _length_clues(lengths: Sequence[Column], keys: Sequence[str]) -> Column:
+    clues = (F.when(size.isNotNull(), F.xxhash64(*keys, F.lit(place), size)) for place, size in enumerate(lengths))
+    return F.array_compact(F.array(*clues))
 
 
-def _widest_gram(runs: Column) -> Column:
-    longest = F.array_max(F.transform(runs, lambda run: F.length(run)))
-    return F.array_max(F.filter(F.lit(list(GRAM_WIDTHS)), lambda width: width <= longest))
+def _gram_width(run: Column) -> Column:
+    return F.coalesce(*(F.when(F.length(run) >= width, width) for width in reversed(GRAM_WIDTHS)))
 
 
-def _grams_of_run(run: Column) -> Column:
-    return F.transform(_starts(run, F.col("_width")), lambda start: F.substring(run, start, "_width"))
+def _flag(bit: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1), bit)
 
 
-def _starts(data: Column, width: Column) -> Column:
-    """The positions in binary ``data`` at which a gram of ``width`` bytes can start."""
+def _grams(data: Column, width: Column, keys: Sequence[str]) -> Column:
+    """A hash of the keys and each ``width`` consecutive bytes of binary ``data``."""
     last = F.length(data) - width + 1
-    return F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array())
+    starts = F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array())
+    return F.transform(starts, lambda start: F.xxhash64(*keys, F.substring(data, start, width)))

@@ -14,6 +14,7 @@ from playmart.operators.frames import union_labelled
 from playmart.operators.joins import lookup_join
 from playmart.star.events import filter_plays, is_play
 from playmart.star.matching import PLAYED_NAME, as_played, count_title_matches
+from playmart.storage.scratch import materialize
 
 # The columns of a play that each literal matching rule compares.
 MATCH_RULES = {
@@ -32,7 +33,7 @@ def match_funnel(events: DataFrame, records: DataFrame, *by: str) -> DataFrame:
     heard = events.groupBy(*by, song).agg(F.count("*").alias("events"), F.count_if(is_play()).alias("plays"))
     matches = F.col("title_matches")
     return (
-        count_title_matches(heard, blanks_to_null(records))
+        count_title_matches(materialize(heard), blanks_to_null(records))
         .groupBy(*by)
         .agg(
             _total(F.col("events")).alias("event_count"),
@@ -46,9 +47,10 @@ def match_funnel(events: DataFrame, records: DataFrame, *by: str) -> DataFrame:
 def compare_match_rules(events: DataFrame, records: DataFrame) -> DataFrame:
     """For each literal rule: the pairs it makes, and the plays it finds, misses, or finds several songs for."""
     catalogue = as_played(records, "song_id", "duration").withColumnRenamed("duration", "length")
+    counted = materialize(filter_plays(events).groupBy(*PLAYED_NAME, "length").count())
 
     def outcome(columns: tuple[str, ...]) -> DataFrame:
-        heard = filter_plays(events).groupBy(*columns).agg(F.count("*").alias("plays"))
+        heard = counted.groupBy(*columns).agg(F.sum("count").alias("plays"))
         listed = catalogue.groupBy(*columns).agg(
             F.count("*").alias("records"), (F.min("song_id") < F.max("song_id")).alias("ambiguous")
         )

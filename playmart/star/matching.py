@@ -6,7 +6,7 @@ columns they compare, which side's text acts as a pattern, and whether a play ma
 In ``"exact"`` mode no text acts as a pattern. Nulls never match.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -58,7 +58,7 @@ def match_with_duration(plays: DataFrame, catalog: DataFrame, mode: MatchMode =
         "title", "artist_name", F.col("duration").alias("length"), "song_id", "artist_id"
     )
     wanted = require_all(plays, *heard).select(*heard).distinct()
-    named = _resolve(wanted, records, {"song": "title", "artist": "artist_name"}, mode)
+    named = _resolve(wanted, records, {"song": "title", "artist": "artist_name"}, mode, keys=["length"])
     found = lookup_join(records, named, ["title", "artist_name", "length"]).drop("title", "artist_name")
     return lookup_join(plays, measured(first_per_key(found, heard, F.struct("song_id", "artist_id"))), heard)
 
@@ -123,10 +123,12 @@ def _played_titles(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     return resolve_patterns(plays.select("song").distinct(), catalog, {"song": "title"})
 
 
-def _resolve(patterns: DataFrame, values: DataFrame, columns: Mapping[str, str], mode: MatchMode) -> DataFrame:
+def _resolve(
+    patterns: DataFrame, values: DataFrame, columns: Mapping[str, str], mode: MatchMode, keys: Sequence[str] = ()
+) -> DataFrame:
     match mode:
         case "like":
-            return resolve_patterns(patterns, values, columns)
+            return resolve_patterns(patterns, values, columns, keys)
         case "exact":
             return patterns.withColumns({value: F.col(pattern) for pattern, value in columns.items()})
     raise ValueError(f"unknown match mode {mode!r}")

@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.operators.edit_join import join_within_edits
-from playmart.operators.joins import BROADCAST_LIMIT_SETTING, lookup_join, measured
-from playmart.operators.pattern_join import FEW_PATTERNS, resolve_patterns
+from playmart.operators.joins import BROADCAST_LIMIT_SETTING, bucket_join, lookup_join, measured
+from playmart.operators.pattern_join import pattern_candidates, resolve_patterns
+from playmart.specs import TableSpec
 from tests.helpers import AS_IF_LARGE, bag, final_plan, fits_by_hand, frame, rows_of, settings
 
 
@@ -57,7 +58,7 @@ def blurred(rng, text):
     return "".join(rng.choices([c, "_", "%", "\\" + c, c + "%"], [24, 1, 1, 1, 1])[0] for c in text)
 
 
-@pytest.mark.parametrize(("patterns", "session"), [(FEW_PATTERNS // 2, {}), (4 * FEW_PATTERNS, AS_IF_LARGE)])
+@pytest.mark.parametrize(("patterns", "session"), [(128, {}), (1024, AS_IF_LARGE)])
 @pytest.mark.parametrize("width", [1, 2])
 def test_resolved_patterns_join_like_a_comparison_of_all_pairs(spark, patterns, session, width):
     rng = random.Random(width)
@@ -81,12 +82,37 @@ def test_resolved_patterns_join_like_a_comparison_of_all_pairs(spark, patterns,
         )
 
 
-def test_patterns_that_share_a_long_phrase_stay_apart(spark):
+def counted_matches(patterns, titles, keys=()):
+    """How many pairs are compared, and how many of them fit."""
+    _, candidates = pattern_candidates(patterns, titles, {"song": "title"}, keys)
+    return candidates.count(), resolve_patterns(patterns, titles, {"song": "title"}, keys).count()
+
+
+@pytest.mark.parametrize("length", [4, 8, 12])
+def test_patterns_that_share_a_long_phrase_stay_apart(spark, length):
     """Under the shared phrase, these would be 400 million comparisons."""
-    word = F.substring(F.md5(F.col("id").cast("string")), 1, 12)
+    word = F.concat(F.lpad(F.hex("id"), 4, "0"), F.substring(F.md5(F.col("id").cast("string")), 1, length - 4))
     titles = spark.range(20_000).select(F.concat(F.lit("A "), word, F.lit(" (Extended Album Version)")).alias("title"))
     patterns = spark.range(20_000).select(F.concat(F.lit("%"), word, F.lit("% (Extended Album Version)")).alias("song"))
-    assert resolve_patterns(patterns, titles, {"song": "title"}).count() == 20_000
+    compared, fitting = counted_matches(patterns, titles)
+    assert fitting == 20_000 and compared < 21_000
+
+
+def test_patterns_without_a_literal_meet_only_values_of_their_length_or_key(spark):
+    titles = spark.range(1, 301).selectExpr("id", "repeat('é', int(id)) AS title")
+    assert counted_matches(titles.selectExpr("repeat('_', int(id)) AS song"), titles) == (300, 300)
+    assert counted_matches(titles.selectExpr("id", "'%' AS song"), titles, ["id"]) == (300, 300)
+
+
+def test_a_bucketed_table_is_joined_where_it_lies_and_its_hot_key_apart(spark, db):
+    spec = TableSpec("plays", {"id": "bigint", "song": "bigint"}).laid_out(bucket_by=("song",), sort_by=("song",))
+    db.replace(spec, spark.range(9000).selectExpr("id", "if(id % 3 = 0, 7, nullif(id % 1000, 1)) AS song"))
+    songs = spark.range(1, 1500).selectExpr("id % 900 AS song", "id AS record")
+    with settings(spark, AS_IF_LARGE):
+        joined = bucket_join(db.table("plays"), songs, "song")
+        hot, usual = (line for line in final_plan(joined).splitlines() if "FileScan" in line and ".plays[" in line)
+    assert "Bucketed: true" in usual and "Bucketed: false" in hot
+    assert bag(joined, "id", "song", "record") == bag(db.table("plays").join(songs, "song"), "id", "song", "record")
 
 
 def edit_distance(one, other):

@@ -3,11 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from playmart.analytics.sessions import song_steps
 from playmart.analytics.subscriptions import user_level_history
 from playmart.queries import analytics, matching, star
-from playmart.queries.dataset import Dataset
+from playmart.queries.dataset import APP_EVENTS, Dataset
 from tests.helpers import AS_IF_LARGE, assert_matches_sql, final_plan, settings
 
 
@@ -53,3 +54,23 @@ def test_users_are_chosen_before_the_only_shuffle(spark, generated):
 def test_song_steps_read_the_log_once(spark, awkward):
     with settings(spark, AS_IF_LARGE):
         assert final_plan(song_steps(Dataset(spark, awkward).events)).count("FileScan") == 1
+
+
+@pytest.mark.parametrize(
+    ("query", "reads"),
+    [
+        (matching.match_funnel, 1),
+        (matching.match_rule_comparison, 1),
+        (star.dim_played_artists, 1),
+        (matching.match_with_duration, 2),
+        (matching.match_title_pattern, 2),
+        # Once more than a match, since sorting the plays samples their times first.
+        (star.fact_songplays, 3),
+    ],
+)
+def test_how_often_the_log_is_read_while_a_query_is_built_and_run(spark, awkward, monkeypatch, query, reads):
+    events, rows_read = Dataset(spark, awkward).read(APP_EVENTS), spark.sparkContext.accumulator(0)
+    counts_row = F.udf(lambda: rows_read.add(1) is None, "boolean").asNondeterministic()
+    monkeypatch.setattr(Dataset, "events", events.where(counts_row()))
+    query(spark, awkward).collect()
+    assert rows_read.value == reads * events.count()
