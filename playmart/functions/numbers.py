@@ -7,7 +7,10 @@ for the numbers that exports and spreadsheets write.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})?\z"
+_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_ZERO = r"\A[+-]?[0.]++(?:[eE]|\z)"
+# No whole number that fits a bigint has more significant digits.
+_UP_TO_19_DIGITS = r"\A[+-]?[0.]*+(?:\d\.?){1,19}+[0.]*+(?:[eE]|\z)"
 
 
 def to_number(text: Column, kind: str) -> Column:
@@ -18,10 +21,8 @@ def to_number(text: Column, kind: str) -> Column:
     nearest = text.try_cast("double")
     if kind == "double":
         return F.when(text.rlike(_NUMBER) & (F.abs(nearest) < float("inf")), nearest)
-    # The decimal has all digits of a bigint, and the double notices a value such as 1e-30.
+    # The decimal holds any number of that many digits and of that size without rounding.
     exact = text.try_cast("decimal(38,19)")
-    whole = exact.try_cast(kind)
-    return (
-        F.when(text.rlike(r"\A\d++\z"), text.try_cast(kind))
-        .when(text.rlike(_NUMBER) & (exact % 1 == 0) & (nearest % 1 == 0), whole)
-    )
+    is_whole = text.rlike(_UP_TO_19_DIGITS) & (F.abs(nearest) >= 1) & (F.abs(nearest) < 1e19) & (exact % 1 == 0)
+    spelled_out = F.when(text.rlike(_ZERO), F.lit(0).cast(kind)).when(is_whole, exact.try_cast(kind))
+    return F.when(text.rlike(r"\A\d++\z"), text.try_cast(kind)).when(text.rlike(_NUMBER), spelled_out)

@@ -32,6 +32,9 @@ def test_folding_touches_only_spaces_and_ascii_letters(spark):
         ("int", dict.fromkeys(["2.5", "guest", "1,234.0", "2147483648", "1e-30", "1e9999", " 39", "39\n", "٣", "."])),
         ("bigint", {"1.54110E+12": 1_541_100_000_000, "9007199254740993.0": 2**53 + 1, str(2**63 - 1): 2**63 - 1}),
         ("bigint", dict.fromkeys([str(2**63), "9007199254740993.5", "1e19", "1e-999999999"])),
+        ("bigint", {"39." + "0" * 50: 39, "0e-10000": 0, "1" + "0" * 40 + "e-40": 1, "0.00039e+00005": 39}),
+        ("bigint", dict.fromkeys(["39.00000000000000000001", "0.9999999999999999999", "1e10000", "0e", "0.0."])),
+        ("double", {"1e-10000": 0.0, "1e10000": None}),
         ("double", {"1.5": 1.5, ".5": 0.5, "5.": 5.0, "-1e3": -1000.0}),
         ("double", dict.fromkeys(["NaN", "Infinity", "1e999", "1d", "0x10", "3:45", "", "1e"])),
     ],
