@@ -13,6 +13,8 @@ from playmart.sources.lines import CSV_ENDINGS, is_data_file
 from playmart.sources.records import is_valid
 from playmart.specs import Field
 
+TEXT_MEMBERS = MapType(StringType(), StringType())
+
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 
 # Each takes all up to the next string value, or the next digits of a number, as its first group. They
@@ -39,32 +41,37 @@ def infer_json_schema(lines: DataFrame) -> DataFrame:
     Spark's own inference gives no counts and fails on keys that differ only in case, and those are
     what this report is for. Mixed types, like no values at all, are reported as ``string``.
     """
-    # With every text emptied and every number cut to 1 or 1.1, few different lines are left to parse.
-    shape = F.regexp_replace(F.regexp_replace("line_text", _NEXT_TEXT, '$1""'), _NEXT_DIGITS, r"$1\1")
-    shapes = record_lines(lines).groupBy(shape.alias("line_text")).agg(F.count("*").alias("lines"))
-    objects = json_objects(shapes, F.col("line_text"), MapType(StringType(), StringType()))
-
-    keyed = objects.withColumn("json_key", F.explode(F.array_distinct(F.map_keys("members"))))
-    from_end = F.array_position(F.reverse(F.map_keys("members")), F.col("json_key")).cast("int")
-    kind = _kind(F.element_at(F.map_values("members"), -from_end))
-    seen = F.col("seen")
-    inferred = (
-        F.when(F.array_size(seen) == 1, seen[0])
-        .when(seen == F.lit(["bigint", "double"]), "double")
-        .otherwise("string")
-    )
+    kind = json_kind(F.col("value"))
     return (
-        keyed.groupBy("json_key")
+        last_members(line_shapes(lines))
+        .groupBy("json_key")
         .agg(
-            F.array_sort(F.collect_set(kind)).alias("seen"),
+            common_kind(kind).alias("inferred_type"),
             F.sum("lines").alias("lines_present"),
             F.sum(F.when(kind.isNotNull(), F.col("lines")).otherwise(0)).alias("lines_filled"),
         )
-        .select("json_key", inferred.alias("inferred_type"), "lines_present", "lines_filled")
     )
 
 
-def _kind(text: Column) -> Column:
+def line_shapes(lines: DataFrame) -> DataFrame:
+    """The ``members`` of each shape that the JSON records have, and its number of ``lines``.
+
+    With every text emptied and every number cut to 1 or 1.1, few different lines are left to parse.
+    """
+    shape = F.regexp_replace(F.regexp_replace("line_text", _NEXT_TEXT, '$1""'), _NEXT_DIGITS, r"$1\1")
+    shapes = record_lines(lines).groupBy(shape.alias("line_text")).agg(F.count("*").alias("lines"))
+    return json_objects(shapes, F.col("line_text"), TEXT_MEMBERS)
+
+
+def last_members(objects: DataFrame) -> DataFrame:
+    """A row for each ``json_key`` of ``members``, with the last ``value`` that it is given."""
+    keyed = objects.withColumn("json_key", F.explode(F.array_distinct(F.map_keys("members"))))
+    from_end = F.array_position(F.reverse(F.map_keys("members")), F.col("json_key")).cast("int")
+    return keyed.withColumn("value", F.element_at(F.map_values("members"), -from_end))
+
+
+def json_kind(text: Column) -> Column:
+    """The type of a value of :func:`line_shapes`, or null for a null."""
     return (
         F.when(text == "", "string")
         .when(text.startswith("{"), "struct")
@@ -73,3 +80,10 @@ def _kind(text: Column) -> Column:
         .when(F.btrim(text, F.lit("-0123456789")) == "", "bigint")
         .when(text.isNotNull(), "double")
     )
+
+
+def common_kind(kind: Column) -> Column:
+    """An aggregate for the one type that holds values of all the kinds."""
+    seen = F.array_sort(F.collect_set(kind))
+    widest = F.when(F.array_size(seen) == 1, seen[0]).when(seen == F.lit(["bigint", "double"]), "double")
+    return widest.otherwise("string")

@@ -6,6 +6,7 @@ ignored, missing keys give null, and of a key that comes twice the last counts.
 """
 
 import re
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +19,12 @@ from playmart.sources.records import convert_fields, evaluated_once
 from playmart.specs import Field
 
 _STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_KEY = "end of the delivered line"
-_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+# Drawn at random, so that no delivered line can imitate it.
+_END_KEY = uuid.uuid4().hex
+_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
+# All up to and including the next bracket or comma outside a string.
+_NEXT_MARK = rf'(?s)\G(?:[^"{{}}\[\],]++|{_QUOTED})*+[{{}}\[\],]'
+_UNQUOTED_MEMBER = rf"(?s)\A\s*+[{{,]\s*+({_QUOTED})\s*+:\s*+([-\d\[{{](?:.*\S)?)"
 _JSON_PATH = re.compile(r"\$(?:\.(?P<dotted>[^.\[]+)|\['(?P<quoted>[^']+)'\])(?P<nested>[.\[].*)?")
 
 
@@ -27,7 +32,7 @@ def parse_json(lines: DataFrame, fields: Sequence[Field], any_case: bool = False
     """Parse the non-blank lines of the JSON data files, filling each field from its top-level key."""
     if not any_case:
         return parse_json_paths(lines, fields, json_paths(fields))
-    text = _with_exact_numbers({field.key: field.type for field in fields}, any_case=True)
+    text = _with_exact_values({field.key: field.type for field in fields}, any_case=True)
     objects = json_objects(record_lines(lines), text, MapType(StringType(), StringType()))
     spelled = F.map_keys("members")
     keys = F.when(F.array_join(spelled, "").rlike("[A-Z]"), F.transform(spelled, ascii_lower)).otherwise(spelled)
@@ -47,7 +52,7 @@ def parse_json_paths(lines: DataFrame, fields: Sequence[Field], paths: Sequence[
         raise ValueError(f"{len(paths)} JSON paths cannot fill {len(fields)} columns")
     steps = [_split_path(path) for path in paths]
     keys = dict.fromkeys([*(key for key, _ in steps), _END_KEY])
-    text = _with_exact_numbers({key: field.type for field, (key, _) in zip(fields, steps)})
+    text = _with_exact_values({key: field.type for field, (key, _) in zip(fields, steps)})
     objects = json_objects(record_lines(lines), text, StructType([StructField(key, StringType()) for key in keys]))
     texts = {field: _member(key, nested) for field, (key, nested) in zip(fields, steps)}
     return convert_fields(objects, F.isnotnull("members"), texts)
@@ -75,19 +80,45 @@ def json_objects(lines: DataFrame, text: Column, member_type: DataType) -> DataF
     return parsed.select(*lines.columns, evaluated_once(F.when(alone, F.get("_values", 0))).alias("members"))
 
 
-def _with_exact_numbers(types: Mapping[str, str], any_case: bool = False) -> Column:
-    """The line, with its numbers put in quotes if one would otherwise lose its spelling.
+def _with_exact_values(types: Mapping[str, str], any_case: bool = False) -> Column:
+    """The line, with its numbers, arrays and objects also given as text if one could lose its spelling.
 
-    Spark reads a number with a fraction or exponent through a double, which would turn the title
-    ``1.50`` into ``1.5`` and change the last digits of a long id. Few lines have one outside the
-    double fields, so a quick search comes before the slow replacement.
+    Spark writes such a value anew when it reads it as text, which would turn the title ``1.50`` into
+    ``1.5`` and change the last digits of a long id. Few lines have one, apart from integers and the
+    double fields, so a quick search comes before the slow rewriting.
     """
     flags = "(?i)" if any_case else ""
     not_a_double = "".join(f'(?<!"{re.escape(key)}":)' for key, kind in types.items() if kind == "double")
-    at_risk = rf":{flags}(?:{not_a_double}\s*+-?\d++\.|\s*+-?[\d.]++[eE])"
-    member = rf'{flags}([{{,]\s*+"(?:{"|".join(map(re.escape, types))})"\s*+:\s*+)({_JSON_NUMBER})'
+    at_risk = rf':(?!"){flags}(?:{not_a_double}\s*+-?\d++\.|\s*+(?:[\[{{]|-0|-?[\d.]++[eE]))'
     line = F.col("line_text")
-    return F.when(line.rlike(at_risk), F.regexp_replace(line, member, '$1"$2"')).otherwise(line)
+    return F.when(line.rlike(at_risk), F.array_join(F.transform(_members(line), _restated), "")).otherwise(line)
+
+
+def _members(line: Column) -> Column:
+    """The line cut before each comma or brace that ends a top-level member."""
+
+    def state(depth: Column, read: Column, cuts: Column) -> Column:
+        return F.struct(depth, read, cuts).cast("struct<depth:int,read:int,cuts:array<int>>")
+
+    def step(before: Column, piece: Column) -> Column:
+        mark, read = F.right(piece, F.lit(1)), before["read"] + F.length(piece)
+        cuts = F.when((before["depth"] == 1) & mark.isin(",", "}"), F.array_append(before["cuts"], read - 1))
+        deeper = F.when(mark.isin("{", "["), 1).when(mark == ",", 0).otherwise(-1)
+        return state(before["depth"] + deeper, read, F.coalesce(cuts, before["cuts"]))
+
+    def parts(end: Column) -> Column:
+        starts, ends = F.array_prepend(end["cuts"], 0), F.array_append(end["cuts"], F.length(line))
+        return F.zip_with(starts, ends, lambda start, stop: F.substring(line, start + 1, stop - start))
+
+    pieces = F.regexp_extract_all(line, F.lit(_NEXT_MARK), 0)
+    return F.aggregate(pieces, state(F.lit(0), F.lit(0), F.array()), step, parts)
+
+
+def _restated(member: Column) -> Column:
+    """A member followed by its repetition as a string, which wins. The original is still checked for its syntax."""
+    key, value = (F.regexp_extract(member, _UNQUOTED_MEMBER, group) for group in (1, 2))
+    as_string = F.btrim(F.to_json(F.array(value)), F.lit("[]"))
+    return F.when(key == "", member).otherwise(F.concat(member, F.lit(","), key, F.lit(":"), as_string))
 
 
 def _split_path(path: str) -> tuple[str, str | None]:

@@ -10,6 +10,7 @@ have a meaning that does not depend on how Spark splits the work. The *root* of
 
 import re
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,31 +28,56 @@ POSITION = ("file_path", "line_no")
 JSON_ENDINGS = (".json",)
 CSV_ENDINGS = (".csv", ".CSV")
 
+_SHOWN_FILES = 20
+
 
 def is_archive(root: str) -> bool:
     """Whether the root is a line archive rather than a folder of text files."""
     return root.rstrip("/").endswith(".parquet")
 
 
-def read_lines(spark: SparkSession, root: str, glob: str = "**") -> DataFrame:
-    """The lines of the files whose relative path matches ``glob``.
+def read_lines(spark: SparkSession, root: str, glob: str = "**", endings: Sequence[str] = ()) -> DataFrame:
+    """The lines of the files whose relative path matches ``glob``; with ``endings``, of such data files only.
 
     In the glob, ``*`` stays within one folder or file name and ``**`` spans any number of them.
     Only the folder before the first star is listed, or only that range of an archive is read.
     """
     fixed = glob.partition("*")[0]
-    wanted = F.col("file_path").startswith(fixed) & F.col("file_path").rlike(_glob_regex(glob))
+    wanted = is_data_file(endings) if endings else F.lit(True)
+    if glob != "**":
+        wanted &= F.col("file_path").startswith(fixed) & F.col("file_path").rlike(rf"\A{_glob_regex(glob)}\z")
     if is_archive(root):
-        archive = spark.read.schema(LINES.schema).parquet(root)
-        return use_all_cores(archive if glob == "**" else archive.where(wanted))
+        return use_all_cores(spark.read.schema(LINES.schema).parquet(root).where(wanted))
     subfolder = fixed.rpartition("/")[0]
     folder = folders.child(root, subfolder)
     if subfolder and folders.matching(spark, root) and not folders.matching(spark, folder):
         return empty_frame(spark, LINES.columns)
     text = spark.read.option("recursiveFileLookup", True).text(folder)
+    refuse_skipped_files(spark, root, glob, endings)
     return number_lines(locate_lines(text, root).where(wanted))
 
 
+def json_lines(spark: SparkSession, root: str, glob: str = "**") -> DataFrame:
+    """:func:`read_lines` for the JSON data files."""
+    return read_lines(spark, root, glob, JSON_ENDINGS)
+
+
+def csv_lines(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`read_lines` for the CSV data files."""
+    return read_lines(spark, root, endings=CSV_ENDINGS)
+
+
+def refuse_skipped_files(spark: SparkSession, root: str, glob: str = "**", endings: Sequence[str] = ()) -> None:
+    """Raise if a folder has data files that Spark would silently skip for a name that starts with ``_``."""
+    subfolder = glob.partition("*")[0].rpartition("/")[0]
+    found = folders.underscored_files(spark, folders.child(root, subfolder))
+    paths = (f"{subfolder}/{path}".lstrip("/") for path in found)
+    data = (path for path in paths if path.endswith(tuple(endings) or JSON_ENDINGS + CSV_ENDINGS))
+    wanted = (path for path in data if "/." not in f"/{path}" and re.fullmatch(_glob_regex(glob), path))
+    if skipped := sorted(set(islice(wanted, _SHOWN_FILES))):
+        raise ValueError(f"Spark cannot read names that start with _; rename these under {root}: {', '.join(skipped)}")
+
+
 def read_listed_lines(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
     """The lines of just the files with these relative paths."""
     if not paths:
@@ -74,6 +100,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     if is_archive(root):
         return spark.read.schema(LINES.schema).parquet(root).select("file_path").distinct()
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    refuse_skipped_files(spark, root)
     return files.select(_relative(spark, F.col("path"), root).alias("file_path"))
 
 
@@ -125,4 +152,4 @@ def _relative(spark: SparkSession, path: Column, root: str) -> Column:
 
 def _glob_regex(glob: str) -> str:
     stars = {"**": ".*", "*": "[^/]*"}
-    return r"(?s)\A" + "".join(stars.get(part, re.escape(part)) for part in re.split(r"(\*\*?)", glob)) + r"\z"
+    return "(?s)" + "".join(stars.get(part, re.escape(part)) for part in re.split(r"(\*\*?)", glob))

@@ -27,3 +27,11 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     document = spark.read.schema("entries array<struct<url: string>>").json(path, multiLine=True, mode="FAILFAST")
     entries = document.select(F.posexplode("entries.url").alias("position", "url"))
     return entries.select((F.col("position") + 1).alias("file_no"), "url")
+
+
+def listed_files(manifest: DataFrame) -> list[str]:
+    """The paths in the result of :func:`read_manifest`."""
+    paths = [entry.url for entry in manifest.take(MAX_ENTRIES + 1)]
+    if len(paths) > MAX_ENTRIES:
+        raise ValueError(f"a manifest lists at most {MAX_ENTRIES} files")
+    return paths

@@ -53,11 +53,11 @@ def convert_fields(lines: DataFrame, well_formed: Column, texts: Mapping[Field,
     )
     converted = raw.withColumns({name: to_number(F.col(field.column), field.type) for field, name in numbers.items()})
 
-    checks = [(F.col("_malformed"), _problem("malformed"))]
+    checks = [(F.col("_malformed"), problem("malformed"))]
     for field, name in numbers.items():
-        checks.append((F.isnull(name) & ~is_blank(F.col(field.column)), _problem("bad_number", field)))
+        checks.append((F.isnull(name) & ~is_blank(F.col(field.column)), problem("bad_number", field)))
     checked = converted.withColumn("_invalid", evaluated_once(reduce(or_, (failed for failed, _ in checks))))
-    problems = F.array_compact(F.array(*(F.when(failed, problem) for failed, problem in checks)))
+    problems = F.array_compact(F.array(*(F.when(failed, found) for failed, found in checks)))
     return checked.select(
         *POSITION,
         *(F.col(numbers[field]).alias(field.column) if field in numbers else field.column for field in texts),
@@ -66,7 +66,8 @@ def convert_fields(lines: DataFrame, well_formed: Column, texts: Mapping[Field,
     )
 
 
-def _problem(reason: str, field: Field | None = None) -> Column:
+def problem(reason: str, field: Field | None = None) -> Column:
+    """An element of ``problems``: why the line, or the text of one of its fields, is invalid."""
     unknown = F.lit(None).cast("string")
     return F.struct(
         (F.lit(field.key) if field else unknown).alias("field_name"),

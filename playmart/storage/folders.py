@@ -1,6 +1,7 @@
 """Folder operations on whatever file system Spark can reach."""
 
 import re
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(target) and system.getFileStatus(target).isFile()
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The bytes of one file."""
+    system, target = _resolve(spark, path)
+    return system.getFileStatus(target).getLen()
+
+
 def escape_glob(path: str) -> str:
     """A Hadoop glob that matches just this path."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -30,8 +37,23 @@ def escape_glob(path: str) -> str:
 
 def matching(spark: SparkSession, glob: str) -> list[str]:
     """The paths that match a Hadoop glob, in order."""
-    system, target = _resolve(spark, glob)
-    return sorted(status.getPath().toString() for status in system.globStatus(target) or ())
+    return sorted(status.getPath().toString() for status in _statuses(spark, glob))
+
+
+def underscored_files(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The files below a folder that Spark's readers pass over because a name in their path starts with ``_``.
+
+    They are given relative to the folder, some more than once.
+    """
+    top = qualified(spark, folder)
+    level = escape_glob(top)
+    while _statuses(spark, level):
+        for path in matching(spark, child(level, "_*")):
+            system, target = _resolve(spark, path)
+            files = system.listFiles(target, True)
+            while files.hasNext():
+                yield files.next().getPath().toString().removeprefix(top).lstrip("/")
+        level = child(level, "*")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -67,6 +89,11 @@ class OwnFolder:
         self._system.deleteOnExit(self._target)
 
 
+def _statuses(spark: SparkSession, glob: str):
+    system, target = _resolve(spark, glob)
+    return system.globStatus(target) or ()
+
+
 def _resolve(spark: SparkSession, path: str):
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

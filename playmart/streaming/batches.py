@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from playmart.schemas import STAGING_EVENTS
-from playmart.sources.lines import LINES, is_archive, locate_lines, number_lines, use_all_cores
+from playmart.sources.lines import LINES, is_archive, locate_lines, number_lines, refuse_skipped_files, use_all_cores
 from playmart.specs import TableSpec
 from playmart.storage import folders
 from playmart.storage.database import Database
@@ -41,6 +41,7 @@ def stream_lines(spark: SparkSession, root: str, files_per_batch: int | None = N
     reader = _reader(spark, files_per_batch)
     if is_archive(root):
         return reader.schema(LINES.schema).parquet(_watchable(spark, root))
+    refuse_skipped_files(spark, root)
     return locate_lines(reader.option("recursiveFileLookup", True).text(root), root)
 
 
@@ -67,7 +68,7 @@ def for_each_batch(
 def has_absorbed(db: Database, spec: TableSpec, batch_name: str) -> bool:
     """Whether a table of running totals already counts a batch.
 
-    Rows carry the ``batch`` that last changed them and the table is switched in one step, so either
+    Rows carry the ``batch`` that last changed them and an upsert takes effect in one step, so either
     all of a batch is there or none of it.
     """
     return db.exists(spec.name) and not db.table(spec.name).where(F.col("batch") == batch_name).isEmpty()

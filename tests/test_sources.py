@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 
 from playmart.sources.audit import infer_json_schema
 from playmart.sources.csv_records import parse_csv
+from playmart.sources.inference import InferredSchema
 from playmart.sources.json_records import parse_json, parse_json_paths
 from playmart.sources.lines import LINES, list_files, pack_archive, read_lines, read_listed_lines
 from playmart.sources.manifest import first_files, read_manifest, write_manifest
@@ -66,6 +67,14 @@ def test_globs_select_the_same_files_in_a_folder_and_in_its_archive(spark, tmp_p
         assert sorted(row.file_path for row in read_lines(spark, root, glob).collect()) == expected
 
 
+def test_data_files_that_spark_would_skip_stop_the_read(spark, tmp_path):
+    harmless = ["logs/a.json", "_SUCCESS", "_notes/readme.txt", ".cache/_d.json"]
+    root = write_files(tmp_path, dict.fromkeys([*harmless, "_b.json", "old/_x/c.json"], ["{}"]))
+    with pytest.raises(ValueError, match=": _b.json, old/_x/c.json$"):
+        read_lines(spark, root)
+    assert read_lines(spark, root, "logs/**").count() == 1
+
+
 def test_a_missing_root_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_lines(spark, str(tmp_path / "absent"), "logs/*.json")
@@ -75,6 +84,7 @@ def test_a_missing_root_is_an_error(spark, tmp_path):
 def test_a_line_must_be_exactly_one_json_object(spark, any_case):
     broken = ['{"year": 1', '{"year": 1} x', "{}{}", "{},{}", "{}]", "[{}]", "null", "3", '""', "{'year': 1}"]
     broken += ['{"year": 1,}', '{"year": NaN}', '{"year": 01}', '{"other": [1,,2]}', '{"songId": "a\tb"}']
+    broken += ['{},{"end of the delivered line":1}] junk', '{"songId": {"a": 01}}', '{"songId": [1}', '{"year": -0x}']
     parsed = parse_json(lines_of(spark, "a.json", [" {} ", "", " \t", *broken]), FIELDS, any_case)
     assert rows_of(valid_records(parsed)) == [("a.json", 1, None, None)]
     assert bag(rejections(parsed), "reason", "raw_line") == Counter(("malformed", line) for line in broken)
@@ -111,6 +121,38 @@ def test_unquoted_numbers_keep_their_spelling(spark, any_case):
     assert bag(rejections(parsed), "raw_value") == Counter([("12345678.5",), ("1e999",), (None,)])
 
 
+@pytest.mark.parametrize("any_case", [False, True])
+def test_a_text_field_keeps_any_json_value_as_it_was_written(spark, any_case):
+    values = ['{"year":1.50,"x":1}', "[1.50, 2]", "-0", "1E2", '[{"a": "],\\"}\\u00e9😀"},\t[ ]]']
+    values.append(json.dumps([1] * 10_000))
+    texts = [f'{{"other": [{{}}], "songId" : {value} , "year": 7}}' for value in values]
+    texts += ['{"songId": [1], "songId": "last"}', '{"year":{"year":1.5}}']
+    parsed = parse_json(lines_of(spark, "a.json", texts), FIELDS, any_case)
+    assert bag(valid_records(parsed), "song_id", "year") == Counter([*((value, 7) for value in values), ("last", None)])
+    assert rows_of(rejections(parsed), "raw_value") == [('{"year":1.5}',)]
+
+
+def test_an_inferred_schema_has_every_key_at_every_depth(spark):
+    texts = ['{"year": 1, "YEAR": "x", "player": {"volume": 1, "Volume": true}, "line_no": 1.5, "a.b": {}, "m": 1}']
+    texts += ['{"player": {"queue": [{"id": 1}, {"id": 2.5}]}, "none": [], "m": "n/a"}', "[{}]", "{} {}"]
+    lines = lines_of(spark, "a.json", texts)
+    schema = InferredSchema(lines)
+    records = valid_records(schema.parse(lines))
+    assert dict(records.drop("file_path", "line_no").dtypes) == {
+        "line_no_2": "double",
+        "m": "string",
+        "none": "array<string>",
+        "player": "struct<queue:array<struct<id:double>>,volume:bigint,Volume_2:boolean>",
+        "year": "bigint",
+        "YEAR_2": "string",
+        "a_b": "string",
+    }
+    columns = (schema.column("YEAR"), schema.column("player", "Volume"), schema.column("Year"), "m", "player.queue.id")
+    first, second = rows_of(records.orderBy("line_no"), *columns)
+    assert first == ("x", True, None, "1", None) and second == (None, None, None, "n/a", [1, 2.5])
+    assert bag(rejections(schema.parse(lines)), "line_no", "reason") == Counter([(3, "malformed"), (4, "malformed")])
+
+
 def test_json_paths_fill_columns_by_position(spark):
     lines = lines_of(spark, "a.json", ['{"track.id": "a", "album": {"years": [1999, 2001]}}'])
     parsed = parse_json_paths(lines, FIELDS, ["$['track.id']", "$.album.years[1]"])
