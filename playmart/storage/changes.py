@@ -12,7 +12,7 @@ from playmart.storage.database import Database
 def insert_ignore(db: Database, spec: TableSpec, incoming: DataFrame) -> None:
     """Append the rows whose key is not stored yet. Only the table's key columns are read."""
     db.create_missing(spec)
-    db.append(spec, merge.unseen_rows(db.table(spec.name), incoming, spec.key))
+    db.append(spec, merge.unseen_rows(db.table(spec.name), incoming, spec.key), new_keys=True)
 
 
 def upsert_columns(db: Database, spec: TableSpec, incoming: DataFrame, update: Sequence[str]) -> None:

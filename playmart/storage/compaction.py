@@ -3,14 +3,10 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import functions as F
-
 from playmart.specs import Layout
 from playmart.storage.database import Database
 from playmart.storage.definition import quoted
 
-SMALL_FILE_BYTES = 16 << 20
-
 
 class ColumnStatistics(NamedTuple):
     """What the catalog records about an integer column."""
@@ -22,15 +18,8 @@ class ColumnStatistics(NamedTuple):
     max_value: int | None
 
 
-def is_fragmented(db: Database, table: str) -> bool:
-    """Whether the table has several files, and they are small on average."""
-    listing = db.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files, mean_size = listing.load(db.describe(table)["location"]).agg(F.count("*"), F.avg("length")).first()
-    return files > 1 and mean_size < SMALL_FILE_BYTES
-
-
 def compact(db: Database, table: str) -> None:
-    """Rewrite a table under its name with the same rows and layout, merging its small files."""
+    """Rewrite a table under its name with the same rows and layout, merging its small files and pending upserts."""
     stored = db.definition(table).spec
     rows = db.table(table)
     db.rewrite(stored, rows.hint("rebalance") if stored.layout == Layout() else rows)
@@ -43,9 +32,8 @@ def analyze(db: Database, table: str, columns: Sequence[str] = ()) -> None:
 
 
 def compact_and_analyze(db: Database, table: str, columns: Sequence[str] = ()) -> None:
-    """Compact a table if it is fragmented, and refresh its statistics."""
-    if is_fragmented(db, table):
-        compact(db, table)
+    """Compact a table, and refresh its statistics."""
+    compact(db, table)
     analyze(db, table, columns)
 
 

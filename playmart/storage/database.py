@@ -5,7 +5,7 @@ import re
 import threading
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import Self
@@ -15,14 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.operators.conform import conform
 from playmart.operators.frames import empty_frame
 from playmart.specs import TableSpec
-from playmart.storage import folders
-from playmart.storage.definition import SORT_OPTION, Definition
+from playmart.storage import folders, upserts
+from playmart.storage.definition import Definition
 from playmart.storage.layout import arrange
 from playmart.storage.scratch import scratch_folder
 
+DEFAULT_BUCKETS = 8
+
 _SUCCESSOR = "__next"
+_DRAFT = "__draft"
 _DEFINITION_FILE = "_definition.json"
-_MIN_BUCKETS = 8
+_COMMITS = "_commits"
 
 
 class Database:
@@ -35,15 +38,16 @@ class Database:
     one writer at a time.
 
     The database is created if it is missing. ``buckets`` is the bucket count of new bucketed
-    tables, by default one per core of the cluster.
+    tables. A bucket is one task in a join, so choose about one for each gigabyte of the largest.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None, buckets: int | None = None):
         self.spark = spark
         self.name = _checked(name)
-        self.buckets = buckets or max(spark.sparkContext.defaultParallelism, _MIN_BUCKETS)
+        self.buckets = buckets or DEFAULT_BUCKETS
         self._own_folders: dict[str, list[folders.OwnFolder]] = defaultdict(list)
         self._partition_locks: dict[str, threading.Lock] = {}
+        self._held_back: dict[str, str] | None = None
         known = spark.catalog.databaseExists(name)
         if location:
             path = folders.qualified(spark, location)
@@ -55,6 +59,7 @@ class Database:
             self._finish_interrupted_renames()
         else:
             self._register_stored_tables()
+        self._publish_committed()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
@@ -70,8 +75,9 @@ class Database:
         return self.spark.catalog.tableExists(self.qualified(table))
 
     def table(self, table: str) -> DataFrame:
-        """The table's rows."""
-        return self.spark.table(self.qualified(table))
+        """The table's rows, with its pending upserts applied."""
+        stored, pending = self._stored(table), self._pending_upserts(table)
+        return upserts.applied(stored, pending) if pending else stored
 
     def tables(self, tables: Iterable[str]) -> dict[str, DataFrame]:
         """Those of the tables that exist, by name."""
@@ -92,7 +98,7 @@ class Database:
 
     def definition(self, table: str) -> Definition:
         """The columns, layout and bucket count with which the table is stored."""
-        return Definition.from_catalog(self.describe(table), dict(self.table(table).dtypes), self.buckets)
+        return Definition.from_catalog(self.describe(table), dict(self._stored(table).dtypes), self.buckets)
 
     def create_missing(self, *specs: TableSpec) -> None:
         """Create those of the tables that do not exist, empty."""
@@ -103,25 +109,51 @@ class Database:
         for spec in specs:
             self._switch_to(Definition(spec, self.buckets), None)
 
+    def clone_empty(self, table: str, clone: str) -> TableSpec:
+        """Create an empty table with the stored columns and layout of another, in place of any of that name."""
+        stored = self.definition(table)
+        self._switch_to(Definition(stored.spec.named(clone), stored.buckets), None)
+        return stored.spec.named(clone)
+
     def add_missing_columns(self, spec: TableSpec) -> None:
         """Add the declared columns that the table lacks; they are null in the stored rows."""
-        stored = self.table(spec.name).columns
+        stored = self._stored(spec.name).columns
         if missing := [f"`{column}` {kind}" for column, kind in spec.columns.items() if column not in stored]:
             self.spark.sql(f"ALTER TABLE {self.qualified(spec.name)} ADD COLUMNS ({', '.join(missing)})")
-            self._save(self.definition(spec.name), self.describe(spec.name)["location"])
+            self._save(self.definition(spec.name), self._folder(spec.name))
 
     def attach(self, spec: TableSpec, path: str) -> None:
         """Register existing Parquet files as a table, without copying them."""
         self._register(spec.name, Definition(spec, self.buckets), folders.qualified(self.spark, path))
 
-    def append(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Add rows without checking keys. An existing table keeps its layout; a missing one is created."""
+    def append(self, spec: TableSpec, rows: DataFrame, new_keys: bool = False) -> None:
+        """Add rows without checking keys. An existing table keeps its layout; a missing one is created.
+
+        Pending upserts would hide added rows of their keys. So unless the caller knows that all are
+        ``new_keys``, a table that has any is rewritten.
+        """
         self.create_missing(spec)
         stored = self.definition(spec.name)
+        if not new_keys and self._pending_upserts(spec.name):
+            self._switch_to(stored, self.table(spec.name).unionByName(_widen(rows, spec, stored.spec)))
+            return
         arranged = arrange(_widen(rows, spec, stored.spec), stored.spec.layout, stored.buckets)
         with self._writing(spec.name, rows.sparkSession):
             arranged.write.insertInto(self.qualified(spec.name))
 
+    def upsert(self, spec: TableSpec, rows: DataFrame, newest_by: Sequence[str] = ()) -> None:
+        """Let ``rows`` replace the stored rows of their keys, nulls equal, without reading the table.
+
+        With ``newest_by``, a row gives way only to one that is at least as great in these columns. The rows
+        are stored beside the table. :meth:`table` applies them; SQL sees them once the table is compacted.
+        """
+        if not self._file_count(spec.name):
+            self.rewrite(spec, rows)
+            return
+        if not self._is_own(spec.name):
+            self.rewrite(spec, self.table(spec.name))
+        upserts.add(self._folder(spec.name), _widen(rows, spec, self.definition(spec.name).spec), spec.key, newest_by)
+
     def rewrite(self, spec: TableSpec, rows: DataFrame) -> None:
         """Make ``rows``, which may derive from the table itself, its whole content. It keeps its layout."""
         stored = self.definition(spec.name)
@@ -142,11 +174,67 @@ class Database:
             with self._writing(spec.name, rows.sparkSession):
                 rows.sparkSession.sql(f"{overwrite} BY NAME SELECT * FROM {{rows}}", {"value": value}, rows=content)
 
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Let the tables that the block replaces or rewrites change all at once, when it ends, or not at all.
+
+        Their new folders are listed in a commit record before any is published. What a stop leaves
+        unpublished is published when the database is next opened, or such a block next begins.
+        """
+        self._publish_committed()
+        self._held_back = held_back = {}
+        try:
+            yield
+        finally:
+            self._held_back = None
+        if held_back:
+            record = folders.child(self.location, _COMMITS, _new_version())
+            folders.write_text(self.spark, f"{record}.json", json.dumps(held_back))
+            folders.write_text(self.spark, f"{record}.committed", "")
+            self._publish_committed()
+
+    def remember(self, table: str, name: str, value: int) -> None:
+        """Keep a number that describes the table's present files, such as their greatest id, beside them."""
+        if self._is_own(table):
+            folders.write_text(self.spark, self._note_file(table, name), f"{value} {self._file_count(table)} files")
+
+    def recall(self, table: str, name: str) -> int | None:
+        """What :meth:`remember` kept, unless the table has been added to or rewritten since."""
+        file = self._note_file(table, name)
+        if not folders.is_file(self.spark, file):
+            return None
+        value, _, state = folders.read_text(self.spark, file).partition(" ")
+        return int(value) if state == f"{self._file_count(table)} files" else None
+
     def superseded_folders(self) -> list[str]:
         """The folders of old table versions, which no table points at any more."""
-        current = {self.describe(table)["location"] for table in self._table_names()}
+        current = {self._folder(table) for table in self._table_names()}
         return [folder for folder in self._complete_folders() if folder not in current]
 
+    def _stored(self, table: str) -> DataFrame:
+        return self.spark.table(self.qualified(table))
+
+    def _folder(self, table: str) -> str:
+        return self.describe(table)["location"]
+
+    def _is_own(self, table: str) -> bool:
+        """Whether the table lies in one of this database's version folders, rather than being attached."""
+        return self._folder(table) in folders.matching(self.spark, self._versions(table))
+
+    def _versions(self, table: str) -> str:
+        return folders.child(self.location, table.lower(), "v*")
+
+    def _file_count(self, table: str) -> int:
+        return len(self._stored(table).inputFiles())
+
+    def _note_file(self, table: str, name: str) -> str:
+        return folders.child(self._folder(table), f"_{name}.txt")
+
+    def _pending_upserts(self, table: str) -> list[str]:
+        # Most tables never have one, which a listing tells sooner than the catalog tells the current folder.
+        in_any_version = upserts.pending(self.spark, self._versions(table))
+        return in_any_version and upserts.pending(self.spark, self._folder(table))
+
     @contextmanager
     def _writing(self, table: str, session: SparkSession) -> Iterator[None]:
         """Keep two sessions' ideas of a table's files in step; a stream's batches come in a session of their own."""
@@ -157,41 +245,56 @@ class Database:
             self.refresh(table)
 
     def _switch_to(self, definition: Definition, rows: DataFrame | None) -> None:
-        """Store a new version of a table. If its definition is unchanged, the switch is one catalog update."""
-        name = definition.spec.name
-        if not self.exists(name):
-            self._store(name, definition, rows)
+        """Write a new version of a table and, only once it is complete, make it the current one."""
+        name = _checked(definition.spec.name)
+        folder = folders.OwnFolder(self.spark, folders.child(self.location, name.lower(), _new_version()))
+        if rows is not None:
+            self._write(definition, rows, folder.path)
+        if self._held_back is not None and rows is not None:
+            self._held_back[folder.path] = definition.to_json()
+            return
+        self._publish(definition, folder.path)
+        # The last but one folder stays for running readers.
+        self._own_folders[name].append(folder)
+        while len(self._own_folders[name]) > 2:
+            self._own_folders[name].pop(0).delete()
+
+    def _write(self, definition: Definition, rows: DataFrame, folder: str) -> None:
+        layout = definition.spec.layout
+        writer = arrange(rows, layout, definition.buckets).write.partitionBy(*layout.partition_by)
+        if not layout.bucket_by:
+            writer.parquet(folder, "append")
             return
+        # Spark writes buckets only for a catalog table. Dropping one that has a path of its own keeps the files.
+        draft = self.qualified(definition.spec.name + _DRAFT)
+        writer = writer.bucketBy(definition.buckets, *layout.bucket_by)
+        self.spark.sql(f"DROP TABLE IF EXISTS {draft}")
+        (writer.sortBy(*layout.sort_by) if layout.sort_by else writer).saveAsTable(draft, "parquet", path=folder)
+        self.spark.sql(f"DROP TABLE {draft}")
+
+    def _publish(self, definition: Definition, folder: str) -> None:
+        """Point a table at a complete folder. If its definition is unchanged, that is one catalog update."""
+        name = definition.spec.name
         table, successor = self.qualified(name), self.qualified(name + _SUCCESSOR)
-        self.spark.sql(f"DROP TABLE IF EXISTS {successor}")
-        folder = self._store(name + _SUCCESSOR, definition, rows)
-        if self.definition(name).to_json() == definition.to_json() and not definition.spec.layout.partition_by:
+        self._save(definition, folder)
+        if not self.exists(name):
+            self._register(name, definition, folder)
+        elif self.definition(name).to_json() == definition.to_json() and not definition.spec.layout.partition_by:
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION :folder", {"folder": folder})
-            self.spark.sql(f"DROP TABLE {successor}")
         else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {successor}")
+            self._register(name + _SUCCESSOR, definition, folder)
             self.spark.sql(f"DROP TABLE {table}")
             self.spark.sql(f"ALTER TABLE {successor} RENAME TO {table}")
-        # A stream rewrites a table once per batch. The last but one folder stays for running readers.
-        while len(self._own_folders[name]) > 2:
-            self._own_folders[name].pop(0).delete()
 
-    def _store(self, table: str, definition: Definition, rows: DataFrame | None) -> str:
-        """Write a new folder and, only once it is complete, register it as ``table``."""
-        spec, layout = definition.spec, definition.spec.layout
-        version = f"v{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-        folder = folders.OwnFolder(self.spark, folders.child(self.location, spec.name.lower(), version))
-        if rows is None:
-            self._register(table, definition, folder.path)
-        else:
-            writer = arrange(rows, layout, definition.buckets).write.partitionBy(*layout.partition_by)
-            if layout.bucket_by:
-                writer = writer.bucketBy(definition.buckets, *layout.bucket_by)
-                writer = writer.sortBy(*layout.sort_by) if layout.sort_by else writer
-            options = {"path": folder.path, SORT_OPTION: ",".join(layout.sort_by)}
-            writer.options(**options).saveAsTable(self.qualified(table), "parquet")
-        self._save(definition, folder.path)
-        self._own_folders[spec.name].append(folder)
-        return folder.path
+    def _publish_committed(self) -> None:
+        """Publish the tables of the latest commit record, unless that is done. All earlier ones are."""
+        for marker in folders.matching(self.spark, folders.child(self.location, _COMMITS, "*.committed"))[-1:]:
+            record = marker.removesuffix(".committed")
+            if not folders.is_file(self.spark, f"{record}.published"):
+                for folder, definition in json.loads(folders.read_text(self.spark, f"{record}.json")).items():
+                    self._publish(Definition.from_json(definition), folder)
+                folders.write_text(self.spark, f"{record}.published", "")
 
     def _register(self, table: str, definition: Definition, folder: str) -> None:
         self.spark.sql(f"CREATE TABLE {self.qualified(table)} {definition.to_ddl()} LOCATION :at", {"at": folder})
@@ -233,6 +336,10 @@ def _widen(rows: DataFrame, spec: TableSpec, stored: TableSpec) -> DataFrame:
     return conform(rows, stored)
 
 
+def _new_version() -> str:
+    return f"v{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+
+
 def _checked(name: str) -> str:
     if not re.fullmatch(r"\w+", name, re.ASCII):
         raise ValueError(f"{name!r} is not a valid database or table name")

@@ -57,6 +57,9 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
 
 
 def _shared_root(spark: SparkSession) -> str:
-    """The checkpoint folder, or without one a folder in the warehouse, which the executors share as well."""
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return configured or child(spark.conf.get("spark.sql.warehouse.dir"), "checkpoints")
+    context = spark.sparkContext
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return configured
+    if context.master == "local" or context.master.startswith("local["):
+        return child(spark.conf.get("spark.sql.warehouse.dir"), "checkpoints")
+    raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")

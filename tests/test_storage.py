@@ -140,6 +140,51 @@ def test_compaction_merges_files_and_records_statistics(spark, db):
     assert compaction.recorded_statistics(db, "people", "id") == ("id", 202, 2, 0, 99)
 
 
+def test_one_large_file_does_not_shield_tiny_ones_from_compaction(spark, db):
+    noise = "concat_ws('', transform(sequence(1, 10), n -> sha2(string(id * 10 + n), 512)))"
+    db.append(PEOPLE, spark.range(0, 45_000, numPartitions=1).selectExpr("id", f"{noise} AS name"))
+    db.append(PEOPLE, many_people(spark, 2).coalesce(2))
+    compaction.compact_and_analyze(db, "people")
+    assert min(path.stat().st_size for path in local_files(db.table("people"))) > 1 << 20
+
+
+@pytest.mark.parametrize("spec", [PEOPLE, BUCKETED, PARTITIONED])
+def test_upserts_leave_the_stored_files_alone_until_compaction(spark, db, spec):
+    db.replace(spec, people(spark, (1, "a"), (1, "b"), (2, "c"), (None, "d")))
+    stored = spark.table(db.qualified("people")).inputFiles()
+    db.upsert(PEOPLE, people(spark, (1, "z"), (3, "y")))
+    db.upsert(PEOPLE, people(spark, (3, "x"), (None, "w")))
+    expected = Counter([(1, "z"), (2, "c"), (3, "x"), (None, "w")])
+    assert spark.table(db.qualified("people")).inputFiles() == stored
+    assert bag(Database(spark, f"reopened_{uuid.uuid4().hex}", db.location).table("people")) == expected
+    compaction.compact(db, "people")
+    assert bag(spark.table(db.qualified("people"))) == bag(db.table("people")) == expected
+
+
+def test_a_pending_upsert_does_not_hide_a_later_append(spark, db):
+    db.replace(PEOPLE, people(spark, (1, "a")))
+    db.upsert(PEOPLE, people(spark, (1, "b")))
+    db.append(PEOPLE, people(spark, (1, "c")))
+    assert bag(db.table("people")) == Counter([(1, "b"), (1, "c")])
+
+
+def test_a_remembered_number_is_forgotten_when_the_table_grows(spark, db):
+    db.replace(PEOPLE, people(spark, (1, "a")))
+    db.remember("people", "next_id", 2)
+    assert db.recall("people", "next_id") == 2
+    db.append(PEOPLE, people(spark, (9, "b")))
+    assert db.recall("people", "next_id") is None
+
+
+def test_a_clone_has_the_stored_definition_and_replaces_an_earlier_one(spark, db):
+    db.replace(BUCKETED, people(spark, (1, "a")))
+    for _ in range(2):
+        clone = db.clone_empty("people", "work")
+        assert db.count("work") == 0 and db.definition("work").spec == db.definition("people").spec.named("work")
+        db.append(clone, people(spark, (2, "b")))
+    assert rows_of(db.table("people")) == [(1, "a")]
+
+
 def test_a_parquet_folder_is_overwritten_whole_and_checked(spark, tmp_path):
     path = str(tmp_path / "out")
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
