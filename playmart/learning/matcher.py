@@ -7,12 +7,11 @@ different artists, are the counter-examples. A logistic regression learns from b
 kind of difference matters.
 """
 
-from itertools import permutations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.learning import names
+from playmart.learning.blocking import related_pairs
 from playmart.learning.regression import learn_probability
 from playmart.operators.conform import require_all
 from playmart.operators.duplicates import first_per_key
@@ -63,17 +62,25 @@ def _described(rows: DataFrame) -> DataFrame:
 
 
 def _candidates(heard: DataFrame, songs: DataFrame) -> DataFrame:
-    """Pairs of a play and a song whose names are related, with their ``features``."""
-    description = [*_NAME, "words", "seconds"]
+    """Pairs of a play and a song that it could mean, with their ``features``.
+
+    A play also meets one song that shares its artist and one that shares its title, which shows the
+    model what a mismatch looks like.
+    """
+    description, number = [*_NAME, "words", "seconds"], F.monotonically_increasing_id()
     entries = songs.groupBy(*description).agg(F.min("song_id").alias("song_id"))
-    listed = entries.select(F.struct(*_NAME).alias("related"), F.struct("*").alias("listed"))
-    related = _related_names(heard.select(*_NAME).distinct(), songs.select(*_NAME).distinct())
-    forms = heard.select(*PLAYED_NAME, *description).distinct()
-    pairs = lookup_join(lookup_join(forms, related, _NAME), listed, ["related"])
+    entries = materialize(entries.withColumn("entry_no", number))
+    forms = materialize(heard.select(*PLAYED_NAME, *description).distinct().withColumn("form_no", number))
+    any_entry = F.min_by("entry_no", F.xxhash64(*description)).alias("entry_no")
+    strangers = (lookup_join(forms, entries.groupBy(part).agg(any_entry), [part]) for part in _NAME)
+    related = union_distinct(rows.select("form_no", "entry_no") for rows in (related_pairs(forms, entries), *strangers))
+    listed = entries.select("entry_no", F.struct("*").alias("listed"))
+    pairs = lookup_join(lookup_join(related, forms, ["form_no"]), listed, ["entry_no"])
 
     gap = F.abs(F.col("seconds").cast("double") - F.col("listed.seconds"))
     features = F.array(
         names.edit_similarity(F.col("lead"), F.col("listed.lead")),
+        names.word_overlap(F.col("lead"), F.col("listed.lead")),
         names.edit_similarity(F.col("main"), F.col("listed.main")),
         names.edit_similarity(F.col("words"), F.col("listed.words")),
         names.word_overlap(F.col("main"), F.col("listed.main")),
@@ -82,35 +89,6 @@ def _candidates(heard: DataFrame, songs: DataFrame) -> DataFrame:
     return pairs.select(*_FORM, "listed.song_id", features.alias("features"))
 
 
-def _related_names(heard: DataFrame, listed: DataFrame) -> DataFrame:
-    """Each heard lead artist and main title with the ``related`` listed ones.
-
-    Two names are related if one part is the same, and the other has the listed name's rarest word,
-    give or take a typo. A heard name also meets one name that shares only its artist and one that
-    shares only its title, which shows the model what a mismatch looks like.
-    """
-    name = F.struct(*_NAME)
-    pairs = []
-    for same, similar in permutations(_NAME):
-        worded = _with_words(listed, similar)
-        counted = lookup_join(worded, worded.groupBy("word").count(), ["word"])
-        rarest = first_per_key(counted, _NAME, F.struct("count", -F.length("word"), "word"))
-        index = rarest.select(_blocks(same), name.alias("related"))
-        probes = _with_words(heard, similar).select(_blocks(same), *_NAME)
-        strangers = listed.groupBy(same).agg(F.min_by(name, F.xxhash64(name)).alias("related"))
-        pairs += [lookup_join(probes, index, ["block"]).drop("block"), lookup_join(heard, strangers, [same])]
-    return union_distinct(pairs)
-
-
-def _with_words(rows: DataFrame, column: str) -> DataFrame:
-    return rows.withColumn("word", F.explode(F.array_distinct(F.split(column, " "))))
-
-
-def _blocks(same: str) -> Column:
-    forms = names.with_one_letter_dropped(F.col("word"))
-    return F.explode(F.transform(forms, lambda form: F.xxhash64(same, form))).alias("block")
-
-
 def _known_links(heard: DataFrame, songs: DataFrame) -> DataFrame:
     """The plays whose artist and exact length, or else exact name, leave just one ``known_id``."""
 

@@ -12,7 +12,7 @@ _PLAIN_LETTERS = {
     if (plain := unicodedata.normalize("NFD", letter.lower())[0]) != letter
 }
 
-_GUEST_CREDIT = r"(?is)\s[(\[]?(?:feat\.?|ft\.?|featuring|with)\s.*"
+_AROUND_LEAD = r"(?is)\Athe\s|\s[(\[]?(?:feat\.?|ft\.?|featuring|with)\s.*"
 _VERSION_NOTE = r"(?s)\s(?:[(\[]|-\s).*"
 
 
@@ -23,8 +23,8 @@ def plain_words(text: Column) -> Column:
 
 
 def lead_artist(name: Column) -> Column:
-    """The plain words of an artist name, without a credit such as "feat. Somebody"."""
-    return plain_words(F.regexp_replace(F.trim(name), _GUEST_CREDIT, ""))
+    """The plain words of an artist name, without a leading "The" or a credit such as "feat. Somebody"."""
+    return plain_words(F.regexp_replace(F.trim(name), _AROUND_LEAD, ""))
 
 
 def main_title(title: Column) -> Column:

@@ -1,6 +1,5 @@
 """Recommending songs that a listener has not heard."""
 
-import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,28 +9,22 @@ from playmart.functions.times import DAY_MILLIS
 from playmart.learning.clustering import cluster
 from playmart.learning.tastes import taste_vectors
 from playmart.operators.duplicates import top_per_key
-from playmart.operators.joins import lookup_join, measured
+from playmart.operators.joins import lookup_join
 from playmart.operators.numbering import with_sequential_id
 from playmart.star.events import filter_plays
 from playmart.storage.scratch import materialize
 
-_MAX_TASTE_GROUPS = 512
-
 # A group's listening is blended with everybody's, as if this many average users belonged to it.
 _PRIOR_USERS = 10
 
-# How many of its favourite songs a group offers to each member.
-_GROUP_FAVOURITES = 100
-
 _CHART_PAGE = 10_000
 
 
-def recommend_songs(events: DataFrame, before: date, count: int = 10) -> DataFrame:
+def recommend_songs(events: DataFrame, before: date, count: int = 10, groups: int = 20) -> DataFrame:
     """For each user who played before the date, the ``count`` best songs that only others had played by then.
 
-    Users are clustered by learned taste, and a song's ``score`` is the estimated share of the user's
-    group that listens to it. No user is compared with every song: the candidates are the group's
-    favourites and as much of the overall chart as is sure to hold ``count`` unheard songs.
+    Users are clustered by learned taste into ``groups``, and a song's ``score`` is the estimated share of
+    the user's group that listens to it. More groups tell finer tastes apart, given the listeners to fill them.
     """
     earlier = F.col("ts") < (before - date(1970, 1, 1)).days * DAY_MILLIS
     plays = filter_plays(events, "user_id", "artist", "song").where(earlier)
@@ -41,24 +34,36 @@ def recommend_songs(events: DataFrame, before: date, count: int = 10) -> DataFra
     heard = materialize(lookup_join(named, chart, ["artist", "song"]).select("user_id", "song_no"))
 
     tastes = taste_vectors(heard)
-    population = tastes.count()
-    groups = min(math.ceil(math.sqrt(population) / 2), _MAX_TASTE_GROUPS)
     clustered = materialize(cluster(tastes, ["user_id"], F.col("taste"), groups, maxIter=15).drop("taste"))
-    sizes = clustered.groupBy("cluster").agg(F.count("*").alias("members"))
-    members = lookup_join(clustered, sizes, ["cluster"])
+    best = best_unheard(heard, clustered, chart, count)
+    return lookup_join(best, chart, ["song_no"]).select("user_id", "place", "artist", "song", "score")
+
 
-    priors = chart.select("song_no", (F.col("listeners") * _PRIOR_USERS / max(population, 1)).alias("votes"))
+def best_unheard(heard: DataFrame, clustered: DataFrame, chart: DataFrame, count: int) -> DataFrame:
+    """Each user's ``count`` unheard songs with the highest ``score``, exactly as if all songs had been scored.
+
+    ``chart`` numbers the songs from 1 by their ``listeners``. A song that nobody in the group has heard
+    scores in that order, and the others in the order of the group's own chart. So it is enough to look
+    as far down both charts as is sure to hold ``count`` songs that the user has not heard.
+    """
+    votes = F.col("listeners") * _PRIOR_USERS / max(clustered.count(), 1)
+    priors = chart.select("song_no", votes.alias("votes"))
     in_groups = lookup_join(heard, clustered, ["user_id"]).groupBy("cluster", "song_no").count()
     voted = lookup_join(in_groups, priors, ["song_no"]).withColumn("votes", F.col("votes") + F.col("count"))
-    favourites = top_per_key(voted, ["cluster"], [F.desc("votes"), "song_no"], _GROUP_FAVOURITES)
-    from_group = lookup_join(members, measured(favourites.select("cluster", "song_no", "votes")), ["cluster"])
-    from_chart = lookup_join(lookup_join(_chart_reach(heard, count), members, ["user_id"]), priors, ["song_no"])
+    favourites = with_sequential_id(voted.withColumn("fewer", -F.col("votes")), "line", ["cluster", "fewer", "song_no"])
+
+    starts = favourites.groupBy("cluster").agg((F.min("line") - 1).alias("lines_before"))
+    sizes = clustered.groupBy("cluster").agg(F.count("*").alias("members"))
+    members = lookup_join(clustered, sizes.join(starts, "cluster"), ["cluster"])
+    reach = lookup_join(_chart_reach(heard, count), members, ["user_id"]).drop("cluster")
+    lines = reach.withColumn("line", F.col("lines_before") + F.col("number"))
+    from_group = lookup_join(lines, favourites.select("line", "song_no", "votes"), ["line"]).drop("line")
+    from_chart = lookup_join(reach.withColumn("song_no", F.col("number")), priors, ["song_no"])
 
     score = F.max(F.col("votes") / (F.col("members") + _PRIOR_USERS)).alias("score")
     candidates = from_group.unionByName(from_chart).groupBy("user_id", "song_no").agg(score)
     unheard = candidates.join(heard, ["user_id", "song_no"], "anti")
-    best = top_per_key(unheard, ["user_id"], [F.desc("score"), "song_no"], count)
-    return lookup_join(best, chart, ["song_no"]).select("user_id", "place", "artist", "song", "score")
+    return top_per_key(unheard, ["user_id"], [F.desc("score"), "song_no"], count)
 
 
 def _chart_reach(heard: DataFrame, count: int) -> DataFrame:
@@ -69,4 +74,4 @@ def _chart_reach(heard: DataFrame, count: int) -> DataFrame:
     depths = heard.groupBy("user_id").agg((F.count("*") + count).alias("depth"))
     pages = depths.withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(_CHART_PAGE))))
     numbers = F.sequence("first", F.least(F.col("first") + (_CHART_PAGE - 1), "depth"))
-    return pages.repartition("user_id", "first").select("user_id", F.explode(numbers).alias("song_no"))
+    return pages.repartition("user_id", "first").select("user_id", F.explode(numbers).alias("number"))

@@ -8,9 +8,10 @@ from datetime import date
 import numpy as np
 import pytest
 
+from playmart.learning.blocking import related_pairs
 from playmart.learning.churn import predict_churn
 from playmart.learning.matcher import link_plays
-from playmart.learning.recommend import recommend_songs
+from playmart.learning.recommend import best_unheard, recommend_songs
 from playmart.learning.segments import listener_segments
 from playmart.queries import estimates as queries
 from playmart.queries import sql_parts as sql
@@ -71,6 +72,25 @@ def test_a_user_who_heard_nearly_everything_gets_what_is_left(spark):
     assert sorted(rows_of(recommend_songs(events, date(2019, 1, 1)), "user_id", "song")) == [(2, "148"), (2, "149")]
 
 
+def test_the_best_songs_are_those_that_scoring_every_song_gives(spark):
+    rng, groups = random.Random(3), {user: user % 3 for user in range(30)}
+    heard = {user: set(rng.sample(range(100 * group, 100 * group + 300), 150)) for user, group in groups.items()}
+    listeners = Counter(song for songs in heard.values() for song in songs)
+    numbers = {song: number for number, (song, _) in enumerate(listeners.most_common(), start=1)}
+    best = best_unheard(
+        frame(spark, "user_id int, song_no bigint", [(user, numbers[song]) for user in heard for song in heard[user]]),
+        frame(spark, "user_id int, cluster int", groups.items()),
+        frame(spark, "song_no bigint, listeners bigint", [(numbers[song], total) for song, total in listeners.items()]),
+        count=10,
+    )
+    expected = []
+    for user, group in groups.items():
+        votes = Counter(song for other in heard if groups[other] == group for song in heard[other])
+        scores = {song: (listeners[song] * 10 / 30 + votes[song]) / 20 for song in listeners.keys() - heard[user]}
+        expected += [(user, place, score) for place, score in enumerate(sorted(scores.values())[:-11:-1], start=1)]
+    assert_same_rows(rows_of(best, "user_id", "place", "score"), expected)
+
+
 def test_later_events_change_neither_recommendations_nor_churn_probabilities(spark, generated):
     events = Dataset(spark, generated).events
     without_later = events.where(f"ts < {NEW_YEAR}").repartition(3)
@@ -141,17 +161,29 @@ def test_the_matcher_finds_held_out_songs_and_leaves_the_rest_alone(spark):
     for song_id, artist, title, duration in listed[500:]:
         credit = rng.choice([artist, f"{artist} feat. {made_up_words(rng, 1)}"])
         truth[credit, reworded(rng, title), duration + rng.uniform(-2, 2)] = song_id
+    both_damaged = {
+        (rng.choice([f"The {artist}", f"{artist} & Ana"]), title[:-2] + title[-1], duration + 0.1): song_id
+        for song_id, artist, title, duration in listed[500:]
+    }
     strangers = [song[1:] for song in songs[750:]] + [(made_up_words(rng, 2), *song[2:]) for song in listed[:100]]
     odd = [(None, "x", 1.0), ("", " ", None), ("x", "%", float("nan")), ("x", "y" * 2000, 1e300)]
 
-    plays += [*truth, *strangers, *odd]
+    plays += [*truth, *both_damaged, *strangers, *odd]
     events = events_frame(spark, [dict(zip(("artist", "song", "length"), play)) for play in plays])
     records = frame(spark, "song_id string, artist_name string, title string, duration double", listed)
     linked = {row[:3]: row[3] for row in rows_of(link_plays(events, records), "artist", "song", "length", "song_id")}
     assert np.mean([linked[play] == song_id for play, song_id in truth.items()]) > 0.9
+    assert np.mean([linked[play] == song_id for play, song_id in both_damaged.items()]) > 0.9
     assert np.mean([linked[play] is None for play in strangers]) > 0.97
 
 
+def test_the_numbered_tracks_of_one_artist_are_not_all_compared(spark):
+    names = ("'night owls' AS lead", "'track' AS main", "concat('track ', id) AS words")
+    tracks = spark.range(5000).selectExpr("id AS form_no", "id AS entry_no", *names, "int(200 + id % 3) AS seconds")
+    pairs = related_pairs(tracks.drop("entry_no"), tracks.drop("form_no"))
+    assert sorted(rows_of(pairs)) == [(number, number) for number in range(5000)]
+
+
 def test_the_matcher_reports_every_play_without_an_exact_record(spark, data_dir):
     expected = f"""
         SELECT artist, song, length, count(*) FROM {sql.PLAYS}
