@@ -4,6 +4,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from inspect import Parameter, signature
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +12,7 @@ from playmart.errors import QualityError
 from playmart.plans import lookup_tables, maintenance, staging
 from playmart.plans.backfill import run_backfill
 from playmart.plans.facts_job import run_facts_job
+from playmart.plans.key_repair import enforce_keys
 from playmart.plans.lake_load import run_lake_load
 from playmart.plans.run_log import latest_run
 from playmart.plans.scheduled_load import run_scheduled_load
@@ -20,27 +22,28 @@ from playmart.quality.dashboard import dashboard
 from playmart.quality.star_checks import check_star
 from playmart.session import build_session
 from playmart.sources.lines import pack_archive
+from playmart.star.wide import stored_wide_plays
 from playmart.storage.compaction import compact_and_analyze
 from playmart.storage.database import Database
 from playmart.streaming.star_load import run_incremental_load
 
-_DATE = {"type": date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"}
+_DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _FLAG = {"action": "store_true"}
-_NUMBER = {"type": int, "required": True}
+_NUMBER = {"type": int}
 
 # Each option goes to the job's parameter of the same name.
 _OPTIONS = {
-    "song_root": {"required": True, "help": "folder or line archive of the song files"},
-    "log_root": {"required": True, "help": "folder or line archive of the log files"},
-    "csv_root": {"required": True, "help": "folder or line archive of the CSV files"},
-    "input_root": {"required": True, "help": "folder or line archive that holds song_data and log_data"},
-    "output_root": {"required": True, "help": "folder whose five tables are overwritten"},
-    "root": {"required": True, "help": "folder of text files"},
-    "archive": {"required": True, "help": "line archive to create; its name ends in .parquet"},
+    "song_root": {"help": "folder or line archive of the song files"},
+    "log_root": {"help": "folder or line archive of the log files"},
+    "csv_root": {"help": "folder or line archive of the CSV files"},
+    "input_root": {"help": "folder or line archive that holds song_data and log_data"},
+    "output_root": {"help": "folder whose five tables are overwritten"},
+    "root": {"help": "folder of text files"},
+    "archive": {"help": "line archive to create; its name ends in .parquet"},
     "extract_path": {"help": "folder to overwrite with the CSV extract"},
     "execution_date": _DATE,
     "start_date": _DATE,
-    "prefix": {"help": "folder below the root that holds the years"},
+    "prefix": {"help": "path below the root of the files to load, or of the years to backfill"},
     "song_prefix": {"help": "folder below the song root; song_data by default"},
     "log_prefix": {"help": "folder below the log root; log_data by default"},
     "mode": {"choices": ["append", "replace"]},
@@ -48,17 +51,19 @@ _OPTIONS = {
     "group_column": {},
     "fact_column": {},
     "destination": {},
-    "checkpoint": {"required": True, "help": "shared folder for the stream's progress"},
+    "checkpoint": {"help": "shared folder for the stream's progress"},
     "files_per_batch": {"type": int},
     "interval": {"help": 'keep running, and look for files this often, such as "5 minutes"'},
     "include_staging": _FLAG,
     "strict": {**_FLAG, "help": "fail if a check finds a fault"},
-    "table": {"required": True},
+    "table": {},
+    "clone": {},
+    "glob": {"help": "files below the root, such as log_data/*/*/*.json"},
     "columns": {"nargs": "+"},
     "session_id": _NUMBER,
     "item_in_session": _NUMBER,
     "user_id": _NUMBER,
-    "title": {"required": True},
+    "title": {},
 }
 
 COMMANDS: dict[str, tuple[Callable, str]] = {
@@ -71,16 +76,21 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "backfill": (run_backfill, "log_root execution_date start_date prefix"),
     "lookup-load": (lookup_tables.run_lookup_load, "csv_root extract_path"),
     "facts": (run_facts_job, "csv_root group_column fact_column destination"),
+    "stage": (staging.append_prefix, "root prefix table"),
+    "stage-inferred": (staging.stage_inferred, "root glob table"),
     "archive": (pack_archive, "root archive"),
     "song-at": (lookup_tables.song_at, "session_id item_in_session"),
     "playlist": (lookup_tables.session_playlist, "user_id session_id"),
     "listeners": (lookup_tables.song_listeners, "title"),
+    "plays": (stored_wide_plays, ""),
     "check-deliveries": (staging.check_deliveries, "song_root log_root"),
     "check": (check_star, "strict"),
     "dashboard": (dashboard, ""),
     "run-log": (latest_run, ""),
     "remove-duplicates": (maintenance.remove_duplicates, ""),
     "repair-plays": (maintenance.repair_doubled_plays, ""),
+    "enforce-keys": (enforce_keys, ""),
+    "clone": (Database.clone_empty, "table clone"),
     "cluster": (maintenance.cluster_star, ""),
     "compact": (compact_and_analyze, "table columns"),
     "reset": (maintenance.reset_tables, "include_staging"),
@@ -96,7 +106,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, options = COMMANDS[given.command]
     values = {option: value for option in options.split() if (value := getattr(given, option)) is not None}
     spark = build_session()
-    target = Database(spark, given.database, given.location) if "database" in given else spark
+    target = Database(spark, given.database, given.location, given.buckets) if "database" in given else spark
     try:
         report = job(target, **values)
     except QualityError as error:
@@ -114,7 +124,9 @@ def _parse(arguments: Sequence[str] | None) -> Namespace:
         if job not in (run_lake_load, pack_archive):
             command.add_argument("--database", required=True)
             command.add_argument("--location", help="folder of the database, if the catalog does not know it yet")
+            command.add_argument("--buckets", type=int, help="bucket count of the bucketed tables that the job creates")
         for option in options.split():
-            command.add_argument("--" + option.replace("_", "-"), **_OPTIONS[option])
+            needed = signature(job).parameters[option].default is Parameter.empty
+            command.add_argument("--" + option.replace("_", "-"), required=needed, **_OPTIONS[option])
         command.add_argument("--show", type=int, default=100, metavar="ROWS", help="rows of the report to print")
     return parser.parse_args(arguments)

@@ -14,15 +14,15 @@ type WeekdayNumbering = Literal["monday0", "sunday0", "sunday1"]
 MINUTE_MILLIS = 60_000
 HOUR_MILLIS = 60 * MINUTE_MILLIS
 DAY_MILLIS = 24 * HOUR_MILLIS
+MAX_MILLIS = (2**63 - 1) // 1000
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_MAX_MILLIS = (2**63 - 1) // 1000
 
 
 def from_epoch_millis(millis: Column) -> Column:
     """Epoch milliseconds as a UTC time, keeping the fraction; null beyond what a timestamp holds."""
     time = F.timestamp_add("MILLISECOND", millis, F.expr(_EPOCH))
-    return F.when(millis.between(-_MAX_MILLIS, _MAX_MILLIS), time)
+    return F.when(millis.between(-MAX_MILLIS, MAX_MILLIS), time)
 
 
 def to_epoch_micros(time: Column) -> Column:

@@ -13,6 +13,7 @@ from playmart.functions.text import blank_to_null
 from playmart.specs import TableSpec
 
 _BOUNDED_TEXT = re.compile(r"varchar\((\d+)\)")
+_FRACTIONS = ("float", "double")
 
 
 def require_all(rows: DataFrame, *columns: str) -> DataFrame:
@@ -20,6 +21,15 @@ def require_all(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(reduce(and_, map(F.isnotnull, columns)))
 
 
+def drop_incomplete(rows: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
+    """The rows in which none of the columns, by default all, is null or NaN. The text "NaN" is a value."""
+    kinds = dict(rows.dtypes)
+    for name in kinds if columns is None else columns:
+        value = F.col(f"`{name}`")
+        rows = rows.where(value.isNotNull() & ~F.isnan(value) if kinds[name] in _FRACTIONS else value.isNotNull())
+    return rows
+
+
 def has_null(columns: Iterable[str]) -> Column:
     """Whether any of the columns is null."""
     return reduce(or_, map(F.isnull, columns), F.lit(False))

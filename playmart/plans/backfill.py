@@ -8,7 +8,7 @@ from playmart.operators.conform import blanks_to_null
 from playmart.plans.staging import accepted, log_glob
 from playmart.schemas import EVENT_FIELDS, STAGING_EVENTS
 from playmart.sources.json_records import parse_json
-from playmart.sources.lines import read_lines
+from playmart.sources.lines import json_lines
 from playmart.storage.database import Database
 from playmart.storage.scratch import scratch_scope
 
@@ -26,7 +26,7 @@ def run_backfill(db: Database, log_root: str, execution_date: date, start_date:
     day: a rerun replaces that one and touches no other. Files that belong to no day, such as resent
     ones in deeper folders, are staged by a full load only, under a null ``log_date``.
     """
-    lines = read_lines(db.spark, log_root, log_glob(prefix, execution_date, start_date))
+    lines = json_lines(db.spark, log_root, log_glob(prefix, execution_date, start_date))
     records = accepted(db, "events", parse_json(lines, EVENT_FIELDS))
     events = blanks_to_null(records)
     if execution_date < start_date:

@@ -9,7 +9,7 @@ from playmart.plans.staging import screened
 from playmart.schemas import ARTISTS, EVENT_FIELDS, LOAD_ERRORS, SONG_FIELDS, SONGPLAYS, SONGS, TIME, USERS
 from playmart.session import concurrently
 from playmart.sources.json_records import parse_json
-from playmart.sources.lines import read_lines
+from playmart.sources.lines import json_lines
 from playmart.specs import Field, Star, TableSpec
 from playmart.star.dimensions import dim_all_users, dim_artists, dim_songs, dim_time_from_fact
 from playmart.star.fact import fact_songplays
@@ -61,8 +61,8 @@ def run_lake_load(
     songs = SONGS.laid_out(partition_by=("year", "artist_id")) if songs_by_artist else LAKE.songs
     records, events = concurrently(
         spark,
-        lambda: read("songs", read_lines(spark, input_root, SONG_FILES), SONG_FIELDS),
-        lambda: read("events", read_lines(spark, log_root or input_root, LOG_FILES), EVENT_FIELDS),
+        lambda: read("songs", json_lines(spark, input_root, SONG_FILES), SONG_FIELDS),
+        lambda: read("events", json_lines(spark, log_root or input_root, LOG_FILES), EVENT_FIELDS),
     )
     concurrently(
         spark,

@@ -16,7 +16,7 @@ from playmart.plans.staging import accepted
 from playmart.schemas import EVENT_CSV_FIELDS, EXTRACT_FIELDS
 from playmart.session import concurrently, for_each
 from playmart.sources.csv_records import parse_csv
-from playmart.sources.lines import POSITION, read_lines
+from playmart.sources.lines import POSITION, csv_lines
 from playmart.specs import Layout, TableSpec
 from playmart.storage.changes import upsert_rows
 from playmart.storage.database import Database
@@ -118,7 +118,7 @@ def lookup(db: Database, spec: TableSpec, **key: object) -> DataFrame:
 
 
 def _song_events(db: Database, csv_root: str) -> DataFrame:
-    events = accepted(db, "event_csv", parse_csv(read_lines(db.spark, csv_root), EVENT_CSV_FIELDS))
+    events = accepted(db, "event_csv", parse_csv(csv_lines(db.spark, csv_root), EVENT_CSV_FIELDS))
     return require_all(events, "artist")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.duplicates import collapse_identical, first_per_key
+from playmart.operators.joins import lookup_join
 from playmart.schemas import PLAY_KEY, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAR
 from playmart.session import for_each
 from playmart.specs import Star, TableSpec
@@ -38,6 +39,14 @@ def repair_doubled_plays(db: Database, spec: TableSpec = SONGPLAYS) -> Cleanup:
     return _shrink(db, spec, first_per_key(db.table(spec.name), PLAY_KEY, F.col("songplay_id")))
 
 
+def copy_repeated_keys(db: Database, table: str, work_table: str) -> None:
+    """Insert into a work table the distinct rows of ``table`` whose first column has a value that repeats."""
+    rows = db.table(table)
+    key = rows.columns[:1]
+    repeated = rows.groupBy(*key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1)
+    db.append(db.definition(work_table).spec, lookup_join(rows, repeated, key, "semi").distinct())
+
+
 def cluster_star(db: Database, star: Star = STAR) -> None:
     """Bucket the fact by song and sort each dimension by its key.
 

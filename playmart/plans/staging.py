@@ -1,12 +1,13 @@
 """Staging: from delivered files to typed tables, with invalid records set aside.
 
 Every load records what it rejected in the ``load_errors`` table, which holds the errors of each
-source's latest load.
+source's latest load, or of all loads that have added to a table.
 """
 
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -17,9 +18,10 @@ from playmart.operators.joins import lookup_join
 from playmart.schemas import EVENT_FIELDS, LOAD_ERRORS, SONG_FIELDS, STAGING_EVENTS, STAGING_SONGS, columns_of
 from playmart.session import concurrently
 from playmart.sources.csv_records import parse_csv
+from playmart.sources.inference import InferredSchema
 from playmart.sources.json_records import json_paths, parse_json, parse_json_paths
-from playmart.sources.lines import read_lines, read_listed_lines
-from playmart.sources.manifest import first_files, read_manifest, write_manifest
+from playmart.sources.lines import csv_lines, json_lines, read_listed_lines
+from playmart.sources.manifest import first_files, listed_files, read_manifest, write_manifest
 from playmart.sources.records import is_valid, rejections, valid_records
 from playmart.specs import Field, TableSpec
 from playmart.storage.database import Database
@@ -36,6 +38,14 @@ NARROW_STAGING_SONGS = STAGING_SONGS.with_columns(
 )
 
 
+class AppendResult(NamedTuple):
+    """A staging table's rows around a load that adds to it, and the records that the load set aside."""
+
+    rows_before: int
+    rows_after: int
+    rows_rejected: int
+
+
 def screened(parsed: DataFrame, source: str, set_aside: Callable[[DataFrame], None]) -> DataFrame:
     """Parse a delivery once, into a scratch table; pass its rejections to ``set_aside`` and return the rest."""
     counts = Observation()
@@ -58,7 +68,7 @@ def store_errors(db: Database, source: str, errors: DataFrame) -> None:
 @scratch_scope()
 def stage_songs(db: Database, root: str, glob: str = "**") -> None:
     """Replace ``staging_songs`` with the song files, matching keys in any case. Blank text becomes null."""
-    records = accepted(db, "songs", _parse_songs(read_lines(db.spark, root, glob)))
+    records = accepted(db, "songs", _parse_songs(json_lines(db.spark, root, glob)))
     db.replace(STAGING_SONGS, blanks_to_null(records))
 
 
@@ -71,7 +81,7 @@ def stage_events(
     The n-th of the JSON ``paths`` fills the n-th column; by default each column takes its usual
     key. With ``ts_as_time``, ``ts`` is stored as a UTC time instead of epoch milliseconds.
     """
-    parsed = parse_json_paths(read_lines(db.spark, root, glob), EVENT_FIELDS, paths or json_paths(EVENT_FIELDS))
+    parsed = parse_json_paths(json_lines(db.spark, root, glob), EVENT_FIELDS, paths or json_paths(EVENT_FIELDS))
     records = accepted(db, "events", parsed)
     events = blanks_to_null(records)
     if ts_as_time:
@@ -91,18 +101,50 @@ def staged_events(db: Database) -> DataFrame:
 @scratch_scope()
 def stage_csv(db: Database, root: str, table: str, fields: Sequence[Field]) -> None:
     """Replace ``table`` with the valid records of the CSV files."""
-    records = accepted(db, table, parse_csv(read_lines(db.spark, root), fields))
+    records = accepted(db, table, parse_csv(csv_lines(db.spark, root), fields))
     db.replace(TableSpec(table, columns_of(fields)), records)
 
 
 def stage_prefix(db: Database, root: str, prefix: str, execution_date: date, start_date: date) -> None:
     """Stage the folder ``prefix`` of a root: as events if it contains "log", as songs if it contains "song"."""
-    if prefix and "log" in prefix:
+    if _names_logs(prefix):
         stage_events(db, root, log_glob(prefix, execution_date, start_date))
-    elif prefix and "song" in prefix:
-        stage_songs(db, root, f"{prefix.strip('/')}/**")
     else:
-        raise ValueError(f"the prefix {prefix!r} names neither logs nor songs")
+        stage_songs(db, root, f"{prefix.strip('/')}/**")
+
+
+@scratch_scope()
+def append_prefix(db: Database, root: str, prefix: str, table: str) -> AppendResult:
+    """Add the log or song files whose path starts with ``prefix`` to a staging table, creating it if need be.
+
+    The prefix decides between events and songs as in ``stage_prefix``. Blank text becomes null. Nothing
+    is checked against what the table holds, so a file that is staged twice is there twice.
+    """
+    spec, fields = (STAGING_EVENTS, EVENT_FIELDS) if _names_logs(prefix) else (STAGING_SONGS, SONG_FIELDS)
+    lines = json_lines(db.spark, root, f"{prefix}**").where(F.col("file_path").startswith(prefix))
+    parsed = materialize(parse_json(lines, fields, any_case=spec is STAGING_SONGS))
+    records = blanks_to_null(valid_records(parsed))
+    if spec is STAGING_EVENTS:
+        spec, records = TIMED_STAGING_EVENTS, records.withColumn("ts", from_epoch_millis(F.col("ts")))
+    if db.exists(table) and not spec.columns.items() <= set(db.table(table).dtypes):
+        raise ValueError(f"{table} does not have the columns and types that {prefix!r} is staged in")
+    rows_before = db.count(table) or 0
+    db.append(LOAD_ERRORS, rejections(parsed).withColumn("source", F.lit(table)))
+    db.append(spec.named(table), records)
+    return AppendResult(rows_before, db.count(table), parsed.where(~is_valid()).count())
+
+
+@scratch_scope()
+def stage_inferred(db: Database, root: str, glob: str, table: str) -> InferredSchema:
+    """Replace a table with the JSON files that match ``glob``, under a schema inferred from all their lines.
+
+    Every key becomes a column that SQL can query, beside ``file_path`` and ``line_no``.
+    """
+    lines = json_lines(db.spark, root, glob)
+    schema = InferredSchema(lines)
+    records = accepted(db, table, schema.parse(lines))
+    db.replace(TableSpec(table, dict(records.dtypes)), records)
+    return schema
 
 
 def log_glob(prefix: str, execution_date: date, start_date: date) -> str:
@@ -114,8 +156,8 @@ def log_glob(prefix: str, execution_date: date, start_date: date) -> str:
 @scratch_scope()
 def check_deliveries(db: Database, song_root: str, log_root: str) -> DataFrame:
     """Store and return the errors that staging the song and log files gives, without staging them."""
-    songs = _parse_songs(read_lines(db.spark, song_root))
-    events = parse_json(read_lines(db.spark, log_root), EVENT_FIELDS)
+    songs = _parse_songs(json_lines(db.spark, song_root))
+    events = parse_json(json_lines(db.spark, log_root), EVENT_FIELDS)
     store_errors(db, "songs", rejections(songs))
     store_errors(db, "events", rejections(events))
     return db.table(LOAD_ERRORS.name).select("source", *rejections(songs).columns)
@@ -133,7 +175,7 @@ def stage_sample(
 def stage_manifest(db: Database, source: str, root: str, fields: Sequence[Field], manifest_path: str) -> DataFrame:
     """Replace ``sample_<source>`` with a manifest's files, and return each entry with its ``rows_staged``."""
     manifest = read_manifest(db.spark, manifest_path)
-    lines = read_listed_lines(db.spark, root, [entry.url for entry in manifest.collect()])
+    lines = read_listed_lines(db.spark, root, listed_files(manifest))
     spec = TableSpec(f"sample_{source}", {**columns_of(fields), "file_path": "string"})
     records = accepted(db, spec.name, parse_json(lines, fields, any_case=True))
     db.replace(spec, blanks_to_null(records))
@@ -151,5 +193,11 @@ def stage_coerced(db: Database, spec: TableSpec, rows: DataFrame) -> None:
     )
 
 
+def _names_logs(prefix: str) -> bool:
+    if not prefix or not ("log" in prefix or "song" in prefix):
+        raise ValueError(f"the prefix {prefix!r} names neither logs nor songs")
+    return "log" in prefix
+
+
 def _parse_songs(lines: DataFrame) -> DataFrame:
     return parse_json(lines, SONG_FIELDS, any_case=True)

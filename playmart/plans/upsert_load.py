@@ -1,9 +1,11 @@
 """The merging load: add song and log files to a star that already holds data."""
 
-from pyspark.sql import Column, DataFrame
+from itertools import groupby
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from playmart.functions.times import from_epoch_millis
+from playmart.functions.times import DAY_MILLIS, MAX_MILLIS, floor_millis, from_epoch_millis
 from playmart.operators.merge import unseen_rows
 from playmart.operators.numbering import with_surrogate_id
 from playmart.plans.staging import accepted
@@ -11,7 +13,7 @@ from playmart.plans.table_loads import next_songplay_id
 from playmart.schemas import ARTISTS, EVENT_FIELDS, PLAY_KEY, SONG_FIELDS, SONGPLAYS, SONGS, STAR, TIME, USERS
 from playmart.session import concurrently
 from playmart.sources.json_records import parse_json
-from playmart.sources.lines import POSITION, read_lines
+from playmart.sources.lines import POSITION, json_lines
 from playmart.specs import TableSpec
 from playmart.star.dimensions import dim_artists, dim_songs, dim_time, dim_users
 from playmart.star.events import filter_plays
@@ -19,7 +21,9 @@ from playmart.star.fact import first_delivered_plays
 from playmart.star.matching import song_catalog
 from playmart.storage.changes import insert_ignore, upsert_columns
 from playmart.storage.database import Database
-from playmart.storage.scratch import scratch_scope
+from playmart.storage.scratch import materialize, scratch_scope
+
+_NEXT_ID = "next_id"
 
 
 @scratch_scope()
@@ -34,21 +38,22 @@ def run_upsert_load(db: Database, song_root: str, log_root: str) -> None:
     _, events = concurrently(
         db.spark,
         lambda: merge_catalogue(db, song_root),
-        lambda: accepted(db, "events", parse_json(read_lines(db.spark, log_root), EVENT_FIELDS)),
+        lambda: accepted(db, "events", parse_json(json_lines(db.spark, log_root), EVENT_FIELDS)),
     )
     period = played_period(events)
+    known = db.table(SONGPLAYS.name).where(period)
     concurrently(
         db.spark,
         lambda: insert_times(db, events, period),
         lambda: upsert_columns(db, USERS, dim_users(events), ["level"]),
-        lambda: insert_plays(db, first_delivered_plays(events, stored_catalog(db)), period),
+        lambda: insert_plays(db, first_delivered_plays(events, stored_catalog(db)), known),
     )
 
 
 @scratch_scope()
 def merge_catalogue(db: Database, song_root: str) -> None:
     """Insert the songs and artists that are not stored yet, each from its first delivered record."""
-    records = accepted(db, "songs", parse_json(read_lines(db.spark, song_root), SONG_FIELDS))
+    records = accepted(db, "songs", parse_json(json_lines(db.spark, song_root), SONG_FIELDS))
     concurrently(
         db.spark,
         lambda: insert_ignore(db, SONGS, dim_songs(records, prefer=F.struct(*POSITION))),
@@ -64,21 +69,39 @@ def stored_catalog(db: Database) -> DataFrame:
 def played_period(events: DataFrame) -> Column:
     """A condition on ``start_time`` that holds for every stored row that the events' plays could repeat.
 
-    It keeps the years of history in the stored tables out of the shuffle that looks for repeats.
+    It names the days that have a play, as plain ranges that reach the Parquet scan. Stored rows are
+    in time order within their files, so the row groups of all other days are skipped.
     """
-    first, last = filter_plays(events).agg(F.min("ts"), F.max("ts")).first()
-    start, end = (from_epoch_millis(F.lit(millis).cast("bigint")) for millis in (first, last))
-    outside = (F.col("start_time") < start) | (F.col("start_time") > end)
-    return ~F.coalesce(outside, F.lit(False))
+    day = floor_millis(F.when(from_epoch_millis(F.col("ts")).isNotNull(), F.col("ts")), DAY_MILLIS)
+    days = {start for (start,) in filter_plays(events, "ts").select(day).distinct().collect()}
+    start_time = F.col("start_time")
+    conditions = [start_time.isNull() if None in days else F.lit(False)]
+    for _, run in groupby(enumerate(sorted(days - {None})), lambda item: item[1] - item[0] * DAY_MILLIS):
+        starts = [start for _, start in run]
+        ends = (max(starts[0], -MAX_MILLIS), min(starts[-1] + DAY_MILLIS - 1, MAX_MILLIS))
+        first, last = (from_epoch_millis(F.lit(millis).cast("bigint")) for millis in ends)
+        conditions.append((start_time >= first) & (start_time <= last))
+    return _any_of(conditions)
 
 
 def insert_times(db: Database, events: DataFrame, period: Column) -> None:
     """Append a time row for each play time that is not stored yet."""
-    db.append(TIME, unseen_rows(db.table(TIME.name).where(period), dim_time(events), TIME.key))
+    new = unseen_rows(db.table(TIME.name).where(period), dim_time(events), TIME.key)
+    db.append(TIME, new.sortWithinPartitions(*TIME.key), new_keys=True)
+
+
+def insert_plays(db: Database, plays: DataFrame, known: DataFrame, spec: TableSpec = SONGPLAYS) -> None:
+    """Append the plays that are not among the ``known`` ones, under ids above all stored ones.
+
+    The next free id is kept with the table, which is scanned for it only after another job has written.
+    """
+    start = db.recall(spec.name, _NEXT_ID) or next_songplay_id(db.table(spec.name))
+    new, added = with_surrogate_id(unseen_rows(known, plays, PLAY_KEY), "songplay_id", start), Observation()
+    db.append(spec, materialize(new.observe(added, F.max("songplay_id").alias("last"))), new_keys=True)
+    db.remember(spec.name, _NEXT_ID, (added.get["last"] or start - 1) + 1)
 
 
-def insert_plays(db: Database, plays: DataFrame, period: Column, spec: TableSpec = SONGPLAYS) -> None:
-    """Append the plays that are not stored yet, under ids above all stored ones."""
-    stored = db.table(spec.name)
-    new = unseen_rows(stored.where(period), plays, PLAY_KEY)
-    db.append(spec, with_surrogate_id(new, "songplay_id", next_songplay_id(stored)))
+def _any_of(conditions: list[Column]) -> Column:
+    """Their disjunction as a balanced tree, since Spark walks expressions recursively."""
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:]) if half else conditions[0]

@@ -10,7 +10,7 @@ from playmart.plans.maintenance import remove_duplicates
 from playmart.plans.run_log import RunLog
 from playmart.plans.staging import stage_events, stage_songs, staged_events
 from playmart.plans.table_loads import DIMENSIONS, dimension_rows
-from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, STAR
+from playmart.schemas import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAR, TIME, USERS
 from playmart.session import for_each
 from playmart.specs import TableSpec
 from playmart.star.fact import FACT_VALUES, fact_rows
@@ -23,6 +23,7 @@ logger = logging.getLogger(__name__)
 STEPS = ("load_songs", "load_events", "vacuum_staging", "insert_from_staging", "remove_duplicates", "vacuum_analytics")
 
 _REPORT = {"table_name": "string", "rows_loaded": "bigint", "rows_removed": "bigint", "row_count": "bigint"}
+_LARGE_TABLES = (SONGPLAYS.name, TIME.name)
 
 # The staged columns that the rebuild filters and joins on, and so wants statistics for.
 _STAGING_KEYS = {STAGING_EVENTS.name: ("page", "song", "artist"), STAGING_SONGS.name: ("title", "artist_name")}
@@ -37,38 +38,59 @@ def run_warehouse_load(db: Database, song_root: str, log_root: str) -> DataFrame
     to the run log.
     """
     run = RunLog(db, STEPS)
-    if any(db.count(table) for table in _STAGING_KEYS):
-        logger.info("the staging tables hold rows; not staging again")
-        db.create_missing(STAGING_EVENTS, STAGING_SONGS)
-    else:
-        with run.step("load_songs"):
-            stage_songs(db, song_root)
-        with run.step("load_events"):
-            stage_events(db, log_root)
+    if _stage_if_empty(db, run, song_root, log_root):
         with run.step("vacuum_staging"):
             for_each(db.spark, lambda table: compact_and_analyze(db, table, _STAGING_KEYS[table]), _STAGING_KEYS)
+    else:
+        logger.info("the staging tables hold rows; not staging again")
+        db.create_missing(STAGING_EVENTS, STAGING_SONGS)
 
+    star = STAR.clustered()
     with run.step("insert_from_staging"):
-        for_each(db.spark, lambda spec: db.replace(spec, _rows_from_staging(db, spec)), STAR)
+        loaded = for_each(db.spark, lambda spec: _insert_from_staging(db, spec), star)
     with run.step("remove_duplicates"):
-        removed = {cleanup.table_name: cleanup.rows_removed for cleanup in remove_duplicates(db)}
+        remove_duplicates(db)
     with run.step("vacuum_analytics"):
-        for_each(db.spark, lambda spec: _cluster_and_analyze(db, spec), STAR.clustered())
+        for_each(db.spark, lambda spec: _cluster_and_analyze(db, spec), star)
 
-    tables = [*(spec.name for spec in STAR), *_STAGING_KEYS]
-    stored = dict(zip(tables, for_each(db.spark, db.count, tables)))
-    sizes = [(table, rows + removed.get(table, 0), removed.get(table, 0), rows) for table, rows in stored.items()]
-    return report_frame(db.spark, _REPORT, sizes)
+    tables = [*(spec.name for spec in star), *_STAGING_KEYS]
+    stored = for_each(db.spark, db.count, tables)
+    sizes = zip(tables, loaded + stored[len(star) :], stored)
+    return report_frame(db.spark, _REPORT, [(table, before, before - after, after) for table, before, after in sizes])
 
 
-def _rows_from_staging(db: Database, spec: TableSpec) -> DataFrame:
+def _stage_if_empty(db: Database, run: RunLog, song_root: str, log_root: str) -> bool:
+    """Stage both tables or neither, since a rerun would take one for both and rebuild the star without plays."""
+    with db.together():
+        if any(db.count(table) for table in _STAGING_KEYS):
+            return False
+        with run.step("load_songs"):
+            stage_songs(db, song_root)
+        with run.step("load_events"):
+            stage_events(db, log_root)
+    return True
+
+
+def _insert_from_staging(db: Database, spec: TableSpec) -> int:
+    """Replace a table of the star, and return how many rows staging gives it.
+
+    The two large tables are written once, in their final layout. A user has a row for every play,
+    so those rows are counted rather than written.
+    """
     events, records = staged_events(db), db.table(STAGING_SONGS.name)
     if spec.name in DIMENSIONS:
-        return dimension_rows(spec.name, events, records, weekdays="sunday0")
-    return with_surrogate_id(fact_rows(events, records).select(*FACT_VALUES), "songplay_id")
+        rows = dimension_rows(spec.name, events, records, weekdays="sunday0")
+    else:
+        rows = with_surrogate_id(fact_rows(events, records).select(*FACT_VALUES), "songplay_id")
+    if spec.name == USERS.name:
+        db.replace(USERS, rows.distinct())
+        return rows.count()
+    db.replace(spec if spec.name in _LARGE_TABLES else spec.laid_out(), rows)
+    return db.count(spec.name)
 
 
 def _cluster_and_analyze(db: Database, spec: TableSpec) -> None:
-    """Compact a table into its final layout. Doing so last shuffles each table once, and without its duplicates."""
-    db.replace(spec, db.table(spec.name))
+    """Compact a table into its final layout, unless it was just written in it, and refresh its statistics."""
+    if spec.name not in _LARGE_TABLES:
+        db.replace(spec, db.table(spec.name))
     analyze(db, spec.name, [*spec.key, *spec.foreign_keys])

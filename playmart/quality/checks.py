@@ -63,7 +63,7 @@ def key_violations(tables: Mapping[str, DataFrame], specs: Iterable[TableSpec],
         keys = forms.groupBy(*spec.key).agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
         null_key = has_null(spec.key)
         return keys.where(null_key | (F.col("row_count") > 1)).select(
-            F.when(~null_key, F.concat_ws(",", *(_as_text(spec, column) for column in spec.key))).alias("key_value"),
+            F.when(~null_key, F.concat_ws(",", *(as_text(spec, column) for column in spec.key))).alias("key_value"),
             F.when(null_key, "null_key").otherwise("repeated").alias("problem"),
             "row_count",
             "distinct_rows",
@@ -104,6 +104,7 @@ def preview(tables: Mapping[str, DataFrame], rows: int = 5) -> DataFrame:
     return union_labelled("table_name", {name: sample(table) for name, table in tables.items()})
 
 
-def _as_text(spec: TableSpec, column: str) -> Column:
+def as_text(spec: TableSpec, column: str) -> Column:
+    """A key as the reports show it: integers in decimal, and times as epoch microseconds."""
     value = F.col(column)
     return (to_epoch_micros(value) if spec.columns[column] == "timestamp_ntz" else value).cast("string")

@@ -6,13 +6,16 @@ from playmart.functions.ordering import greatest_first
 from playmart.operators.frames import report_frame
 from playmart.operators.joins import lookup_join
 from playmart.plans import maintenance
+from playmart.plans.key_repair import enforce_keys
 from playmart.plans.table_loads import DIMENSIONS, load_dimension, load_fact
 from playmart.queries import sql_parts as sql
 from playmart.queries.dataset import PRIOR_STAR, TYPED_TABLES, Dataset
 from playmart.queries.star import SONGS_SQL, USERS_SQL, artists_sql
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAR, USERS
 from playmart.session import for_each
+from playmart.specs import TableSpec
 from playmart.star.dimensions import dim_artists, dim_songs, dim_users
+from playmart.star.wide import stored_wide_plays
 from playmart.storage import changes
 from playmart.storage.database import Database
 from playmart.storage.layout import bucket_number
@@ -170,6 +173,83 @@ def cluster_star_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return db.table(SONGPLAYS.name).withColumn("slice_no", bucket_number())
 
 
+def clustered_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each play with its details, from a star whose fact is bucketed by song and meets the songs where it lies."""
+    data, db = Dataset(spark, data_dir), Database.scratch(spark)
+    for_each(spark, lambda spec: db.replace(spec, data.prior(spec.name)), STAR.clustered())
+    return stored_wide_plays(db)
+
+
+def enforce_star_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What repairing the star's required columns and keys does with the rows of each key of each table."""
+    data, db = Dataset(spark, data_dir), Database.scratch(spark)
+    for_each(spark, lambda spec: db.replace(spec, data.read(spec)), PRIOR_STAR)
+    return enforce_keys(db, PRIOR_STAR)
+
+
+def _complete(spec: TableSpec) -> str:
+    return " AND ".join(f"{column} IS NOT NULL" for column in spec.required)
+
+
+def _key_outcomes(spec: TableSpec, orphaned: str = "false") -> str:
+    (key,) = spec.key
+    return f"""
+    SELECT '{spec.name}' AS table_name, {f"epoch_us({key})" if key == "start_time" else key}::VARCHAR AS key_value,
+           CASE WHEN NOT ({_complete(spec)}) THEN 'null_value'
+                WHEN row_number() OVER (PARTITION BY {key}, {_complete(spec)}) > 1 THEN 'repeated_key'
+                WHEN {orphaned} THEN 'orphan' ELSE 'kept' END AS outcome, *
+    FROM {spec.name}"""
+
+
+_ORPHANED = " OR ".join(
+    f"{spec.key[0]} NOT IN (SELECT {spec.key[0]} FROM {spec.name} WHERE {_complete(spec)})"
+    for spec in (PRIOR_STAR.users, PRIOR_STAR.songs, PRIOR_STAR.artists)
+)
+
+KEY_OUTCOMES_SQL = f"""
+WITH plays AS ({_key_outcomes(PRIOR_STAR.songplays, _ORPHANED)})
+SELECT table_name, key_value, outcome, count(*) AS row_count FROM (
+    FROM plays UNION ALL BY NAME {" UNION ALL BY NAME ".join(map(_key_outcomes, PRIOR_STAR.dimensions))}
+    UNION ALL BY NAME
+    SELECT DISTINCT 'prior_time' AS table_name, epoch_us(start_time)::VARCHAR AS key_value, 'added' AS outcome
+    FROM plays ANTI JOIN prior_time USING (start_time) WHERE plays.outcome = 'kept')
+GROUP BY ALL
+"""
+
+_CLONED = (PRIOR_STAR.songs, PRIOR_STAR.users, PRIOR_STAR.artists)
+
+
+def clone_empty_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns and sizes of an empty clone of three dimensions, which then takes the rows of repeated keys."""
+    data, db = Dataset(spark, data_dir), Database.scratch(spark)
+
+    def fill_clone(spec: TableSpec) -> tuple:
+        db.replace(spec, data.read(spec))
+        clone = db.clone_empty(spec.name, f"new_{spec.name}").name
+        rows_before = db.count(clone)
+        maintenance.copy_repeated_keys(db, spec.name, clone)
+        names, kinds = zip(*db.table(clone).dtypes)
+        return clone, ",".join(names), ",".join(kinds), rows_before, db.count(clone), db.count(spec.name)
+
+    described = dict.fromkeys(("clone_name", "column_names", "column_types"), "string")
+    clones = for_each(spark, fill_clone, _CLONED)
+    return report_frame(spark, {**described, **_ROW_COUNTS, "source_rows": "bigint"}, clones)
+
+
+CLONE_SIZES_SQL = " UNION ALL ".join(
+    f"""
+    SELECT 'new_{spec.name}' AS clone_name, string_agg(column_name, ',') AS column_names,
+           string_agg(lower(column_type).replace('varchar', 'string').replace('integer', 'int'), ',') AS column_types,
+           0::BIGINT AS rows_before,
+           (SELECT count(*) FROM (SELECT DISTINCT * FROM {spec.name}
+                                  QUALIFY count({spec.key[0]}) OVER (PARTITION BY {spec.key[0]}) > 1)) AS rows_after,
+           (SELECT count(*) FROM {spec.name}) AS source_rows
+    FROM (DESCRIBE {spec.name})
+    """
+    for spec in _CLONED
+)
+
+
 def reset_star_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's rows before and after resetting the star but not staging, and its columns afterwards."""
     data, db = Dataset(spark, data_dir), Database.scratch(spark)

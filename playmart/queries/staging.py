@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.times import from_epoch_millis
-from playmart.operators.conform import conform, missing_columns
-from playmart.operators.frames import union_labelled
+from playmart.operators.conform import conform, drop_incomplete, missing_columns
+from playmart.operators.frames import report_frame, union_all, union_labelled
 from playmart.plans import staging
 from playmart.plans.lake_load import LOG_FILES, SONG_FILES
 from playmart.queries import sql_parts as sql
@@ -53,6 +53,77 @@ def stage_events_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STAGED_EVENTS_SQL = f"SELECT * EXCLUDE (file_path, line_no) REPLACE (epoch_ms(ts) AS ts) FROM {sql.STAGED_EVENTS}"
 
+_PREFIX_LOADS = (
+    ("log_data/2018/", "raw_events"),
+    ("song_data/", "raw_songs"),
+    ("log_data/2019/", "raw_events"),
+    ("song_data/A/", "raw_songs"),
+)
+
+
+def stage_prefix_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two staging tables grow as folder after folder is added to them, and what each load rejects."""
+    data, db = Dataset(spark, data_dir), Database.scratch(spark)
+    roots = {"raw_events": data.log_files, "raw_songs": data.song_files}
+    loads = [
+        (number, prefix, table, *staging.append_prefix(db, roots[table], prefix, table))
+        for number, (prefix, table) in enumerate(_PREFIX_LOADS, start=1)
+    ]
+    counts = dict.fromkeys(staging.AppendResult._fields, "bigint")
+    return report_frame(spark, {"load_no": "int", "prefix": "string", "table_name": "string", **counts}, loads)
+
+
+APPENDED_SIZES_SQL = f"""
+WITH loads(load_no, prefix, table_name) AS (
+    VALUES {", ".join(str((number, *load)) for number, load in enumerate(_PREFIX_LOADS, start=1))}),
+records AS (
+    SELECT 'raw_events' AS target, file_path, is_valid FROM {sql.json_lines("event_json_lines")}
+    LEFT JOIN (SELECT *, true AS is_valid FROM {sql.STAGED_EVENTS}) USING (file_path, line_no) UNION ALL
+    SELECT 'raw_songs', file_path, is_valid FROM {sql.json_lines("song_json_lines")}
+    LEFT JOIN (SELECT *, true AS is_valid FROM {sql.STAGED_SONGS}) USING (file_path, line_no)),
+counted AS (
+    SELECT loads.*, count(is_valid) AS added, count(file_path) - count(is_valid) AS rows_rejected
+    FROM loads LEFT JOIN records ON target = table_name AND starts_with(file_path, prefix) GROUP BY ALL)
+SELECT load_no, prefix, table_name, (sum(added) OVER so_far - added)::BIGINT AS rows_before,
+       (sum(added) OVER so_far)::BIGINT AS rows_after, rows_rejected
+FROM counted WINDOW so_far AS (PARTITION BY table_name ORDER BY load_no)
+"""
+
+# For each source, the columns of a spot check and the keys that fill them.
+_INFERRED_COLUMNS = {
+    "songs": {"song_id": ("song_id",), "year": ("year",)},
+    "events": {
+        "ts": ("ts",),
+        "user_id": ("userId",),
+        "level": ("level",),
+        "app_version": ("appVersion",),
+        "offline": ("offline",),
+        "player_volume": ("player", "volume"),
+        "player_level": ("player", "level"),
+    },
+}
+
+
+def load_inferred_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Some declared, new and nested keys, as text, of the song and log folders loaded under inferred schemas."""
+    data, db = Dataset(spark, data_dir), Database.scratch(spark)
+    files = {"songs": (data.song_files, SONG_FILES), "events": (data.log_files, LOG_FILES)}
+
+    def load(source: str) -> DataFrame:
+        schema = staging.stage_inferred(db, *files[source], table=source)
+        texts = (schema.column(*keys).cast("string").alias(name) for name, keys in _INFERRED_COLUMNS[source].items())
+        return db.table(source).select(F.lit(source).alias("source"), *texts)
+
+    return union_all(for_each(spark, load, files))
+
+
+def drop_incomplete_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events of any page in which no value is null or NaN."""
+    return drop_incomplete(Dataset(spark, data_dir).events)
+
+
+COMPLETE_EVENTS_SQL = "FROM app_events WHERE COLUMNS(*) IS NOT NULL AND NOT isnan(length) AND NOT isnan(registration)"
+
 
 def load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every malformed line and unconvertible number of the song and log files."""

@@ -5,18 +5,37 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import bucket_join, lookup_join
+from playmart.schemas import SONGPLAYS, STAR
+from playmart.storage.database import Database
 
 
-def join_dimensions(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """Join the fact to any dimensions, given by their key column. Rows that lack one drop."""
+def join_dimensions(fact: DataFrame, dimensions: Mapping[str, DataFrame], bucket_key: str | None = None) -> DataFrame:
+    """Join the fact to any dimensions, given by their key column. Rows that lack one drop.
+
+    If the fact is stored in buckets of ``bucket_key``, that dimension is joined first, bucket by bucket.
+    """
+    if bucket_key in dimensions:
+        fact = bucket_join(fact, dimensions[bucket_key], bucket_key)
     for key, dimension in dimensions.items():
-        fact = lookup_join(fact, dimension, [key])
+        if key != bucket_key:
+            fact = lookup_join(fact, dimension, [key])
     return fact
 
 
+def stored_wide_plays(db: Database) -> DataFrame:
+    """Each stored play with its user, song, artist and time details, joined as the fact's layout allows."""
+    bucket_by = db.definition(SONGPLAYS.name).spec.layout.bucket_by
+    return wide_plays(*(db.table(spec.name) for spec in STAR), bucket_key=bucket_by[0] if len(bucket_by) == 1 else None)
+
+
 def wide_plays(
-    songplays: DataFrame, users: DataFrame, songs: DataFrame, artists: DataFrame, time: DataFrame
+    songplays: DataFrame,
+    users: DataFrame,
+    songs: DataFrame,
+    artists: DataFrame,
+    time: DataFrame,
+    bucket_key: str | None = None,
 ) -> DataFrame:
     """Each play with the user, song, artist and time details that analyses group by.
 
@@ -30,7 +49,7 @@ def wide_plays(
             "artist_id", F.col("name").alias("artist_name"), F.col("location").alias("artist_location")
         ),
     }
-    return join_dimensions(songplays, dimensions).select(
+    return join_dimensions(songplays, dimensions, bucket_key).select(
         *("songplay_id", "start_time", "user_id", "level", "gender", "user_level", "title", "release_year"),
         *("artist_name", "artist_location", "hour", "weekday"),
     )

@@ -1,10 +1,8 @@
 """The listeners-by-title lookup table, kept current as CSV lines arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.operators.duplicates import last_per_key
 from playmart.plans.lookup_tables import LISTENERS_BY_TITLE, latest_records
 from playmart.schemas import EVENT_CSV_FIELDS
 from playmart.session import concurrently
@@ -29,10 +27,9 @@ def start_title_listeners(db: Database, lines: DataFrame, schedule: Schedule) ->
     def upsert(batch: DataFrame, name: str) -> None:
         parsed = materialize(parse_csv(numbered(batch), EVENT_CSV_FIELDS))
         incoming = latest_records(valid_records(parsed), LISTENERS_BY_TITLE)
-        rows = db.table(TRACKED_LISTENERS.name).unionByName(incoming)
         concurrently(
             db.spark,
-            lambda: db.rewrite(TRACKED_LISTENERS, last_per_key(rows, TRACKED_LISTENERS.key, F.struct(*POSITION))),
+            lambda: db.upsert(TRACKED_LISTENERS, incoming, newest_by=POSITION),
             lambda: quarantine(db, name, parsed),
         )
 

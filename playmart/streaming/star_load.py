@@ -63,15 +63,15 @@ def start_incremental_load(
 
 
 def _merge_plays(db: Database, events: DataFrame, period: Column) -> None:
-    """Append new plays. Only a stored play that turns up again in an earlier line costs a rewrite."""
+    """Append new plays, and upsert a stored play that turns up again in an earlier line."""
     plays = materialize(first_delivered_plays(events, stored_catalog(db)))
-    stored = db.table(SONGPLAYS.name)
-    known = stored.where(period).select(*PLAY_KEY, "songplay_id", F.struct(*POSITION).alias("stored_at"))
-    repeats = lookup_join(known, plays, PLAY_KEY, nulls_match=True)
-    earlier = repeats.where(F.struct(*POSITION) < F.col("stored_at")).drop("stored_at")
+    stored = db.table(SONGPLAYS.name).where(period)
+    known = stored.select(*PLAY_KEY, "songplay_id", F.struct(*POSITION).alias("stored_at"))
+    repeats = materialize(lookup_join(known, plays, PLAY_KEY, nulls_match=True))
+    earlier = repeats.where(F.struct(*POSITION) < F.col("stored_at"))
     if not earlier.isEmpty():
-        db.rewrite(TRACKED_SONGPLAYS, merge.upsert_rows(stored, earlier, SONGPLAYS.key))
-    insert_plays(db, plays, period, TRACKED_SONGPLAYS)
+        db.upsert(TRACKED_SONGPLAYS, earlier)
+    insert_plays(db, plays, repeats, TRACKED_SONGPLAYS)
 
 
 def _merge_users(db: Database, spec: TableSpec, incoming: DataFrame) -> None:
@@ -80,11 +80,11 @@ def _merge_users(db: Database, spec: TableSpec, incoming: DataFrame) -> None:
     A user whom another load stored has no ranks, keeps their names, and takes any play's level.
     """
     stored = db.table(spec.name)
-    paired = lookup_join(stored, incoming.select("user_id", F.struct("*").alias("new")), USERS.key, "left")
+    paired = lookup_join(stored, incoming.select("user_id", F.struct("*").alias("new")), USERS.key)
     earlier = F.col("new.names_rank") < F.col("names_rank")
-    later = F.coalesce(F.col("new.level_rank") < F.col("level_rank"), F.isnotnull("new"))
+    later = F.coalesce(F.col("new.level_rank") < F.col("level_rank"), F.lit(True))
     wins = dict.fromkeys((*PERSONAL_COLUMNS, "names_rank"), earlier) | dict.fromkeys(("level", "level_rank"), later)
     updated = paired.withColumns(
         {column: F.when(won, F.col("new")[column]).otherwise(F.col(column)) for column, won in wins.items()}
     )
-    db.rewrite(spec, updated.drop("new").unionByName(merge.unseen_rows(stored, incoming, USERS.key)))
+    db.upsert(spec, updated.drop("new").unionByName(merge.unseen_rows(stored, incoming, USERS.key)))

@@ -6,12 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.times import HOUR_MILLIS, floor_millis, from_epoch_millis
 from playmart.operators.conform import require_all
-from playmart.operators.joins import lookup_join
-from playmart.operators.merge import unseen_rows
+from playmart.operators.joins import lookup_join, measured
 from playmart.specs import TableSpec
 from playmart.star.events import filter_plays, is_play, latest_first
-from playmart.star.matching import PLAYED_NAME, match_once
-from playmart.storage.changes import upsert_rows
+from playmart.star.matching import PLAYED_NAME, first_by_name
 from playmart.storage.database import Database
 from playmart.storage.scratch import materialize
 from playmart.streaming.batches import Schedule, for_each_batch, has_absorbed
@@ -82,6 +80,7 @@ def start_song_totals(db: Database, events: DataFrame, records: DataFrame, sched
     A join inside the stream would send all plays of a hit to one task. So each batch is counted by
     name first, and those counts are matched and added to the stored totals.
     """
+    songs = measured(first_by_name(records, "song_id"))
 
     def add(batch: DataFrame, name: str) -> None:
         if has_absorbed(db, SONG_TOTALS, name):
@@ -91,14 +90,14 @@ def start_song_totals(db: Database, events: DataFrame, records: DataFrame, sched
             F.count_if(F.col("level") == "paid").alias("paid_plays"),
             from_epoch_millis(F.max("ts")).alias("last_played"),
         )
-        matched = materialize(match_once(heard, records, "song_id").drop(*PLAYED_NAME))
+        matched = materialize(lookup_join(heard, songs, PLAYED_NAME).drop(*PLAYED_NAME))
         earlier = lookup_join(db.table(SONG_TOTALS.name).drop("batch"), matched, ["song_id"], "semi")
         totals = matched.unionByName(earlier).groupBy("song_id").agg(
             F.sum("plays").alias("plays"),
             F.sum("paid_plays").alias("paid_plays"),
             F.max("last_played").alias("last_played"),
         )
-        upsert_rows(db, SONG_TOTALS, totals.withColumn("batch", F.lit(name)))
+        db.upsert(SONG_TOTALS, totals.withColumn("batch", F.lit(name)))
 
     db.create_missing(SONG_TOTALS)
     return for_each_batch(filter_plays(events).select(*PLAYED_NAME, "level", "ts"), schedule, add)
@@ -106,10 +105,5 @@ def start_song_totals(db: Database, events: DataFrame, records: DataFrame, sched
 
 def _mirror(db: Database, spec: TableSpec, aggregate: DataFrame, schedule: Schedule) -> StreamingQuery:
     """Upsert the groups that each batch changed. They are whole totals, so repeating a batch is harmless."""
-
-    def store(batch: DataFrame, name: str) -> None:
-        changed = materialize(batch)
-        db.rewrite(spec, unseen_rows(changed, db.table(spec.name), spec.key).unionByName(changed))
-
     db.create_missing(spec)
-    return for_each_batch(aggregate, schedule, store, output_mode="update")
+    return for_each_batch(aggregate, schedule, lambda batch, name: db.upsert(spec, batch), output_mode="update")

@@ -2,7 +2,9 @@
 
 import time
 from collections import Counter
+from contextlib import contextmanager
 from datetime import date, datetime
+from itertools import count
 
 import pytest
 
@@ -10,16 +12,31 @@ from playmart.errors import QualityError
 from playmart.plans import lookup_tables, maintenance, staging
 from playmart.plans.backfill import run_backfill
 from playmart.plans.facts_job import run_facts_job
+from playmart.plans.key_repair import enforce_keys
 from playmart.plans.lake_load import read_lake_table, run_lake_load
 from playmart.plans.run_log import latest_run
 from playmart.plans.scheduled_load import run_scheduled_load
 from playmart.plans.table_loads import load_dimension, load_fact
-from playmart.plans.upsert_load import run_upsert_load
+from playmart.plans.upsert_load import played_period, run_upsert_load
 from playmart.plans.warehouse_load import STEPS, run_warehouse_load
+from playmart.queries import sql_parts as sql
 from playmart.queries.changes import cluster_star_tables
-from playmart.schemas import SONG_FIELDS, SONGPLAYS, SONGS, STAGING_SONGS, STAR, USERS
+from playmart.queries.dataset import Dataset
+from playmart.queries.staging import load_inferred_json
+from playmart.schemas import EVENT_FIELDS, SONG_FIELDS, SONGPLAYS, SONGS, STAGING_SONGS, STAR, USERS
 from tests.deliveries import CSV_HEADER, csv_line, log_line, song_line
-from tests.helpers import assert_matches_sql, bag, events_frame, frame, records_frame, rows_of, write_files
+from tests.helpers import (
+    assert_matches_sql,
+    bag,
+    events_frame,
+    final_plan,
+    frame,
+    millis,
+    records_frame,
+    rows_of,
+    settings,
+    write_files,
+)
 
 SUNDAY = "log_data/2018/11/2018-11-04-events.json"
 MONDAY = "log_data/2018/11/2018-11-05-events.json"
@@ -42,6 +59,15 @@ def star_contents(db):
     return {spec.name: bag(db.table(spec.name)) for spec in STAR}
 
 
+@contextmanager
+def stopped_at(db, method, call):
+    """Expect the block to fail, as if the job were killed at that call of the database's method."""
+    calls, original = count(1), getattr(db, method)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(db, method, lambda *arguments: 1 / 0 if next(calls) == call else original(*arguments))
+        yield
+
+
 def test_the_upsert_load_keeps_what_is_stored_and_adds_nothing_twice(spark, db, root, monkeypatch):
     db.replace(USERS, frame(spark, USERS.columns, [(7, "Stored", "Name", "F", "free")]))
     db.replace(SONGS, frame(spark, SONGS.columns, [("S3", "Stored Title", "A2", 1, 1.0)]))
@@ -82,6 +108,59 @@ def test_the_warehouse_load_stages_once_and_logs_its_steps(db, root):
     assert db.count("run_log") == 9
 
 
+def test_a_merge_asks_parquet_only_for_the_days_that_it_touches(spark, db):
+    db.replace(SONGPLAYS, frame(spark, SONGPLAYS.columns, [(day, datetime(2018, 11, day, 23)) for day in range(1, 31)]))
+    events = events_frame(spark, [{"ts": millis(f"2018-11-{day}")} for day in ("02", "20", "21")])
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        touched = db.table("songplays").where(played_period(events))
+        assert "PushedFilters: [Or(And(GreaterThanOrEqual(start_time," in final_plan(touched)
+    assert sorted(rows_of(touched, "songplay_id")) == [(2,), (20,), (21,)]
+
+
+@pytest.mark.parametrize(("method", "call"), [("_write", 2), ("_publish", 4)], ids=["staging", "publishing"])
+def test_a_warehouse_load_that_stops_between_its_staging_tables_can_be_rerun(db, root, method, call):
+    with stopped_at(db, method, call):
+        run_warehouse_load(db, f"{root}/song_data", f"{root}/log_data")
+    assert not db.exists("staging_events") and db.exists("staging_songs") == (method == "_publish")
+    sizes = set(rows_of(run_warehouse_load(db, f"{root}/song_data", f"{root}/log_data")))
+    assert {("staging_events", 4, 0, 4), ("songs", 4, 1, 3), ("users", 3, 1, 2), ("songplays", 2, 0, 2)} <= sizes
+
+
+def test_a_stopped_and_repeated_key_repair_loses_and_doubles_no_row(spark, generated):
+    db = Dataset(spark, generated).working_copy(*STAR)
+    before = star_contents(db)
+    with stopped_at(db, "_publish", 4):
+        enforce_keys(db)
+    assert set(rows_of(enforce_keys(db), "outcome")) == {("kept",)}
+    for table, rows in star_contents(db).items():
+        accounted = rows + bag(db.table(f"{table}_quarantine").drop("outcome"))
+        assert accounted == before[table] or table == "time" and accounted > before[table]
+    for at, *calendar in bag(db.table("time")) - before["time"]:
+        assert calendar == [at.hour, at.day, at.isocalendar().week, at.month, at.year, at.weekday()]
+
+
+def test_prefixes_add_to_the_named_table_and_to_its_errors(db, root):
+    assert staging.append_prefix(db, root, "log_data/2018/11/2018-11-04", "raw") == (0, 2, 1)
+    assert staging.append_prefix(db, root, "log_data/", "raw") == (2, 6, 1)
+    assert staging.append_prefix(db, root, "log_data/2019/", "raw") == (6, 6, 0)
+    assert bag(db.table("load_errors"), "source", "raw_value") == {("raw", "guest"): 2}
+    with pytest.raises(ValueError, match="does not have the columns"):
+        staging.append_prefix(db, root, "song_data/", "raw")
+    with pytest.raises(ValueError, match="neither logs nor songs"):
+        staging.append_prefix(db, root, "trips/", "raw")
+
+
+def test_keys_loaded_under_inferred_schemas_keep_their_values(spark, data_dir):
+    expected = f"""
+        SELECT 'songs' AS source, song_id, NULL::VARCHAR AS level, NULL::VARCHAR AS player_level
+        FROM {sql.json_texts("song_json_lines", SONG_FIELDS, files=sql.LAKE_SONG_FILES)} WHERE well_formed UNION ALL
+        SELECT 'events', NULL, level, if(well_formed, line_text, NULL) ->> '$.player.level'
+        FROM {sql.json_texts("event_json_lines", EVENT_FIELDS, files=sql.LAKE_LOG_FILES)} WHERE well_formed
+    """
+    loaded = load_inferred_json(spark, data_dir)
+    assert_matches_sql(loaded.select("source", "song_id", "level", "player_level"), data_dir, expected)
+
+
 def test_staged_times_read_back_as_milliseconds(db, root):
     staging.stage_events(db, f"{root}/log_data")
     as_millis = bag(staging.staged_events(db))

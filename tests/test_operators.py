@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.ordering import smallest_first
 from playmart.operators import merge
-from playmart.operators.conform import coerce, conform
+from playmart.operators.conform import coerce, conform, drop_incomplete
 from playmart.operators.duplicates import collapse_identical, first_per_key, top_per_key
 from playmart.operators.frames import report_frame, union_all, union_distinct
 from playmart.operators.graph import connected_components, page_rank
@@ -138,3 +138,10 @@ def test_page_rank_equals_the_plain_iteration(spark):
     with settings(spark, AS_IF_LARGE):
         ranked = page_rank(frame(spark, "source string, target string, weight int", edges), iterations=3, damping=0.9)
     assert dict(rows_of(ranked)) == pytest.approx(scores)
+
+
+def test_nan_is_as_missing_as_null(spark):
+    rows = [(1, "NaN", 0.0), (2, "", float("inf")), (3, "a", float("nan")), (4, "a", None), (5, None, 1.0)]
+    table = frame(spark, "id int, name string, size double", rows)
+    assert sorted(rows_of(drop_incomplete(table))) == rows[:2]
+    assert sorted(rows_of(drop_incomplete(table, ["size"]), "id")) == [(1,), (2,), (5,)]

@@ -21,6 +21,8 @@ STATED_IN_FULL = {
     lookups.song_listeners: lookups.SONG_LISTENERS_SQL,
     staging.stage_songs_json: staging.STAGED_SONGS_SQL,
     staging.stage_events_json: staging.STAGED_EVENTS_SQL,
+    staging.stage_prefix_append: staging.APPENDED_SIZES_SQL,
+    staging.drop_incomplete_events: staging.COMPLETE_EVENTS_SQL,
     staging.load_errors: staging.LOAD_ERRORS_SQL,
     staging.csv_load_audit: staging.CSV_AUDIT_SQL,
     staging.manifest_sample_load: staging.SAMPLE_FILES_SQL,
@@ -49,6 +51,9 @@ STATED_IN_FULL = {
     changes.redelivered_songs: changes.REDELIVERED_SONGS_SQL,
     changes.delete_redelivered_songs: changes.SONGS_AFTER_DELETE_SQL,
     changes.repair_doubled_plays: changes.REPAIRED_FACT_SQL,
+    changes.clustered_star_join: star.WIDE_PLAYS_SQL,
+    changes.enforce_star_keys: changes.KEY_OUTCOMES_SQL,
+    changes.clone_empty_tables: changes.CLONE_SIZES_SQL,
     changes.reset_star_tables: changes.SIZES_AROUND_RESET_SQL,
     matching.match_with_duration: matching.DURATION_MATCHES_SQL,
     matching.match_title_pattern: matching.TITLE_PATTERN_MATCHES_SQL,

@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from playmart.plans import upsert_load
 from playmart.plans.lookup_tables import LISTENERS_BY_TITLE, run_lookup_load, song_listeners
 from playmart.plans.upsert_load import merge_catalogue, run_upsert_load
 from playmart.queries import streams
@@ -118,6 +119,20 @@ def test_raw_files_stream_into_an_existing_star_in_any_order(db, tmp_path):
     assert rows_of(db.table("quarantine"), "file_path", "line_no", "raw_line") == [("11/b.json", 3, "made-up junk")]
 
 
+def test_a_late_repeat_rewrites_no_table_and_scans_for_no_id(db, tmp_path, monkeypatch):
+    merge_catalogue(db, write_files(tmp_path / "songs", {"a.json": [song_line()]}))
+    checkpoint, early = str(tmp_path / "checkpoint"), {"b.json": [log_line(), log_line("2018-12-01")]}
+    run_incremental_load(db, write_files(tmp_path / "logs", early), checkpoint)
+    stored = {spec.name: set(db.table(spec.name).inputFiles()) for spec in STAR}
+
+    monkeypatch.delattr(upsert_load, "next_songplay_id")
+    late = {"a.json": [log_line(location="first delivery"), log_line("2018-12-02", level="paid")]}
+    run_incremental_load(db, write_files(tmp_path / "logs", late), checkpoint)
+    assert all(files <= set(db.table(table).inputFiles()) for table, files in stored.items())
+    assert bag(db.table("songplays"), "location") == {("first delivery",): 1, (None,): 2}
+    assert len(bag(db.table("songplays"), "songplay_id")) == 3 and rows_of(db.table("users"), "level") == [("paid",)]
+
+
 def test_raw_csv_files_stream_into_a_loaded_lookup_table(spark, db, tmp_path):
     run_lookup_load(db, write_files(tmp_path / "old", {"z.csv": [CSV_HEADER, csv_line(), csv_line(userId=8)]}))
     inbox = write_files(tmp_path / "new", {f"{name}.csv": [CSV_HEADER, csv_line(lastName=name)] for name in "bdca"})
