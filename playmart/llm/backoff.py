@@ -15,6 +15,7 @@ from playmart.llm.words import Texts, window_hashes
 
 # What a document costs its block besides its text.
 _BYTES_PER_ROW = 32
+_SCORES = "doc_id long, n_words long, n_backoffs long, log10_score double"
 
 
 def backoff_scores(
@@ -44,7 +45,8 @@ def backoff_scores(
     if corpus is not None:
         rows = rows.unionByName(_with_roles(corpus, counted=True, scored=False))
     size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_PER_ROW)).first()[0] or 0
-    layout = Layout.covering(max(size // block_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism), max_fan_out)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    layout = Layout.covering(max(size // block_bytes + 1, cores), max_fan_out)
 
     def ask(block: pa.Table) -> pa.Table:
         ngrams = _BlockNgrams(block, order, layout)
@@ -56,7 +58,7 @@ def backoff_scores(
 
     blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(layout.partitions))).groupBy("block")
     replies = answer(blocks.applyInArrow(ask, REQUESTS), layout).groupBy("asker")
-    scored = blocks.cogroup(replies).applyInArrow(score, "doc_id long, n_words long, n_backoffs long, log10_score double")
+    scored = blocks.cogroup(replies).applyInArrow(score, _SCORES)
     return scored.withColumn("perplexity", F.pow(10, F.try_divide(-F.col("log10_score"), "n_words")))
 
 

@@ -21,6 +21,8 @@ from playmart.storage.scratch import materialize
 # Takes the row numbers of both ends of some pairs, and gives the numbers of the pairs that are linked.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
+_LINKS = "node long, component long"
+
 
 def components_within(
     members: DataFrame, items: DataFrame, test_for: Callable[[pa.Table], PairTest], slice_weight: int
@@ -37,11 +39,12 @@ def components_within(
     def links(tiles: DataFrame) -> DataFrame:
         rows = lookup_join(tiles.select("tile", "settled", "label", "weight", "node"), items, ["node"])
         in_order = rows.repartition("tile").sortWithinPartitions("tile", "settled", "label")
-        return in_order.mapInArrow(lambda batches: _link_tiles(batches, test_for, slice_weight), "node long, component long")
+        return in_order.mapInArrow(lambda batches: _link_tiles(batches, test_for, slice_weight), _LINKS)
 
     cuts = shared.withColumn("cut", F.explode(F.sequence(F.lit(1), F.least("slices", F.lit(2)))))
     tile = F.xxhash64("group", "cut", F.pmod(F.xxhash64("node", "group", "cut"), "slices"))
-    found = connected_components(links(cuts.withColumns({"tile": tile, "settled": F.lit(False), "label": F.col("node")})))
+    slices = cuts.withColumns({"tile": tile, "settled": F.lit(False), "label": F.col("node")})
+    found = connected_components(links(slices))
 
     crowded = shared.where(F.col("slices") > 1)
     if crowded.isEmpty():

@@ -60,7 +60,8 @@ def _verdicts(docs: DataFrame, similarity: Similarity, slice_size: int) -> DataF
     by_set = sets.select("digest", rank.alias("keeper")).unionByName(keepers.select("digest", "keeper"))
     judged = lookup_join(sketches, by_set.groupBy("digest").agg(F.min("keeper").alias("keeper")), ["digest"], "left")
     keeper = F.coalesce("keeper", rank)
-    return judged.select(*IDENTITY, "n_shingles", keeper["doc_id"].alias("component_id"), (keeper == rank).alias("kept"))
+    verdict = (keeper["doc_id"].alias("component_id"), (keeper == rank).alias("kept"))
+    return judged.select(*IDENTITY, "n_shingles", *verdict)
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:

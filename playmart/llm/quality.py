@@ -43,7 +43,8 @@ def judge_quality(docs: DataFrame, groups: Sequence[str] = ("lang", "source"), t
     """
     texts = docs.select("doc_id", row_key(docs), *groups, "text")
     counted = materialize(describe_texts(texts, text_statistics, ", ".join(f"{name} long" for name in STATISTICS)))
-    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
+    words = F.col("n_words")
+    failed = (words < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * words)
     coordinates = {name: F.when(~failed, F.expr(formula)) for name, (formula, _) in _COORDINATES.items()}
     points = counted.withColumns({"base_failed": failed, **coordinates})
 

@@ -21,7 +21,7 @@ from playmart.llm.token_counts import count_tokens, read_vocabulary
 from playmart.llm.toxicity import DEFAULT_THRESHOLD, judge_toxicity
 from playmart.llm.url_filter import ALLOW, BLOCK, ListRule, judge_urls
 from playmart.llm.words import WORD_PATTERN
-from playmart.storage.folders import child
+from playmart.storage.folders import child, file_size, is_file
 
 SHARDS = 24
 SEQUENCE_TOKENS = 2048
@@ -34,6 +34,7 @@ URL_RULES = (
     ListRule(BLOCK, "net", "/fr/"),
 )
 
+_SMALL_FILE_BYTES = 128 << 20
 _WORDS_SQL = f"regexp_extract_all(coalesce(text, ''), '{WORD_PATTERN}')"
 
 
@@ -42,6 +43,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(child(data_dir, f"{name}.parquet"))
 
 
+def spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, dealt out to all cores if they are one small file that a single task would read."""
+    path = child(data_dir, "documents.parquet")
+    docs = spark.read.parquet(path)
+    is_small = is_file(spark, path) and file_size(spark, path) < _SMALL_FILE_BYTES
+    return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id") if is_small else docs
+
+
 def tokenizer_file(name: str) -> str:
     """The path of a file in the tokenizer folder."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -57,10 +66,10 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(~is_held_out(F.col("doc_id")))
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Where each piece of ``docs`` goes in the training sequences, with a checksum in place of its ids."""
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The token ids of ``docs`` in pieces that fit a training sequence, each with its ``ids_crc32``."""
     pieces = cut_pieces(docs, tokenizer_file("byte_bpe_50k.json"), SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +90,7 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, and whether it passes the base rules and resembles its language and source."""
-    judged = judge_quality(read_table(spark, data_dir, "documents"))
+    judged = judge_quality(spread_documents(spark, data_dir))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
 
@@ -142,8 +151,8 @@ FROM documents LEFT JOIN scored USING (doc_id) GROUP BY doc_id
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sequence and offset of every piece of every document."""
-    return packing_plan(read_table(spark, data_dir, "documents"))
+    """The sequence and offset of every piece of every document, with a checksum in place of its ids."""
+    return pack_pieces(checksummed_pieces(spread_documents(spark, data_dir)).drop("ids"), SEQUENCE_TOKENS)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +163,7 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's length under a unigram tokenizer with 32,000 pieces."""
     vocabulary = read_vocabulary(tokenizer_file("piece_bpe_32k.model"), scores_from_ranks=True)
-    return count_tokens(read_table(spark, data_dir, "documents"), vocabulary)
+    return count_tokens(spread_documents(spark, data_dir), vocabulary)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,7 @@ def calibrate_thresholds(scores: DataFrame, labels: DataFrame) -> DataFrame:
     levels = texts.groupBy("lang", F.floor(F.col("score") * _THRESHOLD_STEPS).alias("level"))
     # Raising the threshold past a level misses its toxic texts and stops rejecting its clean ones.
     changes = levels.agg(F.sum(2 * F.col("toxic") - 1).alias("change"))
-    grid = changes.select("lang").distinct().select("lang", F.explode(F.lit(list(range(_THRESHOLD_STEPS)))).alias("level"))
+    grid = changes.select("lang").distinct().withColumn("level", F.explode(F.lit(list(range(_THRESHOLD_STEPS)))))
     below = Window.partitionBy("lang").orderBy("level").rangeBetween(Window.unboundedPreceding, -1)
     threshold = F.col("level") / _THRESHOLD_STEPS
     cost = F.coalesce(F.sum("change").over(below), F.lit(0)) + _RELUCTANCE * F.abs(threshold - DEFAULT_THRESHOLD)

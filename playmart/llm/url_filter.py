@@ -26,7 +26,7 @@ class ListRule(NamedTuple):
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[ListRule], labels: DataFrame | None = None, **mining) -> DataFrame:
-    """For each row of ``pages``: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``mined_rule``, ``confidence``.
+    """Each page's ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``mined_rule``, ``confidence``.
 
     The longest fitting rule of the list decides, and of equally long ones a block. A URL that none fits is
     blocked if it has all tokens of a mined rule. Those are mined (see :func:`mine_rules` for the options)
@@ -120,9 +120,7 @@ def _transactions(labelled: DataFrame, baskets: DataFrame, frequent: DataFrame,
 
 def _parsed(rows: DataFrame, carried: str) -> DataFrame:
     """The ``host`` and ``path`` of each ``url``, and their runs of letters as ``tokens``, marked with their origin."""
-    host, path = (
-        F.coalesce(F.regexp_extract("url", r"://([^/?#]*)([^?#]*)", group), F.lit("")) for group in (1, 2)
-    )
+    host, path = (F.coalesce(F.regexp_extract("url", r"://([^/?#]*)([^?#]*)", group), F.lit("")) for group in (1, 2))
     lowered = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
 
     def words(part: str) -> Column:
