@@ -6,15 +6,18 @@ whatever those are called. Every stage reads whole texts, accepts nulls in any c
 rows for no rows.
 """
 
+from argparse import ArgumentParser
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.llm.mixing import mix_sources
 from playmart.llm.near_duplicates import drop_near_duplicates
+from playmart.llm.packing import assemble_sequences, pack_pieces
 from playmart.llm.quality import drop_low_quality
-from playmart.llm.queries import MIX, packing_plan, read_table, training_labels
+from playmart.llm.queries import MIX, SEQUENCE_TOKENS, checksummed_pieces, read_table, training_labels
 from playmart.llm.toxicity import drop_toxic, train_classifier
+from playmart.session import build_session
 from playmart.storage.scratch import materialize_result
 
 
@@ -53,8 +56,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, repeats included, in sequences. A null text is packed as an empty one."""
-    return packing_plan(docs)
+    """Each piece of every row, repeats included, with its ids and its place in a sequence. A null text is empty."""
+    packed = pack_pieces(checksummed_pieces(docs), SEQUENCE_TOKENS)
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [
@@ -72,3 +76,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a dataset folder and write one row of token ids per training sequence."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    given = parser.parse_args()
+    assemble_sequences(run(build_session(), given.data_dir)).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
