@@ -1,27 +1,24 @@
 """A small convolutional text classifier (Kim, "Convolutional neural networks for sentence classification", 2014).
 
-A word's vector is the sum of the embeddings that two hashes address: that of the word, and that of
-its first bytes, which inflected forms share. Filters of several widths slide over these vectors,
+A word's hash addresses its embedding. Filters of several widths slide over the embeddings of a text,
 each keeps its greatest response, and a logistic unit weighs the responses.
 """
 
 import string
 from collections.abc import Sequence
-from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from playmart.llm.arrays import bounds_of, mix, owners_of
+from playmart.llm.arrays import bounds_of, owners_of
 from playmart.llm.words import Texts
 
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
 DIMENSIONS = 12
 
-_STEM_BYTES = 4
 _PADDING = max(WIDTHS) - 1
 _NORMALISED = bytes.maketrans(
     (string.ascii_uppercase + string.punctuation).encode(),
@@ -36,11 +33,10 @@ _WORD_DROPOUT = 0.3
 
 
 def hashed_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The two hashes of every word of some texts, a row per word, and the bounds of each text's rows."""
+    """The hash of every word of some texts, ASCII case and punctuation aside, and the bounds of each text."""
     texts = Texts(column, _NORMALISED)
     words = texts.split()
-    stems = replace(words, ends=np.minimum(words.ends, words.starts + _STEM_BYTES))
-    return np.column_stack([texts.hashes(words), mix(texts.hashes(stems))]), words.bounds
+    return texts.hashes(words), words.bounds
 
 
 class ConvNet:
@@ -62,7 +58,7 @@ class ConvNet:
         self.bias = np.array([-2], np.float32)
         # Gradients reach one window per filter, so on their own they rarely find the few telling
         # words of a long text. One dimension, and one filter that reads it, start from word counts.
-        self.embeddings[:-1, 0], self.embeddings[-1] = evidence, 0
+        self.embeddings[:-1, 0], self.embeddings[-1] = 2 * evidence, 0
         self.filters[0][0, 0], self.weights[0, 0] = 2 * np.eye(DIMENSIONS)[0], 2
 
     def score(self, column: pa.Array) -> np.ndarray:
@@ -74,7 +70,7 @@ class ConvNet:
 
     def rows(self, hashes: np.ndarray) -> np.ndarray:
         """The embedding rows that the hashes address."""
-        return self.hashes.get_indexer(hashes.ravel()).astype(np.int32).reshape(hashes.shape)
+        return self.hashes.get_indexer(hashes).astype(np.int32)
 
     def gradients(self, rows: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         """The gradient of the mean log loss of some texts, for each of :attr:`parameters`."""
@@ -83,7 +79,7 @@ class ConvNet:
         for width, responses in zip(WIDTHS, self._responses(rows)):
             best = np.array([start + responses[:, start:end].argmax(axis=1) for start, end in pairwise(starts)])
             windows.append(rows[best[:, :, None] + np.arange(width)])
-        vectors = [self.embeddings[window].sum(axis=3) for window in windows]
+        vectors = [self.embeddings[window] for window in windows]
         peaks = [np.einsum("tfwd,fwd->tf", *pair) for pair in zip(vectors, self.filters)]
         features = np.maximum(np.stack(peaks, axis=1) + self.offsets, 0)
 
@@ -92,7 +88,7 @@ class ConvNet:
         by_embedding, by_filter = np.zeros_like(self.embeddings), []
         for kind, (window, vector, filters) in enumerate(zip(windows, vectors, self.filters)):
             by_filter.append(np.einsum("tf,tfwd->fwd", by_peak[:, kind], vector))
-            np.add.at(by_embedding, window, np.einsum("tf,fwd->tfwd", by_peak[:, kind], filters)[:, :, :, None])
+            np.add.at(by_embedding, window, np.einsum("tf,fwd->tfwd", by_peak[:, kind], filters))
         by_embedding[-1] = 0
         by_weight = np.einsum("t,tkf->kf", errors, features)
         return [by_embedding, *by_filter, by_peak.sum(axis=0), by_weight, errors.sum(keepdims=True)]
@@ -104,7 +100,7 @@ class ConvNet:
 
     def _responses(self, rows: np.ndarray) -> list[np.ndarray]:
         """For each width, the response of each filter to the window that starts at each word."""
-        vectors = self.embeddings.take(rows[:, 0], axis=0) + self.embeddings.take(rows[:, 1], axis=0)
+        vectors = self.embeddings.take(rows, axis=0)
         count = len(rows) - _PADDING
         return [
             sum(filters[:, step] @ vectors[step : step + count].T for step in range(filters.shape[1]))
@@ -153,7 +149,7 @@ def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarr
 def _padded(rows: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rows with zero vectors around each text, so that no window spans two texts and every text has one."""
     starts = bounds + _PADDING * np.arange(len(bounds))
-    padded = np.full((starts[-1] + _PADDING, 2), -1, np.int32)
+    padded = np.full(starts[-1] + _PADDING, -1, np.int32)
     padded[np.arange(len(rows)) + _PADDING * (owners_of(bounds) + 1)] = rows
     return padded, starts
 
