@@ -27,6 +27,7 @@ _NORMALISED = bytes.maketrans(
 
 # A hash gets an embedding if this many training texts have it. Rarer ones could only be memorised.
 _LEAST_TEXTS = 3
+_SURE_ODDS = 10_000_000
 _BATCH_TEXTS = 32
 _LEARNING_RATE = 0.1
 _WORD_DROPOUT = 0.3
@@ -108,7 +109,8 @@ class ConvNet:
         ]
 
     def _probabilities(self, features: np.ndarray) -> np.ndarray:
-        return _logistic(np.einsum("tkf,kf->t", features.astype(np.float64), self.weights) + self.bias)
+        logits = np.einsum("tkf,kf->t", features.astype(np.float64), self.weights) + self.bias
+        return np.exp(-np.logaddexp(0, -logits))
 
 
 def train(texts: Sequence[np.ndarray], labels: np.ndarray, epochs: int = 8, seed: int = 0) -> ConvNet:
@@ -131,19 +133,21 @@ def train(texts: Sequence[np.ndarray], labels: np.ndarray, epochs: int = 8, seed
 
 
 def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes that get an embedding, each with the probability that it marks label 1.
+    """The hashes that get an embedding, each with how surely, from 0 to 1, it marks label 1.
 
-    One hash in a thousand is taken to be a marker, which has 95% of its texts in that class.
+    A marker is taken to have 95% of its texts in that class. Among many words a few look like one by
+    chance, so only overwhelming odds count in full, and modest ones hardly at all.
     """
     present = ([np.empty(0, np.uint64)], [np.empty(0, np.uint64)])
     for hashes, label in zip(texts, labels):
-        present[label].append(pd.unique(hashes.ravel()))
+        present[label].append(pd.unique(hashes))
     positive = np.sort(np.concatenate(present[1]))
     hashes, counts = np.unique(np.concatenate([positive, *present[0]]), return_counts=True)
     usual = (len(positive) + 1) / (counts.sum() + 2)
     hashes, counts = hashes[counts >= _LEAST_TEXTS], counts[counts >= _LEAST_TEXTS]
     hits = np.searchsorted(positive, hashes, "right") - np.searchsorted(positive, hashes, "left")
-    return hashes, _logistic(hits * np.log(0.95 / usual) + (counts - hits) * np.log(0.05 / (1 - usual)) - np.log(1000))
+    log_odds = hits * np.log(0.95 / usual) + (counts - hits) * np.log(0.05 / (1 - usual))
+    return hashes, np.clip(log_odds / np.log(_SURE_ODDS), 0, 1) ** 3
 
 
 def _padded(rows: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -152,7 +156,3 @@ def _padded(rows: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     padded = np.full(starts[-1] + _PADDING, -1, np.int32)
     padded[np.arange(len(rows)) + _PADDING * (owners_of(bounds) + 1)] = rows
     return padded, starts
-
-
-def _logistic(logits: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -logits))

@@ -85,15 +85,18 @@ class ShingleSets:
         halves = [sums(values, self._bounds, np.uint64) for values in (self._shingles, mix(self._shingles))]
         return np.column_stack(halves)
 
-    def signatures(self, hashes: int) -> np.ndarray:
-        """For each text and each of so many orders of all shingles, one byte that names the text's first shingle."""
+    def minima(self, hashes: int) -> np.ndarray:
+        """For each text and each of so many hash functions, the least hash of its shingles; 0 without any."""
         filled = self.sizes > 0
         values, starts = (self._shingles >> 32).astype(np.uint32) | 1, self._bounds[:-1][filled]
         multipliers = mix(np.arange(1, hashes + 1, dtype=np.uint64) * GOLDEN).astype(np.uint32) | 1
-        least = np.array([np.minimum.reduceat(values * multiplier, starts) for multiplier in multipliers], np.uint64)
-        signatures = np.zeros((len(filled), hashes), np.uint8)
-        signatures[filled] = mix(least.T) >> 56
-        return signatures
+        least = np.zeros((len(filled), hashes), np.uint64)
+        least[filled] = np.transpose([np.minimum.reduceat(values * multiplier, starts) for multiplier in multipliers])
+        return least
+
+    def signatures(self, hashes: int) -> np.ndarray:
+        """The :meth:`minima`, each hashed down to a byte."""
+        return (mix(self.minima(hashes)) >> 56).astype(np.uint8)
 
     def similar(self, left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
         """Whether each pair of texts shares ``percent`` of its union. Pairs with one ``left`` come together."""

@@ -2,12 +2,16 @@
 
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.llm import convnet
 from playmart.llm.documents import drop_documents, row_key
+from playmart.llm.minhash import ShingleSets, Similarity
 from playmart.llm.tasks import describe_texts
+from playmart.operators.duplicates import first_per_key
 from playmart.operators.joins import lookup_join, measured
 from playmart.storage.scratch import materialize
 
@@ -19,20 +23,27 @@ _THRESHOLD_STEPS = 100
 # Moving a threshold across its whole range has to save this many errors.
 _RELUCTANCE = 10
 
+_MINIMA = ("minimum_1", "minimum_2", "minimum_3", "minimum_4")
+
 
 def train_classifier(
     docs: DataFrame, labels: DataFrame, max_texts: int = 5_000, max_bytes: int = 6_000_000, seed: int = 0
 ) -> convnet.ConvNet:
     """Fit a classifier to the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
-    Training runs in this process on a bounded sample: of each class, whole distinct texts in the
-    order of a hash, up to ``max_texts`` texts and ``max_bytes`` bytes. Null labels and null ids teach
-    nothing, and a text that is labelled both ways counts as toxic. Without any label, every text
-    scores about 0.12.
+    Training runs in this process on a bounded sample: of each class, whole texts in the order of a
+    hash, up to ``max_texts`` texts and ``max_bytes`` bytes. Texts of a class that share a MinHash value
+    count once, or a mass of near copies would fill the sample and make all its words look telling.
+    Null labels and null ids teach nothing, and a text that is labelled both ways counts as toxic.
+    Without any label, every text scores about 0.12.
     """
-    texts = docs.select("doc_id", _text_key(), F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes"))
-    usable = _labelled(texts, labels).where(~_calibrates(F.col("text_key")) & (F.col("bytes") <= max_bytes))
-    distinct = materialize(usable.groupBy("text_key", "bytes").agg(F.max("toxic").alias("toxic")))
+    texts = docs.select("doc_id", "text", _text_key(), F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes"))
+    sketches = describe_texts(texts, _minima, ", ".join(f"{name} long" for name in _MINIMA))
+    usable = _labelled(sketches, labels).where(~_calibrates(F.col("text_key")) & (F.col("bytes") <= max_bytes))
+    distinct = usable.groupBy("text_key", "bytes", *_MINIMA).agg(F.max("toxic").alias("toxic"))
+    for name in _MINIMA:
+        distinct = first_per_key(distinct, [name, "toxic"], F.xxhash64("text_key"))
+    distinct = materialize(distinct.drop(*_MINIMA))
 
     chosen = F.lit(False)
     for label in (0, 1):
@@ -96,6 +107,10 @@ def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return lookup_join(rows, known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), ["doc_id"])
 
 
+def _minima(texts: pa.Array) -> dict[str, np.ndarray]:
+    return dict(zip(_MINIMA, ShingleSets(texts, Similarity.shingle_words).minima(len(_MINIMA)).T))
+
+
 def _text_key() -> Column:
     """Copies share this key, and so never fall on both sides of the split into training and calibration."""
     return F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key")
