@@ -2,20 +2,18 @@
 
 import json
 import re
-from collections.abc import Iterator, Sequence
-from itertools import batched, pairwise
+import struct
 
-import numpy as np
 from tokenizers import Tokenizer
 
-from playmart.llm.arrays import bounds_of
 from playmart.llm.tasks import WordMemo
 
-ID_TYPE = np.dtype("<u4")
+ID_BYTES = 4
 
 # The byte-level pre-tokenizer always starts afresh at a space that something other than white space follows.
 _WORD_START = re.compile(r" (?=\S)")
-_WORDS_PER_CALL = 128
+# How it spells a space. ASCII letters stand for themselves.
+_SPACE = "Ġ"
 
 
 class ByteBpe:
@@ -25,32 +23,31 @@ class ByteBpe:
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        # A byte-level token is spelled with one character per byte.
-        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
-        self._token_bytes = np.array([len(token or "") for token in tokens])
-        self._memo = WordMemo(self._encode_words)
-
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
-        """The ids of each text, as little-endian unsigned 32-bit numbers."""
-        split = [_WORD_START.split(text) for text in texts]
-        openings = [self._ids(words.pop(0)).tobytes() for words in split]
-        return [opening + b"".join(rest) for opening, rest in zip(openings, self._memo.look_up(split))]
-
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        """The ids of each word after a space. One call encodes many words, and their lengths tell the ids apart."""
-        for some in batched(words, _WORDS_PER_CALL):
-            ids = self._ids(" " + " ".join(some))
-            word_bounds = bounds_of([len(word.encode()) + 1 for word in some])
-            cuts = np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds) * ID_TYPE.itemsize
-            packed = ids.tobytes()
-            yield from (packed[start:end] for start, end in pairwise(cuts.tolist()))
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
+        tokenizer = Tokenizer.from_str(definition)
+        self._pre_tokenize, self._tokenize = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+        self._after_space = WordMemo(self._encode_after_space).__getitem__
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text, as little-endian unsigned 32-bit numbers."""
+        opening, *words = text.split(" ")
+        encoded = list(map(self._after_space, words))
+        if not all(encoded):
+            opening, *words = _WORD_START.split(text)
+            encoded = map(self._after_space, words)
+        return self._encode(opening) + b"".join(encoded)
+
+    def _encode_after_space(self, word: str) -> bytes | None:
+        """The ids of a space and the word, or None if no word starts at that space."""
+        if word.isascii() and word.isalpha():
+            return self._encode_piece(_SPACE + word)
+        return self._encode(" " + word) if _WORD_START.match(" " + word) else None
+
+    def _encode(self, text: str) -> bytes:
+        return b"".join([self._encode_piece(piece) for piece, _ in self._pre_tokenize(text)])
+
+    def _encode_piece(self, piece: str) -> bytes:
+        ids = [token.id for token in self._tokenize(piece)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def check_definition(definition: str) -> None:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.byte_bpe import ID_TYPE, ByteBpe, check_definition
+from playmart.llm.byte_bpe import ID_BYTES, ByteBpe, check_definition
 from playmart.llm.tasks import portions
 from playmart.operators.numbering import with_sequential_id
 from playmart.storage.scratch import materialize
@@ -28,19 +28,19 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_i
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     check_definition(definition)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    ending, width = np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
+    ending = end_id.to_bytes(ID_BYTES, "little")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = None
         for portion in portions(batches):
             tokenizer = tokenizer or ByteBpe(shared.value)
             rows, pieces = [], []
-            for row, encoded in enumerate(tokenizer.encode(portion["text"].fill_null("").to_pylist())):
-                ids = encoded + ending
-                ends = range(len(ids) // width, 0, -capacity)[::-1]
+            for row, text in enumerate(portion["text"].to_pylist()):
+                ids = tokenizer.encode(text or "") + ending
+                ends = range(len(ids) // ID_BYTES, 0, -capacity)[::-1]
                 for piece, (start, end) in enumerate(pairwise([0, *ends])):
                     rows.append(row)
-                    pieces.append((piece, start, end - start, ids[start * width : end * width]))
+                    pieces.append((piece, start, end - start, ids[start * ID_BYTES : end * ID_BYTES]))
             described = pa.RecordBatch.from_pydict(dict(zip(_PIECE.names, zip(*pieces))), _PIECE)
             yield described.add_column(0, "doc_id", portion["doc_id"].take(rows))
 
@@ -66,8 +66,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, lot_size: int = 40_000)
     def pack(lot: pa.Table) -> pa.Table:
         ordered = lot.sort_by([("length", "descending"), ("doc_id", "ascending"), ("content", "ascending")])
         sequences, offsets = sum_of_squares(ordered["length"].to_numpy(), capacity)
-        placed = {"number": ordered["number"], "sequence_id": sequences * lots + lot["lot"][0].as_py(), "offset": offsets}
-        return pa.table(placed)
+        sequence_ids = sequences * lots + lot["lot"][0].as_py()
+        return pa.table({"number": ordered["number"], "sequence_id": sequence_ids, "offset": offsets})
 
     sizes = stored.select("number", "row.doc_id", "row.length", F.xxhash64("row").alias("content"))
     placed = _with_lot(sizes, lots).groupBy("lot").applyInArrow(pack, "number long, sequence_id long, offset long")

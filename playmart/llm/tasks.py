@@ -1,7 +1,7 @@
 """Running a NumPy or tokenizer step over the texts of a table, in portions of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -41,22 +41,20 @@ def portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, end - start)
 
 
-class WordMemo[T]:
-    """Remembers what a costly function gave for each word, since most words of a text have come before.
+class WordMemo(dict):
+    """What a costly function gives for each word, computed when first asked for, since most words come again.
 
-    ``compute`` takes a list of words. Beyond ``capacity`` characters the memo starts afresh.
+    Beyond ``capacity`` characters the memo starts afresh.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable[T]], capacity: int = 8_000_000):
-        self._compute, self._capacity = compute, capacity
-        self._known: dict[str, T] = {}
-        self._characters = 0
+    def __init__(self, compute: Callable[[str], object], capacity: int = 8_000_000):
+        super().__init__()
+        self._compute, self._capacity, self._characters = compute, capacity, 0
 
-    def look_up(self, texts: Sequence[Sequence[str]]) -> list[list[T]]:
-        """The value of each word of each text."""
+    def __missing__(self, word: str) -> object:
         if self._characters > self._capacity:
-            self._known, self._characters = {}, 0
-        new = list(set(chain.from_iterable(texts)).difference(self._known))
-        self._known.update(zip(new, self._compute(new), strict=True))
-        self._characters += sum(map(len, new))
-        return [list(map(self._known.__getitem__, words)) for words in texts]
+            self.clear()
+            self._characters = 0
+        self._characters += len(word)
+        value = self[word] = self._compute(word)
+        return value

@@ -91,16 +91,13 @@ class ViterbiCounter:
         self._byte_fallback = vocabulary.byte_fallback
         by_word = " " in scores and not any(" " in piece.lstrip(" ") for piece in scores)
         self._split = re.compile(r" (?<=[^ ] )").split if by_word else lambda text: [text]
-        self._memo = WordMemo(self._count_words)
+        self._after_space = WordMemo(lambda word: self._best_count(" " + word)).__getitem__
 
     def count(self, texts: Sequence[str | None]) -> list[int]:
         """The number of tokens of each text."""
-        words = [self._split(text.replace(SPACE_MARK, " ")) if text else [] for text in texts]
-        return list(map(sum, self._memo.look_up(words)))
-
-    def _count_words(self, words: list[str]) -> list[int]:
-        self._admit(set(" ".join(["", *words])) - self._alphabet)
-        return [self._best_count(" " + word) for word in words]
+        spaced = [(text or "").replace(SPACE_MARK, " ") for text in texts]
+        self._admit({" "}.union(*spaced) - self._alphabet)
+        return [sum(map(self._after_space, self._split(text))) if text else 0 for text in spaced]
 
     def _admit(self, unknown: set[str]) -> None:
         """Make unknown characters pieces too, so that one ends everywhere. Zero tokens marks those that fuse."""
