@@ -1,59 +1,54 @@
-"""Token ids by a byte-level BPE tokenizer of the ``tokenizers`` library, which sees each distinct word only once."""
+"""The ids of a byte-level BPE tokenizer of the ``tokenizers`` library, computed by the much faster ``tiktoken``.
+
+That merges the neighbours whose joined bytes have the lowest id, where the tokenizer goes by a list
+of pairs. The two agree on every text if the list is in id order and each token encodes to itself.
+"""
 
 import json
 import re
-import struct
+from collections.abc import Mapping
 
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from playmart.llm.tasks import WordMemo
-
 ID_BYTES = 4
 
-# The byte-level pre-tokenizer always starts afresh at a space that something other than white space follows.
-_WORD_START = re.compile(r" (?=\S)")
-# How it spells a space. ASCII letters stand for themselves.
-_SPACE = "Ġ"
+# The byte-level pre-tokenizer's pattern, without the look-ahead that would take a backtracking engine.
+_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+# What that look-ahead does: cut before the last of several white-space characters if anything follows.
+# Unlike Python, Unicode does not count the four separator controls as white space.
+_WHITE = r"[^\S\x1c-\x1f]"
+_LEADING_WHITE = re.compile(rf"({_WHITE}{_WHITE}*(?:\Z|(?={_WHITE})))")
 
+# Visible bytes are spelled as themselves, and the others as the characters from U+0100 on.
+_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_HIDDEN = dict(enumerate((value for value in range(256) if value not in _VISIBLE), start=0x100))
 
-class ByteBpe:
-    """Encodes texts exactly as the tokenizer with this JSON definition does, without special tokens.
 
-    The spelling of a special token inside a text is ordinary text.
-    """
+def read_ranks(tokenizer_file: str) -> dict[bytes, int]:
+    """The id of each ordinary token's bytes. Raises unless :class:`ByteBpe` is sure to encode as the tokenizer does."""
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    settings = json.loads(tokenizer.to_str())
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    plain = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
+    if settings["normalizer"] or not plain or not all(token["special"] for token in settings["added_tokens"]):
+        raise ValueError("the tokenizer has to be byte-level, without a normalizer, a prefix space or added words")
+
+    merged = [model["vocab"]["".join(pair)] for pair in model["merges"]]
+    special = {token["content"] for token in settings["added_tokens"]}
+    ids = {token: number for token, number in model["vocab"].items() if token not in special}
+    if merged != sorted(merged) or any(len(tokenizer.model.tokenize(token)) > 1 for token in ids):
+        raise ValueError("the tokenizer's merges have to be in id order and lead to every token")
+    return {token.translate(_HIDDEN).encode("latin-1"): number for token, number in ids.items()}
+
+
+class ByteBpe:
+    """Encodes texts without special tokens. The spelling of one inside a text is ordinary text."""
 
-    def __init__(self, definition: str):
-        tokenizer = Tokenizer.from_str(definition)
-        self._pre_tokenize, self._tokenize = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
-        self._after_space = WordMemo(self._encode_after_space).__getitem__
+    def __init__(self, ranks: Mapping[bytes, int]):
+        self._encoding = Encoding("byte-level", pat_str=_PIECE, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as little-endian unsigned 32-bit numbers."""
-        opening, *words = text.split(" ")
-        encoded = list(map(self._after_space, words))
-        if not all(encoded):
-            opening, *words = _WORD_START.split(text)
-            encoded = map(self._after_space, words)
-        return self._encode(opening) + b"".join(encoded)
-
-    def _encode_after_space(self, word: str) -> bytes | None:
-        """The ids of a space and the word, or None if no word starts at that space."""
-        if word.isascii() and word.isalpha():
-            return self._encode_piece(_SPACE + word)
-        return self._encode(" " + word) if _WORD_START.match(" " + word) else None
-
-    def _encode(self, text: str) -> bytes:
-        return b"".join([self._encode_piece(piece) for piece, _ in self._pre_tokenize(text)])
-
-    def _encode_piece(self, piece: str) -> bytes:
-        ids = [token.id for token in self._tokenize(piece)]
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-
-def check_definition(definition: str) -> None:
-    """Raise unless the tokenizer splits its input in the way that :class:`ByteBpe` relies on."""
-    settings = json.loads(definition)
-    splitter = settings.get("pre_tokenizer") or {}
-    plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    if settings.get("normalizer") or not plain:
-        raise ValueError("the tokenizer has to be byte-level, without a normalizer or a prefix space")
+        parts = (self._encoding.encode_to_numpy(part, disallowed_special=()) for part in _LEADING_WHITE.split(text))
+        return b"".join(ids.astype("<u4", copy=False).tobytes() for ids in parts)

@@ -2,14 +2,13 @@
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.byte_bpe import ID_BYTES, ByteBpe, check_definition
+from playmart.llm.byte_bpe import ID_BYTES, ByteBpe, read_ranks
 from playmart.llm.tasks import portions
 from playmart.operators.numbering import with_sequential_id
 from playmart.storage.scratch import materialize
@@ -25,9 +24,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_i
     Each of repeated rows gives its own pieces, ids may be null, other columns are ignored, and no rows
     give no rows.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    check_definition(definition)
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = docs.sparkSession.sparkContext.broadcast(read_ranks(tokenizer_file))
     ending = end_id.to_bytes(ID_BYTES, "little")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -39,22 +39,3 @@ def portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = np.flatnonzero(run_starts(ends // PORTION_BYTES))
         for start, end in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, end - start)
-
-
-class WordMemo(dict):
-    """What a costly function gives for each word, computed when first asked for, since most words come again.
-
-    Beyond ``capacity`` characters the memo starts afresh.
-    """
-
-    def __init__(self, compute: Callable[[str], object], capacity: int = 8_000_000):
-        super().__init__()
-        self._compute, self._capacity, self._characters = compute, capacity, 0
-
-    def __missing__(self, word: str) -> object:
-        if self._characters > self._capacity:
-            self.clear()
-            self._characters = 0
-        self._characters += len(word)
-        value = self[word] = self._compute(word)
-        return value

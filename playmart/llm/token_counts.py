@@ -6,7 +6,7 @@ way back. The counts equal those of the ``tokenizers`` library's unigram model o
 """
 
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from math import inf
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from playmart.llm.tasks import WordMemo, portions
+from playmart.llm.tasks import portions
 
 SPACE_MARK = "▁"
 
@@ -120,3 +120,22 @@ class ViterbiCounter:
                 counts[last] = counts[before] + (tokens or not fusing[before])
                 fusing[last] = not tokens
         return counts[-2]
+
+
+class WordMemo(dict):
+    """What a costly function gives for each word, computed when first asked for, since most words come again.
+
+    Beyond ``capacity`` characters the memo starts afresh.
+    """
+
+    def __init__(self, compute: Callable[[str], object], capacity: int = 8_000_000):
+        super().__init__()
+        self._compute, self._capacity, self._characters = compute, capacity, 0
+
+    def __missing__(self, word: str) -> object:
+        if self._characters > self._capacity:
+            self.clear()
+            self._characters = 0
+        self._characters += len(word)
+        value = self[word] = self._compute(word)
+        return value

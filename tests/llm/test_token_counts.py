@@ -5,7 +5,7 @@ import pytest
 from tokenizers import Tokenizer, models
 
 from playmart.llm.queries import tokenizer_file, unigram_token_counts
-from playmart.llm.token_counts import SPACE_MARK, ViterbiCounter, Vocabulary, count_tokens, read_vocabulary
+from playmart.llm.token_counts import SPACE_MARK, ViterbiCounter, Vocabulary, WordMemo, count_tokens, read_vocabulary
 from tests.helpers import bag, sql_rows
 from tests.llm.corpus import ODD_ROWS
 
@@ -39,6 +39,13 @@ def test_counts_equal_the_tokenizers_where_scores_often_tie(letters, byte_fallba
         assert ViterbiCounter(vocabulary).count(texts) == tokenizer_counts(vocabulary, texts)
 
 
+def test_a_full_memo_starts_afresh():
+    asked = []
+    memo = WordMemo(lambda word: asked.append(word) or len(word), capacity=4)
+    assert [memo[word] for word in ("ab", "ab", "cde", "f", "ab")] == [2, 2, 3, 1, 2]
+    assert asked == ["ab", "cde", "f", "ab"]
+
+
 def test_odd_rows(odd_docs, vocabulary):
     assert bag(count_tokens(odd_docs, vocabulary)) == expected_rows(vocabulary, ODD_ROWS)
 
