@@ -8,7 +8,7 @@ makes a new folder, and thereby starts without any.
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join
@@ -42,7 +42,6 @@ def applied(stored: DataFrame, upserts: Sequence[str]) -> DataFrame:
     incoming = contenders = spark.read.schema(stored.schema).parquet(*upserts)
     if newest_by:
         contenders = incoming.unionByName(lookup_join(stored, incoming, key, "semi", nulls_match=True))
-    ranked = contenders.withColumn("_rank", F.struct(*newest_by, "_upsert"))
-    best = ranked.groupBy(*key).agg(F.max("_rank").alias("_rank"))
-    winners = lookup_join(ranked, best, [*key, "_rank"], nulls_match=True).drop("_rank")
+    newest_first = Window.partitionBy(*key).orderBy(*map(F.desc, [*newest_by, "_upsert"]))
+    winners = contenders.withColumn("_rank", F.rank().over(newest_first)).where(F.col("_rank") == 1).drop("_rank")
     return lookup_join(stored, incoming, key, "anti", nulls_match=True).unionByName(winners).drop("_upsert")
