@@ -1,24 +1,27 @@
 """A small convolutional text classifier (Kim, "Convolutional neural networks for sentence classification", 2014).
 
-A word's hash addresses its embedding. Filters of several widths slide over the embeddings of a text,
-each keeps its greatest response, and a logistic unit weighs the responses.
+A word's vector is the sum of the embeddings that two hashes address: that of the word, and that of
+its first bytes, which the inflected forms of a longer word share. Filters of several widths slide over
+these vectors, each keeps its greatest response, and a logistic unit weighs the responses.
 """
 
 import string
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from playmart.llm.arrays import bounds_of, owners_of
+from playmart.llm.arrays import bounds_of, mix, owners_of
 from playmart.llm.words import Texts
 
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
 DIMENSIONS = 12
 
+_STEM_BYTES = 5
 _PADDING = max(WIDTHS) - 1
 _NORMALISED = bytes.maketrans(
     (string.ascii_uppercase + string.punctuation).encode(),
@@ -34,10 +37,12 @@ _WORD_DROPOUT = 0.3
 
 
 def hashed_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word of some texts, ASCII case and punctuation aside, and the bounds of each text."""
+    """A row of two hashes for every word of some texts, ASCII case and punctuation aside, and each text's bounds."""
     texts = Texts(column, _NORMALISED)
     words = texts.split()
-    return texts.hashes(words), words.bounds
+    stems = replace(words, ends=np.minimum(words.ends, words.starts + _STEM_BYTES))
+    # A short word is no stem of the longer ones that happen to begin with it.
+    return np.column_stack([texts.hashes(words), mix(texts.hashes(stems) + (stems.ends < words.ends))]), words.bounds
 
 
 class ConvNet:
@@ -59,7 +64,7 @@ class ConvNet:
         self.bias = np.array([-2], np.float32)
         # Gradients reach one window per filter, so on their own they rarely find the few telling
         # words of a long text. One dimension, and one filter that reads it, start from word counts.
-        self.embeddings[:-1, 0], self.embeddings[-1] = 2 * evidence, 0
+        self.embeddings[:-1, 0], self.embeddings[-1] = evidence, 0
         self.filters[0][0, 0], self.weights[0, 0] = 2 * np.eye(DIMENSIONS)[0], 2
 
     def score(self, column: pa.Array) -> np.ndarray:
@@ -71,7 +76,7 @@ class ConvNet:
 
     def rows(self, hashes: np.ndarray) -> np.ndarray:
         """The embedding rows that the hashes address."""
-        return self.hashes.get_indexer(hashes).astype(np.int32)
+        return self.hashes.get_indexer(hashes.ravel()).astype(np.int32).reshape(hashes.shape)
 
     def gradients(self, rows: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         """The gradient of the mean log loss of some texts, for each of :attr:`parameters`."""
@@ -80,7 +85,7 @@ class ConvNet:
         for width, responses in zip(WIDTHS, self._responses(rows)):
             best = np.array([start + responses[:, start:end].argmax(axis=1) for start, end in pairwise(starts)])
             windows.append(rows[best[:, :, None] + np.arange(width)])
-        vectors = [self.embeddings[window] for window in windows]
+        vectors = [self.embeddings[window].sum(axis=3) for window in windows]
         peaks = [np.einsum("tfwd,fwd->tf", *pair) for pair in zip(vectors, self.filters)]
         features = np.maximum(np.stack(peaks, axis=1) + self.offsets, 0)
 
@@ -89,7 +94,7 @@ class ConvNet:
         by_embedding, by_filter = np.zeros_like(self.embeddings), []
         for kind, (window, vector, filters) in enumerate(zip(windows, vectors, self.filters)):
             by_filter.append(np.einsum("tf,tfwd->fwd", by_peak[:, kind], vector))
-            np.add.at(by_embedding, window, np.einsum("tf,fwd->tfwd", by_peak[:, kind], filters))
+            np.add.at(by_embedding, window, np.einsum("tf,fwd->tfwd", by_peak[:, kind], filters)[:, :, :, None])
         by_embedding[-1] = 0
         by_weight = np.einsum("t,tkf->kf", errors, features)
         return [by_embedding, *by_filter, by_peak.sum(axis=0), by_weight, errors.sum(keepdims=True)]
@@ -101,7 +106,7 @@ class ConvNet:
 
     def _responses(self, rows: np.ndarray) -> list[np.ndarray]:
         """For each width, the response of each filter to the window that starts at each word."""
-        vectors = self.embeddings.take(rows, axis=0)
+        vectors = self.embeddings.take(rows[:, 0], axis=0) + self.embeddings.take(rows[:, 1], axis=0)
         count = len(rows) - _PADDING
         return [
             sum(filters[:, step] @ vectors[step : step + count].T for step in range(filters.shape[1]))
@@ -135,24 +140,23 @@ def train(texts: Sequence[np.ndarray], labels: np.ndarray, epochs: int = 8, seed
 def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hashes that get an embedding, each with how surely, from 0 to 1, it marks label 1.
 
-    A marker is taken to have 95% of its texts in that class. Among many words a few look like one by
-    chance, so only overwhelming odds count in full, and modest ones hardly at all.
+    A marker is taken to have 90% of its uses in that class; repeats within a text count less. Among many
+    words a few look like one by chance, so only overwhelming odds count in full, and modest ones hardly at all.
     """
-    present = ([np.empty(0, np.uint64)], [np.empty(0, np.uint64)])
-    for hashes, label in zip(texts, labels):
-        present[label].append(pd.unique(hashes))
-    positive = np.sort(np.concatenate(present[1]))
-    hashes, counts = np.unique(np.concatenate([positive, *present[0]]), return_counts=True)
-    usual = (len(positive) + 1) / (counts.sum() + 2)
-    hashes, counts = hashes[counts >= _LEAST_TEXTS], counts[counts >= _LEAST_TEXTS]
-    hits = np.searchsorted(positive, hashes, "right") - np.searchsorted(positive, hashes, "left")
-    log_odds = hits * np.log(0.95 / usual) + (counts - hits) * np.log(0.05 / (1 - usual))
-    return hashes, np.clip(log_odds / np.log(_SURE_ODDS), 0, 1) ** 3
+    nothing = np.empty(0, np.uint64)
+    present, repeats = zip(*(np.unique(hashes, return_counts=True) for hashes in [nothing, *texts]))
+    hashes, rows, holders = np.unique(np.concatenate(present), return_inverse=True, return_counts=True)
+    weights, positive = 1 + np.log(np.concatenate(repeats)), np.repeat([0, *labels], list(map(len, present)))
+    hits, misses = np.bincount(rows, weights * positive), np.bincount(rows, weights * (1 - positive))
+    usual = (hits.sum() + 1) / (weights.sum() + 2)
+    log_odds = hits * np.log(0.9 / usual) + misses * np.log(0.1 / (1 - usual))
+    kept = holders >= _LEAST_TEXTS
+    return hashes[kept], np.clip(log_odds[kept] / np.log(_SURE_ODDS), 0, 1) ** 2
 
 
 def _padded(rows: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rows with zero vectors around each text, so that no window spans two texts and every text has one."""
     starts = bounds + _PADDING * np.arange(len(bounds))
-    padded = np.full(starts[-1] + _PADDING, -1, np.int32)
+    padded = np.full((starts[-1] + _PADDING, 2), -1, np.int32)
     padded[np.arange(len(rows)) + _PADDING * (owners_of(bounds) + 1)] = rows
     return padded, starts
