@@ -102,7 +102,7 @@ class ViterbiCounter:
     def _admit(self, unknown: set[str]) -> None:
         """Make unknown characters pieces too, so that one ends everywhere. Zero tokens marks those that fuse."""
         for character in unknown:
-            tokens = len(character.encode()) if self._byte_fallback else 0
+            tokens = len(character.replace(" ", SPACE_MARK).encode()) if self._byte_fallback else 0
             self._automaton.add_word(character, (1, self._unknown_score, tokens))
         if unknown:
             self._alphabet |= unknown
