@@ -7,7 +7,7 @@ these vectors, each keeps its greatest response, and a logistic unit weighs the
 
 import string
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -45,6 +45,7 @@ def hashed_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack([texts.hashes(words), mix(texts.hashes(stems) + (stems.ends < words.ends))]), words.bounds
 
 
+@dataclass(frozen=True, eq=False)
 class ConvNet:
     """The parameters of the classifier.
 
@@ -53,19 +54,12 @@ class ConvNet:
     harmless word would now and then share the row of an insult, and max pooling never forgives that.
     """
 
-    def __init__(self, hashes: np.ndarray, evidence: np.ndarray, random: np.random.Generator):
-        self.hashes = pd.Index(hashes)
-        self.embeddings = random.normal(0, 0.03, (len(hashes) + 1, DIMENSIONS)).astype(np.float32)
-        self.filters = [
-            random.normal(0, 0.3, (FILTERS_PER_WIDTH, width, DIMENSIONS)).astype(np.float32) for width in WIDTHS
-        ]
-        self.offsets = np.zeros((len(WIDTHS), FILTERS_PER_WIDTH), np.float32)
-        self.weights = random.normal(0, 0.3, self.offsets.shape).astype(np.float32)
-        self.bias = np.array([-2], np.float32)
-        # Gradients reach one window per filter, so on their own they rarely find the few telling
-        # words of a long text. One dimension, and one filter that reads it, start from word counts.
-        self.embeddings[:-1, 0], self.embeddings[-1] = evidence, 0
-        self.filters[0][0, 0], self.weights[0, 0] = 2 * np.eye(DIMENSIONS)[0], 2
+    hashes: pd.Index
+    embeddings: np.ndarray
+    filters: list[np.ndarray]
+    offsets: np.ndarray
+    weights: np.ndarray
+    bias: np.ndarray
 
     def score(self, column: pa.Array) -> np.ndarray:
         """The probability of label 1 for each whole text."""
@@ -121,7 +115,7 @@ class ConvNet:
 def train(texts: Sequence[np.ndarray], labels: np.ndarray, epochs: int = 8, seed: int = 0) -> ConvNet:
     """Fit a classifier with Adagrad to texts that are given as their :func:`hashed_words`."""
     random = np.random.default_rng(seed)
-    model = ConvNet(*_evidence(texts, labels), random)
+    model = _untrained(*_evidence(texts, labels), random)
     examples = [model.rows(hashes) for hashes in texts]
     squares = [np.full_like(parameter, 0.01) for parameter in model.parameters]
     for _ in range(epochs):
@@ -137,6 +131,20 @@ def train(texts: Sequence[np.ndarray], labels: np.ndarray, epochs: int = 8, seed
     return model
 
 
+def _untrained(hashes: np.ndarray, evidence: np.ndarray, random: np.random.Generator) -> ConvNet:
+    def noise(spread: float, *shape: int) -> np.ndarray:
+        return random.normal(0, spread, shape).astype(np.float32)
+
+    embeddings = noise(0.03, len(hashes) + 1, DIMENSIONS)
+    filters = [noise(0.3, FILTERS_PER_WIDTH, width, DIMENSIONS) for width in WIDTHS]
+    weights = noise(0.3, len(WIDTHS), FILTERS_PER_WIDTH)
+    # Gradients reach one window per filter, so on their own they rarely find the few telling
+    # words of a long text. One dimension, and one filter that reads it, start from word counts.
+    embeddings[:-1, 0], embeddings[-1] = evidence, 0
+    filters[0][0, 0], weights[0, 0] = 2 * np.eye(DIMENSIONS)[0], 2
+    return ConvNet(pd.Index(hashes), embeddings, filters, np.zeros_like(weights), weights, np.array([-2], np.float32))
+
+
 def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hashes that get an embedding, each with how surely, from 0 to 1, it marks label 1.
 

@@ -1,5 +1,7 @@
 """Toxicity: a convolutional classifier fitted on labelled documents, and a threshold for each language."""
 
+import pickle
+from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -7,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.llm import convnet
+from playmart.llm.convnet import ConvNet, hashed_words, train
 from playmart.llm.documents import drop_documents, row_key
 from playmart.llm.minhash import ShingleSets, Similarity
 from playmart.llm.tasks import describe_texts
@@ -28,14 +30,31 @@ _MINIMA = ("minimum_1", "minimum_2", "minimum_3", "minimum_4")
 
 def train_classifier(
     docs: DataFrame, labels: DataFrame, max_texts: int = 5_000, max_bytes: int = 6_000_000, seed: int = 0
-) -> convnet.ConvNet:
+) -> ConvNet:
     """Fit a classifier to the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
-    Training runs in this process on a bounded sample: of each class, whole texts in the order of a
-    hash, up to ``max_texts`` texts and ``max_bytes`` bytes. Texts of a class that share a MinHash value
-    count once, or a mass of near copies would fill the sample and make all its words look telling.
-    Null labels and null ids teach nothing, and a text that is labelled both ways counts as toxic.
-    Without any label, every text scores about 0.12.
+    One task trains on the :func:`training_sample`, which the two limits bound. Without any label, every
+    text scores about 0.12.
+    """
+
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, marks = [], []
+        for batch in batches:
+            texts += (hashed_words(batch["text"].slice(index, 1))[0] for index in range(len(batch)))
+            marks += batch["toxic"].to_pylist()
+        yield pa.record_batch({"arrays": [pickle.dumps(vars(train(texts, np.array(marks, int), seed=seed)))]})
+
+    sample = training_sample(docs, labels, max_texts, max_bytes).repartition(1).sortWithinPartitions("text_key")
+    fitted = sample.mapInArrow(fit, "arrays binary").collect()
+    return ConvNet(**pickle.loads(fitted[0].arrays)) if fitted else train([], np.empty(0, int), seed=seed)
+
+
+def training_sample(docs: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int) -> DataFrame:
+    """Of each class, whole labelled texts in the order of a hash, up to ``max_texts`` texts and ``max_bytes`` bytes.
+
+    Texts of a class that share a MinHash value count once, or a mass of near copies would fill the
+    sample and make all its words look telling. Null labels and null ids teach nothing, and a text that
+    is labelled both ways counts as toxic.
     """
     texts = docs.select("doc_id", "text", _text_key(), F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes"))
     sketches = describe_texts(texts, _minima, ", ".join(f"{name} long" for name in _MINIMA))
@@ -51,13 +70,10 @@ def train_classifier(
         if fitting := sum(total <= max_bytes for total in accumulate(row.bytes for row in first)):
             chosen |= (F.col("toxic") == label) & (F.col("text_key") <= first[fitting - 1].text_key)
     sample = docs.select(_text_key(), "text").join(F.broadcast(distinct.where(chosen)), "text_key")
-    examples = sample.dropDuplicates(["text_key"]).toArrow().sort_by("text_key")
-
-    words = [convnet.hashed_words(examples["text"].slice(index, 1))[0] for index in range(len(examples))]
-    return convnet.train(words, examples["toxic"].to_numpy(), seed=seed)
+    return sample.dropDuplicates(["text_key"])
 
 
-def score_toxicity(docs: DataFrame, model: convnet.ConvNet) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ConvNet) -> DataFrame:
     """Each row's identity, ``lang``, ``text_key`` and ``score`` from 0 to 1, which depends on its whole text alone."""
     texts = docs.select("doc_id", row_key(docs), "lang", _text_key(), "text")
     return describe_texts(texts, lambda column: {"score": model.score(column)}, "score double")
@@ -83,7 +99,7 @@ def calibrate_thresholds(scores: DataFrame, labels: DataFrame) -> DataFrame:
     return options.groupBy("lang").agg(F.min_by(threshold, F.struct("cost", -threshold)).alias("threshold"))
 
 
-def judge_toxicity(docs: DataFrame, labels: DataFrame, model: convnet.ConvNet | None = None) -> DataFrame:
+def judge_toxicity(docs: DataFrame, labels: DataFrame, model: ConvNet | None = None) -> DataFrame:
     """For each row of ``docs``: its identity, ``lang``, ``score``, language's ``threshold`` and ``rejected``.
 
     Without a ``model``, one is trained on ``docs`` and ``labels``. A score equal to the threshold is
@@ -97,7 +113,7 @@ def judge_toxicity(docs: DataFrame, labels: DataFrame, model: convnet.ConvNet |
     return judged.withColumn("rejected", F.col("score") >= F.col("threshold")).drop("text_key")
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, model: convnet.ConvNet | None = None) -> DataFrame:
+def drop_toxic(docs: DataFrame, labels: DataFrame, model: ConvNet | None = None) -> DataFrame:
     """The rows, with all their columns, that :func:`judge_toxicity` does not reject."""
     return drop_documents(docs, judge_toxicity(docs, labels, model).where("rejected"))
 

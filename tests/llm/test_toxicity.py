@@ -10,7 +10,7 @@ import pytest
 
 from playmart.llm import convnet
 from playmart.llm.queries import toxicity_scores
-from playmart.llm.toxicity import calibrate_thresholds, judge_toxicity, train_classifier
+from playmart.llm.toxicity import calibrate_thresholds, judge_toxicity, train_classifier, training_sample
 from tests.helpers import bag, frame, rows_of, sql_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
@@ -62,11 +62,17 @@ def test_a_score_covers_the_whole_text_and_nothing_of_its_neighbours(spark):
     assert scores == pytest.approx([model.score(pa.array([text or ""]))[0] for text in texts], abs=1e-5)
 
 
-def test_the_training_sample_keeps_to_its_bounds(spark, monkeypatch):
-    monkeypatch.setattr(convnet, "train", lambda texts, marks, seed: Counter(zip(marks.tolist(), map(len, texts))))
+def test_the_training_sample_keeps_to_its_bounds(spark):
     rows = [(n, f"{n:04} " * (20 if n % 2 else 2)) for n in range(400)]
     known = labels(spark, [(n, n % 2) for n in range(400)])
-    assert train_classifier(documents(spark, rows), known, max_texts=30, max_bytes=1000) == {(0, 2): 30, (1, 20): 10}
+    sample = training_sample(documents(spark, rows), known, max_texts=30, max_bytes=1000)
+    assert Counter((row.toxic, len(row.text.split())) for row in sample.collect()) == {(0, 2): 30, (1, 20): 10}
+
+
+def test_near_copies_are_one_example(spark):
+    text = prose(random.Random(3), 500)
+    copies = documents(spark, [(n, f"{text} {n}") for n in range(300)])
+    assert training_sample(copies, labels(spark, [(n, 1) for n in range(300)]), 1000, 10**7).count() == 1
 
 
 def test_each_language_gets_the_threshold_that_its_labels_support(spark):
