@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.patterns import SPECIAL_CHARACTER, is_plain, to_regex
 from playmart.operators.conform import require_all
+from playmart.operators.duplicates import first_per_key
 from playmart.operators.joins import broadcast_bytes, broadcast_limit, lookup_join
 from playmart.storage.scratch import materialize
 
@@ -52,11 +53,14 @@ def pattern_candidates(
 ) -> tuple[DataFrame, DataFrame | None]:
     """The resolved plain rows, and the pairs of a wildcard row and a value that are left to check, if any."""
     is_wild = ~reduce(and_, (is_plain(F.col(name)) for name in columns))
-    runs = F.array_remove(F.split(_framed(list(columns)), SPECIAL_CHARACTER), "").cast("array<binary>")
-    lengths = [F.when(~F.col(name).contains("%"), _spelled_length(F.col(name))) for name in columns]
-    grams = F.flatten(F.transform(runs, lambda run: _grams(run, _gram_width(run), keys)))
+    runs = _literal_runs(list(columns))
+    lengths = (
+        F.when(~F.col(name).contains("%"), _length_clue(F.lit(place), _spelled_length(F.col(name)), keys))
+        for place, name in enumerate(columns, start=1)
+    )
+    grams = F.flatten(F.transform(runs, lambda run: _grams(run, keys)))
     prepared = {
-        "_clues": F.array_distinct(F.concat(grams, _length_clues(lengths, keys))),
+        "_clues": F.array_distinct(F.concat(grams, F.array_compact(F.array(*lengths)))),
         "_widths": F.aggregate(runs, F.lit(0), lambda flags, run: flags.bitwiseOR(_flag(_gram_width(run)))),
         **{f"_regex_{name}": to_regex(F.col(name)) for name in columns},
     }
@@ -77,25 +81,49 @@ def pattern_candidates(
     small = seen.get["bytes"] <= broadcast_limit(patterns.sparkSession)
     from_patterns = F.broadcast if small else lambda rows: rows.hint("merge")
 
+    offers = wild.withColumn("_clue", F.explode("_clues")).drop("_clues")
     distinct = require_all(values, *columns.values(), *keys).select(*columns.values(), *keys).distinct()
-    numbered = materialize(distinct.withColumn("_value", F.monotonically_increasing_id()))
-    listed = _value_clues(numbered, list(columns.values()), keys, widths)
-    offers = wild.select("_pattern", F.explode("_clues").alias("_clue"))
-    counts = listed.join(from_patterns(offers.select("_clue")), "_clue", "semi").groupBy("_clue").count()
-    rarest = F.min_by("_clue", F.struct("count", "_clue")).alias("_clue")
-    anchors = lookup_join(offers, from_patterns(counts), ["_clue"], "left").groupBy("_pattern").agg(rarest)
+    holders = materialize(_with_offered_clues(distinct, keys, widths, offers.select("_clue"), small))
+    listed = holders.select(*columns.values(), F.explode("_clues").alias("_clue"))
+
+    counts = listed.groupBy("_clue").agg(F.count("*").alias("_count"))
+    counted = lookup_join(offers, from_patterns(counts), ["_clue"], "left")
+    anchored = first_per_key(counted, ["_pattern"], F.struct("_count", "_clue"))
+    return plain, listed.join(from_patterns(anchored), "_clue")
+
+
+def _with_offered_clues(
+    values: DataFrame, keys: Sequence[str], widths: Sequence[int], offered: DataFrame, broadcast: bool
+) -> DataFrame:
+    """The values that have any ``offered`` clue, with those ``_clues``.
 
-    pairs = listed.join(from_patterns(anchors), "_clue").select("_pattern", "_value")
-    return plain, pairs.join(numbered.drop(*keys), "_value").join(from_patterns(wild.drop("_clues")), "_pattern")
+    A value has several clues per byte. If they have to be shuffled, a number stands in for its text.
+    """
+    columns = [name for name in values.columns if name not in keys]
+    found = F.collect_set("_clue").alias("_clues")
+    if broadcast:
+        hits = _all_clues(values, columns, keys, widths).join(F.broadcast(offered), "_clue", "semi")
+        return hits.groupBy(*values.columns).agg(found)
+    numbered = materialize(values.withColumn("_value", F.monotonically_increasing_id()))
+    hits = lookup_join(_all_clues(numbered, columns, keys, widths), offered.distinct(), ["_clue"])
+    return numbered.join(hits.groupBy("_value").agg(found), "_value")
+
+
+def _all_clues(values: DataFrame, columns: Sequence[str], keys: Sequence[str], widths: Sequence[int]) -> DataFrame:
+    """A row for each ``_clue`` of each value. The width 0 stands for the lengths of its columns."""
+    width, start = F.col("_width"), F.col("_start")
+    sized = values.select("*", _framed(columns).cast("binary").alias("_text"))
+    sized = sized.withColumn("_width", F.explode(F.lit([0, *widths])))
+    last = F.when(width == 0, len(columns)).otherwise(F.length("_text") - width + 1)
+    placed = sized.where(last >= 1).withColumn("_start", F.explode(F.sequence(F.lit(1), last)))
+    length = _length_clue(start, F.length(F.elt(start, *columns)), keys)
+    return placed.withColumn("_clue", F.when(width == 0, length).otherwise(_gram(F.col("_text"), start, width, keys)))
 
 
-def _value_clues(values: DataFrame, columns: Sequence[str], keys: Sequence[str], widths: Sequence[int]) -> DataFrame:
-    """Each ``_value`` number once with each ``_clue`` that it has. The texts stay behind."""
-    text = F.col("_text")
-    grams = (_grams(text, F.lit(width), keys) for width in widths)
-    clues = F.concat(*grams, _length_clues([F.length(column) for column in columns], keys))
-    framed = values.withColumn("_text", _framed(columns).cast("binary"))
-    return framed.select("_value", F.explode(F.array_distinct(clues)).alias("_clue"))
+def _literal_runs(columns: Sequence[str]) -> Column:
+    """The runs of a row's patterns. A bare edge, which every value has, is offered only for want of another."""
+    runs = F.array_except(F.split(_framed(columns), SPECIAL_CHARACTER), F.lit(["", _EDGE]))
+    return F.when(F.array_size(runs) > 0, runs).otherwise(F.lit([_EDGE])).cast("array<binary>")
 
 
 def _framed(columns: Sequence[str]) -> Column:
@@ -106,9 +134,8 @@ def _spelled_length(pattern: Column) -> Column:
     return F.length(F.regexp_replace(pattern, r"(?s)\\(.?)", "$1"))
 
 
-def _length_clues(lengths: Sequence[Column], keys: Sequence[str]) -> Column:
-    clues = (F.when(size.isNotNull(), F.xxhash64(*keys, F.lit(place), size)) for place, size in enumerate(lengths))
-    return F.array_compact(F.array(*clues))
+def _length_clue(place: Column, length: Column, keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys, place, length)
 
 
 def _gram_width(run: Column) -> Column:
@@ -119,8 +146,10 @@ def _flag(bit: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1), bit)
 
 
-def _grams(data: Column, width: Column, keys: Sequence[str]) -> Column:
-    """A hash of the keys and each ``width`` consecutive bytes of binary ``data``."""
-    last = F.length(data) - width + 1
-    starts = F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array())
-    return F.transform(starts, lambda start: F.xxhash64(*keys, F.substring(data, start, width)))
+def _grams(run: Column, keys: Sequence[str]) -> Column:
+    width = _gram_width(run)
+    return F.transform(F.sequence(F.lit(1), F.length(run) - width + 1), lambda start: _gram(run, start, width, keys))
+
+
+def _gram(data: Column, start: Column, width: Column, keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys, F.substring(data, start, width))
