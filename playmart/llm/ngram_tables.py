@@ -121,8 +121,12 @@ def _replies(requests: pa.Table, totals: np.ndarray) -> pa.Table:
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """Compress 64-bit numbers with all their first bytes together, then all second bytes, and so on."""
-    return pa.compress(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+    """Compress 64-bit numbers with all their first bytes together, then all second bytes, and so on.
+
+    The high bytes get a frame of their own, or the noise in the low ones would spoil their code.
+    """
+    halves = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.reshape(2, -1)
+    return b"".join(pa.compress(half.tobytes(), "zstd", asbytes=True) for half in halves)
 
 
 def _unpacked(rows: pa.Table, column: str) -> list[np.ndarray]:
