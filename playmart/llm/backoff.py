@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm.arrays import occurrences, places_of, sums
 from playmart.llm.ngram_tables import REQUESTS, Layout, answer, count_table, replied_totals
+from playmart.llm.tasks import describe_texts
 from playmart.llm.words import Texts, window_hashes
 
 # What a document costs its block besides its text.
@@ -34,9 +35,9 @@ def backoff_scores(
     contexts that exist. An unseen word counts as seen once. ``n_backoffs`` is how often the ``discount``
     was applied.
 
-    Texts are shuffled once, into blocks of about ``block_bytes``, which bound a task's memory unless a
-    single text, with its repeats under the same id, is larger. A block sends to at most ``max_fan_out``
-    partitions of the count table. Neither option changes the result.
+    Texts are shuffled once, compressed, into blocks of about ``block_bytes``. These bound a task's memory
+    unless a single text, with its repeats under the same id, is larger. A block sends to at most
+    ``max_fan_out`` partitions of the count table. Neither option changes the result.
 
     A null or empty text has score 0 and a null perplexity. Each of repeated rows is a document, which
     the others' counts support. Ids may be null, other columns are ignored, and no rows give no rows.
@@ -44,7 +45,7 @@ def backoff_scores(
     rows = _with_roles(docs, counted=corpus is None, scored=True)
     if corpus is not None:
         rows = rows.unionByName(_with_roles(corpus, counted=True, scored=False))
-    size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_PER_ROW)).first()[0] or 0
+    size = rows.agg(F.sum(F.col("bytes") + _BYTES_PER_ROW)).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism
     layout = Layout.covering(max(size // block_bytes + 1, cores), max_fan_out)
 
@@ -56,7 +57,8 @@ def backoff_scores(
         scores = _BlockNgrams(block, order, layout).scores(replied_totals(replies), discount)
         return pa.table({"doc_id": block["doc_id"], **scores}).filter(block["scored"])
 
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(layout.partitions))).groupBy("block")
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(layout.partitions)))
+    blocks = describe_texts(dealt, _compressed, "compressed binary").groupBy("block")
     replies = answer(blocks.applyInArrow(ask, REQUESTS), layout).groupBy("asker")
     scored = blocks.cogroup(replies).applyInArrow(score, _SCORES)
     return scored.withColumn("perplexity", F.pow(10, F.try_divide(-F.col("log10_score"), "n_words")))
@@ -69,7 +71,7 @@ class _BlockNgrams:
     """
 
     def __init__(self, block: pa.Table, order: int, layout: Layout):
-        texts = Texts(block["text"])
+        texts = Texts(_restored(block))
         self._words = texts.split()
         self._owners, self._counted = self._words.owners, block["counted"].to_numpy()
         words = texts.hashes(self._words)
@@ -101,4 +103,15 @@ class _BlockNgrams:
 
 def _with_roles(docs: DataFrame, counted: bool, scored: bool) -> DataFrame:
     roles = (F.lit(counted).alias("counted"), F.lit(scored).alias("scored"))
-    return docs.select(F.col("doc_id").cast("long"), "text", *roles)
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.length(text).alias("bytes"), *roles)
+
+
+def _compressed(texts: pa.Array) -> dict[str, list[bytes]]:
+    """The shuffle's own codec, which has no entropy coding, would leave a text half as large again."""
+    return {"compressed": [pa.compress(text, "zstd", asbytes=True) for text in texts.to_pylist()]}
+
+
+def _restored(block: pa.Table) -> pa.Array:
+    pairs = zip(block["compressed"].to_pylist(), block["bytes"].to_pylist())
+    return pa.array([pa.decompress(text, size, "zstd", asbytes=True) for text, size in pairs], pa.large_binary())
