@@ -6,7 +6,6 @@ of pairs. The two agree on every text if the list is in id order and each token
 
 import json
 import re
-from collections.abc import Mapping
 
 from tiktoken import Encoding
 from tokenizers import Tokenizer
@@ -25,30 +24,34 @@ _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _HIDDEN = dict(enumerate((value for value in range(256) if value not in _VISIBLE), start=0x100))
 
 
-def read_ranks(tokenizer_file: str) -> dict[bytes, int]:
-    """The id of each ordinary token's bytes. Raises unless :class:`ByteBpe` is sure to encode as the tokenizer does."""
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    settings = json.loads(tokenizer.to_str())
-    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
-    plain = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
-    if settings["normalizer"] or not plain or not all(token["special"] for token in settings["added_tokens"]):
+def check_definition(definition: str) -> None:
+    """Raise unless the tokenizer with this JSON definition splits its input as :class:`ByteBpe` does."""
+    settings = json.loads(definition)
+    splitter = settings.get("pre_tokenizer") or {}
+    plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
+    if settings.get("normalizer") or not plain or not all(token["special"] for token in settings["added_tokens"]):
         raise ValueError("the tokenizer has to be byte-level, without a normalizer, a prefix space or added words")
 
-    merged = [model["vocab"]["".join(pair)] for pair in model["merges"]]
-    special = {token["content"] for token in settings["added_tokens"]}
-    ids = {token: number for token, number in model["vocab"].items() if token not in special}
-    if merged != sorted(merged) or any(len(tokenizer.model.tokenize(token)) > 1 for token in ids):
-        raise ValueError("the tokenizer's merges have to be in id order and lead to every token")
-    return {token.translate(_HIDDEN).encode("latin-1"): number for token, number in ids.items()}
-
 
 class ByteBpe:
     """Encodes texts without special tokens. The spelling of one inside a text is ordinary text."""
 
-    def __init__(self, ranks: Mapping[bytes, int]):
-        self._encoding = Encoding("byte-level", pat_str=_PIECE, mergeable_ranks=ranks, special_tokens={})
+    def __init__(self, definition: str):
+        self._encoding = Encoding("byte-level", pat_str=_PIECE, mergeable_ranks=_ranks(definition), special_tokens={})
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as little-endian unsigned 32-bit numbers."""
         parts = (self._encoding.encode_to_numpy(part, disallowed_special=()) for part in _LEADING_WHITE.split(text))
         return b"".join(ids.astype("<u4", copy=False).tobytes() for ids in parts)
+
+
+def _ranks(definition: str) -> dict[bytes, int]:
+    """The id of each ordinary token's bytes."""
+    settings, tokenize = json.loads(definition), Tokenizer.from_str(definition).model.tokenize
+    special = {token["content"] for token in settings["added_tokens"]}
+    ids = {token: number for token, number in settings["model"]["vocab"].items() if token not in special}
+    # A merge is written as a pair, or as its two halves with a space between them.
+    merged = [ids["".join(pair).replace(" ", "")] for pair in settings["model"]["merges"]]
+    if merged != sorted(merged) or any(len(tokenize(token)) > 1 for token in ids):
+        raise ValueError("the tokenizer's merges have to be in id order and lead to every token")
+    return {token.translate(_HIDDEN).encode("latin-1"): number for token, number in ids.items()}

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from playmart.llm.byte_bpe import ByteBpe, read_ranks
+from playmart.llm.byte_bpe import ByteBpe
 from playmart.llm.packing import assemble_sequences, cut_pieces, pack_pieces, sum_of_squares
 from playmart.llm.queries import packed_sequences, tokenizer_file
 from tests.helpers import bag, rows_of, sql_rows
@@ -47,13 +47,13 @@ def checked_fills(placements, capacity):
     return fills
 
 
-def test_ids_are_those_of_the_tokenizers_library(path, tokenizer):
+def test_ids_are_those_of_the_tokenizers_library(tokenizer):
     rng = random.Random(0)
     parts = [*"    \n\t\r\x1c\x85\u00a0\u180e\u2003\u200b\u3000\ufeff'.é漢😀07s", "the", "'ll", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(3000)]
     texts += [" " * 100_000 + "a", "".join(f"{chr(code)}'s " for code in range(0xE000, 0x32000, 7))]
     expected = [packed_ids(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
-    assert list(map(ByteBpe(read_ranks(path)).encode, texts)) == expected
+    assert list(map(ByteBpe(tokenizer.to_str()).encode, texts)) == expected
 
 
 def test_a_tokenizer_that_splits_differently_is_refused(no_docs):
