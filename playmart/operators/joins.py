@@ -15,6 +15,11 @@ _DEFAULT_BROADCAST_LIMIT = 128 << 20
 # What a broadcast hash table spends on a row, and on a value, besides the bytes of its text.
 _BYTES_PER_ROW = 48
 _BYTES_PER_VALUE = 16
+_TEXT_BYTES = {
+    "string": "2L * octet_length(`{0}`)",
+    "binary": "2L * octet_length(`{0}`)",
+    "array<string>": f"2L * octet_length(array_join(`{{0}}`, '')) + {_BYTES_PER_VALUE}L * size(`{{0}}`)",
+}
 
 
 def lookup_join(
@@ -55,10 +60,11 @@ def bucket_join(rows: DataFrame, lookup: DataFrame, key: str, hot_share: float =
 
 
 def measured(lookup: DataFrame) -> DataFrame:
-    """Compute a flat lookup once, and mark it for broadcast if its measured size is within the limit.
+    """Compute a lookup once, and mark it for broadcast if its measured size is within the limit.
 
     Adaptive execution would come to the same decision only after it had shuffled the whole log.
-    A larger lookup is left unmarked, for :func:`lookup_join` to shuffle.
+    A larger lookup is left unmarked, for :func:`lookup_join` to shuffle. Its columns have to be single
+    values or lists of texts.
     """
     size = Observation()
     stored = materialize(lookup.observe(size, broadcast_bytes(lookup).alias("bytes")))
@@ -66,8 +72,8 @@ def measured(lookup: DataFrame) -> DataFrame:
 
 
 def broadcast_bytes(rows: DataFrame, condition: str = "true") -> Column:
-    """An aggregate for the memory that the flat rows meeting ``condition`` would take as a broadcast of keys."""
-    texts = (f"2L * coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind in ("string", "binary"))
+    """An aggregate for the memory that the rows meeting ``condition`` would take as a broadcast of keys."""
+    texts = (f"coalesce({_TEXT_BYTES[kind].format(name)}, 0)" for name, kind in rows.dtypes if kind in _TEXT_BYTES)
     fixed = _BYTES_PER_ROW + _BYTES_PER_VALUE * len(rows.columns)
     return F.expr(f"coalesce(sum(if({condition}, {' + '.join([str(fixed), *texts])}, 0)), 0)")
 

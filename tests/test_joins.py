@@ -43,8 +43,9 @@ def test_a_hot_key_is_split_even_when_the_lookup_was_just_grouped(spark):
 
 
 @pytest.mark.parametrize(("limit", "join"), [(1_000_000, "BroadcastHashJoin"), (100_000, "SortMergeJoin")])
-def test_a_lookup_is_broadcast_by_its_size_in_memory_and_not_on_disk(spark, limit, join):
-    lookup = spark.range(100).withColumn("text", F.lit("x" * 2000))
+@pytest.mark.parametrize("text", ["x" * 2000, ["x" * 500] * 4], ids=["text", "list"])
+def test_a_lookup_is_broadcast_by_its_size_in_memory_and_not_on_disk(spark, text, limit, join):
+    lookup = spark.range(100).withColumn("text", F.lit(text))
     with settings(spark, {**AS_IF_LARGE, BROADCAST_LIMIT_SETTING: str(limit)}):
         assert join in final_plan(lookup_join(spark.range(10), measured(lookup), ["id"]))
 
