@@ -1,14 +1,14 @@
 """Judging URLs by a list of host and path rules, and the rest by association rules that are mined from labels."""
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Literal, NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.frames import empty_frame
+from playmart.operators.frames import empty_frame, union_distinct
 from playmart.operators.joins import lookup_join, measured
 from playmart.storage.scratch import materialize
 
@@ -69,9 +69,9 @@ def mine_rules(
     ``min_count`` rows. Its ``confidence`` is the share of the rows with its items that are blocked. Its
     ``anchor`` is its rarest item. Both measures are counted on all tokens of all rows.
 
-    One frequent URL of forty tokens has a trillion frequent subsets. So each blocked row proposes
-    combinations of only its ``max_tokens`` most telling frequent tokens. That bounds the candidates by
-    ``2 ** max_tokens / min_support`` for any input, which is why they may be broadcast.
+    One frequent URL of forty tokens has a trillion frequent subsets. So FP-growth gets the ``max_tokens``
+    most telling frequent tokens of each blocked row, and rows with more are also searched size by size,
+    which stops at the smallest rules. Every rule is found whatever ``max_tokens`` is.
     """
     labelled = examples.where(F.isnotnull("blocked"))
     tallies = (F.count_if("blocked").alias("blocks"), F.count("*").alias("rows"))
@@ -81,22 +81,22 @@ def mine_rules(
     if all_blocks < least:
         return empty_frame(examples.sparkSession, _MINED_RULES)
 
-    sums = (F.sum("blocks").alias("blocks"), F.sum("rows").alias("rows"))
-    tokens = baskets.select(F.explode("tokens").alias("token"), "blocks", "rows").groupBy("token").agg(*sums)
+    tokens = _tallied(baskets.withColumn("token", F.explode("tokens")), "token")
     frequent = measured(tokens.where(F.col("blocks") >= least))
-    transactions = materialize(_transactions(labelled, baskets, frequent, max_tokens))
+    telling = materialize(_telling_tokens(baskets, frequent))
+    rows = lookup_join(labelled.where("blocked").select("tokens"), telling, ["tokens"], "left")
+    transactions = materialize(rows.select(F.coalesce(F.slice("telling", 1, max_tokens), F.array()).alias("items")))
     itemsets = FPGrowth(minSupport=(least - 1e-6) / all_blocks).fit(transactions).freqItemsets
 
-    members = itemsets.select(F.sort_array("items").alias("items"), F.explode("items").alias("token"))
-    rarest = F.min_by("token", F.struct("rows", "token")).alias("anchor")
-    candidates = lookup_join(members, frequent, ["token"]).groupBy("items").agg(rarest)
-    counted = match_rules(baskets, candidates).groupBy("items", "anchor").agg(*sums)
     measures = {"support": F.col("blocks") / all_blocks, "confidence": F.col("blocks") / F.col("rows")}
-    confident = materialize(counted.withColumns(measures).where(F.col("confidence") >= min_confidence))
+    is_confident = measures["confidence"] >= min_confidence
+    wordy = telling.where(F.size("telling") > max_tokens).select(F.col("telling").alias("tokens")).distinct()
+    counted = [_counted(itemsets, baskets, frequent), *_grown_itemsets(wordy, baskets, frequent, least, is_confident)]
+    confident = measured(union_distinct(counted).where(is_confident).withColumns(measures))
 
     within = match_rules(confident.select(F.col("items").alias("tokens")), confident)
     redundant = within.where(F.size("items") < F.size("tokens")).select(F.col("tokens").alias("items"))
-    return confident.join(redundant, "items", "anti").select(*_MINED_RULES)
+    return measured(confident.join(redundant, "items", "anti").select(*_MINED_RULES))
 
 
 def match_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -104,18 +104,53 @@ def match_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
 
     The rules form an inverted index by anchor, so a row meets only those whose rarest item it has.
     """
-    probes = rows.withColumn("anchor", F.explode("tokens")).join(F.broadcast(rules), "anchor")
+    probes = lookup_join(rows.withColumn("anchor", F.explode("tokens")), rules, ["anchor"])
     return probes.where(F.forall("items", lambda item: F.array_contains("tokens", item)))
 
 
-def _transactions(labelled: DataFrame, baskets: DataFrame, frequent: DataFrame, max_tokens: int) -> DataFrame:
-    """The ``items`` that each blocked row proposes: its frequent tokens with the greatest share of blocks."""
+def _telling_tokens(baskets: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The frequent ones of each blocked row's ``tokens`` as ``telling``, the greatest share of blocks first."""
     members = baskets.where(F.col("blocks") > 0).select("tokens", F.explode("tokens").alias("token"))
     ranked = F.sort_array(F.collect_list(F.struct(-F.col("blocks") / F.col("rows"), "token")))
-    telling = F.slice(ranked["token"], 1, max_tokens).alias("items")
-    proposed = lookup_join(members, frequent, ["token"]).groupBy("tokens").agg(telling)
-    rows = lookup_join(labelled.where("blocked").select("tokens"), proposed, ["tokens"], "left")
-    return rows.select(F.coalesce("items", F.array()).alias("items"))
+    return lookup_join(members, frequent, ["token"]).groupBy("tokens").agg(ranked["token"].alias("telling"))
+
+
+def _grown_itemsets(
+    wordy: DataFrame, baskets: DataFrame, frequent: DataFrame, least: float, is_confident: Column
+) -> Iterator[DataFrame]:
+    """Size by size, the counted subsets of the ``tokens`` of ``wordy`` that can be, or lead to, a smallest rule.
+
+    A set grows no further once it is confident. Nor does one that fits the same rows without one of its
+    items, since that item is then needless in every larger set too.
+    """
+    if wordy.isEmpty():
+        return
+    level = frequent.select(F.array("token").alias("items"), F.col("token").alias("anchor"), "blocks", "rows")
+    while not level.isEmpty():
+        yield level
+        growing = measured(level.where(~is_confident))
+        later = F.explode(F.filter("tokens", lambda token: token > F.array_max("items"))).alias("token")
+        larger = match_rules(wordy, growing).select("items", later)
+        larger = larger.select(F.array_append("items", F.col("token")).alias("larger")).distinct()
+        subsets = F.explode(F.transform("larger", lambda item: F.array_remove("larger", item)))
+        parents = lookup_join(larger.withColumn("items", subsets), growing, ["items"]).groupBy("larger")
+        proposed = parents.agg(F.count("*").alias("parents"), F.min("rows").alias("fewest"))
+        proposed = materialize(proposed.where(F.col("parents") == F.size("larger")).toDF("items", "parents", "fewest"))
+        counted = _counted(proposed, baskets, frequent).join(proposed, "items")
+        useful = (F.col("blocks") >= least) & (F.col("rows") < F.col("fewest"))
+        level = materialize(counted.where(useful).select(*level.columns))
+
+
+def _counted(itemsets: DataFrame, baskets: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each set of ``items`` with its ``anchor``, and the ``blocks`` and ``rows`` of all baskets that have it."""
+    members = itemsets.select(F.sort_array("items").alias("items"), F.explode("items").alias("token"))
+    rarest = F.min_by("token", F.struct("rows", "token")).alias("anchor")
+    candidates = measured(lookup_join(members, frequent, ["token"]).groupBy("items").agg(rarest))
+    return _tallied(match_rules(baskets, candidates), "items", "anchor")
+
+
+def _tallied(baskets: DataFrame, *keys: str) -> DataFrame:
+    return baskets.groupBy(*keys).agg(F.sum("blocks").alias("blocks"), F.sum("rows").alias("rows"))
 
 
 def _parsed(rows: DataFrame, carried: str) -> DataFrame:

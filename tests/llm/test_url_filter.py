@@ -47,7 +47,8 @@ def test_no_rows(spark):
     assert judge_urls(pages(spark, []), URL_RULES).collect() == []
 
 
-def test_mined_rules_are_the_smallest_frequent_and_confident_sets(spark):
+@pytest.mark.parametrize("max_tokens", [2, 8])
+def test_mined_rules_are_the_smallest_frequent_and_confident_sets(spark, max_tokens):
     rng = random.Random(6)
     baskets = [set(rng.sample("abcdefgh", rng.randint(1, 5))) for _ in range(1500)]
     rows = [(basket, basket >= set("ab") or basket >= set("cde") or rng.random() < 0.2) for basket in baskets]
@@ -59,11 +60,20 @@ def test_mined_rules_are_the_smallest_frequent_and_confident_sets(spark):
                 passing[items] = pytest.approx((sum(verdicts) / all_blocks, sum(verdicts) / len(verdicts)))
 
     labelled = [*((sorted(basket), blocked) for basket, blocked in rows), *[(["a", "b"], None)] * 100]
-    mined = mine_rules(spark.createDataFrame(labelled, "tokens array<string>, blocked boolean"), min_confidence=0.9)
+    examples = spark.createDataFrame(labelled, "tokens array<string>, blocked boolean")
+    mined = mine_rules(examples, min_confidence=0.9, max_tokens=max_tokens)
     assert {tuple(rule["items"]): (rule.support, rule.confidence) for rule in mined.collect()} == passing
     assert {("a", "b"), ("c", "d", "e")} <= passing.keys()
 
 
+def test_a_rule_among_the_least_telling_tokens_of_a_long_url_is_found(spark):
+    filler = sorted(map(word, range(40)))
+    harmless = [[*filler, "x"], [*filler, "y"]] * 5 + [["x"], ["y"]] * 50
+    rows = [([*filler, "x", "y"], True)] * 20 + [(tokens, False) for tokens in harmless]
+    mined = mine_rules(spark.createDataFrame(rows, "tokens array<string>, blocked boolean"))
+    assert [(rule["items"], rule.support, rule.confidence) for rule in mined.collect()] == [(["x", "y"], 1, 1)]
+
+
 def test_labels_teach_combinations_that_hold_for_new_hosts(spark):
     rng = random.Random(7)
 
