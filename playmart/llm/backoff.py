@@ -10,13 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.arrays import occurrences, places_of, sums
+from playmart.llm.documents import IDENTITY, row_key
 from playmart.llm.ngram_tables import REQUESTS, Layout, answer, count_table, replied_totals
 from playmart.llm.tasks import describe_texts
 from playmart.llm.words import Texts, window_hashes
+from playmart.operators.joins import lookup_join, measured
+from playmart.storage.scratch import materialize
 
 # What a document costs its block besides its text.
 _BYTES_PER_ROW = 32
-_SCORES = "doc_id long, n_words long, n_backoffs long, log10_score double"
+_SAME_ROW = (*IDENTITY, "scored")
+_SCORES = "doc_id long, row_key long, n_words long, n_backoffs long, log10_score double"
 
 
 def backoff_scores(
@@ -36,8 +40,9 @@ def backoff_scores(
     was applied.
 
     Texts are shuffled once, compressed, into blocks of about ``block_bytes``. These bound a task's memory
-    unless a single text, with its repeats under the same id, is larger. A block sends to at most
-    ``max_fan_out`` partitions of the count table. Neither option changes the result.
+    unless a single text is larger. Copies spread over the blocks by their ids, and a repeated row travels
+    once, with its count. A block sends to at most ``max_fan_out`` partitions of the count table. Neither
+    option changes the result.
 
     A null or empty text has score 0 and a null perplexity. Each of repeated rows is a document, which
     the others' counts support. Ids may be null, other columns are ignored, and no rows give no rows.
@@ -45,9 +50,29 @@ def backoff_scores(
     rows = _with_roles(docs, counted=corpus is None, scored=True)
     if corpus is not None:
         rows = rows.unionByName(_with_roles(corpus, counted=True, scored=False))
-    size = rows.agg(F.sum(F.col("bytes") + _BYTES_PER_ROW)).first()[0] or 0
+    tallies = materialize(rows.groupBy(*_SAME_ROW, "bytes").agg(F.count("*").alias("copies")))
+    is_repeated = F.col("copies") > 1
+    size, repeated = tallies.agg(F.sum(F.col("bytes") + _BYTES_PER_ROW), F.count_if(is_repeated)).first()
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    layout = Layout.covering(max(size // block_bytes + 1, cores), max_fan_out)
+    layout = Layout.covering(max((size or 0) // block_bytes + 1, cores), max_fan_out)
+
+    if repeated:
+        distinct = _score_blocks(_folded(rows, tallies.where(is_repeated)), layout, order, discount)
+        scored = lookup_join(rows.where("scored").select(*IDENTITY), distinct, IDENTITY, nulls_match=True)
+    else:
+        scored = _score_blocks(rows, layout, order, discount)
+    return scored.drop("row_key").withColumn("perplexity", F.pow(10, F.try_divide(-F.col("log10_score"), "n_words")))
+
+
+def _folded(rows: DataFrame, repeats: DataFrame) -> DataFrame:
+    """The rows with each of ``repeats`` only once, but ``counted`` for all its copies. No other text is shuffled."""
+    marked = lookup_join(rows, measured(repeats.select(*_SAME_ROW, "copies")), _SAME_ROW, "left", nulls_match=True)
+    once = marked.where(F.isnotnull("copies")).distinct().withColumn("counted", F.col("counted") * F.col("copies"))
+    return marked.where(F.isnull("copies")).unionByName(once).drop("copies")
+
+
+def _score_blocks(rows: DataFrame, layout: Layout, order: int, discount: float) -> DataFrame:
+    """Deal distinct rows into blocks, join the n-grams of each to the count table, and sum them per document."""
 
     def ask(block: pa.Table) -> pa.Table:
         ngrams = _BlockNgrams(block, order, layout)
@@ -55,13 +80,12 @@ def backoff_scores(
 
     def score(block: pa.Table, replies: pa.Table) -> pa.Table:
         scores = _BlockNgrams(block, order, layout).scores(replied_totals(replies), discount)
-        return pa.table({"doc_id": block["doc_id"], **scores}).filter(block["scored"])
+        return pa.table({name: block[name] for name in IDENTITY} | scores).filter(block["scored"])
 
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(layout.partitions)))
+    dealt = rows.withColumn("block", F.pmod("row_key", F.lit(layout.partitions)))
     blocks = describe_texts(dealt, _compressed, "compressed binary").groupBy("block")
     replies = answer(blocks.applyInArrow(ask, REQUESTS), layout).groupBy("asker")
-    scored = blocks.cogroup(replies).applyInArrow(score, _SCORES)
-    return scored.withColumn("perplexity", F.pow(10, F.try_divide(-F.col("log10_score"), "n_words")))
+    return blocks.cogroup(replies).applyInArrow(score, _SCORES)
 
 
 class _BlockNgrams:
@@ -73,11 +97,12 @@ class _BlockNgrams:
     def __init__(self, block: pa.Table, order: int, layout: Layout):
         texts = Texts(_restored(block))
         self._words = texts.split()
-        self._owners, self._counted = self._words.owners, block["counted"].to_numpy()
+        times_counted = block["counted"].to_numpy()
+        self._owners, self._counted = self._words.owners, times_counted > 0
         words = texts.hashes(self._words)
         self._firsts, hashes = zip(*(window_hashes(words, self._owners, width) for width in range(1, order + 1)))
 
-        counted_words = self._counted[self._owners]
+        counted_words = times_counted[self._owners]
         counts = np.concatenate([[counted_words.sum()], *(counted_words[firsts] for firsts in self._firsts)])
         keys = layout.keys(np.concatenate([np.zeros(1, np.uint64), *hashes]))
         self.keys, self.counts, positions = count_table(keys, counts)
@@ -102,9 +127,10 @@ class _BlockNgrams:
 
 
 def _with_roles(docs: DataFrame, counted: bool, scored: bool) -> DataFrame:
-    roles = (F.lit(counted).alias("counted"), F.lit(scored).alias("scored"))
+    roles = (F.lit(counted).cast("long").alias("counted"), F.lit(scored).alias("scored"))
     text = F.coalesce("text", F.lit("")).cast("binary")
-    return docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.length(text).alias("bytes"), *roles)
+    identity = (F.col("doc_id").cast("long"), row_key(docs.select("doc_id", "text")))
+    return docs.select(*identity, text.alias("text"), F.length(text).alias("bytes"), *roles)
 
 
 def _compressed(texts: pa.Array) -> dict[str, list[bytes]]:

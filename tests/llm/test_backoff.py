@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from playmart.llm import backoff
 from playmart.llm.backoff import backoff_scores
 from playmart.llm.ngram_tables import Layout
 from playmart.llm.queries import BACKOFF_SCORES_SQL, language_model_scores
@@ -56,6 +57,22 @@ def test_a_separate_corpus_supplies_all_counts(spark, corpus):
     assert_same_rows(rows_of(scored), list(scores_by_hand(rows, 3, corpus)))
 
 
+@pytest.mark.parametrize("separate", [False, True])
+def test_a_mass_of_repeated_rows_counts_in_full_but_reaches_its_block_once(spark, monkeypatch, separate):
+    rows, dealt, score_blocks = repetitive_rows(7), [], backoff._score_blocks
+    repeated = [*rows, *[(None, rows[0][1])] * 500]
+
+    def recording(distinct, *options):
+        dealt.append(distinct.count())
+        return score_blocks(distinct, *options)
+
+    monkeypatch.setattr(backoff, "_score_blocks", recording)
+    docs = documents(spark, repeated)
+    scored = backoff_scores(docs, docs if separate else None)
+    assert_same_rows(rows_of(scored), list(scores_by_hand(repeated, 3, repeated if separate else None)))
+    assert dealt == [(len(rows) + 1) * (1 + separate)]
+
+
 def test_no_rows(no_docs):
     assert backoff_scores(no_docs).collect() == []
 
