@@ -3,7 +3,8 @@
 A task gets a *tile* of a group, of bounded size. It tests only the pairs that are not yet connected,
 and returns a link per node at most. A small group is one tile. A large one is cut into slices in two
 different ways, which connects a mass of similar nodes at linear cost. Whatever that leaves outside
-the group's largest component is then tested against all of the group, so no link is lost.
+the group's largest component, the *strays*, is then tested against all of the group, so no link is lost.
+Where strays are many, the caller first says which of them cannot be linked, or not with one another.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -20,12 +21,20 @@ from playmart.storage.scratch import materialize
 
 # Takes the row numbers of both ends of some pairs, and gives the numbers of the pairs that are linked.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# Takes some nodes, and gives those that may be linked among them. Every link has an end that is ``active``.
+Prospects = Callable[[DataFrame], DataFrame]
 
 _LINKS = "node long, component long"
+# Testing this many slices of strays against their whole group costs less than asking for their prospects.
+_FEW_SLICES = 4
 
 
 def components_within(
-    members: DataFrame, items: DataFrame, test_for: Callable[[pa.Table], PairTest], slice_weight: int
+    members: DataFrame,
+    items: DataFrame,
+    test_for: Callable[[pa.Table], PairTest],
+    prospects: Prospects,
+    slice_weight: int,
 ) -> DataFrame:
     """Each ``node`` that is linked to another, with the smallest node of its ``component``.
 
@@ -50,7 +59,8 @@ def components_within(
     if crowded.isEmpty():
         return found
     labelled = lookup_join(crowded, found, ["node"], "left").withColumn("label", F.coalesce("component", "node"))
-    return connected_components(found.unionByName(links(_remaining_tiles(materialize(labelled), slice_weight))))
+    hopeful = _hopeful(materialize(_unfinished(labelled)), prospects, _FEW_SLICES * slice_weight)
+    return connected_components(found.unionByName(links(_remaining_tiles(hopeful, slice_weight))))
 
 
 def spanning_links(tiles: np.ndarray, labels: np.ndarray, test: PairTest) -> tuple[np.ndarray, np.ndarray]:
@@ -79,23 +89,52 @@ def spanning_links(tiles: np.ndarray, labels: np.ndarray, test: PairTest) -> tup
     return labels[changed], smallest[roots[changed]]
 
 
-def _remaining_tiles(labelled: DataFrame, slice_weight: int) -> DataFrame:
-    """Tiles in which each node outside its group's largest component meets every other node of the group.
-
-    Such strays fill the first slices of a group and the ``settled`` nodes the later ones. A tile is
-    two slices, of which at least one has strays.
-    """
+def _unfinished(labelled: DataFrame) -> DataFrame:
+    """The members of groups with strays, with their group's ``stray_weight``. All but the strays are ``settled``."""
     parts = labelled.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
     groups = parts.groupBy("group").agg(
         F.max_by("label", F.struct("weight", "label")).alias("largest"),
-        _slices(F.max("weight"), slice_weight).alias("settled_slices"),
-        _slices(F.sum("weight") - F.max("weight"), slice_weight).alias("stray_slices"),
+        (F.sum("weight") - F.max("weight")).alias("stray_weight"),
+    )
+    rows = lookup_join(labelled, groups.where(F.col("stray_weight") > 0), ["group"])
+    settled = (F.col("label") == F.col("largest")).alias("settled")
+    return rows.select("group", "node", "label", "weight", "stray_weight", settled)
+
+
+def _hopeful(unfinished: DataFrame, prospects: Prospects, few_strays: int) -> DataFrame:
+    """The members that may have a link, and whether they are ``active``. In a group with few strays, all are."""
+    has_many = F.col("stray_weight") > few_strays
+    contested, others = unfinished.where(has_many), unfinished.where(~has_many).withColumn("active", F.lit(True))
+    if contested.isEmpty():
+        return others
+    return materialize(others.unionByName(lookup_join(contested, prospects(contested.select("node")), ["node"])))
+
+
+def _remaining_tiles(hopeful: DataFrame, slice_weight: int) -> DataFrame:
+    """Tiles in which each stray meets every node of its group that it may be linked with.
+
+    The strays that are not active fill the first slices of a group, the active ones the next, and the
+    settled nodes the last. A tile is two slices, but not two of the first kind or two of the last.
+    """
+    settled, passive = F.col("settled"), ~F.col("settled") & ~F.col("active")
+
+    def slices_of(kind: Column) -> Column:
+        return _slices(F.sum(F.when(kind, F.col("weight")).otherwise(0)), slice_weight)
+
+    groups = hopeful.groupBy("group").agg(
+        F.bool_or("active").alias("has_active"),
+        slices_of(passive).alias("passive_slices"),
+        (slices_of(passive) + slices_of(~passive & ~settled)).alias("stray_slices"),
+        # Even an empty slice gives a lone slice of strays a tile, in which they meet one another.
+        F.greatest(slices_of(settled), F.lit(1)).alias("settled_slices"),
     )
-    strays, settled = F.col("stray_slices"), F.col("label") == F.col("largest")
-    draw = F.xxhash64("node", "group")
-    own = F.when(settled, strays + F.pmod(draw, "settled_slices")).otherwise(F.pmod(draw, strays))
-    partners = F.sequence(F.lit(0), F.when(settled, strays).otherwise(strays + F.col("settled_slices")) - 1)
-    rows = lookup_join(labelled, groups.where(strays > 0), ["group"]).withColumns({"own": own, "settled": settled})
+    passives, strays = F.col("passive_slices"), F.col("stray_slices")
+    all_slices = strays + F.col("settled_slices")
+    start = F.when(settled, strays).when(passive, 0).otherwise(passives)
+    end = F.when(settled, all_slices).when(passive, passives).otherwise(strays)
+    partners = F.sequence(F.when(passive, passives).otherwise(0), F.when(settled, strays).otherwise(all_slices) - 1)
+    rows = lookup_join(hopeful, groups.where(F.col("has_active") & (strays > 0)), ["group"])
+    rows = rows.withColumn("own", start + F.pmod(F.xxhash64("node", "group"), end - start))
     paired = rows.withColumn("other", F.explode(partners)).where(F.col("own") != F.col("other"))
     return paired.withColumn("tile", F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")))
 

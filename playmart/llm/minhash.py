@@ -85,6 +85,10 @@ class ShingleSets:
         halves = [sums(values, self._bounds, np.uint64) for values in (self._shingles, mix(self._shingles))]
         return np.column_stack(halves)
 
+    def lists(self) -> list[np.ndarray]:
+        """The hashes of each text, as signed numbers."""
+        return np.split(self._shingles.view(np.int64), self._bounds[1:-1])
+
     def minima(self, hashes: int) -> np.ndarray:
         """For each text and each of so many hash functions, the least hash of its shingles; 0 without any."""
         filled = self.sizes > 0

@@ -5,10 +5,12 @@
    batch at a time, until the posterior rules the pair out. The surviving pairs connect *neighbourhoods*.
 3. Only the texts of those are shuffled, and within each, surviving pairs are verified on their full sets.
 
-Steps 2 and 3 never list the pairs of a group; see :mod:`playmart.llm.linking`.
+Steps 2 and 3 never list the pairs of a group; see :mod:`playmart.llm.linking`. A crowd of texts that are
+alike, but not enough, such as one form filled in many ways, is told apart by the shingles that each has alone.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -84,13 +86,36 @@ def _components(texts: DataFrame, sets: DataFrame, similarity: Similarity, slice
     bucket = F.xxhash64("start", F.substring("signature", "start", width))
     buckets = starts.select(bucket.alias("group"), "node", F.lit(1).alias("weight"))
     signatures = sets.select("node", "n_shingles", "signature")
-    neighbourhoods = components_within(buckets, signatures, _signature_test(similarity), slice_size)
+    prospects = partial(_prospects, texts, sets, similarity)
+    neighbourhoods = components_within(buckets, signatures, _signature_test(similarity), prospects, slice_size)
 
     suspects = measured(lookup_join(neighbourhoods, sets.drop("digest"), ["node"]))
     full = lookup_join(texts, suspects, IDENTITY, nulls_match=True).select(*signatures.columns, "text")
     members = suspects.select(F.col("component").alias("group"), "node", "weight")
     items = materialize(full.dropDuplicates(["node"]))
-    return components_within(materialize(members), items, _exact_test(similarity), slice_size)
+    return components_within(materialize(members), items, _exact_test(similarity), prospects, slice_size)
+
+
+def _prospects(texts: DataFrame, sets: DataFrame, similarity: Similarity, nodes: DataFrame) -> DataFrame:
+    """Those of ``nodes`` that may be linked with another of them, and whether they are ``active``.
+
+    A shingle that only one of them has counts against each of its pairs. So a text with too many such
+    shingles has no link, and of two linked texts the one with fewer would reach the limit even if its
+    partner had just as many. Texts that would are active.
+    """
+
+    def shingles(column: pa.Array) -> dict[str, list[np.ndarray]]:
+        return {"shingles": ShingleSets(column, similarity.shingle_words).lists()}
+
+    chosen = lookup_join(sets.select("node", *IDENTITY, "n_shingles"), nodes, ["node"], "semi")
+    full = lookup_join(texts, measured(chosen), IDENTITY, nulls_match=True).select("node", "text")
+    held = describe_texts(full, shingles, "shingles array<long>").select("node", F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last"))
+    alone = holders.where(F.col("node") == F.col("last")).groupBy("node").agg(F.count("*").alias("own"))
+
+    size, own = F.col("n_shingles"), F.coalesce("own", F.lit(0))
+    possible = lookup_join(chosen, alone, ["node"], "left").where(100 * (size - own) >= similarity.percent * size)
+    return possible.select("node", (100 * (size - own) >= similarity.percent * (size + own)).alias("active"))
 
 
 def _signature_test(similarity: Similarity) -> Callable[[pa.Table], PairTest]:

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from playmart.llm import linking
 from playmart.llm.linking import spanning_links
 from playmart.llm.minhash import BATCH_HASHES, ShingleSets, Similarity, survivors
 from playmart.llm.near_duplicates import find_near_duplicates
@@ -72,6 +73,25 @@ def test_crowds_chains_and_pairs_at_the_limit(spark, slice_size, session):
     assert bag(found, *RESULT) == components_by_hand(rows, 85)
 
 
+def test_forms_that_are_alike_but_not_enough_do_not_meet_one_another(spark, monkeypatch):
+    rng, remaining_tiles, tiles_per_node = random.Random(4), linking._remaining_tiles, []
+
+    def recording(hopeful, slice_weight):
+        tiles = remaining_tiles(hopeful, slice_weight)
+        tiles_per_node.append(tiles.count() / hopeful.count())
+        return tiles
+
+    monkeypatch.setattr(linking, "_remaining_tiles", recording)
+    form = prose(rng, 104)
+    texts = [f"{form} {prose(rng, rng.randint(20, 28))}" for _ in range(400)]
+    # A few are near copies, and one is so empty that the least filled forms are near duplicates of it.
+    texts += [f"{text} more" for text in texts[:3]] + [f"{form} {prose(rng, 5)}"]
+    rows = list(enumerate(texts))
+    found = find_near_duplicates(documents(spark, rows), slice_size=8)
+    assert bag(found, *RESULT) == components_by_hand(rows, 80)
+    assert 0 < max(tiles_per_node) < len(rows) / 8 / 3
+
+
 def test_a_crowd_of_similar_nodes_costs_one_test_each():
     tested = []
 
