@@ -3,7 +3,11 @@
 Both are described by *terms*: the words of the lead artist, the words of the title, and the length.
 A song lies in three blocks, one for each two of its rarest artist word, its rarest title word and its
 length. A play meets the blocks whose terms it has, give or take a typo or a few seconds, so any one of
-the three may be lost altogether. A crowded block is split by its songs' further terms, never cut off.
+the three may be lost altogether.
+
+A damaged play meets every song of its blocks, however many they are. An *intact* one, whose plain artist
+and title are listed at about its length, has every term of its song. Only for those is a crowded block
+split by its songs' further terms, since no split can part them from their song.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,18 +24,19 @@ _DRIFT_SECONDS = 2
 def related_pairs(forms: DataFrame, entries: DataFrame, block_size: int = 16) -> DataFrame:
     """The distinct pairs of a played ``form_no`` and a listed ``entry_no`` that share a block.
 
-    Both sides have ``lead``, ``main``, ``words`` and ``seconds``.
+    Both sides have ``lead``, ``main``, ``words`` and ``seconds``. Blocks of more than ``block_size`` songs
+    are split for intact plays; the pairs of all other plays do not depend on it.
     """
     listed_words = _words(entries, "entry_no")
     vocabulary = materialize(listed_words.groupBy("part", "word").count())
-    listed = _first_blocks(lookup_join(listed_words, vocabulary, ["part", "word"]))
+    listed = materialize(_first_blocks(lookup_join(listed_words, vocabulary, ["part", "word"])))
     plays = materialize(_possible_terms(_words(forms, "form_no"), vocabulary))
     terms = plays.select("form_no", F.concat("artist", "title", "lengths").alias("terms"))
-    probes = _first_probes(plays)
+    intact = measured(_intact(forms, entries))
+    probes, damaged = (_first_probes(lookup_join(plays, intact, ["form_no"], how)) for how in ("semi", "anti"))
 
-    pairs = []
+    pairs = [lookup_join(damaged, listed, ["block"]).select("form_no", "entry_no")]
     while True:
-        listed = materialize(listed)
         probes = materialize(lookup_join(probes, listed, ["block"], "semi"))
         divisible = F.array_size("further") > 0
         sizes = listed.where(divisible).groupBy("block").count()
@@ -43,11 +48,19 @@ def related_pairs(forms: DataFrame, entries: DataFrame, block_size: int = 16) ->
             return union_distinct(pairs)
         rest = F.slice("further", 2, F.array_size("further")).alias("further")
         listed = marked.where(moving).select("entry_no", F.xxhash64("block", F.col("further")[0]).alias("block"), rest)
+        listed = materialize(listed)
         extended = lookup_join(lookup_join(probes, crowded, ["block"], "semi"), terms, ["form_no"])
         narrower = F.explode(F.transform("terms", lambda term: F.xxhash64("block", term)))
         probes = extended.select("form_no", narrower.alias("block"))
 
 
+def _intact(forms: DataFrame, entries: DataFrame) -> DataFrame:
+    """The ``form_no`` of each play whose plain artist and title are listed at about its length."""
+    played = forms.withColumn("length", F.explode(_near_lengths(F.col("seconds"))))
+    listed = entries.withColumn("length", _length_term(F.col("seconds")))
+    return lookup_join(played, listed, ["lead", "main", "words", "length"], "semi").select("form_no")
+
+
 def _words(rows: DataFrame, number: str) -> DataFrame:
     """Each distinct ``word`` of each ``part`` of a name; ``noted`` marks those that only a version note has."""
     parts = F.explode(F.create_map(F.lit("artist"), "lead", F.lit("title"), "words")).alias("part", "text")
@@ -86,9 +99,7 @@ def _possible_terms(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
     plays = lookup_join(words, readings, ["part", "word"]).groupBy("form_no", "seconds").agg(
         *(F.collect_set(F.when(F.col("part") == part, F.col("term"))).alias(part) for part in ("artist", "title"))
     )
-    drifts = range(-_DRIFT_SECONDS, _DRIFT_SECONDS + 1)
-    lengths = F.array(*(_length_term(F.col("seconds").cast("long") + drift) for drift in drifts))
-    return plays.withColumn("lengths", F.array_distinct(lengths))
+    return plays.withColumn("lengths", _near_lengths(F.col("seconds")))
 
 
 def _first_probes(plays: DataFrame) -> DataFrame:
@@ -99,5 +110,10 @@ def _first_probes(plays: DataFrame) -> DataFrame:
     return paired.select("form_no", F.xxhash64("first", "second").alias("block"))
 
 
+def _near_lengths(seconds: Column) -> Column:
+    drifts = range(-_DRIFT_SECONDS, _DRIFT_SECONDS + 1)
+    return F.array_distinct(F.array(*(_length_term(seconds.cast("long") + drift) for drift in drifts)))
+
+
 def _length_term(seconds: Column) -> Column:
     return F.xxhash64(F.lit("length"), seconds.cast("long"))

@@ -64,8 +64,9 @@ def _described(rows: DataFrame) -> DataFrame:
 def _candidates(heard: DataFrame, songs: DataFrame) -> DataFrame:
     """Pairs of a play and a song that it could mean, with their ``features``.
 
-    A play also meets one song that shares its artist and one that shares its title, which shows the
-    model what a mismatch looks like.
+    Damage can turn one listed title into another, so a play without an exact record always meets its
+    artist's songs of exactly its length. A play also meets one song that shares its artist and one that
+    shares its title, which shows the model what a mismatch looks like.
     """
     description, number = [*_NAME, "words", "seconds"], F.monotonically_increasing_id()
     entries = songs.groupBy(*description).agg(F.min("song_id").alias("song_id"))
@@ -73,7 +74,11 @@ def _candidates(heard: DataFrame, songs: DataFrame) -> DataFrame:
     forms = materialize(heard.select(*PLAYED_NAME, *description).distinct().withColumn("form_no", number))
     any_entry = F.min_by("entry_no", F.xxhash64(*description)).alias("entry_no")
     strangers = (lookup_join(forms, entries.groupBy(part).agg(any_entry), [part]) for part in _NAME)
-    related = union_distinct(rows.select("form_no", "entry_no") for rows in (related_pairs(forms, entries), *strangers))
+    unlisted = lookup_join(heard, songs, _EXACT, "anti").select(*_FORM, "length")
+    durations = lookup_join(songs.select(*description, "length"), entries, description)
+    as_long = lookup_join(lookup_join(unlisted, forms, _FORM), durations, ["lead", "length"])
+    routes = (related_pairs(forms, entries), as_long, *strangers)
+    related = union_distinct(rows.select("form_no", "entry_no") for rows in routes)
     listed = entries.select("entry_no", F.struct("*").alias("listed"))
     pairs = lookup_join(lookup_join(related, forms, ["form_no"]), listed, ["entry_no"])
 

@@ -184,6 +184,33 @@ def test_the_numbered_tracks_of_one_artist_are_not_all_compared(spark):
     assert sorted(rows_of(pairs)) == [(number, number) for number in range(5000)]
 
 
+@pytest.mark.parametrize("crowd", [10, 1000])
+def test_damaged_plays_link_alike_however_many_songs_share_their_artist_and_second(spark, crowd):
+    """All names and their damaged forms are made up."""
+    rng = random.Random(12)
+    songs = [(f"S{n}", made_up_words(rng, 2), made_up_words(rng, 2), rng.uniform(120, 400)) for n in range(100)]
+    songs += [(f"C{n}", "Night Owls", made_up_words(rng, 2), 200 + n / 2500) for n in range(crowd)]
+    plays, truth = [(artist, title, duration + 1) for _, artist, title, duration in songs[:110]], {}
+    for song_id, artist, title, duration in songs[100:110]:
+        for damaged in (title.replace(" ", ""), title.replace(" ", "x")):
+            truth[artist, damaged, duration] = truth[artist, damaged, duration + 1] = song_id
+
+    events = events_frame(spark, [dict(zip(("artist", "song", "length"), play)) for play in [*plays, *truth]])
+    records = frame(spark, "song_id string, artist_name string, title string, duration double", songs)
+    linked = {row[:3]: row[3] for row in rows_of(link_plays(events, records), "artist", "song", "length", "song_id")}
+    assert {play: linked[play] for play in truth} == truth
+
+
+def test_a_damaged_play_meets_every_song_of_a_crowded_block(spark):
+    """The plays are made up, and have lost their title, their artist and their length in turn."""
+    names = ("'night owls' AS lead", "'track' AS main", "concat('track ', id) AS words")
+    tracks = spark.range(100).selectExpr("id AS entry_no", *names, "200 AS seconds")
+    plays = [(0, "night owls", "track777", 200), (1, "nightowls", "track", 201), (2, "night owls", "track", None)]
+    forms = frame(spark, "form_no bigint, lead string, main string, seconds int", plays)
+    pairs = related_pairs(forms.selectExpr("*", "main AS words"), tracks)
+    assert sorted(rows_of(pairs)) == [(play, track) for play in range(3) for track in range(100)]
+
+
 def test_the_matcher_reports_every_play_without_an_exact_record(spark, data_dir):
     expected = f"""
         SELECT artist, song, length, count(*) FROM {sql.PLAYS}
