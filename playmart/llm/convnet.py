@@ -52,6 +52,8 @@ class ConvNet:
     The embedding table is addressed by the whole 64-bit hash and holds only the rows that were
     trained; every other hash reads the last row, which is zero. In a table with fewer addresses a
     harmless word would now and then share the row of an insult, and max pooling never forgives that.
+
+    ``trained_on`` has the keys of the training texts, whose scores say little about those of new texts.
     """
 
     hashes: pd.Index
@@ -60,6 +62,7 @@ class ConvNet:
     offsets: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
+    trained_on: Sequence[int] = ()
 
     def score(self, column: pa.Array) -> np.ndarray:
         """The probability of label 1 for each whole text."""

@@ -1,7 +1,8 @@
 """Toxicity: a convolutional classifier fitted on labelled documents, and a threshold for each language."""
 
 import pickle
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import replace
 from itertools import accumulate
 
 import numpy as np
@@ -19,7 +20,7 @@ from playmart.storage.scratch import materialize
 
 DEFAULT_THRESHOLD = 0.7
 
-# One labelled text in so many is never trained on, and serves to calibrate the thresholds.
+# One labelled text in so many is never trained on, so that even a small input leaves some for calibration.
 _CALIBRATION_SHARE = 8
 _THRESHOLD_STEPS = 100
 # Moving a threshold across its whole range has to save this many errors.
@@ -38,11 +39,13 @@ def train_classifier(
     """
 
     def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, marks = [], []
+        texts, marks, keys = [], [], []
         for batch in batches:
             texts += (hashed_words(batch["text"].slice(index, 1))[0] for index in range(len(batch)))
             marks += batch["toxic"].to_pylist()
-        yield pa.record_batch({"arrays": [pickle.dumps(vars(train(texts, np.array(marks, int), seed=seed)))]})
+            keys += batch["text_key"].to_pylist()
+        model = replace(train(texts, np.array(marks, int), seed=seed), trained_on=keys)
+        yield pa.record_batch({"arrays": [pickle.dumps(vars(model))]})
 
     sample = training_sample(docs, labels, max_texts, max_bytes).repartition(1).sortWithinPartitions("text_key")
     fitted = sample.mapInArrow(fit, "arrays binary").collect()
@@ -58,7 +61,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_texts: int, max_byte
     """
     texts = docs.select("doc_id", "text", _text_key(), F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes"))
     sketches = describe_texts(texts, _minima, ", ".join(f"{name} long" for name in _MINIMA))
-    usable = _labelled(sketches, labels).where(~_calibrates(F.col("text_key")) & (F.col("bytes") <= max_bytes))
+    usable = _labelled(sketches, labels).where(~_is_reserved(F.col("text_key")) & (F.col("bytes") <= max_bytes))
     distinct = usable.groupBy("text_key", "bytes", *_MINIMA).agg(F.max("toxic").alias("toxic"))
     for name in _MINIMA:
         distinct = first_per_key(distinct, [name, "toxic"], F.xxhash64("text_key"))
@@ -79,13 +82,15 @@ def score_toxicity(docs: DataFrame, model: ConvNet) -> DataFrame:
     return describe_texts(texts, lambda column: {"score": model.score(column)}, "score double")
 
 
-def calibrate_thresholds(scores: DataFrame, labels: DataFrame) -> DataFrame:
+def calibrate_thresholds(scores: DataFrame, labels: DataFrame, trained_on: Sequence[int] = ()) -> DataFrame:
     """For each ``lang``, the ``threshold`` with the fewest errors on its labelled texts that training leaves out.
 
+    Every labelled text counts, and counts once, unless its ``text_key`` is among ``trained_on``.
     A threshold leaves ``DEFAULT_THRESHOLD`` only as far as the errors saved pay for, so a language
     with few labels stays near it. Of equally good thresholds the highest wins.
     """
-    held_back = _labelled(scores.where(_calibrates(F.col("text_key"))), labels)
+    seen = scores.sparkSession.createDataFrame(pa.table({"text_key": pa.array(trained_on, pa.int64())}))
+    held_back = _labelled(scores.join(F.broadcast(seen), "text_key", "anti"), labels)
     texts = held_back.groupBy("lang", "text_key").agg(F.max("score").alias("score"), F.max("toxic").alias("toxic"))
     levels = texts.groupBy("lang", F.floor(F.col("score") * _THRESHOLD_STEPS).alias("level"))
     # Raising the threshold past a level misses its toxic texts and stops rejecting its clean ones.
@@ -107,8 +112,10 @@ def judge_toxicity(docs: DataFrame, labels: DataFrame, model: ConvNet | None = N
     language is a language of its own, and one without labels has ``DEFAULT_THRESHOLD``. Repeated rows get
     the same verdict, ids may be null, other columns are ignored, and no rows give no rows.
     """
-    scores = materialize(score_toxicity(docs, model or train_classifier(docs, labels)))
-    joined = lookup_join(scores, measured(calibrate_thresholds(scores, labels)), ["lang"], "left", nulls_match=True)
+    model = model or train_classifier(docs, labels)
+    scores = materialize(score_toxicity(docs, model))
+    thresholds = measured(calibrate_thresholds(scores, labels, model.trained_on))
+    joined = lookup_join(scores, thresholds, ["lang"], "left", nulls_match=True)
     judged = joined.withColumn("threshold", F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD)))
     return judged.withColumn("rejected", F.col("score") >= F.col("threshold")).drop("text_key")
 
@@ -132,5 +139,5 @@ def _text_key() -> Column:
     return F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key")
 
 
-def _calibrates(text_key: Column) -> Column:
+def _is_reserved(text_key: Column) -> Column:
     return F.pmod(text_key, F.lit(_CALIBRATION_SHARE)) == 0

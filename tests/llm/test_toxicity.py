@@ -3,10 +3,12 @@
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from playmart.llm import convnet
 from playmart.llm.queries import toxicity_scores
@@ -84,6 +86,22 @@ def test_each_language_gets_the_threshold_that_its_labels_support(spark):
     assert dict(rows_of(thresholds)) == {"low": 0.3, None: 0.86, "usual": 0.7, "few": 0.7}
 
 
+def test_every_labelled_text_outside_the_training_sample_calibrates(spark):
+    rng = random.Random(4)
+    rows = [(n, around(rng, "grobnak " * 3 * (n % 2))) for n in range(600)]
+    docs, known = documents(spark, rows), labels(spark, [(n, n % 2) for n in range(600)])
+    model = train_classifier(docs, known, max_texts=150)
+    trained = {row.text for row in training_sample(docs, known, 150, 6_000_000).collect()}
+
+    # Every text scores 0.975, so it takes all three clean texts of a language to move its threshold past them.
+    model = replace(model, weights=0 * model.weights, bias=np.log([39.0]))
+    unseen = sorted({text for _, text in rows} - trained)[:240]
+    langs = {text: f"lang{place // 3}" for place, text in enumerate(unseen)} | dict.fromkeys(trained, "trained")
+    spoken = frame(spark, "doc_id bigint, text string, lang string", [(n, *row) for n, row in enumerate(langs.items())])
+    judged = judge_toxicity(spoken, spoken.select("doc_id", F.lit(0).alias("toxic")), model)
+    assert dict(rows_of(judged, "lang", "threshold")) == dict.fromkeys(langs.values(), 0.98) | {"trained": 0.7}
+
+
 @pytest.mark.parametrize("known", [[], [(0, 0), (1, None), (None, 1), (20, 0), (26, 0), (28, 1), (28, 0), (99, 1)]])
 def test_odd_rows(spark, odd_docs, known):
     judged = judge_toxicity(odd_docs, labels(spark, known))
