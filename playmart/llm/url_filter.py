@@ -16,6 +16,11 @@ ALLOW, BLOCK = "allow", "block"
 
 _MINED_RULES = {"items": "array<string>", "anchor": "string", "support": "double", "confidence": "double"}
 
+_PARTS = ("host", "path", "query", "fragment")
+_URL = r"(?s)://([^/?#]*)([^?#]*)([^#]*)(.*)"
+# "bet365" is a token, and so are its "bet" and its "365".
+_RUNS = (r"[\p{L}\p{N}]+", r"\p{L}+|\p{N}+")
+
 
 class ListRule(NamedTuple):
     """A verdict for a host and all its subdomains, where the path starts with ``path``."""
@@ -35,8 +40,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[ListRule], labels: DataFrame |
     first by name.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. URLs of any length are
-    read whole. Null labels teach nothing. Repeated rows get the same verdict, ids may be null, other
-    columns are ignored, and no rows give no rows.
+    read whole: their tokens are the words and numbers of host, path, query string and fragment. Null labels
+    teach nothing. Repeated rows get the same verdict, ids may be null, other columns are ignored, and no
+    rows give no rows.
     """
     parsed = _parsed(pages, "page_id").withColumn("listed", _longest_fit(rules))
     listed = materialize(parsed.select("page_id", "host", "path", "tokens", "listed.*"))
@@ -154,16 +160,17 @@ def _tallied(baskets: DataFrame, *keys: str) -> DataFrame:
 
 
 def _parsed(rows: DataFrame, carried: str) -> DataFrame:
-    """The ``host`` and ``path`` of each ``url``, and their runs of letters as ``tokens``, marked with their origin."""
-    host, path = (F.coalesce(F.regexp_extract("url", r"://([^/?#]*)([^?#]*)", group), F.lit("")) for group in (1, 2))
-    lowered = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    """The ``host`` and ``path`` of each ``url``, and all its words and numbers as ``tokens``, marked by origin."""
+    parts = {part: F.coalesce(F.regexp_extract("url", _URL, group), F.lit("")) for group, part in enumerate(_PARTS, 1)}
+    parts["host"] = F.translate(parts["host"], string.ascii_uppercase, string.ascii_lowercase)
 
     def words(part: str) -> Column:
-        runs = F.regexp_extract_all(F.lower(part), F.lit(r"\p{L}+"), 0)
+        runs = F.concat(*(F.regexp_extract_all(F.lower(part), F.lit(pattern), 0) for pattern in _RUNS))
         return F.transform(runs, lambda run: F.concat(F.lit(f"{part}:"), run))
 
-    parts = rows.select(carried, lowered.alias("host"), path.alias("path"))
-    return parts.withColumn("tokens", F.sort_array(F.array_union(words("host"), words("path"))))
+    split = rows.select(carried, *(text.alias(part) for part, text in parts.items()))
+    tokens = F.sort_array(F.array_distinct(F.concat(*map(words, _PARTS))))
+    return split.select(carried, "host", "path", tokens.alias("tokens"))
 
 
 def _longest_fit(rules: Sequence[ListRule]) -> Column:

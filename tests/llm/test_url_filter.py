@@ -89,6 +89,24 @@ def test_labels_teach_combinations_that_hold_for_new_hosts(spark):
     assert tuple(verdicts[number] == BLOCK for number in range(len(urls))) == blocked
 
 
+def test_rules_are_found_in_query_strings_fragments_and_numbers(spark):
+    rules = {
+        "http://a.test/p?ref=casino": "query:casino",
+        "http://a.test/p?ref=news": None,
+        "http://a.test/p#poker": "fragment:poker",
+        "http://a.test/casino/poker#top": None,
+        "http://888.a.test/p": "host:888",
+        "http://123.a.test/p": None,
+        "http://win24.test/p": "host:win24",
+        "http://24.win.test/p": None,
+        **{f"http://slots{number}.test/p": "host:slots" for number in range(5)},
+    }
+    examples = [(url, bool(rule)) for url, rule in rules.items() for _ in range(1 if "slots" in url else 5)]
+    labels = spark.createDataFrame(examples, "url string, blocked boolean")
+    judged = judge_urls(pages(spark, enumerate(rules)), [], labels)
+    assert dict(rows_of(judged, "page_id", "mined_rule")) == dict(enumerate(rules.values()))
+
+
 def test_the_query_agrees_with_its_sql_and_its_rules(spark, generated):
     result = url_verdicts(spark, generated)
     assert_matches_sql(result.select("page_id", "host", "path", "rule"), generated, LISTED_URLS_SQL)
