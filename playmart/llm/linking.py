@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm.arrays import run_starts
 from playmart.operators.graph import connected_components
-from playmart.operators.joins import lookup_join
-from playmart.storage.scratch import materialize
+from playmart.operators.joins import guarded, lookup_join, shuffle_join
 
 # Takes the row numbers of both ends of some pairs, and gives the numbers of the pairs that are linked.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -43,10 +42,10 @@ def components_within(
     from which ``test_for`` makes the test.
     """
     groups = members.groupBy("group").agg(F.count("*").alias("size"), _slices(F.sum("weight"), slice_weight))
-    shared = materialize(lookup_join(members, groups.where(F.col("size") > 1).drop("size"), ["group"]))
+    shared = guarded(shuffle_join(members, groups.where(F.col("size") > 1).drop("size"), ["group"]))
 
     def links(tiles: DataFrame) -> DataFrame:
-        rows = lookup_join(tiles.select("tile", "settled", "label", "weight", "node"), items, ["node"])
+        rows = shuffle_join(tiles.select("tile", "settled", "label", "weight", "node"), items, ["node"])
         in_order = rows.repartition("tile").sortWithinPartitions("tile", "settled", "label")
         return in_order.mapInArrow(lambda batches: _link_tiles(batches, test_for, slice_weight), _LINKS)
 
@@ -59,7 +58,7 @@ def components_within(
     if crowded.isEmpty():
         return found
     labelled = lookup_join(crowded, found, ["node"], "left").withColumn("label", F.coalesce("component", "node"))
-    hopeful = _hopeful(materialize(_unfinished(labelled)), prospects, _FEW_SLICES * slice_weight)
+    hopeful = _hopeful(guarded(_unfinished(labelled)), prospects, _FEW_SLICES * slice_weight)
     return connected_components(found.unionByName(links(_remaining_tiles(hopeful, slice_weight))))
 
 
@@ -107,7 +106,7 @@ def _hopeful(unfinished: DataFrame, prospects: Prospects, few_strays: int) -> Da
     contested, others = unfinished.where(has_many), unfinished.where(~has_many).withColumn("active", F.lit(True))
     if contested.isEmpty():
         return others
-    return materialize(others.unionByName(lookup_join(contested, prospects(contested.select("node")), ["node"])))
+    return guarded(others.unionByName(lookup_join(contested, prospects(contested.select("node")), ["node"])))
 
 
 def _remaining_tiles(hopeful: DataFrame, slice_weight: int) -> DataFrame:

@@ -21,7 +21,7 @@ from playmart.llm.documents import IDENTITY, copy_documents, row_key
 from playmart.llm.linking import PairTest, components_within
 from playmart.llm.minhash import ShingleSets, Similarity, survivors
 from playmart.llm.tasks import describe_texts
-from playmart.operators.joins import lookup_join, measured
+from playmart.operators.joins import guarded, lookup_join, measured
 from playmart.storage.scratch import materialize, materialize_result
 
 # In a slice of texts, a text counts once more for each time that it has this many bytes.
@@ -50,14 +50,14 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _verdicts(docs: DataFrame, similarity: Similarity, slice_size: int) -> DataFrame:
     texts = docs.select("doc_id", row_key(docs), "text")
-    sketches = materialize(_sketches(texts, similarity))
+    sketches = guarded(_sketches(texts, similarity))
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), *IDENTITY)
     first = F.min_by(F.struct(*IDENTITY, "n_shingles", "weight", "signature"), rank).alias("first")
     sets = sketches.where(F.col("n_shingles") > 0).groupBy("digest").agg(first)
-    sets = materialize(sets.select(F.monotonically_increasing_id().alias("node"), "digest", "first.*"))
+    sets = guarded(sets.select(F.monotonically_increasing_id().alias("node"), "digest", "first.*"))
 
     linked = lookup_join(_components(texts, sets, similarity, slice_size), sets, ["node"])
-    linked = materialize(linked.select("digest", "component", rank.alias("rank")))
+    linked = guarded(linked.select("digest", "component", rank.alias("rank")))
     keepers = lookup_join(linked, linked.groupBy("component").agg(F.min("rank").alias("keeper")), ["component"])
     by_set = sets.select("digest", rank.alias("keeper")).unionByName(keepers.select("digest", "keeper"))
     judged = lookup_join(sketches, by_set.groupBy("digest").agg(F.min("keeper").alias("keeper")), ["digest"], "left")
@@ -89,10 +89,11 @@ def _components(texts: DataFrame, sets: DataFrame, similarity: Similarity, slice
     prospects = partial(_prospects, texts, sets, similarity)
     neighbourhoods = components_within(buckets, signatures, _signature_test(similarity), prospects, slice_size)
 
-    suspects = measured(lookup_join(neighbourhoods, sets.drop("digest"), ["node"]))
-    full = lookup_join(texts, suspects, IDENTITY, nulls_match=True).select(*signatures.columns, "text")
+    suspects = measured(lookup_join(neighbourhoods, sets.select("node", *IDENTITY, "weight"), ["node"]))
+    full = lookup_join(texts, suspects, IDENTITY, nulls_match=True).select("node", "text").dropDuplicates(["node"])
     members = suspects.select(F.col("component").alias("group"), "node", "weight")
-    items = materialize(full.dropDuplicates(["node"]))
+    # Signatures are too wide to broadcast. A plain join adds them without moving the texts a second time.
+    items = materialize(full.join(signatures.hint("merge"), "node"))
     return components_within(materialize(members), items, _exact_test(similarity), prospects, slice_size)
 
 

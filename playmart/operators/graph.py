@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup_join, measured
+from playmart.operators.joins import guarded, lookup_join, measured
 from playmart.storage.scratch import materialize
 
 
@@ -16,9 +16,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    links = materialize(links.where(F.col("node") != F.col("parent")).distinct())
+    links = guarded(links.where(F.col("node") != F.col("parent")).distinct())
     while not _is_forest_of_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = guarded(_small_star(_large_star(links)))
     roots = links.select(F.col("parent").alias("node"), "parent").distinct()
     return links.unionByName(roots).withColumnRenamed("parent", "component")
 

@@ -11,6 +11,8 @@ from playmart.storage.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.playmart.maxBroadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 128 << 20
+# The submitting JVM holds a broadcast as rows, as a hash table and in blocks, and a query builds several at once.
+_HEAP_PER_BROADCAST_BYTE = 32
 
 # What a broadcast hash table spends on a row, and on a value, besides the bytes of its text.
 _BYTES_PER_ROW = 48
@@ -46,6 +48,21 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def shuffle_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: Literal["inner", "left", "semi", "anti"] = "inner",
+    nulls_match: bool = False,
+) -> DataFrame:
+    """A :func:`lookup_join` that broadcasts neither side, for two tables that both grow with the input.
+
+    Spark judges a side by its compressed files and overlooks the rows that ``explode`` adds, so it may
+    otherwise collect a table that is hundreds of times larger than it expects.
+    """
+    return lookup_join(rows, lookup.hint("merge"), keys, how, nulls_match)
+
+
 def bucket_join(rows: DataFrame, lookup: DataFrame, key: str, hot_share: float = 0.01) -> DataFrame:
     """Join a stored table that is bucketed by ``key`` to ``lookup``, without shuffling the table.
 
@@ -63,12 +80,17 @@ def measured(lookup: DataFrame) -> DataFrame:
     """Compute a lookup once, and mark it for broadcast if its measured size is within the limit.
 
     Adaptive execution would come to the same decision only after it had shuffled the whole log.
-    A larger lookup is left unmarked, for :func:`lookup_join` to shuffle. Its columns have to be single
+    A larger lookup is marked for a shuffle, however small its files are. Its columns have to be single
     values or lists of texts.
     """
-    size = Observation()
-    stored = materialize(lookup.observe(size, broadcast_bytes(lookup).alias("bytes")))
-    return stored.hint("broadcast") if size.get["bytes"] <= broadcast_limit(lookup.sparkSession) else stored
+    stored, fits = _stored_and_fits(lookup)
+    return stored.hint("broadcast" if fits else "merge")
+
+
+def guarded(rows: DataFrame) -> DataFrame:
+    """Like :func:`measured`, for a table on either side of joins: within the limit, Spark chooses how to join it."""
+    stored, fits = _stored_and_fits(rows)
+    return stored if fits else stored.hint("merge")
 
 
 def broadcast_bytes(rows: DataFrame, condition: str = "true") -> Column:
@@ -79,5 +101,17 @@ def broadcast_bytes(rows: DataFrame, condition: str = "true") -> Column:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that the library asks Spark to broadcast."""
-    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+    """The most bytes that the library asks Spark to broadcast. Unless it is set, a small heap lowers it."""
+    if configured := spark.conf.get(BROADCAST_LIMIT_SETTING, None):
+        return int(configured)
+    return min(_DEFAULT_BROADCAST_LIMIT, _heap_bytes(spark) // _HEAP_PER_BROADCAST_BYTE)
+
+
+def _heap_bytes(spark: SparkSession) -> int:
+    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+
+
+def _stored_and_fits(rows: DataFrame) -> tuple[DataFrame, bool]:
+    size = Observation()
+    stored = materialize(rows.observe(size, broadcast_bytes(rows).alias("bytes")))
+    return stored, size.get["bytes"] <= broadcast_limit(rows.sparkSession)

@@ -4,8 +4,10 @@ from pathlib import Path
 import pytest
 
 from playmart.session import build_session
+from playmart.storage import scratch
 from playmart.storage.database import Database
 from tests.awkward_data import write_awkward_dataset, write_dataset
+from tests.helpers import broadcast_rows
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +33,19 @@ def db(spark):
     return Database.scratch(spark)
 
 
+@pytest.fixture
+def broadcasts(monkeypatch):
+    """Gathers the row count of each table that is broadcast on the way to a scratch table."""
+    counts, written = [], scratch._written
+
+    def recording(rows, path):
+        counts.extend(broadcast_rows(rows))
+        return written(rows, path)
+
+    monkeypatch.setattr(scratch, "_written", recording)
+    return counts
+
+
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the generated datasets sf0.001, sf0.01 and sf0.1."""

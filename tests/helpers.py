@@ -1,10 +1,12 @@
 """Building small inputs and comparing results."""
 
 import math
+import re
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from functools import cache
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -133,6 +135,14 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def broadcast_rows(result):
+    """The row count, to three digits, of each table that is broadcast while a DataFrame runs."""
+    result.collect()
+    with redirect_stdout(StringIO()) as plan:
+        result.explain("formatted")
+    return [float(count) for count in re.findall(r"BroadcastQueryStage.*rowCount=([\d.E+]+)", plan.getvalue())]
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the duration of a block."""

@@ -92,6 +92,13 @@ def test_forms_that_are_alike_but_not_enough_do_not_meet_one_another(spark, monk
     assert 0 < max(tiles_per_node) < len(rows) / 8 / 3
 
 
+def test_the_buckets_of_all_bands_are_not_broadcast(spark, broadcasts):
+    texts = [numbers(start, start + length) for start in range(0, 20_000, 200) for length in (100, 101)]
+    rows = list(enumerate(texts))
+    assert bag(find_near_duplicates(documents(spark, rows)), *RESULT) == components_by_hand(rows, 80)
+    assert 0 < max(broadcasts) <= len(rows)
+
+
 def test_a_crowd_of_similar_nodes_costs_one_test_each():
     tested = []
 

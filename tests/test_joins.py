@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.operators import joins
 from playmart.operators.edit_join import join_within_edits
 from playmart.operators.joins import BROADCAST_LIMIT_SETTING, bucket_join, lookup_join, measured
 from playmart.operators.pattern_join import pattern_candidates, resolve_patterns
@@ -50,6 +51,21 @@ def test_a_lookup_is_broadcast_by_its_size_in_memory_and_not_on_disk(spark, text
         assert join in final_plan(lookup_join(spark.range(10), measured(lookup), ["id"]))
 
 
+@pytest.mark.parametrize("store", ["measured", "guarded"])
+def test_a_table_over_the_limit_is_not_broadcast_for_its_small_files(spark, store):
+    wide = spark.range(100).withColumn("text", F.lit("x" * 2000))
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "100000"}):
+        assert "Broadcast" not in final_plan(lookup_join(spark.range(100_000), getattr(joins, store)(wide), ["id"]))
+
+
+@pytest.mark.parametrize(("heap", "limit"), [(768 << 20, 24 << 20), (64 << 30, 128 << 20)])
+def test_the_broadcast_limit_follows_the_heap_unless_it_is_set(spark, monkeypatch, heap, limit):
+    monkeypatch.setattr(joins, "_heap_bytes", lambda _: heap)
+    assert joins.broadcast_limit(spark) == limit
+    with settings(spark, {BROADCAST_LIMIT_SETTING: str(1 << 30)}):
+        assert joins.broadcast_limit(spark) == 1 << 30
+
+
 def random_text(rng, letters, longest):
     return "".join(rng.choices(letters, k=rng.randint(0, longest)))
 
