@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from playmart.learning import names
 from playmart.operators.frames import union_distinct
-from playmart.operators.joins import lookup_join, measured
+from playmart.operators.joins import lookup_join, measured, shuffle_join
 from playmart.storage.scratch import materialize
 
 _DRIFT_SECONDS = 2
@@ -29,27 +29,27 @@ def related_pairs(forms: DataFrame, entries: DataFrame, block_size: int = 16) ->
     """
     listed_words = _words(entries, "entry_no")
     vocabulary = materialize(listed_words.groupBy("part", "word").count())
-    listed = materialize(_first_blocks(lookup_join(listed_words, vocabulary, ["part", "word"])))
+    listed = materialize(_first_blocks(shuffle_join(listed_words, vocabulary, ["part", "word"])))
     plays = materialize(_possible_terms(_words(forms, "form_no"), vocabulary))
     terms = plays.select("form_no", F.concat("artist", "title", "lengths").alias("terms"))
-    intact = measured(_intact(forms, entries))
-    probes, damaged = (_first_probes(lookup_join(plays, intact, ["form_no"], how)) for how in ("semi", "anti"))
+    intact = materialize(_intact(forms, entries))
+    probes, damaged = (_first_probes(shuffle_join(plays, intact, ["form_no"], how)) for how in ("semi", "anti"))
 
-    pairs = [lookup_join(damaged, listed, ["block"]).select("form_no", "entry_no")]
+    pairs = [shuffle_join(damaged, listed, ["block"]).select("form_no", "entry_no")]
     while True:
-        probes = materialize(lookup_join(probes, listed, ["block"], "semi"))
+        probes = materialize(shuffle_join(probes, listed, ["block"], "semi"))
         divisible = F.array_size("further") > 0
         sizes = listed.where(divisible).groupBy("block").count()
         crowded = measured(sizes.where(F.col("count") > block_size))
         marked = lookup_join(listed, crowded, ["block"], "left")
         moving = divisible & F.isnotnull("count")
-        pairs.append(lookup_join(probes, marked.where(~moving), ["block"]).select("form_no", "entry_no"))
+        pairs.append(shuffle_join(probes, marked.where(~moving), ["block"]).select("form_no", "entry_no"))
         if crowded.isEmpty():
             return union_distinct(pairs)
         rest = F.slice("further", 2, F.array_size("further")).alias("further")
         listed = marked.where(moving).select("entry_no", F.xxhash64("block", F.col("further")[0]).alias("block"), rest)
         listed = materialize(listed)
-        extended = lookup_join(lookup_join(probes, crowded, ["block"], "semi"), terms, ["form_no"])
+        extended = shuffle_join(lookup_join(probes, crowded, ["block"], "semi"), terms, ["form_no"])
         narrower = F.explode(F.transform("terms", lambda term: F.xxhash64("block", term)))
         probes = extended.select("form_no", narrower.alias("block"))
 
@@ -58,7 +58,7 @@ def _intact(forms: DataFrame, entries: DataFrame) -> DataFrame:
     """The ``form_no`` of each play whose plain artist and title are listed at about its length."""
     played = forms.withColumn("length", F.explode(_near_lengths(F.col("seconds"))))
     listed = entries.withColumn("length", _length_term(F.col("seconds")))
-    return lookup_join(played, listed, ["lead", "main", "words", "length"], "semi").select("form_no")
+    return shuffle_join(played, listed, ["lead", "main", "words", "length"], "semi").select("form_no")
 
 
 def _words(rows: DataFrame, number: str) -> DataFrame:
@@ -94,9 +94,9 @@ def _possible_terms(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
     forms = F.when(word.rlike(r"\A\d*\z"), F.array(word)).otherwise(names.with_one_letter_dropped(word))
     known = vocabulary.select("part", F.explode(forms).alias("form"), F.xxhash64("part", "word").alias("term"))
     spelled = words.select("part", "word").distinct().withColumn("form", F.explode(forms))
-    readings = lookup_join(spelled, known, ["part", "form"]).drop("form").distinct()
+    readings = shuffle_join(spelled, known, ["part", "form"]).drop("form").distinct()
 
-    plays = lookup_join(words, readings, ["part", "word"]).groupBy("form_no", "seconds").agg(
+    plays = shuffle_join(words, readings, ["part", "word"]).groupBy("form_no", "seconds").agg(
         *(F.collect_set(F.when(F.col("part") == part, F.col("term"))).alias(part) for part in ("artist", "title"))
     )
     return plays.withColumn("lengths", _near_lengths(F.col("seconds")))

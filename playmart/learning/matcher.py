@@ -16,7 +16,7 @@ from playmart.learning.regression import learn_probability
 from playmart.operators.conform import require_all
 from playmart.operators.duplicates import first_per_key
 from playmart.operators.frames import union_distinct
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import shuffle_join
 from playmart.star.events import filter_plays
 from playmart.star.matching import PLAYED_NAME, as_played
 from playmart.storage.scratch import materialize
@@ -45,7 +45,7 @@ def link_plays(events: DataFrame, records: DataFrame, threshold: float = 0.5) ->
     pairs = materialize(_labelled(_candidates(heard, songs), _known_links(heard, songs)))
     scored = pairs.select(*_FORM, "song_id", _match_probability(pairs).alias("match_probability"))
     best = first_per_key(scored, _FORM, F.struct(-F.col("match_probability"), "song_id"))
-    linked = lookup_join(lookup_join(heard, songs, _EXACT, "anti"), best, _FORM, "left", nulls_match=True)
+    linked = shuffle_join(shuffle_join(heard, songs, _EXACT, "anti"), best, _FORM, "left", nulls_match=True)
     song_id = F.when(F.col("match_probability") >= threshold, F.col("song_id")).alias("song_id")
     return linked.select("artist", "song", "length", "plays", song_id, "match_probability")
 
@@ -73,14 +73,14 @@ def _candidates(heard: DataFrame, songs: DataFrame) -> DataFrame:
     entries = materialize(entries.withColumn("entry_no", number))
     forms = materialize(heard.select(*PLAYED_NAME, *description).distinct().withColumn("form_no", number))
     any_entry = F.min_by("entry_no", F.xxhash64(*description)).alias("entry_no")
-    strangers = (lookup_join(forms, entries.groupBy(part).agg(any_entry), [part]) for part in _NAME)
-    unlisted = lookup_join(heard, songs, _EXACT, "anti").select(*_FORM, "length")
-    durations = lookup_join(songs.select(*description, "length"), entries, description)
-    as_long = lookup_join(lookup_join(unlisted, forms, _FORM), durations, ["lead", "length"])
+    strangers = (shuffle_join(forms, entries.groupBy(part).agg(any_entry), [part]) for part in _NAME)
+    unlisted = shuffle_join(heard, songs, _EXACT, "anti").select(*_FORM, "length")
+    durations = shuffle_join(songs.select(*description, "length"), entries, description)
+    as_long = shuffle_join(shuffle_join(unlisted, forms, _FORM), durations, ["lead", "length"])
     routes = (related_pairs(forms, entries), as_long, *strangers)
     related = union_distinct(rows.select("form_no", "entry_no") for rows in routes)
     listed = entries.select("entry_no", F.struct("*").alias("listed"))
-    pairs = lookup_join(lookup_join(related, forms, ["form_no"]), listed, ["entry_no"])
+    pairs = shuffle_join(shuffle_join(related, forms, ["form_no"]), listed, ["entry_no"])
 
     gap = F.abs(F.col("seconds").cast("double") - F.col("listed.seconds"))
     features = F.array(
@@ -99,7 +99,7 @@ def _known_links(heard: DataFrame, songs: DataFrame) -> DataFrame:
 
     def by(*columns: str) -> DataFrame:
         ids = songs.groupBy(*columns).agg(F.min("song_id").alias("known_id"), F.max("song_id").alias("last_id"))
-        return lookup_join(heard, ids.where(F.col("known_id") == F.col("last_id")), columns).select(*_FORM, "known_id")
+        return shuffle_join(heard, ids.where(F.col("known_id") == F.col("last_id")), columns).select(*_FORM, "known_id")
 
     links = by("lead", "length").withColumn("rank", F.lit(1)).union(by(*PLAYED_NAME).withColumn("rank", F.lit(2)))
     return first_per_key(links, _FORM, F.struct("rank", "known_id")).drop("rank")
@@ -108,7 +108,7 @@ def _known_links(heard: DataFrame, songs: DataFrame) -> DataFrame:
 def _labelled(candidates: DataFrame, known: DataFrame) -> DataFrame:
     other_artist = F.col("features")[0] < _OTHER_ARTIST_BELOW
     label = F.when(other_artist, False).otherwise(F.col("song_id") == F.col("known_id"))
-    return lookup_join(candidates, known, _FORM, "left", nulls_match=True).withColumn("label", label)
+    return shuffle_join(candidates, known, _FORM, "left", nulls_match=True).withColumn("label", label)
 
 
 def _match_probability(pairs: DataFrame) -> Column:

@@ -16,7 +16,7 @@ from playmart.learning.segments import listener_segments
 from playmart.queries import estimates as queries
 from playmart.queries import sql_parts as sql
 from playmart.queries.dataset import Dataset
-from tests.helpers import assert_same_rows, events_frame, frame, millis, rows_of, sql_rows
+from tests.helpers import assert_same_rows, broadcast_rows, events_frame, frame, millis, rows_of, sql_rows
 
 NEW_YEAR = millis("2019-01-01")
 
@@ -211,6 +211,17 @@ def test_a_damaged_play_meets_every_song_of_a_crowded_block(spark):
     assert sorted(rows_of(pairs)) == [(play, track) for play in range(3) for track in range(100)]
 
 
+def test_the_matcher_broadcasts_neither_plays_nor_songs_nor_their_words(spark, broadcasts):
+    """All names are made up."""
+    rng = random.Random(13)
+    songs = [(f"S{n}", made_up_words(rng, 2), made_up_words(rng, 2), rng.uniform(120, 400)) for n in range(50)]
+    plays = [{"artist": artist, "song": title, "length": duration + 1} for _, artist, title, duration in songs]
+    records = frame(spark, "song_id string, artist_name string, title string, duration double", songs)
+    linked = link_plays(events_frame(spark, plays), records)
+    assert sorted(rows_of(linked, "song_id", "artist", "song")) == sorted(song[:3] for song in songs)
+    assert sum(broadcasts + broadcast_rows(linked)) == 0
+
+
 def test_the_matcher_reports_every_play_without_an_exact_record(spark, data_dir):
     expected = f"""
         SELECT artist, song, length, count(*) FROM {sql.PLAYS}
