@@ -7,7 +7,7 @@ from playmart.functions.times import from_epoch_millis
 from playmart.operators.conform import require_all
 from playmart.operators.duplicates import top_per_key
 from playmart.operators.graph import page_rank
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import shuffle_join
 from playmart.schemas import STAGING_EVENTS
 from playmart.star.events import filter_plays, is_play
 
@@ -37,7 +37,7 @@ def song_steps(events: DataFrame) -> DataFrame:
     leading = slots.selectExpr("session_id", "item_in_session + 1L AS position", "song")
     following = slots.selectExpr("session_id", "bigint(item_in_session) AS position", "song AS next_song")
     # A plain join would push a different null filter into each side, and so read the log twice.
-    neighbours = lookup_join(leading, following, ["session_id", "position"], nulls_match=True)
+    neighbours = shuffle_join(leading, following, ["session_id", "position"], nulls_match=True)
     steps = neighbours.where(F.col("song") != F.col("next_song"))
     return steps.groupBy("song", "next_song").agg(F.count("*").alias("step_count"))
 

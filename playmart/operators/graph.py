@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import guarded, lookup_join, measured
+from playmart.operators.joins import guarded, lookup_join, shuffle_join
+from playmart.operators.partitions import spread
 from playmart.storage.scratch import materialize
 
+# The edges that leave a hub are cut into slices of about this many, for different tasks.
+_EDGES_PER_SLICE = 20_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that an edge links to another, with the smallest node of its ``component``.
@@ -29,27 +33,49 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     ``edges`` has the columns source, target and weight. A score is what a node received along edges
     plus an even share of the rest, which covers both the damping and the nodes without an edge of
     their own. That rest is summed while the table is written, so an iteration is a single query.
+
+    The edges are partitioned once and cached. Each iteration shuffles the scores to them, and collects
+    only that one sum.
     """
     weighted = materialize(edges.toDF("node", "target", "weight"))
-    totals = weighted.groupBy("node").agg(F.sum("weight").alias("total"))
+    nodes = materialize(_numbered_nodes(weighted))
+    moves = spread(_moves(weighted, nodes, damping), ["number", "slice"], weighted.count() + nodes.count()).persist()
+    try:
+        scores = _topped_up(nodes.select("number", "slices", F.lit(0.0).alias("received")))
+        received = F.sum(F.col("score") * F.col("share")).alias("received")
+        for _ in range(iterations):
+            offered = scores.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+            sent = moves.join(offered.hint("shuffle_hash"), ["number", "slice"]).groupBy(F.col("to").alias("number"))
+            scores = _topped_up(sent.agg(F.max("to_slices").alias("slices"), received))
+    finally:
+        moves.unpersist()
+    return shuffle_join(scores, nodes, ["number"]).select("node", "score")
+
+
+def _numbered_nodes(weighted: DataFrame) -> DataFrame:
+    """Each ``node`` with a ``number``, and the ``total`` weight and the ``slices`` of the edges that leave it."""
+    ends = weighted.select("node", "weight").union(weighted.select("target", F.lit(None)))
+    slices = (F.floor(F.count("weight") / _EDGES_PER_SLICE) + 1).alias("slices")
+    nodes = ends.groupBy("node").agg(F.sum("weight").alias("total"), slices)
+    return nodes.withColumn("number", F.monotonically_increasing_id())
+
+
+def _moves(weighted: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its score that each ``slice`` of a node's ``number`` passes ``to`` another."""
+    targets = nodes.selectExpr("node AS target", "number AS to", "slices AS to_slices")
+    numbered = shuffle_join(shuffle_join(weighted, nodes, ["node"]), targets, ["target"], nulls_match=True)
     share = (F.col("weight") / F.col("total") * damping).alias("share")
-    nodes = weighted.select(F.explode(F.array("node", "target")).alias("node")).distinct()
+    moves = numbered.select("number", F.pmod(F.xxhash64("to"), "slices").alias("slice"), "to", "to_slices", share)
     # An empty move to itself keeps a node that receives nothing in the table.
-    stays = nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"))
-    moves = materialize(lookup_join(weighted, totals, ["node"]).select("node", "target", share).unionByName(stays))
-
-    scores = _topped_up(nodes.withColumn("received", F.lit(0.0)))
-    for _ in range(iterations):
-        sent = lookup_join(moves, scores, ["node"]).groupBy(F.col("target").alias("node"))
-        scores = _topped_up(sent.agg(F.sum(F.col("score") * F.col("share")).alias("received")))
-    return scores
+    stays = nodes.selectExpr("number", "0L AS slice", "number AS to", "slices AS to_slices", "0D AS share")
+    return moves.unionByName(stays)
 
 
 def _topped_up(received: DataFrame) -> DataFrame:
     """Write what each node received, and give it an even share of what is missing from a total of 1."""
     totals = Observation()
-    stored = measured(received.observe(totals, F.try_divide(1 - F.sum("received"), F.count("*")).alias("share")))
-    return stored.select("node", (F.col("received") + F.lit(totals.get["share"])).alias("score"))
+    stored = materialize(received.observe(totals, F.try_divide(1 - F.sum("received"), F.count("*")).alias("share")))
+    return stored.select("number", "slices", (F.col("received") + F.lit(totals.get["share"])).alias("score"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

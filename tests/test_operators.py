@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from playmart.functions.ordering import smallest_first
 from playmart.operators import merge
+from playmart.operators import graph
 from playmart.operators.conform import coerce, conform, drop_incomplete
 from playmart.operators.duplicates import collapse_identical, first_per_key, top_per_key
 from playmart.operators.frames import report_frame, union_all, union_distinct
 from playmart.operators.graph import connected_components, page_rank
 from playmart.operators.numbering import sort_evenly, stable_id, with_sequential_id, with_surrogate_id
 from playmart.specs import TableSpec
-from tests.helpers import AS_IF_LARGE, bag, final_plan, frame, rows_of, settings
+from tests.helpers import AS_IF_LARGE, bag, broadcast_rows, final_plan, frame, rows_of, settings
 
 USER_COLUMNS = "id int, name string, level string"
 
@@ -140,6 +141,19 @@ def test_page_rank_equals_the_plain_iteration(spark):
     assert dict(rows_of(ranked)) == pytest.approx(scores)
 
 
+def test_page_rank_broadcasts_neither_scores_nor_edges(spark, broadcasts):
+    ranked = page_rank(spark.range(100).selectExpr("id", "(id + 1) % 100", "1"), iterations=2)
+    assert dict(rows_of(ranked)) == pytest.approx(dict.fromkeys(range(100), 0.01))
+    assert broadcasts + broadcast_rows(ranked) == []
+
+
+def test_page_rank_is_the_same_when_a_hub_is_cut_into_slices(spark, monkeypatch):
+    edges = spark.range(1, 50).selectExpr("0L", "id", "id").union(spark.range(1, 30).selectExpr("id", "0L", "1L"))
+    whole = dict(rows_of(page_rank(edges, iterations=2)))
+    monkeypatch.setattr(graph, "_EDGES_PER_SLICE", 7)
+    assert dict(rows_of(page_rank(edges, iterations=2))) == pytest.approx(whole)
+
+
 def test_nan_is_as_missing_as_null(spark):
     rows = [(1, "NaN", 0.0), (2, "", float("inf")), (3, "a", float("nan")), (4, "a", None), (5, None, 1.0)]
     table = frame(spark, "id int, name string, size double", rows)
