@@ -9,8 +9,9 @@ from playmart.functions.times import DAY_MILLIS
 from playmart.learning.clustering import cluster
 from playmart.learning.tastes import taste_vectors
 from playmart.operators.duplicates import top_per_key
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import lookup_join, shuffle_join
 from playmart.operators.numbering import with_sequential_id
+from playmart.operators.partitions import spread
 from playmart.star.events import filter_plays
 from playmart.storage.scratch import materialize
 
@@ -31,12 +32,12 @@ def recommend_songs(events: DataFrame, before: date, count: int = 10, groups: in
     named = materialize(plays.select("user_id", "artist", "song").distinct())
     popular = named.groupBy("artist", "song").agg(F.count("*").alias("listeners"), (-F.count("*")).alias("fewer"))
     chart = with_sequential_id(popular, "song_no", ["fewer", "artist", "song"])
-    heard = materialize(lookup_join(named, chart, ["artist", "song"]).select("user_id", "song_no"))
+    heard = materialize(shuffle_join(named, chart, ["artist", "song"]).select("user_id", "song_no"))
 
     tastes = taste_vectors(heard)
     clustered = materialize(cluster(tastes, ["user_id"], F.col("taste"), groups, maxIter=15).drop("taste"))
     best = best_unheard(heard, clustered, chart, count)
-    return lookup_join(best, chart, ["song_no"]).select("user_id", "place", "artist", "song", "score")
+    return shuffle_join(best, chart, ["song_no"]).select("user_id", "place", "artist", "song", "score")
 
 
 def best_unheard(heard: DataFrame, clustered: DataFrame, chart: DataFrame, count: int) -> DataFrame:
@@ -46,32 +47,34 @@ def best_unheard(heard: DataFrame, clustered: DataFrame, chart: DataFrame, count
     scores in that order, and the others in the order of the group's own chart. So it is enough to look
     as far down both charts as is sure to hold ``count`` songs that the user has not heard.
     """
-    votes = F.col("listeners") * _PRIOR_USERS / max(clustered.count(), 1)
+    users = clustered.count()
+    votes = F.col("listeners") * _PRIOR_USERS / max(users, 1)
     priors = chart.select("song_no", votes.alias("votes"))
-    in_groups = lookup_join(heard, clustered, ["user_id"]).groupBy("cluster", "song_no").count()
-    voted = lookup_join(in_groups, priors, ["song_no"]).withColumn("votes", F.col("votes") + F.col("count"))
+    in_groups = shuffle_join(heard, clustered, ["user_id"]).groupBy("cluster", "song_no").count()
+    voted = shuffle_join(in_groups, priors, ["song_no"]).withColumn("votes", F.col("votes") + F.col("count"))
     favourites = with_sequential_id(voted.withColumn("fewer", -F.col("votes")), "line", ["cluster", "fewer", "song_no"])
 
     starts = favourites.groupBy("cluster").agg((F.min("line") - 1).alias("lines_before"))
     sizes = clustered.groupBy("cluster").agg(F.count("*").alias("members"))
-    members = lookup_join(clustered, sizes.join(starts, "cluster"), ["cluster"])
-    reach = lookup_join(_chart_reach(heard, count), members, ["user_id"]).drop("cluster")
+    members = lookup_join(clustered, F.broadcast(sizes.join(starts, "cluster")), ["cluster"]).drop("cluster")
+    total_depth = heard.count() + count * users
+    reach = _chart_reach(heard, members, count, total_depth)
     lines = reach.withColumn("line", F.col("lines_before") + F.col("number"))
-    from_group = lookup_join(lines, favourites.select("line", "song_no", "votes"), ["line"]).drop("line")
-    from_chart = lookup_join(reach.withColumn("song_no", F.col("number")), priors, ["song_no"])
+    from_group = shuffle_join(lines, favourites.select("line", "song_no", "votes"), ["line"]).drop("line")
+    from_chart = shuffle_join(reach.withColumn("song_no", F.col("number")), priors, ["song_no"])
 
-    score = F.max(F.col("votes") / (F.col("members") + _PRIOR_USERS)).alias("score")
-    candidates = from_group.unionByName(from_chart).groupBy("user_id", "song_no").agg(score)
-    unheard = candidates.join(heard, ["user_id", "song_no"], "anti")
+    pair, score = ["user_id", "song_no"], F.max(F.col("votes") / (F.col("members") + _PRIOR_USERS)).alias("score")
+    candidates = spread(from_group.unionByName(from_chart), pair, 2 * total_depth).groupBy(*pair).agg(score)
+    unheard = candidates.join(heard.hint("merge"), pair, "anti")
     return top_per_key(unheard, ["user_id"], [F.desc("score"), "song_no"], count)
 
 
-def _chart_reach(heard: DataFrame, count: int) -> DataFrame:
-    """Each user with the first chart numbers, ``count`` more than they have heard songs.
+def _chart_reach(heard: DataFrame, members: DataFrame, count: int, total_depth: int) -> DataFrame:
+    """Each of ``members`` with the first chart numbers, ``count`` more than they have heard songs.
 
-    A long range is handed out in pages, so that many tasks expand it.
+    A long range is handed out in pages, and the pages to as many tasks as ``total_depth`` numbers need.
     """
-    depths = heard.groupBy("user_id").agg((F.count("*") + count).alias("depth"))
+    depths = shuffle_join(heard.groupBy("user_id").agg((F.count("*") + count).alias("depth")), members, ["user_id"])
     pages = depths.withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(_CHART_PAGE))))
     numbers = F.sequence("first", F.least(F.col("first") + (_CHART_PAGE - 1), "depth"))
-    return pages.repartition("user_id", "first").select("user_id", F.explode(numbers).alias("number"))
+    return spread(pages, ["user_id", "first"], total_depth).select(*members.columns, F.explode(numbers).alias("number"))

@@ -7,12 +7,15 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from playmart.learning import recommend
 from playmart.learning.blocking import related_pairs
 from playmart.learning.churn import predict_churn
 from playmart.learning.matcher import link_plays
 from playmart.learning.recommend import best_unheard, recommend_songs
 from playmart.learning.segments import listener_segments
+from playmart.operators import partitions
 from playmart.queries import estimates as queries
 from playmart.queries import sql_parts as sql
 from playmart.queries.dataset import Dataset
@@ -91,6 +94,23 @@ def test_the_best_songs_are_those_that_scoring_every_song_gives(spark):
     assert_same_rows(rows_of(best, "user_id", "place", "score"), expected)
 
 
+def test_candidate_songs_are_listed_in_bounded_tasks_and_never_broadcast(spark, monkeypatch):
+    chart_reach, rows_per_task = recommend._chart_reach, []
+
+    def recording(*arguments):
+        reach = chart_reach(*arguments)
+        rows_per_task.extend(Counter(rows_of(reach.select(F.spark_partition_id()))).values())
+        return reach
+
+    monkeypatch.setattr(recommend, "_chart_reach", recording)
+    monkeypatch.setattr(partitions, "_ROWS_PER_TASK", 1000)
+    heard = spark.range(10_000).selectExpr("id div 10 AS user_id", "id % 500 + 1 AS song_no")
+    clustered = spark.range(1000).selectExpr("id AS user_id", "id % 3 AS cluster")
+    best = best_unheard(heard, clustered, spark.range(1, 501).selectExpr("id AS song_no", "20L AS listeners"), count=10)
+    assert sum(rows_per_task) == 20_000 and max(rows_per_task) < 2000
+    assert max(broadcast_rows(best)) == 3 and best.count() == 10_000
+
+
 def test_later_events_change_neither_recommendations_nor_churn_probabilities(spark, generated):
     events = Dataset(spark, generated).events
     without_later = events.where(f"ts < {NEW_YEAR}").repartition(3)
