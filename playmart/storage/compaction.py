@@ -3,6 +3,9 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
+from playmart.session import session_with
 from playmart.specs import Layout
 from playmart.storage.database import Database
 from playmart.storage.definition import quoted
@@ -21,8 +24,13 @@ class ColumnStatistics(NamedTuple):
 def compact(db: Database, table: str) -> None:
     """Rewrite a table under its name with the same rows and layout, merging its small files and pending upserts."""
     stored = db.definition(table).spec
-    rows = db.table(table)
-    db.rewrite(stored, rows.hint("rebalance") if stored.layout == Layout() else rows)
+    if stored.layout != Layout():
+        rows = db.table(table)
+    elif db.has_pending_upserts(table):
+        rows = db.table(table).hint("rebalance")
+    else:
+        rows = _packed_files(db, table)
+    db.rewrite(stored, rows)
 
 
 def analyze(db: Database, table: str, columns: Sequence[str] = ()) -> None:
@@ -42,3 +50,17 @@ def recorded_statistics(db: Database, table: str, column: str) -> ColumnStatisti
     recorded = dict(db.spark.sql(f"DESCRIBE EXTENDED {db.qualified(table)} `{column}`").collect())
     numbers = (None if recorded[name] == "NULL" else int(recorded[name]) for name in ("num_nulls", "min", "max"))
     return ColumnStatistics(column, db.describe(table)["statistics"]["num_rows"], *numbers)
+
+
+def _packed_files(db: Database, table: str) -> DataFrame:
+    """A table's stored rows, read so that each task has files of about the advisory partition size.
+
+    A task writes one file, so the scan alone merges small files and no row is shuffled.
+    """
+    packing = {
+        "spark.sql.files.maxPartitionBytes": db.spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes"),
+        # By default each core gets a task and each file counts as 4 MB more, which leaves the tasks nearly empty.
+        "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.files.openCostInBytes": "64k",
+    }
+    return session_with(db.spark, packing).table(db.qualified(table))

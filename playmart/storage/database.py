@@ -92,6 +92,10 @@ class Database:
         """The table's row count, or None if it is missing."""
         return self.table(table).count() if self.exists(table) else None
 
+    def has_pending_upserts(self, table: str) -> bool:
+        """Whether rows wait beside the table's files to be merged into them."""
+        return bool(self._pending_upserts(table))
+
     def describe(self, table: str) -> dict:
         """What the catalog records about the table."""
         return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)} AS JSON").collect()[0][0])

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.errors import QualityError
-from playmart.session import concurrently
+from playmart.session import concurrently, session_with
 from playmart.specs import Field, TableSpec
 from playmart.storage import changes, compaction, files
 from playmart.storage.database import Database
@@ -148,6 +148,47 @@ def test_one_large_file_does_not_shield_tiny_ones_from_compaction(spark, db):
     assert min(path.stat().st_size for path in local_files(db.table("people"))) > 1 << 20
 
 
+@pytest.mark.parametrize("rows", [[], [(1, "a"), (1, "a"), (1, ""), (2, None), (None, "b"), (None, None)]])
+def test_a_plain_table_is_compacted_without_a_shuffle(spark, db, monkeypatch, rows):
+    for _ in range(3):
+        db.append(PEOPLE, people(spark, *rows))
+    plans, rewrite = [], db.rewrite
+
+    def recording(spec, content):
+        plans.append(final_plan(content))
+        rewrite(spec, content)
+
+    monkeypatch.setattr(db, "rewrite", recording)
+    compaction.compact(db, "people")
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+    assert bag(db.table("people")) == Counter(rows * 3)
+    assert len(db.table("people").inputFiles()) == 1
+
+
+def test_large_and_tiny_files_are_compacted_into_files_of_the_advisory_size(spark, db):
+    db.append(PEOPLE, many_people(spark, 80_000))
+    db.append(PEOPLE, many_people(spark, 400).repartition(40))
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}):
+        compaction.compact(db, "people")
+    sizes = [path.stat().st_size for path in local_files(db.table("people"))]
+    assert 3 <= len(sizes) <= 8 and max(sizes) <= 1 << 20
+    assert db.count("people") == 80_400
+
+
+def test_compaction_merges_pending_upserts_into_the_same_file(spark, db):
+    db.append(PEOPLE, many_people(spark, 100))
+    db.upsert(PEOPLE, people(spark, (1, "z"), (None, "y")))
+    compaction.compact(db, "people")
+    assert len(db.table("people").inputFiles()) == 1 and db.count("people") == 101
+
+
+def test_a_copied_session_inherits_settings_and_keeps_its_changes_to_itself(spark):
+    codec, open_cost = "spark.sql.parquet.compression.codec", "spark.sql.files.openCostInBytes"
+    with settings(spark, {codec: "gzip", open_cost: "2m"}):
+        copy = session_with(spark, {open_cost: "1k"})
+        assert (copy.conf.get(codec), copy.conf.get(open_cost), spark.conf.get(open_cost)) == ("gzip", "1k", "2m")
+
+
 @pytest.mark.parametrize("spec", [PEOPLE, BUCKETED, PARTITIONED])
 def test_upserts_leave_the_stored_files_alone_until_compaction(spark, db, spec):
     db.replace(spec, people(spark, (1, "a"), (1, "b"), (2, "c"), (None, "d")))
