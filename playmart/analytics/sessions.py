session_summaries: shuffle a session's events together

Symptom: Summarising the sessions of a 42 MB log shuffled 325 MB.
Evidence: On 1.72 million events, dropping repeats wrote 231 MB: hashing all 18 columns scatters a session, so its repeated user details hardly compress. The scattered rows then combined poorly, at 78 MB in the next shuffle.
Fix: Repeats are dropped after dealing events out by session, user and hour, with the shared columns first. All columns are still compared. A counting pass over the three key columns sizes the tasks and sends oversized groups through a plain distinct.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 722 -> 822 s, shuffle 3.79 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.55 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 604 -> 436 MB; at 6 GB of input CPU 3972 -> 2758 s, shuffle 22.53 -> 12.40 GB, spill 9.84 -> 7.40 GB, read 2.55 -> 3.27 GB, longest task 76 -> 28 s, peak JVM execution memory of a task 1242 -> 1208 MB; with hot keys, at 1 GB of input CPU 802 -> 503 s, shuffle 3.67 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.54 GB, longest task 33 -> 10 s, peak JVM execution memory of a task 604 -> 369 MB.

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from playmart.functions.times import from_epoch_millis
 from playmart.operators.conform import require_all
-from playmart.operators.duplicates import top_per_key
+from playmart.operators.duplicates import distinct_in_groups, top_per_key
 from playmart.operators.graph import page_rank
 from playmart.operators.joins import shuffle_join
 from playmart.schemas import STAGING_EVENTS
-from playmart.star.events import filter_plays, is_play
+from playmart.star.events import SESSION_HOURS, filter_plays, is_play
 
 
 def session_summaries(events: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def session_summaries(events: DataFrame) -> DataFrame:
 
     ``missing_items`` is the number of positions, up to the last one logged, that never arrived.
     """
-    once = require_all(events, "session_id").select(*STAGING_EVENTS.columns).distinct()
+    once = distinct_in_groups(require_all(events, "session_id").select(*STAGING_EVENTS.columns), SESSION_HOURS)
     position = F.when(F.col("item_in_session") >= 0, F.col("item_in_session").cast("bigint"))
     return once.groupBy("session_id").agg(
         from_epoch_millis(F.min("ts")).alias("started"),

@@ -1,12 +1,24 @@
 """Choosing among the rows that share a key."""
 
 from collections.abc import Callable, Sequence
+from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.conform import has_null, require_all
 
+# A task that drops repeats holds its rows in two hash tables, of 40 MB each if a row has 400 bytes.
+_WIDE_ROWS_PER_TASK = 100_000
+
+
+class Groups(NamedTuple):
+    """Which rows are alike: those that agree in the SQL expressions ``key`` mostly agree in the ``shared`` columns."""
+
+    key: Sequence[str]
+    shared: Sequence[str]
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Column) -> DataFrame:
     """For each key, nulls equal, the whole row whose ``order`` is least."""
@@ -37,6 +49,24 @@ def collapse_identical(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return require_all(rows, *key).distinct().unionByName(rows.where(has_null(key)))
 
 
+def distinct_in_groups(rows: DataFrame, groups: Groups, rows_per_task: int = _WIDE_ROWS_PER_TASK) -> DataFrame:
+    """The result of ``distinct``, with a smaller shuffle if the rows of a group are stored near each other.
+
+    ``distinct`` scatters a group. Here it travels together, its shared columns first, so that they compress
+    to almost nothing. A first pass over the key counts the rows, and finds the groups that would overfill a
+    task, at most one per task. Those take a plain ``distinct``, which drops copies before it shuffles.
+    """
+    others = [column for column in rows.columns if column not in groups.shared]
+    grouped = rows.select(F.hash(*map(F.expr, groups.key)).alias("_group"), *groups.shared, *others)
+    overfull = F.when(F.col("count") > rows_per_task, F.col("_group"))
+    total, crowded = grouped.groupBy("_group").count().agg(F.sum("count"), F.collect_list(overfull)).first()
+    tasks = max(ceil((total or 0) / rows_per_task), rows.sparkSession.sparkContext.defaultParallelism)
+
+    is_crowded = F.col("_group").isin(crowded)
+    usual = grouped.where(~is_crowded).repartition(tasks, "_group").distinct()
+    return usual.unionByName(grouped.where(is_crowded).distinct()).select(*rows.columns)
+
+
 def _one_per_key(
     rows: DataFrame, key: Sequence[str], order: Column, pick: Callable[[Column, Column], Column]
 ) -> DataFrame:

@@ -4,13 +4,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.ordering import greatest_first, smallest_first
+from playmart.functions.times import HOUR_MILLIS
 from playmart.operators.conform import require_all
+from playmart.operators.duplicates import Groups
 
 PLAY_PAGE = "NextSong"
 
 # Times tie, so the position in the session decides next.
 EVENT_ORDER = ("ts", "session_id", "item_in_session")
 
+_USER_DETAILS = ("registration", "first_name", "last_name", "location", "user_agent", "gender", "level", "auth")
+
+# Every event of a session repeats the user's details. User and hour cut up a session that is shared or never ends.
+SESSION_HOURS = Groups(
+    key=("session_id", "user_id", f"ts div {HOUR_MILLIS}"),
+    shared=("session_id", "user_id", *_USER_DETAILS, "method", "status", "page"),
+)
+
 
 def is_play() -> Column:
     """Whether an event is the start of a song."""

@@ -135,6 +135,12 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffle_keys(result):
+    """The columns by which any shuffle deals out rows while a DataFrame runs."""
+    keys = " ".join(re.findall(r"Exchange hashpartitioning(.*)", final_plan(result)))
+    return set(re.findall(r"(\w+)#\d+", keys))
+
+
 def broadcast_rows(result):
     """The row count, to three digits, of each table that is broadcast while a DataFrame runs."""
     result.collect()

@@ -10,7 +10,7 @@ from playmart.functions.ordering import smallest_first
 from playmart.operators import merge
 from playmart.operators import graph
 from playmart.operators.conform import coerce, conform, drop_incomplete
-from playmart.operators.duplicates import collapse_identical, first_per_key, top_per_key
+from playmart.operators.duplicates import Groups, collapse_identical, distinct_in_groups, first_per_key, top_per_key
 from playmart.operators.frames import report_frame, union_all, union_distinct
 from playmart.operators.graph import connected_components, page_rank
 from playmart.operators.numbering import sort_evenly, stable_id, with_sequential_id, with_surrogate_id
@@ -26,6 +26,34 @@ def test_batches_are_concatenated_by_column_name(spark):
     assert bag(union_distinct(batches)) == Counter([(1, None), (2, "x")])
 
 
+@pytest.mark.parametrize("rows_per_task", [1, 4, 100])
+@pytest.mark.parametrize("copies", [0, 2])
+def test_distinct_in_groups_gives_what_distinct_gives(spark, copies, rows_per_task):
+    texts = [(1.0, 1, name) for name in (None, "", " ", "a", "A", "\u00e9", "e\u0301")]
+    numbers = [(length, 2, "a") for length in (None, 0.0, -0.0, float("nan"))]
+    keyless = [(None, None, None), (1.0, None, "a")]
+    rows = frame(spark, "length double, id int, name string", (texts + numbers + keyless) * copies)
+    result = distinct_in_groups(rows, Groups(["id"], ["name", "id"]), rows_per_task)
+    assert result.schema == rows.schema
+    assert sorted(map(repr, rows_of(result))) == sorted(map(repr, rows_of(rows.distinct())))
+
+
+def test_groups_stay_whole_and_more_rows_get_more_tasks(spark):
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    rows = spark.range(500 * tasks).selectExpr("id", "id div 10 AS visit")
+    result = distinct_in_groups(rows, Groups(["visit"], ["visit"]), rows_per_task=500)
+    places = set(rows_of(result, "visit", F.spark_partition_id()))
+    assert len(places) == 50 * tasks and len({task for _, task in places}) == tasks
+
+
+def test_a_crowded_group_is_not_left_to_one_task(spark):
+    rows = spark.range(4000).selectExpr("id", "if(id % 2 = 0, NULL, id div 10) AS visit")
+    with settings(spark, AS_IF_LARGE):
+        result = distinct_in_groups(rows, Groups(["visit"], ["visit"]), rows_per_task=500)
+        sizes = bag(result, F.spark_partition_id())
+    assert sizes.total() == 4000 and max(sizes.values()) <= 500
+
+
 def test_a_report_without_rows_keeps_its_types(spark):
     assert report_frame(spark, {"rows": "bigint"}, []).dtypes == [("rows", "bigint")]
 

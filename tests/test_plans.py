@@ -5,11 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.analytics.sessions import song_steps
+from playmart.analytics.sessions import session_summaries, song_steps
 from playmart.analytics.subscriptions import user_level_history
+from playmart.functions.times import MINUTE_MILLIS
+from playmart.operators.duplicates import distinct_in_groups
 from playmart.queries import analytics, matching, star
 from playmart.queries.dataset import APP_EVENTS, Dataset
-from tests.helpers import AS_IF_LARGE, assert_matches_sql, final_plan, settings
+from playmart.star.events import SESSION_HOURS
+from tests.helpers import AS_IF_LARGE, assert_matches_sql, bag, events_frame, final_plan, settings, shuffle_keys
 
 
 @pytest.mark.parametrize(
@@ -51,6 +54,26 @@ def test_users_are_chosen_before_the_only_shuffle(spark, generated):
     assert plan.count("Exchange") == 1 and "partial_min" in plan and "Window" not in plan
 
 
+def test_session_summaries_do_not_scatter_a_session_by_its_events_content(spark, awkward):
+    keys = shuffle_keys(analytics.session_summaries(spark, awkward))
+    assert keys and not keys & {"song", "ts", "user_agent"}
+
+
+def test_session_summaries_count_copies_once_and_keep_rows_with_nulls(spark):
+    play = {"session_id": 1, "user_id": 7, "item_in_session": 3, "ts": 0, "length": 2.0}
+    variants = [{"song": ""}, {"user_id": 8}, {"user_id": None, "ts": None}, {"ts": -(2**63), "item_in_session": -1}]
+    rows = [play, *(play | variant for variant in variants), {"session_id": 2}, {"session_id": None}]
+    summaries = session_summaries(events_frame(spark, rows * 2)).drop("started", "ended")
+    assert bag(summaries) == {(1, 5, 5, 2, 10.0, 3): 1, (2, 1, 1, 0, 0.0, 0): 1}
+
+
+def test_a_session_that_never_ends_is_spread_over_tasks(spark):
+    events = events_frame(spark, [{"session_id": 1, "user_id": 1, "ts": n * 5 * MINUTE_MILLIS} for n in range(2000)])
+    result = distinct_in_groups(events, SESSION_HOURS, rows_per_task=250)
+    assert "ts" not in shuffle_keys(result)
+    assert max(bag(result, F.spark_partition_id()).values()) <= 500
+
+
 def test_song_steps_read_the_log_once(spark, awkward):
     with settings(spark, AS_IF_LARGE):
         assert final_plan(song_steps(Dataset(spark, awkward).events)).count("FileScan") == 1
