union_log_batches: shuffle a session's events together

Symptom: Dropping the repeats from overlapping batches of a 42 MB log shuffled 233 MB.
Evidence: On 1.72 million events all of it comes from the one distinct. Hashing all 18 columns scatters a session, so its repeated user details hardly compress.
Fix: union_distinct can be told which rows are alike, and then deals them out together with their shared columns first. Log batches go by session, user and hour. All columns are still compared, and other callers keep their plan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 680 -> 600 s, shuffle 2.58 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.62 GB, longest task 33 -> 11 s, peak JVM execution memory of a task 604 -> 71 MB; at 6 GB of input CPU 3286 -> 2684 s, shuffle 14.02 -> 8.18 GB, spill 9.85 -> 7.41 GB, read 2.87 -> 3.70 GB, longest task 93 -> 23 s, peak JVM execution memory of a task 1242 -> 1208 MB; with hot keys, at 1 GB of input CPU 590 -> 785 s, shuffle 2.59 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.61 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 604 -> 71 MB.

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.operators.duplicates import Groups, distinct_in_groups
+
 
 def empty_frame(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """No rows, with the given columns and types."""
@@ -28,9 +30,13 @@ def union_all(batches: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, batch: rows.unionByName(batch, allowMissingColumns=True), batches)
 
 
-def union_distinct(batches: Iterable[DataFrame]) -> DataFrame:
-    """Concatenate batches that may overlap, and drop the repeated rows."""
-    return union_all(batches).distinct()
+def union_distinct(batches: Iterable[DataFrame], groups: Groups | None = None) -> DataFrame:
+    """Concatenate batches that may overlap, and drop the repeated rows.
+
+    ``groups`` never changes the result. It shrinks the shuffle of wide rows, for one more pass over their key.
+    """
+    rows = union_all(batches)
+    return distinct_in_groups(rows, groups) if groups else rows.distinct()
 
 
 def union_labelled(label: str, batches: Mapping[str, DataFrame]) -> DataFrame:

@@ -15,7 +15,7 @@ from playmart.operators.frames import report_frame, union_all, union_distinct
 from playmart.operators.graph import connected_components, page_rank
 from playmart.operators.numbering import sort_evenly, stable_id, with_sequential_id, with_surrogate_id
 from playmart.specs import TableSpec
-from tests.helpers import AS_IF_LARGE, bag, broadcast_rows, final_plan, frame, rows_of, settings
+from tests.helpers import AS_IF_LARGE, bag, broadcast_rows, final_plan, frame, rows_of, settings, shuffle_keys
 
 USER_COLUMNS = "id int, name string, level string"
 
@@ -26,6 +26,13 @@ def test_batches_are_concatenated_by_column_name(spark):
     assert bag(union_distinct(batches)) == Counter([(1, None), (2, "x")])
 
 
+def test_a_union_in_groups_drops_repeats_across_batches_that_lack_the_key(spark):
+    keyed = frame(spark, "a int, b string", [(1, None), (1, ""), (2, "x"), (2, "x"), (None, None)])
+    result = union_distinct([keyed, frame(spark, "a int", [(1,), (3,)]), keyed.limit(0), keyed], Groups(["b"], ["b"]))
+    assert bag(result) == Counter([(1, None), (1, ""), (2, "x"), (3, None), (None, None)])
+    assert "a" not in shuffle_keys(result)
+
+
 @pytest.mark.parametrize("rows_per_task", [1, 4, 100])
 @pytest.mark.parametrize("copies", [0, 2])
 def test_distinct_in_groups_gives_what_distinct_gives(spark, copies, rows_per_task):
